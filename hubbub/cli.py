@@ -1,0 +1,275 @@
+"""The command line: one command per job. Cluster settings come from ``spark-submit`` or Spark's defaults."""
+
+from __future__ import annotations
+
+import argparse
+import logging
+from collections.abc import Callable, Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from hubbub.analytics import dashboard
+from hubbub.functions.stop_words import english_stop_words
+from hubbub.jobs import batch_layer, producer, store_upkeep
+from hubbub.jobs.backfill import backfill
+from hubbub.jobs.daily_top_words import DailyTopWords
+from hubbub.operators.messages import decode, preprocess, words
+from hubbub.plans.catalog import all_plans
+from hubbub.session import build_session
+from hubbub.sources.archive import RAW_MESSAGES, Archive, open_archives
+from hubbub.sources.store import MSGPERUSER, TABLES, WORDCOUNT, WORDFREQ, CatalogStore, FolderStore, ServingStore
+from hubbub.sources.tables import POLL_SCHEMA
+from hubbub.sources.topic import FolderTopic, KafkaTopic, Topic
+from hubbub.streaming import filters
+from hubbub.streaming.activity import SlidingActivity
+from hubbub.streaming.floods import FloodAlerts
+from hubbub.streaming.runner import RunOptions
+from hubbub.streaming.sessions import SESSIONS, archive_sessions
+from hubbub.streaming.speed_layer import OUTPUTS, SpeedLayer
+from hubbub.streaming.top_words import HeavyWords, Leaderboard
+
+Args = argparse.Namespace
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("hubbub").setLevel(logging.INFO)
+    args.run(SparkSession.getActiveSession() or build_session(f"hubbub {args.command}"), args)
+
+
+def _setup(spark: SparkSession, args: Args) -> None:
+    """Create the serving tables that are missing."""
+    _store(spark, args).create(reset=args.reset)
+
+
+def _produce(spark: SparkSession, args: Args) -> None:
+    """Publish the stored chat of the most watched channels of a category and language."""
+    polls = spark.read.schema(POLL_SCHEMA).parquet(args.polls)
+    messages = Archive(spark, args.messages, RAW_MESSAGES).read()
+    producer.publish_top_channels(messages, polls, _topic(args), args.category, args.language, args.channels)
+
+
+def _republish(spark: SparkSession, args: Args) -> None:
+    """Publish all stored messages again."""
+    producer.republish(Archive(spark, args.messages, RAW_MESSAGES).read(), _topic(args))
+
+
+def _speed(spark: SparkSession, args: Args) -> None:
+    """Stream the topic into the serving tables and the archives."""
+    _speed_layer(spark, args).run(spark, _run_options(args), args.outputs)
+
+
+def _batch(spark: SparkSession, args: Args) -> None:
+    """Roll the archives up into the batch serving tables."""
+    archives = open_archives(spark, args.archives)
+    batch_layer.run_batch_layer(archives, _store(spark, args), args.top_users, args.top_words)
+
+
+def _catch_up(spark: SparkSession, args: Args) -> None:
+    """Archive the windows that have closed on the topic, then roll the archives up."""
+    batch_layer.run_both_layers(spark, _speed_layer(spark, args), _run_options(args))
+
+
+def _watch(spark: SparkSession, args: Args) -> None:
+    """Run one of the other streaming applications on the topic."""
+    records, options = _topic(args).stream(spark, args.start, args.checkpoints), _run_options(args)
+    messages = preprocess(decode(records))
+    match args.application:
+        case "leaderboard":
+            Leaderboard(spark, args.out).run(words(messages, _stop_words(spark, args)), options)
+        case "heavy-words":
+            HeavyWords(spark, args.out).run(words(messages, _stop_words(spark, args)), options)
+        case "activity":
+            SlidingActivity(spark, args.out).run(messages, options)
+        case "floods":
+            FloodAlerts(spark, args.out).run(messages, options)
+        case "sessions":
+            archive_sessions(messages, Archive(spark, args.out, SESSIONS), options)
+        case "dedup":
+            filters.archive_first_copies(records, Archive(spark, args.out, filters.DISTINCT_MESSAGES), options)
+
+
+def _backfill(spark: SparkSession, args: Args) -> None:
+    """Rebuild days of the window archives from stored messages."""
+    messages = Archive(spark, args.messages, RAW_MESSAGES).read(args.days)
+    backfill(messages, _stop_words(spark, args), open_archives(spark, args.archives), args.days)
+
+
+def _daily_top_words(spark: SparkSession, args: Args) -> None:
+    """Advance each channel's top words over the archived days that are not yet done."""
+    for day in DailyTopWords(spark, args.out).run(open_archives(spark, args.archives)["word_windows"], args.through):
+        print(day)
+
+
+def _compact_archives(spark: SparkSession, args: Args) -> None:
+    """Rewrite the archives as few files per day, and print the paths that are no longer needed."""
+    for archive in open_archives(spark, args.archives).values():
+        archive.compact()
+        for path in archive.stale_paths():
+            print(path)
+
+
+def _compact_store(spark: SparkSession, args: Args) -> None:
+    """Drop superseded values from a folder store, and print the folders that are no longer needed."""
+    store = FolderStore(spark, args.store)
+    store_upkeep.compact_history(store)
+    for path in store.stale_folders():
+        print(path)
+
+
+def _tables(spark: SparkSession, args: Args) -> None:
+    """List the serving tables, or show the first rows of one."""
+    store = _store(spark, args)
+    if args.table is None:
+        _emit(store_upkeep.inventory(store), args)
+    else:
+        _emit(store.read(TABLES[args.table]).orderBy(*TABLES[args.table].key), args)
+
+
+def _dashboard(spark: SparkSession, args: Args) -> None:
+    """Compute one of the dashboard's panels."""
+    panel, table = _PANELS[args.panel]
+    _emit(panel(_store(spark, args).read(table)), args)
+
+
+def _query(spark: SparkSession, args: Args) -> None:
+    """Run a ready-made query over a folder of tables."""
+    _emit(all_plans()[args.name](spark, args.data), args)
+
+
+_PANELS = {
+    "series": (dashboard.word_count_series, WORDCOUNT),
+    "recent": (dashboard.recent_word_counts, WORDCOUNT),
+    "words": (dashboard.word_table, WORDFREQ),
+    "users": (dashboard.user_table, MSGPERUSER),
+}
+
+
+def _store(spark: SparkSession, args: Args) -> ServingStore:
+    if args.store:
+        return FolderStore(spark, args.store)
+    return CatalogStore(spark, args.namespace, args.provider, dict(args.namespace_property))
+
+
+def _topic(args: Args) -> Topic:
+    if args.kafka:
+        return KafkaTopic(args.kafka, args.topic, dict(args.topic_option))
+    return FolderTopic(args.topic, args.topic_format, dict(args.topic_option))
+
+
+def _stop_words(spark: SparkSession, args: Args) -> DataFrame:
+    return spark.read.parquet(args.stop_words) if args.stop_words else english_stop_words(spark)
+
+
+def _run_options(args: Args) -> RunOptions:
+    return RunOptions(args.checkpoints, live=not args.once, state_partitions=args.state_partitions)
+
+
+def _speed_layer(spark: SparkSession, args: Args) -> SpeedLayer:
+    archives = open_archives(spark, args.archives)
+    return SpeedLayer(_topic(args), _store(spark, args), archives, _stop_words(spark, args), args.start)
+
+
+def _emit(rows: DataFrame, args: Args) -> None:
+    if args.out:
+        rows.write.parquet(args.out)
+    else:
+        rows.show(args.rows, truncate=False)
+
+
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, not {text!r}")
+    return key, value
+
+
+def _add_store(parser: argparse.ArgumentParser) -> None:
+    place = parser.add_mutually_exclusive_group(required=True)
+    place.add_argument("--store", help="folder of the serving store")
+    place.add_argument("--namespace", help="catalog namespace of the serving store")
+    parser.add_argument("--provider", default="parquet", help="table format in the namespace, such as cassandra")
+    parser.add_argument("--namespace-property", type=_setting, action="append", default=[], metavar="KEY=VALUE")
+
+
+def _add_archives(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--archives", required=True, help="folder that holds the archives")
+
+
+def _add_messages(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--messages", required=True, help="Parquet table or archive of messages")
+
+
+def _add_stop_words(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--stop-words", help="Parquet table with a column 'word' (default: English)")
+
+
+def _add_topic(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--topic", required=True, help="folder of records, or the topic's name with --kafka")
+    parser.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")
+    parser.add_argument("--topic-format", choices=["text", "parquet"], default="text")
+    parser.add_argument("--topic-option", type=_setting, action="append", default=[], metavar="KEY=VALUE")
+
+
+def _add_stream(parser: argparse.ArgumentParser) -> None:
+    _add_topic(parser)
+    _add_stop_words(parser)
+    parser.add_argument("--checkpoints", required=True, help="shared folder for progress and state")
+    parser.add_argument("--start", choices=["earliest", "latest"], default="earliest", help="where a first run begins")
+    parser.add_argument("--state-partitions", type=int, help="fixed by the first run")
+    parser.add_argument("--once", action="store_true", help="take in what is there and end")
+
+
+def _add_result(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--out", help="write the whole result to this new Parquet folder")
+    parser.add_argument("--rows", type=int, default=10, help="rows to print if there is no --out")
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="hubbub", description="Live-chat analytics on Spark.")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+
+    def command(name: str, run: Callable[[SparkSession, Args], None], *groups: Callable) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        for add_group in groups:
+            add_group(added)
+        added.set_defaults(run=run)
+        return added
+
+    setup = command("setup", _setup, _add_store)
+    setup.add_argument("--reset", action="store_true", help="drop the earlier tables first")
+
+    produce = command("produce", _produce, _add_messages, _add_topic)
+    produce.add_argument("--polls", required=True, help="Parquet table of broadcast polls")
+    produce.add_argument("--category", default=producer.DEFAULT_CATEGORY)
+    produce.add_argument("--language", default=producer.DEFAULT_LANGUAGE)
+    produce.add_argument("--channels", type=int, default=producer.DEFAULT_CHANNELS)
+    command("republish", _republish, _add_messages, _add_topic)
+
+    speed = command("speed", _speed, _add_stream, _add_store, _add_archives)
+    speed.add_argument("--outputs", nargs="+", choices=OUTPUTS, default=OUTPUTS)
+    batch = command("batch", _batch, _add_archives, _add_store)
+    batch.add_argument("--top-users", type=int, default=batch_layer.TOP_USERS)
+    batch.add_argument("--top-words", type=int, default=batch_layer.TOP_WORDS)
+    command("catch-up", _catch_up, _add_stream, _add_store, _add_archives).set_defaults(once=True)
+
+    watch = command("watch", _watch, _add_stream)
+    watch.add_argument("application", choices=["leaderboard", "heavy-words", "activity", "floods", "sessions", "dedup"])
+    watch.add_argument("--out", required=True, help="folder of the application's tables")
+
+    rebuild = command("backfill", _backfill, _add_messages, _add_archives, _add_stop_words)
+    rebuild.add_argument("--days", nargs="+", type=date.fromisoformat, help="UTC days (default: all with messages)")
+    daily = command("daily-top-words", _daily_top_words, _add_archives)
+    daily.add_argument("--out", required=True, help="folder of the results and the progress")
+    daily.add_argument("--through", required=True, type=date.fromisoformat, help="the last complete UTC day")
+    command("compact-archives", _compact_archives, _add_archives)
+    command("compact-store", _compact_store).add_argument("--store", required=True, help="folder of the serving store")
+
+    command("tables", _tables, _add_store, _add_result).add_argument("table", nargs="?", choices=TABLES)
+    command("dashboard", _dashboard, _add_store, _add_result).add_argument("panel", choices=_PANELS)
+    query = command("query", _query, _add_result)
+    query.add_argument("name", choices=sorted(all_plans()), metavar="NAME", help="one of: %(choices)s")
+    query.add_argument("--data", required=True, help="folder of the tables")
+    return parser
