@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from hubbub.functions.clock import FIVE_MINUTES
 from hubbub.operators.counts import WINDOW_LATENESS, per_window, watermarked
+from hubbub.operators.joins import stacked
 from hubbub.operators.messages import having
 from hubbub.operators.polls import per_viewer, with_channel
 from hubbub.sources.archive import Archive, Layout
+from hubbub.sources.files import Location
 from hubbub.streaming.runner import RunOptions, Streams
 
 ENGAGEMENT = Layout(
@@ -21,28 +25,60 @@ ENGAGEMENT = Layout(
 )
 
 
-def live_engagement(
-    messages: DataFrame, polls: DataFrame, width: timedelta = FIVE_MINUTES, lateness: timedelta = WINDOW_LATENESS
-) -> DataFrame:
-    """One row per channel and window in which it was polled, even if its chat was silent.
+def archive_engagement(
+    messages: DataFrame,
+    polls: DataFrame,
+    archive: Archive,
+    options: RunOptions,
+    width: timedelta = FIVE_MINUTES,
+    lateness: timedelta = WINDOW_LATENESS,
+) -> None:
+    """Archive one row per channel and closed window in which it was polled, even if its chat was silent.
 
     Both streams feed one aggregate, which keeps a single row per channel and window where a join would
     buffer every message. Each has its own watermark, and a window closes when both have passed it.
     """
-    chat = having(messages, "channel").select("channel", "ts", F.lit(None).cast("int").alias("viewer_count"))
-    polled = with_channel(having(polls, "viewer_count")).select("channel", F.col("polled_at").alias("ts"), "viewer_count")
+    polled = with_channel(having(polls, "viewer_count")).withColumnRenamed("polled_at", "ts")
+    inputs = {
+        "chat": having(messages, "channel").select("channel", "ts"),
+        "polls": polled.select("channel", "ts", "viewer_count"),
+    }
+    reminders = _Reminders(Location(messages.sparkSession, f"{options.checkpoints}/{archive.layout.name}-newest"))
     windows = per_window(
-        watermarked(chat, lateness).unionByName(watermarked(polled, lateness)),
+        stacked([watermarked(reminders.attach(name, rows), lateness) for name, rows in inputs.items()]),
         ["channel"],
         width,
         F.max("viewer_count").alias("viewers"),
         F.count_if(F.col("viewer_count").isNull()).alias("msgcount"),
     )
-    engagement = per_viewer("msgcount", "viewers").alias("engagement")
-    return having(windows, "viewers").select("channel", "window_start", "viewers", "msgcount", engagement)
+    rows = having(windows, "viewers").drop("window_end").withColumn("engagement", per_viewer("msgcount", "viewers"))
+    with Streams(messages.sparkSession, options) as streams:
+        query = streams.to_archive(rows, archive)
+    reminders.leave(query)
 
 
-def archive_engagement(messages: DataFrame, polls: DataFrame, archive: Archive, options: RunOptions) -> None:
-    """Archive each window's engagement once it has closed."""
-    with Streams(messages.sparkSession, options) as streams:
-        streams.to_archive(live_engagement(messages, polls), archive)
+class _Reminders:
+    """Carries each input's newest time from one run to the next.
+
+    A checkpoint holds only the lesser of the watermarks. Without a reminder, as after a crash, the input
+    that was ahead holds all windows back until it delivers something new.
+    """
+
+    def __init__(self, folder: Location):
+        self._folder = folder
+        folder.make_folder()
+        reader = folder.spark.readStream.schema("chat bigint, polls bigint").option("pathGlobFilter", "*.json")
+        self._stream = reader.json(folder.path)
+
+    def attach(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add the input's reminders as rows that have only a time, and measure its newest time."""
+        reminded = stacked([rows, self._stream.select(F.timestamp_micros(name).alias("ts"))])
+        return reminded.observe(name, F.zeroifnull(F.max(F.unix_micros("ts"))).alias("newest"))
+
+    def leave(self, query: StreamingQuery) -> None:
+        newest: dict[str, int] = {}
+        for progress in query.recentProgress:
+            for name, metrics in progress.observedMetrics.items():
+                newest[name] = max(newest.get(name, 0), metrics["newest"])
+        if newest:
+            (self._folder / f"{uuid.uuid4().hex}.json").publish_json(newest)

@@ -76,7 +76,7 @@ class Streams:
             for query in self._queries:
                 query.stop()
 
-    def start(self, name: str, writer: DataStreamWriter, refresh: timedelta = FIVE_MINUTES) -> None:
+    def start(self, name: str, writer: DataStreamWriter, refresh: timedelta = FIVE_MINUTES) -> StreamingQuery:
         """Start a stream under a checkpoint of its own. When live, it runs once every ``refresh``."""
         options = self._options
         trigger = {"processingTime": interval(refresh)} if options.live else {"availableNow": True}
@@ -85,11 +85,12 @@ class Streams:
         # A stream copies the session's settings as it starts.
         with configured(self._spark, self._settings()):
             self._queries.append(writer.start())
+        return self._queries[-1]
 
-    def to_archive(self, rows: DataFrame, archive: Archive, refresh: timedelta = FIVE_MINUTES) -> None:
+    def to_archive(self, rows: DataFrame, archive: Archive, refresh: timedelta = FIVE_MINUTES) -> StreamingQuery:
         """Append each final row to an archive, exactly once."""
         log.info("Archiving %s as %s", archive.layout.name, rows.schema.simpleString())
-        self.start(archive.layout.name, archive.stream_writer(rows), refresh)
+        return self.start(archive.layout.name, archive.stream_writer(rows), refresh)
 
     def to_store(
         self, counters: DataFrame, store: ServingStore, table: ServingTable, refresh: timedelta = FIVE_MINUTES
