@@ -4,19 +4,22 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hubbub.functions.clock import DAY, FIVE_MINUTES, TEN_MINUTES, micros, shifted, slot, slot_start
+from hubbub.functions.clock import DAY, FIVE_MINUTES, HOUR, TEN_MINUTES, micros, shifted, slot, slot_start, utc_day
 from hubbub.operators.joins import interval_join
 from hubbub.operators.messages import having
 from hubbub.operators.polls import per_viewer, with_channel
+from hubbub.operators.timeline import over_recent, with_previous
 
 POLL_INTERVAL = FIVE_MINUTES
 UNKNOWN = "unknown"
 
 
-def engagement(messages: DataFrame, polls: DataFrame, width: timedelta = FIVE_MINUTES, poll_windows: int = 3) -> DataFrame:
+def engagement(
+    messages: DataFrame, polls: DataFrame, width: timedelta = FIVE_MINUTES, poll_windows: int = 3
+) -> DataFrame:
     """Messages per viewer for each channel and window with chat.
 
     Viewers come from the latest poll in the ``poll_windows`` windows that end with this one.
@@ -80,13 +83,63 @@ def audience_changes(polls: DataFrame, smoothing: timedelta = timedelta(minutes=
     per_poll = (
         having(polls, "viewer_count").groupBy("broadcast_id", "polled_at").agg(F.max("viewer_count").alias("viewers"))
     )
-    in_time = Window.partitionBy("broadcast_id").orderBy("at")
-    return per_poll.withColumn("at", F.unix_micros("polled_at")).select(
+    steps = with_previous(per_poll, ["broadcast_id"], ["polled_at", "viewers"], DAY).select(
         "broadcast_id",
         "polled_at",
         "viewers",
-        (F.col("viewers").cast("bigint") - F.lag("viewers").over(in_time)).alias("gained"),
-        F.avg("viewers").over(in_time.rangeBetween(1 - micros(smoothing), 0)).alias("mean_30m"),
+        (F.col("viewers").cast("bigint") - F.col("previous.viewers")).alias("gained"),
+        F.unix_micros("polled_at").alias("at"),
+    )
+    reach = micros(smoothing) - 1
+    return over_recent(
+        steps,
+        ["broadcast_id"],
+        "at",
+        reach,
+        block=micros(DAY),
+        measures=lambda window: {"mean_30m": F.avg("viewers").over(window.rangeBetween(-reach, 0))},
+    ).drop("at")
+
+
+def category_switches(polls: DataFrame) -> DataFrame:
+    """How often broadcasts go from one category to another, and how many viewers they gain at the next poll.
+
+    Only polls with a category and a viewer count take part. Of a broadcast's rows in one poll, the one
+    with the most viewers counts, and of those the last category.
+    """
+    per_poll = (
+        having(polls, "viewer_count")
+        .where(F.col("game_id") != "")
+        .groupBy("broadcast_id", "polled_at")
+        .agg(F.max(F.struct("viewer_count", "game_id")).alias("listing"))
+        .select("broadcast_id", "polled_at", "listing.*")
+    )
+    gained = F.col("viewer_count").cast("bigint") - F.col("previous.viewer_count")
+    return (
+        with_previous(per_poll, ["broadcast_id"], ["polled_at", "game_id", "viewer_count"], DAY)
+        .where(F.col("previous.game_id") != F.col("game_id"))
+        .groupBy(F.col("previous.game_id").alias("from_game"), F.col("game_id").alias("to_game"))
+        .agg(F.count("*").alias("switches"), F.avg(gained).alias("mean_gained"))
+    )
+
+
+def watch_time(polls: DataFrame) -> DataFrame:
+    """Per category and UTC day: the hours broadcast and watched, and the most viewers at any one poll.
+
+    A poll stands for one `POLL_INTERVAL`, and a broadcast listed twice in it counts with its greater audience.
+    """
+    hours_per_poll = POLL_INTERVAL / HOUR
+    return (
+        polls.groupBy(_or_unknown("game_id"), "polled_at", "broadcast_id")
+        .agg(F.greatest(F.max("viewer_count"), F.lit(0)).alias("viewers"))
+        .groupBy("game_id", "polled_at")
+        .agg(F.count("*").alias("live"), F.sum("viewers").alias("viewers"))
+        .groupBy("game_id", utc_day("polled_at").alias("day"))
+        .agg(
+            (F.sum("live") * hours_per_poll).alias("hours_live"),
+            (F.sum("viewers") * hours_per_poll).alias("hours_watched"),
+            F.max("viewers").alias("peak_viewers"),
+        )
     )
 
 
@@ -95,11 +148,19 @@ def listings(polls: DataFrame, valid_for: timedelta) -> DataFrame:
 
     A poll holds for ``valid_for``, the last instant included, or until the channel's next poll.
     """
-    listing = F.struct(*[F.when(F.col(name) != "", F.col(name)).otherwise(UNKNOWN).alias(name) for name in ("game_id", "lang")])
+    listing = F.struct(_or_unknown("game_id"), _or_unknown("lang"))
     per_poll = with_channel(polls).groupBy("channel", "polled_at").agg(F.min(listing).alias("listing"))
-    next_poll = F.lead("polled_at").over(Window.partitionBy("channel").orderBy("polled_at"))
+    # With time reversed, the next poll is one step back.
+    followed = over_recent(
+        per_poll.withColumn("countdown", -F.unix_micros("polled_at")),
+        ["channel"],
+        "countdown",
+        reach=micros(valid_for),
+        block=micros(DAY),
+        measures=lambda window: {"next_poll": F.lag("polled_at").over(window)},
+    )
     expiry = shifted("polled_at", valid_for + timedelta(microseconds=1))
-    return per_poll.select("channel", "listing.*", "polled_at", F.least(next_poll, expiry).alias("until"))
+    return followed.select("channel", "listing.*", "polled_at", F.least("next_poll", expiry).alias("until"))
 
 
 def category_rollup(messages: DataFrame, polls: DataFrame, valid_for: timedelta = TEN_MINUTES) -> DataFrame:
@@ -123,3 +184,7 @@ def category_rollup(messages: DataFrame, polls: DataFrame, valid_for: timedelta
         .fillna("*", ["game_id", "lang"])
         .select("level", "game_id", "lang", "msgcount", "chatters", "n_channels")
     )
+
+
+def _or_unknown(column: str) -> Column:
+    return F.when(F.col(column) != "", F.col(column)).otherwise(UNKNOWN).alias(column)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hubbub.functions.clock import TEN_MINUTES, shifted, utc_day
@@ -35,9 +35,11 @@ def profiles(messages: DataFrame) -> DataFrame:
 
 def retention(messages: DataFrame) -> DataFrame:
     """Of the authors who first wrote in a channel on one day, the share that writes there on each later day."""
-    visits = having(messages, "ts", "channel", "author").select("channel", "author", utc_day("ts").alias("day")).distinct()
     returns = (
-        visits.withColumn("cohort_day", F.min("day").over(Window.partitionBy("channel", "author")))
+        having(messages, "ts", "channel", "author")
+        .select("channel", "author", utc_day("ts").alias("day"))
+        .distinct()
+        .withColumn("cohort_day", F.min("day").over(Window.partitionBy("channel", "author")))
         .groupBy("channel", "cohort_day", F.datediff("day", "cohort_day").alias("days_later"))
         .agg(F.count("*").alias("active"))
     )
@@ -47,6 +49,34 @@ def retention(messages: DataFrame) -> DataFrame:
     return sized.select("channel", "cohort_day", "days_later", "cohort_size", "active", share)
 
 
+def turnover(messages: DataFrame) -> DataFrame:
+    """What makes up each UTC day's active chatters, across all channels.
+
+    They are ``newcomers``, ``retained`` from the day before, or ``returned`` after a longer pause.
+    ``lapsed`` counts those of the day before who stayed away. Days without any chatter are left out.
+    """
+    pause = F.datediff("day", F.lag("day").over(Window.partitionBy("author").orderBy("day")))
+    visits = having(messages, "ts", "author").select("author", utc_day("ts").alias("day")).distinct()
+    pauses = visits.withColumn("pause", pause).groupBy("day", "pause").count()
+
+    # Each group is entered under its own day, and once more as the previous day of the next.
+    entries = pauses.withColumn("today", F.explode(F.lit([True, False])))
+
+    def chatters(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
+    today = F.col("today")
+    retained = chatters(today & (F.col("pause") == 1))
+    days = entries.groupBy(F.when(today, F.col("day")).otherwise(F.date_add("day", 1)).alias("day")).agg(
+        chatters(today).alias("active"),
+        chatters(today & F.col("pause").isNull()).alias("newcomers"),
+        retained.alias("retained"),
+        chatters(today & (F.col("pause") > 1)).alias("returned"),
+        (chatters(~today) - retained).alias("lapsed"),
+    )
+    return days.where(F.col("active") > 0)
+
+
 def concentration(messages: DataFrame) -> DataFrame:
     """Per channel, the share of its three busiest authors and the Gini coefficient of all.
 

@@ -2,18 +2,27 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Runs of white space other than one plain space, which is by far the commonest and needs no replacing.
-_UNTIDY_SPACE = r"\s{2,}|[\t-\r]"
+# Every way in which white space can differ from single spaces between words.
+_UNTIDY_SPACE = ("  ", "\t", "\n", "\v", "\f", "\r")
+# How mentions and links begin.
+_ADDRESS_PREFIXES = ("@", "http://", "https://")
 _MENTION = r"(?<!\S)@([A-Za-z0-9_]+)"
-_NOT_PART_OF_A_TERM = r"(?s)^(?:@|https?://).*|(?<![.,!?])[.,!?]++$"
+_LINK_HOST = r"(?i)(?<!\S)https?://(?:[^\s/?#@]*@)?([^\s/?#@:]+)"
 
 
 def clean(content: Column | str) -> Column:
-    """Turn each run of white space into one space and strip both ends."""
-    return F.trim(F.regexp_replace(content, _UNTIDY_SPACE, " "))
+    """Turn each run of white space into one space and strip both ends.
+
+    Most messages are tidy already, and finding that out costs a fraction of the regular expression.
+    """
+    untidy = reduce(or_, [F.contains(content, F.lit(space)) for space in _UNTIDY_SPACE])
+    return F.when(untidy, F.trim(F.regexp_replace(content, r"\s+", " "))).otherwise(F.trim(content))
 
 
 def word_count(cleaned: Column | str) -> Column:
@@ -27,10 +36,24 @@ def pieces(cleaned: Column | str) -> Column:
 
 
 def mentions(content: Column | str) -> Column:
-    """The names after every '@' that starts a word, as they were typed."""
-    return F.regexp_extract_all(content, F.lit(_MENTION), 1)
+    """The names after every '@' that starts a word, as they were typed. Null for text without an '@'."""
+    return F.when(F.contains(content, F.lit("@")), F.regexp_extract_all(content, F.lit(_MENTION), 1))
+
+
+def link_hosts(content: Column | str) -> Column:
+    """The host of every web address that starts a word, as it was typed. Null for text without '://'."""
+    return F.when(F.contains(content, F.lit("://")), F.regexp_extract_all(content, F.lit(_LINK_HOST), 1))
+
+
+def command(cleaned: Column | str, prefix: str) -> Column:
+    """The name, in lower case, of the bot command that cleaned text begins with, or null."""
+    first_word = F.substring_index(cleaned, " ", 1)
+    name = F.substr(first_word, F.lit(len(prefix) + 1))
+    return F.when(first_word.startswith(prefix) & name.rlike(r"\A\w+\z"), F.lower(name))
 
 
 def term(word: Column | str) -> Column:
     """A word as models see it: in lower case, without punctuation after it. Null for mentions and links."""
-    return F.nullif(F.regexp_replace(F.lower(word), _NOT_PART_OF_A_TERM, ""), F.lit(""))
+    lower = F.lower(word)
+    is_address = reduce(or_, [lower.startswith(prefix) for prefix in _ADDRESS_PREFIXES])
+    return F.when(~is_address, F.nullif(F.rtrim(lower, F.lit(".,!?")), F.lit("")))

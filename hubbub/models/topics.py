@@ -19,7 +19,8 @@ MIX_SCHEMA = "channel string, day date, topic int, share double, top_words strin
 
 _DOCUMENT = ["channel", "day"]
 _DOCUMENTS_PER_TASK = 500
-_DOCUMENTS_PER_STEP = 50_000
+# The smallest mini-batch; Hoffman et al., 2010, found little to gain from larger ones.
+_DOCUMENTS_PER_STEP = 1_024
 
 
 def topic_mixes(

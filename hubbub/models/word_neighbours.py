@@ -1,9 +1,9 @@
-"""Explaining slang and emotes by the common words that are used in the same way.
+"""Explaining slang and emotes by the words that are used in the same way.
 
 A word is described by how much more often than chance each *glossary* word, one of the commonest, stands
 near it (positive pointwise mutual information). Projecting those profiles on their main directions gives
-word vectors, as in Levy and Goldberg, 2014. Spark counts and holds the profiles; only the glossary's own,
-a matrix of fixed size, is collected and shared with the tasks.
+word vectors, as in Levy and Goldberg, 2014. Spark counts and holds the profiles and the vectors; only the
+glossary's own profiles, a matrix of fixed size, are collected to find the directions.
 """
 
 from __future__ import annotations
@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from hubbub.functions import text
 from hubbub.operators.messages import having, without_stop_words
+from hubbub.operators.neighbours import nearest_neighbours
 from hubbub.scratch import written
 
-NEIGHBOUR_SCHEMA = "word string, place int, related string, similarity double"
+VECTOR_SCHEMA = "name string, vector array<float>"
 _WORDS_PER_MATRIX = 1_024
 
 
@@ -28,45 +29,59 @@ def used_alike(
     stop_words: DataFrame,
     count: int = 5,
     min_uses: int = 10,
-    glossary_size: int = 2_000,
+    glossary_size: int = 1_000,
     reach: int = 4,
     dimensions: int = 32,
 ) -> DataFrame:
-    """For every term with ``min_uses``, the ``count`` glossary terms with the highest cosine ``similarity``."""
-    spark = preprocessed.sparkSession
-    sentences = written(preprocessed.select(F.transform(text.pieces("content"), text.term).alias("terms")))
+    """For every term with ``min_uses``, the ``count`` other such terms with the highest cosine ``similarity``."""
+    vectors = written(word_vectors(preprocessed, stop_words, min_uses, glossary_size, reach, dimensions))
+    return nearest_neighbours(vectors, count).select(
+        F.col("name").alias("word"), "place", F.col("neighbour").alias("related"), "similarity"
+    )
+
+
+def word_vectors(
+    preprocessed: DataFrame, stop_words: DataFrame, min_uses: int, glossary_size: int, reach: int, dimensions: int
+) -> DataFrame:
+    """A ``vector`` for the ``name`` of every term with ``min_uses`` that stands near a glossary word somewhere.
+
+    A text counts once however often it was sent, so that a pasted line does not define its words.
+    """
+    texts = preprocessed.select("content").distinct()
+    sentences = written(texts.select(F.transform(text.pieces("content"), text.term).alias("terms")))
     uses = sentences.select(F.explode("terms").alias("word")).groupBy("word").count()
     vocabulary = written(without_stop_words(having(uses, "word").where(F.col("count") >= min_uses), stop_words))
-    glossary = [row.word for row in vocabulary.orderBy(F.desc("count"), "word").take(glossary_size)]
-    entries = spark.range(1, numPartitions=1).select(
-        F.posexplode(F.split(F.lit(" ".join(glossary)), " ")).alias("entry", "word")
-    )
+    commonest = vocabulary.orderBy(F.desc("count"), "word").limit(glossary_size)
+    glossary = written(commonest.select(F.posexplode(F.sort_array(F.collect_list("word"))).alias("entry", "word")))
 
     profiles = written(
         _neighbouring(sentences, reach)
-        .join(entries.toDF("context", "neighbour"), "neighbour")
+        .join(glossary.toDF("context", "neighbour"), "neighbour")
         .groupBy("word", "context")
         .count()
+        .join(vocabulary, "word", "left_semi")
         .groupBy("word")
         .agg(F.collect_list(F.struct("context", "count")).alias("profile"))
-        .join(vocabulary, "word", "left_semi")
-        .join(entries, "word", "left")
     )
-    known = having(profiles, "entry").orderBy("entry").limit(glossary_size).toArrow()
-    if known.num_rows < 2:
-        return spark.createDataFrame([], NEIGHBOUR_SCHEMA)
-    return _nearest(profiles, known, len(glossary), dimensions, count)
+    known = profiles.join(glossary, "word", "left_semi").toArrow().sort_by("word")
+    if not known.num_rows:
+        return preprocessed.sparkSession.createDataFrame([], VECTOR_SCHEMA)
+    return _projected(profiles, known, glossary_size, dimensions)
 
 
 def _neighbouring(sentences: DataFrame, reach: int) -> DataFrame:
     """Each ``word`` with each ``neighbour`` at most ``reach`` places before or after it in its message."""
     placed = sentences.select("terms", F.posexplode("terms").alias("index", "left"))
     pairs = placed.select("left", F.explode(F.slice("terms", F.col("index") + 2, reach)).alias("right"))
-    return having(pairs, "left", "right").select(F.stack(F.lit(2), "left", "right", "right", "left").alias("word", "neighbour"))
+    both_ways = F.stack(F.lit(2), "left", "right", "right", "left").alias("word", "neighbour")
+    return having(pairs, "left", "right").select(both_ways)
+
 
+def _projected(profiles: DataFrame, known: pa.Table, contexts: int, dimensions: int) -> DataFrame:
+    """Project all ``profiles`` on the main directions of the ``known`` ones.
 
-def _nearest(profiles: DataFrame, known: pa.Table, contexts: int, dimensions: int, count: int) -> DataFrame:
-    """Compare all ``profiles`` with the ``known`` ones. The functions are nested so that tasks get them by value."""
+    The functions are nested so that tasks get them by value and need not have this package installed.
+    """
 
     def counts_of(rows: pa.RecordBatch) -> np.ndarray:
         cells = rows["profile"].flatten()
@@ -86,26 +101,12 @@ def _nearest(profiles: DataFrame, known: pa.Table, contexts: int, dimensions: in
     chance = smoothed / smoothed.sum()
     known_profiles = association(known_counts)
     directions = np.linalg.eigh(known_profiles.T @ known_profiles)[1][:, -dimensions:]
-    model = profiles.sparkSession.sparkContext.broadcast(
-        (directions, unit_rows(known_profiles @ directions), known["word"].combine_chunks(), known["entry"].to_numpy())
-    )
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        basis, vectors, names, entries = model.value
+    def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, _WORDS_PER_MATRIX):
                 rows = batch.slice(start, _WORDS_PER_MATRIX)
-                similarity = (unit_rows(association(counts_of(rows)) @ basis) @ vectors.T).round(9)
-                similarity[rows["entry"].fill_null(-1).to_numpy()[:, None] == entries] = -np.inf
-                best = np.argsort(-similarity, axis=1, kind="stable")[:, : min(count, len(names) - 1)]
-                word, place = np.indices(best.shape).reshape(2, -1)
-                yield pa.record_batch(
-                    {
-                        "word": rows["word"].take(word),
-                        "place": (place + 1).astype(np.int32),
-                        "related": names.take(best.ravel()),
-                        "similarity": similarity[word, best.ravel()],
-                    }
-                )
-
-    return profiles.mapInArrow(search, NEIGHBOUR_SCHEMA)
+                vectors = unit_rows(association(counts_of(rows)) @ directions).astype(np.float32)
+                yield pa.record_batch({"name": rows["word"], "vector": list(vectors)})
+
+    return profiles.mapInArrow(project, VECTOR_SCHEMA)

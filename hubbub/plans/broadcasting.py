@@ -100,3 +100,37 @@ CATEGORY_LANGUAGE_ROLLUP_SQL = f"""
            count(DISTINCT author) AS chatters, count(DISTINCT channel) AS n_channels
     FROM listed GROUP BY CUBE (game, tongue) HAVING count(*) > 0
 """
+
+
+def category_switches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often broadcasts change from one category to another, and what that does to their audience."""
+    return broadcasts.category_switches(read_table(spark, data_dir, "broadcast_polls"))
+
+
+CATEGORY_SWITCHES_SQL = """
+    WITH per_poll AS (
+        SELECT * FROM broadcast_polls WHERE viewer_count IS NOT NULL AND game_id <> ''
+        QUALIFY row_number() OVER (PARTITION BY broadcast_id, polled_at ORDER BY viewer_count DESC, game_id DESC) = 1),
+    steps AS (
+        SELECT lag(game_id) OVER in_time AS from_game, game_id AS to_game,
+               viewer_count::BIGINT - lag(viewer_count) OVER in_time AS gained
+        FROM per_poll WINDOW in_time AS (PARTITION BY broadcast_id ORDER BY polled_at))
+    SELECT from_game, to_game, count(*) AS switches, avg(gained) AS mean_gained
+    FROM steps WHERE from_game <> to_game GROUP BY ALL
+"""
+
+
+def category_watch_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours broadcast, hours watched and peak audience of each category per day."""
+    return broadcasts.watch_time(read_table(spark, data_dir, "broadcast_polls"))
+
+
+CATEGORY_WATCH_TIME_SQL = f"""
+    WITH listed AS (
+        SELECT coalesce(nullif(game_id, ''), 'unknown') AS game_id, polled_at, broadcast_id,
+               coalesce(max(viewer_count) FILTER (viewer_count > 0), 0) AS viewers
+        FROM {sql.POLLS} GROUP BY 1, 2, 3)
+    SELECT game_id, polled_at::DATE AS day, count(*) / 12 AS hours_live, sum(viewers) / 12 AS hours_watched,
+           max(at_once)::BIGINT AS peak_viewers
+    FROM (SELECT *, sum(viewers) OVER (PARTITION BY game_id, polled_at) AS at_once FROM listed) GROUP BY ALL
+"""

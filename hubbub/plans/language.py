@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hubbub.analytics import wording
+from hubbub.analytics import automation, wording
 from hubbub.operators.messages import preprocess
 from hubbub.plans import sql_parts as sql
 from hubbub.plans.workspace import stored_words
@@ -90,3 +90,27 @@ COPY_PASTE_WAVES_SQL = f"""
            count(DISTINCT author) AS n_authors
     FROM waves GROUP BY channel, pasted, wave HAVING n_authors >= 3
 """
+
+
+def chat_commands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which bot commands each channel's chatters call, and how many of them do."""
+    return automation.command_usage(preprocess(read_table(spark, data_dir, "chat_messages")))
+
+
+CHAT_COMMANDS_SQL = rf"""
+    SELECT channel, lower(regexp_extract(content, '^\?(\w+)( |$)', 1)) AS command, count(*) AS calls,
+           count(DISTINCT author) AS n_authors
+    FROM {sql.preprocessed(sql.MESSAGES)} WHERE channel IS NOT NULL AND command <> '' GROUP BY ALL
+"""
+
+
+def shared_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hosts that chat links to each day, with the number of authors and channels behind them."""
+    return automation.linked_hosts(read_table(spark, data_dir, "chat_messages"))
+
+
+SHARED_LINKS_SQL = f"""
+    SELECT ts::DATE AS day, lower(typed) AS host, count(*) AS links, count(DISTINCT author) AS n_authors,
+           count(DISTINCT channel) AS n_channels
+    FROM (SELECT *, unnest({sql.LINK_HOSTS}) AS typed FROM {sql.MESSAGES} WHERE ts IS NOT NULL) GROUP BY ALL
+"""

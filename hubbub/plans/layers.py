@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ from hubbub.streaming.runner import Streams
 def speed_layer_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all seven outputs over the topic, and return the control totals of each per channel."""
     workspace = Workspace(spark, data_dir)
-    layer = workspace.speed_layer()
+    layer = replace(workspace.speed_layer(), read_once=True)
     layer.run(spark, workspace.backlog("chat_wire"))
     return layer.control_totals()
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hubbub.analytics import audiences, chatters, mentions
+from hubbub.analytics import audiences, automation, chatters, mentions
 from hubbub.analytics.sketches import ChatterSketches
 from hubbub.plans import sql_parts as sql
 from hubbub.plans.workspace import Workspace
@@ -44,6 +44,37 @@ CHATTER_RETENTION_SQL = f"""
 """
 
 
+def chatter_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's chatters as newcomers, retained and returned, and how many of the day before stayed away."""
+    return chatters.turnover(read_table(spark, data_dir, "chat_messages"))
+
+
+CHATTER_TURNOVER_SQL = f"""
+    WITH visits AS (
+        SELECT *, min(day) OVER (PARTITION BY author) AS first_day
+        FROM (SELECT DISTINCT author, ts::DATE AS day FROM {sql.MESSAGES} WHERE ts IS NOT NULL AND author IS NOT NULL)),
+    days AS (
+        SELECT v.day, count(*) AS active, count(*) FILTER (v.day = v.first_day) AS newcomers, count(e.day) AS retained
+        FROM visits v LEFT JOIN visits e ON e.author = v.author AND e.day = v.day - 1 GROUP BY v.day)
+    SELECT d.*, d.active - d.newcomers - d.retained AS returned, coalesce(e.active, 0) - d.retained AS lapsed
+    FROM days d LEFT JOIN days e ON e.day = d.day - 1
+"""
+
+
+def likely_bots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Authors in five or more channels who mostly repeat themselves or post links."""
+    return automation.likely_bots(read_table(spark, data_dir, "chat_messages"))
+
+
+LIKELY_BOTS_SQL = f"""
+    SELECT author, count(*) AS msgcount, count(DISTINCT channel) AS n_channels,
+           (count(*) - count(DISTINCT content)) / count(*) AS repeat_share,
+           count(*) FILTER (len({sql.LINK_HOSTS}) > 0) / count(*) AS link_share
+    FROM {_SIGNED_SQL} WHERE content IS NOT NULL GROUP BY author
+    HAVING msgcount >= 20 AND n_channels >= 5 AND (repeat_share >= 0.5 OR link_share >= 0.5)
+"""
+
+
 def chat_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each channel's chat is carried by a few authors or by many."""
     return chatters.concentration(read_table(spark, data_dir, "chat_messages"))

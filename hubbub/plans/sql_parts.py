@@ -26,6 +26,8 @@ RECORDS = rf"""(
     FROM (SELECT *, CASE WHEN json_valid(text) AND regexp_matches(text, '^\s*\{{') THEN text END AS body
           FROM (SELECT *, try(decode(payload)) AS text FROM chat_wire)))"""
 
+LINK_HOSTS = r"regexp_extract_all(content, '(?i)(?:^|[\t-\r ])https?://(?:[^\t-\r /?#@]*@)?([^\t-\r /?#@:]+)', 1)"
+
 AUDIENCES = "(SELECT DISTINCT channel, author FROM chat_messages WHERE channel IS NOT NULL AND author IS NOT NULL)"
 
 

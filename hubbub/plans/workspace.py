@@ -14,7 +14,10 @@ from hubbub.sources.topic import FolderTopic
 from hubbub.streaming.runner import RunOptions
 from hubbub.streaming.speed_layer import SpeedLayer
 
-_INPUT_BYTES_PER_STATE_PARTITION = 16 * 2**20
+# Each state partition costs a database and a few files per batch. This much input pays for one while
+# there are idle cores, and this much once there are none.
+_BYTES_FOR_AN_IDLE_CORE = 2**20
+_BYTES_FOR_A_BUSY_CORE = 16 * 2**20
 
 
 def stored_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +57,9 @@ class Workspace:
 
     def backlog(self, table: str) -> RunOptions:
         """Options to stream a table once, with no more state partitions than its size and the cores can use."""
-        by_size = Location(self.spark, table_path(self.data_dir, table)).size() // _INPUT_BYTES_PER_STATE_PARTITION
-        useful = max(by_size, self.spark.sparkContext.defaultParallelism)
-        configured = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        return RunOptions(self.path("checkpoints"), state_partitions=min(useful, configured))
+        size = Location(self.spark, table_path(self.data_dir, table)).size()
+        partitions = max(
+            min(size // _BYTES_FOR_AN_IDLE_CORE + 2, self.spark.sparkContext.defaultParallelism),
+            min(size // _BYTES_FOR_A_BUSY_CORE, int(self.spark.conf.get("spark.sql.shuffle.partitions"))),
+        )
+        return RunOptions(self.path("checkpoints"), state_partitions=partitions)

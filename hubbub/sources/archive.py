@@ -10,6 +10,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from hubbub.functions.clock import on_days
 from hubbub.session import side_by_side
@@ -63,10 +64,11 @@ class Archive:
             rows = snapshot.read(wanted).unionByName(self._read_files(files))
         else:
             rows = self._appended()
-        if wanted is not None:
-            filed = "day" in rows.columns
-            rows = rows.where(F.col("day").cast("string").isin(wanted) if filed else on_days(self.layout.time_column, days))
-        return rows.drop("day")
+        if days is None:
+            return rows.drop("day")
+        if "day" in rows.columns:
+            return rows.where(F.col("day").cast("string").isin(wanted)).drop("day")
+        return rows.where(on_days(self.layout.time_column, days))
 
     def days(self) -> list[date]:
         """The days that have rows, in order. Only files that are not filed by day are opened."""
@@ -74,6 +76,10 @@ class Archive:
         days = {*snapshot.manifest.folders, *self._days_in(self._live_files(snapshot))}
         return sorted(date.fromisoformat(day) for day in days - {NULL_PARTITION})
 
+    def stream(self) -> DataFrame:
+        """Follow the rows that a stream appends, each once it is committed. Rewrites are not seen."""
+        return self.spark.readStream.schema(f"{self.layout.schema}, day date").parquet(self.path).drop("day")
+
     def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
         """A writer that appends each row of a stream exactly once."""
         writer = rows.withColumn("day", self._by_day().value).writeStream
@@ -81,12 +87,15 @@ class Archive:
 
     def replace_days(self, rows: DataFrame, days: Collection[date]) -> None:
         """Make ``rows`` the whole content of ``days`` in one step. Other days stay as they are."""
-        snapshot = self._rewritten().snapshot()
-        files = self._live_files(snapshot)
-        if any(_day_of(file) is None for file in files):
-            raise ValueError(f"{self.path} has files that are not filed by day; compact it first.")
-        wanted = {day.isoformat() for day in days}
-        snapshot.replace(rows, partitions=wanted, absorbs=[_file_id(file) for file in files if _day_of(file) in wanted])
+        self._replace(rows, {day.isoformat() for day in days})
+
+    def take_over(self, rows: DataFrame) -> None:
+        """Bring in a table written elsewhere, as the whole content of the days on which it has rows."""
+        fields = StructType.fromDDL(self.layout.schema)
+        if missing := [field.name for field in fields if field.name not in rows.columns]:
+            raise ValueError(f"{self.layout.name} needs the columns {missing}, but the table has {rows.columns}")
+        typed = rows.select(*[F.col(field.name).cast(field.dataType) for field in fields])
+        self._replace(typed, set(self._by_day().values_in(typed)))
 
     def compact(self) -> None:
         """Rewrite the days that have appended files as few files each.
@@ -115,6 +124,13 @@ class Archive:
         files = [file for file in self._appended_files() if _file_id(file) in absorbed]
         return files + self._rewritten().stale_folders()
 
+    def _replace(self, rows: DataFrame, days: set[str]) -> None:
+        snapshot = self._rewritten().snapshot()
+        files = self._live_files(snapshot)
+        if any(_day_of(file) is None for file in files):
+            raise ValueError(f"{self.path} has files that are not filed by day; compact it first.")
+        snapshot.replace(rows, partitions=days, absorbs=[_file_id(file) for file in files if _day_of(file) in days])
+
     def _days_in(self, files: Collection[str]) -> set[str]:
         unfiled = [file for file in files if _day_of(file) is None]
         found = self._by_day().values_in(self._read_files(unfiled)) if unfiled else []

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection
+from bisect import bisect_left
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,8 +23,13 @@ class Location:
         return Location(self.spark, f"{self.path}/{name}")
 
     def exists(self) -> bool:
+        """Whether there is a file or folder at this path."""
         return self._fs.exists(self._hadoop_path)
 
+    def is_mounted(self) -> bool:
+        """Whether the path belongs to the operating system: a disk or a network mount."""
+        return self._fs.getUri().getScheme() == "file"
+
     def names(self) -> list[str]:
         """The sorted names of this folder's entries; none if the folder is missing."""
         if not self.exists():
@@ -35,6 +41,7 @@ class Location:
         return self._fs.getContentSummary(self._hadoop_path).getLength()
 
     def make_folder(self) -> None:
+        """Create this folder and its parents, unless they exist."""
         self._fs.mkdirs(self._hadoop_path)
 
     def move_to(self, target: Location) -> None:
@@ -49,6 +56,7 @@ class Location:
         self._fs.delete(self._hadoop_path, True)
 
     def read_json(self) -> dict:
+        """The content of a file written by `publish_json`."""
         stream = self._fs.open(self._hadoop_path)
         try:
             return json.loads(stream.readAllBytes())
@@ -65,6 +73,14 @@ class Location:
             stream.close()
         draft.move_to(self)
 
+    def settle(self, decide: Callable[[], dict]) -> dict:
+        """Make a decision once: the first run saves it in this file, and later runs read it back."""
+        if self.exists():
+            return self.read_json()
+        decision = decide()
+        self.publish_json(decision)
+        return decision
+
 
 class Manifests:
     """Numbered JSON files under ``<path>/_versions``. The highest number describes the current state."""
@@ -73,15 +89,23 @@ class Manifests:
         self._folder = Location(spark, f"{path}/_versions")
 
     def latest(self) -> tuple[int, dict]:
-        """The current version and its manifest; version 0 is empty."""
-        names = [name for name in self._folder.names() if name.endswith(".json")]
-        if not names:
-            return 0, {}
-        return int(names[-1].removesuffix(".json")), (self._folder / names[-1]).read_json()
+        """The current version and its manifest; version 0 is empty.
+
+        Versions have no gaps, so the last one is found by bisection: a live stream leaves too many to list.
+        """
+        missing = 1
+        while self._file(missing).exists():
+            missing *= 2
+        known = missing // 2
+        version = known + bisect_left(range(known + 1, missing), True, key=lambda n: not self._file(n).exists())
+        return version, self._file(version).read_json() if version else {}
 
     def publish(self, version: int, manifest: dict) -> None:
         """Make ``version`` current. Raises `FileExistsError` if another writer got there first."""
-        (self._folder / f"{version:012d}.json").publish_json(manifest)
+        self._file(version).publish_json(manifest)
+
+    def _file(self, version: int) -> Location:
+        return self._folder / f"{version:012d}.json"
 
 
 def read_files(spark: SparkSession, schema: str, paths: Collection[str]) -> DataFrame:

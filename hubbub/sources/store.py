@@ -162,7 +162,8 @@ class CatalogStore(ServingStore):
     """Serving tables in a namespace of any Spark catalog, where SQL clients can read them.
 
     For Cassandra, configure its connector as a catalog, name the keyspace as ``<catalog>.<keyspace>``, pass
-    ``provider="cassandra"``, and give the replication settings as ``properties``.
+    ``provider="cassandra"``, and give the replication settings as ``properties``. Tables of files are
+    external, each in a new folder of the namespace, so a reset drops their definitions and deletes no data.
     """
 
     def __init__(
@@ -188,7 +189,7 @@ class CatalogStore(ServingStore):
             if reset:
                 statements.append(f"DROP TABLE IF EXISTS {name}")
             statements.append(
-                f"CREATE TABLE IF NOT EXISTS {name} ({table.schema}) USING {self.provider} {self._key_clause(table)}"
+                f"CREATE TABLE IF NOT EXISTS {name} ({table.schema}) USING {self.provider} {self._clauses(table)}"
             )
         return statements
 
@@ -199,10 +200,10 @@ class CatalogStore(ServingStore):
     def table_names(self) -> list[str]:
         return sorted(table.name for table in self.spark.catalog.listTables(self.namespace) if not table.isTemporary)
 
-    def _key_clause(self, table: ServingTable) -> str:
+    def _clauses(self, table: ServingTable) -> str:
         if self.provider == "cassandra":
             return f"PARTITIONED BY (channel) TBLPROPERTIES (clustering_key = '{table.item}.asc, {table.measure}.asc')"
-        return f"TBLPROPERTIES (key_columns = '{','.join(table.key)}')"
+        return f"LOCATION '{table.name}-{uuid.uuid4().hex}' TBLPROPERTIES (key_columns = '{','.join(table.key)}')"
 
     def _scan(self, name: str) -> DataFrame:
         # Streams write through sessions of their own, which leaves this session's file list out of date.

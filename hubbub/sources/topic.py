@@ -1,10 +1,13 @@
-"""The message topic: Kafka, or a folder that stands in for it. Records have the column ``payload``."""
+"""The message topic: Kafka, or a folder that stands in for it.
+
+Records are read as ``record_id``, ``arrived_at`` and ``payload``, and published from ``payload`` alone.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from typing import Literal, Protocol
+from typing import Literal, Protocol, get_args
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +18,13 @@ from hubbub.sources.tables import RECORD_SCHEMA
 
 Start = Literal["earliest", "latest"]
 
+# A Kafka record's id is its partition followed by this many bits of its offset.
+_OFFSET_BITS = 47
+
 
 class Topic(Protocol):
+    """Where producers put records and the streaming applications find them."""
+
     def read(self, spark: SparkSession) -> DataFrame:
         """Read the records that are there now."""
 
@@ -51,8 +59,11 @@ class KafkaTopic:
         values.write.format("kafka").options(**self._connection()).options(topic=self.name).save()
 
     def _load(self, reader: DataFrameReader | DataStreamReader, start: Start) -> DataFrame:
-        records = reader.format("kafka").options(subscribe=self.name, startingOffsets=start, **self._connection()).load()
-        return records.select(F.col("timestamp").alias("arrived_at"), F.col("value").alias("payload"))
+        reader = reader.format("kafka").options(subscribe=self.name, startingOffsets=start, **self._connection())
+        record_id = F.shiftleft(F.col("partition").cast("bigint"), _OFFSET_BITS) + F.col("offset")
+        return reader.load().select(
+            record_id.alias("record_id"), F.col("timestamp").alias("arrived_at"), F.col("value").alias("payload")
+        )
 
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
@@ -60,7 +71,10 @@ class KafkaTopic:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A folder of records: text files with a payload on each line, or Parquet exports of a topic."""
+    """A folder of records: text files with a payload on each line, or Parquet exports of a topic.
+
+    A line of text has no id, and arrives when its file is written.
+    """
 
     path: str
     format: Literal["text", "parquet"] = "text"
@@ -70,11 +84,15 @@ class FolderTopic:
         return self._load(spark.read)
 
     def stream(self, spark: SparkSession, start: Start, checkpoints: str) -> DataFrame:
+        if start not in get_args(Start):
+            raise ValueError(f"start must be 'earliest' or 'latest', not {start!r}")
         records = self._load(spark.readStream)
-        skipped = self._skipped_until(spark, start, Location(spark, f"{checkpoints}/start.json"))
-        if skipped is None:
+        bookmark = Location(spark, f"{checkpoints}/start.json").settle(
+            lambda: {"skipped_until": self._last_written(spark) if start == "latest" else None}
+        )
+        if bookmark["skipped_until"] is None:
             return records
-        return records.where(F.unix_micros("_metadata.file_modification_time") > skipped)
+        return records.where(F.unix_micros("_metadata.file_modification_time") > bookmark["skipped_until"])
 
     def publish(self, records: DataFrame) -> None:
         if self.format == "parquet":
@@ -87,17 +105,13 @@ class FolderTopic:
         reader = reader.options(recursiveFileLookup="true", **self.options)
         if self.format == "parquet":
             return reader.schema(RECORD_SCHEMA).parquet(self.path)
-        return reader.text(self.path).select(F.col("value").cast("binary").alias("payload"))
-
-    def _skipped_until(self, spark: SparkSession, start: Start, bookmark: Location) -> int | None:
-        """When the newest file to be skipped was written. Settled at the first start, so restarts agree."""
-        if start not in ("earliest", "latest"):
-            raise ValueError(f"start must be 'earliest' or 'latest', not {start!r}")
-        if bookmark.exists():
-            return bookmark.read_json()["skipped_until"]
-        newest = None
-        if start == "latest":
-            files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(self.path)
-            newest = files.agg(F.max(F.unix_micros("modificationTime"))).first()[0]
-        bookmark.publish_json({"skipped_until": newest})
-        return newest
+        return reader.text(self.path).select(
+            F.lit(None).cast("bigint").alias("record_id"),
+            F.col("_metadata.file_modification_time").alias("arrived_at"),
+            F.col("value").cast("binary").alias("payload"),
+        )
+
+    def _last_written(self, spark: SparkSession) -> int | None:
+        """When the newest file was written, in microseconds."""
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(self.path)
+        return files.agg(F.max(F.unix_micros("modificationTime"))).first()[0]

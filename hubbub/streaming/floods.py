@@ -48,22 +48,31 @@ class FloodAlerts:
         return VersionedTable(self.spark, f"{self.path}/alerts", schema)
 
     def _recent(self) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.path}/recent", "channel string, author string, ts timestamp, n bigint")
+        schema = "channel string, author string, ts timestamp, n bigint"
+        return VersionedTable(self.spark, f"{self.path}/recent", schema)
 
     def _take_batch(self, batch: DataFrame, batch_id: int) -> None:
         recent = self._recent().snapshot()
         if is_replay(recent, _STREAM, batch_id):
             return
         known = recent.read().unionByName(batch.withColumn("n", F.lit(1)))
-
-        # Merging the same alerts twice changes nothing, so they go first and the counts mark the batch done.
+        instants = known.groupBy("channel", "author", "ts").agg(F.sum("n").alias("n")).persist()
+        try:
+            # Merging the same alerts twice changes nothing, so they go first and the counts mark the batch done.
+            self._merge_alerts(self._bursts(instants))
+            horizon = instants.select(shifted(F.max("ts"), -(self.span + self.lateness))).scalar()
+            recent.replace(instants.where(F.col("ts") > horizon), delivery=(_STREAM, batch_id))
+        finally:
+            instants.unpersist()
+
+    def _merge_alerts(self, bursts: DataFrame) -> None:
         alerts = self._alerts().snapshot()
-        merged = alerts.read().unionByName(self._bursts(_per_instant(known))).groupBy("channel", "author")
         alerts.replace(
-            merged.agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), F.max("peak").alias("peak"))
+            alerts.read()
+            .unionByName(bursts)
+            .groupBy("channel", "author")
+            .agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), F.max("peak").alias("peak"))
         )
-        horizon = known.select(shifted(F.max("ts"), -(self.span + self.lateness))).scalar()
-        recent.replace(_per_instant(known.where(F.col("ts") > horizon)), delivery=(_STREAM, batch_id))
 
     def _bursts(self, instants: DataFrame) -> DataFrame:
         reach = micros(self.span)
@@ -78,7 +87,3 @@ class FloodAlerts:
         bursts = over_recent(placed, ["channel", "author"], "at", reach, reach * _SPANS_PER_BLOCK, burst)
         floods = bursts.where(F.col("peak") >= self.threshold)
         return floods.select("channel", "author", F.col("ts").alias("first_ts"), F.col("ts").alias("last_ts"), "peak")
-
-
-def _per_instant(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("channel", "author", "ts").agg(F.sum("n").alias("n"))

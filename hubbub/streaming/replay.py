@@ -6,44 +6,49 @@ messages as it would have at the time.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import uuid
+from collections.abc import Collection
 from dataclasses import replace
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
 from hubbub.functions.clock import HOUR, slot
-from hubbub.scratch import new_folder
 from hubbub.sources.files import Location
 from hubbub.sources.topic import FolderTopic
 from hubbub.streaming.runner import RunOptions
 from hubbub.streaming.speed_layer import OUTPUTS, SpeedLayer
 
 
-class Deliveries:
-    """Records cut into deliveries by the integer ``number``. Iterating adds them to `topic` one by one."""
-
-    def __init__(self, records: DataFrame, number: Column):
-        root = Location(records.sparkSession, new_folder(records.sparkSession, "deliveries"))
-        self._waiting, self._delivered = root / "waiting", root / "delivered"
-        numbered = records.withColumn("delivery", number).hint("rebalance", "delivery")
-        numbered.write.partitionBy("delivery").parquet(self._waiting.path)
-        self._delivered.make_folder()
-        self.topic = FolderTopic(self._delivered.path, "parquet")
-
-    def __iter__(self) -> Iterator[int]:
-        """Make each delivery in turn, and yield how many are still to come."""
-        numbers = sorted(int(name.partition("=")[2]) for name in self._waiting.names() if "=" in name)
-        for made, number in enumerate(numbers, start=1):
-            (self._waiting / f"delivery={number}").move_to(self._delivered / str(number))
-            yield len(numbers) - made
-
-
 def replay_arrivals(
-    records: DataFrame, layer: SpeedLayer, options: RunOptions, outputs=OUTPUTS, period: timedelta = HOUR
+    records: DataFrame,
+    layer: SpeedLayer,
+    options: RunOptions,
+    outputs: Collection[str] = OUTPUTS,
+    period: timedelta = HOUR,
 ) -> None:
-    """Run ``layer`` on ``records`` in place of its topic, with one delivery per ``period`` of arrival."""
-    deliveries = Deliveries(records, slot("arrived_at", period))
-    layer = replace(layer, topic=deliveries.topic, start="earliest")
-    for to_come in deliveries:
-        layer.run(records.sparkSession, replace(options, live=False, flush=to_come == 0), outputs)
+    """Run ``layer`` on ``records`` in place of its topic, with one delivery per ``period`` of arrival.
+
+    The deliveries wait beside the checkpoints and move to a topic folder one at a time, so a replay that
+    was stopped goes on with the next one.
+    """
+    spark = records.sparkSession
+    root = Location(spark, f"{options.checkpoints}/deliveries")
+
+    def cut_into_deliveries() -> dict:
+        folder = f"waiting-{uuid.uuid4().hex}"
+        numbered = records.withColumn("delivery", slot("arrived_at", period)).hint("rebalance", "delivery")
+        numbered.write.partitionBy("delivery").parquet((root / folder).path)
+        return {"folder": folder}
+
+    waiting = root / (root / "waiting.json").settle(cut_into_deliveries)["folder"]
+    delivered = root / "delivered"
+    delivered.make_folder()
+    layer = replace(layer, topic=FolderTopic(delivered.path, "parquet"), start="earliest")
+    numbers = sorted(int(name.partition("=")[2]) for name in waiting.names() if "=" in name)
+
+    if delivered.names():
+        layer.run(spark, replace(options, live=False, flush=not numbers), outputs)
+    for number in numbers:
+        (waiting / f"delivery={number}").move_to(delivered / str(number))
+        layer.run(spark, replace(options, live=False, flush=number == numbers[-1]), outputs)

@@ -14,23 +14,35 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from hubbub.functions.clock import FIVE_MINUTES, interval
 from hubbub.session import configured
 from hubbub.sources.archive import Archive
+from hubbub.sources.files import Location
 from hubbub.sources.store import ServingStore, ServingTable
 from hubbub.sources.versioned import Snapshot, VersionedTable
 
 log = logging.getLogger(__name__)
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STREAMING = "org.apache.spark.sql.execution.streaming"
 
 # Used unless the session says otherwise.
 _PREFERRED_SETTINGS = {
     # Running counts hold a row for every word ever seen, which is more than a heap can take.
-    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows of the state for progress reports takes a read before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Merges a busy author's messages into sessions before they are shuffled.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# Preferred too if checkpoints are on a disk or network mount. Its own rename is atomic, where the default
+# one starts several processes per file, and Hadoop already keeps a checksum beside each file.
+_MOUNTED_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
 # These decide results, so they always apply.
 _REQUIRED_SETTINGS = {
     "spark.sql.streaming.multipleWatermarkPolicy": "min",
@@ -76,21 +88,34 @@ class Streams:
             for query in self._queries:
                 query.stop()
 
-    def start(self, name: str, writer: DataStreamWriter, refresh: timedelta = FIVE_MINUTES) -> StreamingQuery:
-        """Start a stream under a checkpoint of its own. When live, it runs once every ``refresh``."""
+    def start(
+        self, name: str, writer: DataStreamWriter, refresh: timedelta = FIVE_MINUTES, *, flush: bool = False
+    ) -> StreamingQuery:
+        """Start a stream under a checkpoint of its own. When live, it runs once every ``refresh``.
+
+        ``flush`` follows a batch that moved the watermark with an empty one, which only a stream that
+        waits for windows to close has any use for.
+        """
         options = self._options
         trigger = {"processingTime": interval(refresh)} if options.live else {"availableNow": True}
         writer = writer.trigger(**trigger).option("checkpointLocation", f"{options.checkpoints}/{name}")
         writer = writer.queryName(f"{name}-{zlib.crc32(options.checkpoints.encode()):08x}")
         # A stream copies the session's settings as it starts.
-        with configured(self._spark, self._settings()):
+        with configured(self._spark, self._settings(flush)):
             self._queries.append(writer.start())
         return self._queries[-1]
 
     def to_archive(self, rows: DataFrame, archive: Archive, refresh: timedelta = FIVE_MINUTES) -> StreamingQuery:
         """Append each final row to an archive, exactly once."""
         log.info("Archiving %s as %s", archive.layout.name, rows.schema.simpleString())
-        return self.start(archive.layout.name, archive.stream_writer(rows), refresh)
+        return self.start(archive.layout.name, archive.stream_writer(rows), refresh, flush=self._options.flush)
+
+    def relay(self, rows: DataFrame, archive: Archive, refresh: timedelta) -> DataFrame:
+        """Archive ``rows`` and return the archive as a stream, so that many streams share the work behind them."""
+        query = self.to_archive(rows, archive, refresh)
+        if not self._options.live:
+            query.awaitTermination()
+        return archive.stream()
 
     def to_store(
         self, counters: DataFrame, store: ServingStore, table: ServingTable, refresh: timedelta = FIVE_MINUTES
@@ -126,9 +151,11 @@ class Streams:
 
         self.start(name, changes.writeStream.outputMode("update").foreachBatch(apply), refresh)
 
-    def _settings(self) -> dict[str, str]:
-        settings = {key: self._spark.conf.get(key, None) or value for key, value in _PREFERRED_SETTINGS.items()}
-        settings["spark.sql.streaming.noDataMicroBatches.enabled"] = str(self._options.flush).lower()
+    def _settings(self, flush: bool) -> dict[str, str]:
+        mounted = Location(self._spark, self._options.checkpoints).is_mounted()
+        preferred = _PREFERRED_SETTINGS | (_MOUNTED_SETTINGS if mounted else {})
+        settings = {key: self._spark.conf.get(key, None) or value for key, value in preferred.items()}
+        settings["spark.sql.streaming.noDataMicroBatches.enabled"] = str(flush).lower()
         if self._options.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self._options.state_partitions)
         return settings | _REQUIRED_SETTINGS

@@ -17,6 +17,7 @@ from hubbub.functions.stop_words import english_stop_words
 from hubbub.operators import counts
 from hubbub.operators.messages import decode, preprocess, words
 from hubbub.sources.archive import Archive
+from hubbub.sources.files import Location
 from hubbub.sources.store import TABLES, ServingStore
 from hubbub.sources.topic import Start, Topic
 from hubbub.streaming.runner import RunOptions, Streams
@@ -29,13 +30,19 @@ _PER_MINUTE = ("wordcount", "minute_counts")
 
 @dataclass(frozen=True)
 class SpeedLayer:
-    """Where the speed layer reads and writes, and how long it waits."""
+    """Where the speed layer reads and writes, and how long it waits.
+
+    By default every output reads the topic itself, which keeps dashboards freshest. With ``read_once`` only
+    the message archive does, and the other outputs follow that archive: a record is fetched and parsed once
+    instead of seven times, and reaches them up to a ``minute_refresh`` later. The first run fixes the choice.
+    """
 
     topic: Topic
     store: ServingStore
     archives: Mapping[str, Archive]
     stop_words: DataFrame | None = None
     start: Start = "earliest"
+    read_once: bool = False
     minute_lateness: timedelta = counts.MINUTE_LATENESS
     window_lateness: timedelta = counts.WINDOW_LATENESS
     minute_refresh: timedelta = MINUTE
@@ -43,12 +50,14 @@ class SpeedLayer:
 
     def run(self, spark: SparkSession, options: RunOptions, outputs: Collection[str] = OUTPUTS) -> None:
         """Run the chosen outputs side by side. Raises as soon as any of them fails."""
-        if unknown := sorted(set(outputs) - set(OUTPUTS)):
-            raise ValueError(f"Unknown outputs {unknown}; choose from {list(OUTPUTS)}")
+        self._check(spark, options, outputs)
         if set(outputs) & set(SERVED):
             self.store.create()
         messages = preprocess(decode(self.topic.stream(spark, self.start, options.checkpoints)))
         with Streams(spark, options) as streams:
+            if self.read_once:
+                messages = streams.relay(messages, self.archives["messages"], self.minute_refresh)
+                outputs = [name for name in outputs if name != "messages"]
             for name in outputs:
                 refresh = self.minute_refresh if name in _PER_MINUTE else self.refresh
                 if name in SERVED:
@@ -63,7 +72,16 @@ class SpeedLayer:
     def control_totals(self, outputs: Collection[str] = OUTPUTS) -> DataFrame:
         """The rows and the summed measure that each output holds now, per channel."""
         layouts = {name: TABLES[name] if name in SERVED else self.archives[name].layout for name in outputs}
-        return counts.control_totals({name: self.read(name).select("channel", layouts[name].measure) for name in outputs})
+        amounts = {name: self.read(name).select("channel", layout.measure) for name, layout in layouts.items()}
+        return counts.control_totals(amounts)
+
+    def _check(self, spark: SparkSession, options: RunOptions, outputs: Collection[str]) -> None:
+        if unknown := sorted(set(outputs) - set(OUTPUTS)):
+            raise ValueError(f"Unknown outputs {unknown}; choose from {list(OUTPUTS)}")
+        wiring = {"read_once": self.read_once}
+        first = Location(spark, f"{options.checkpoints}/wiring.json").settle(lambda: wiring)
+        if first != wiring:
+            raise ValueError(f"{options.checkpoints} was started with {first}; a change would count messages twice.")
 
     def _rows(self, output: str, messages: DataFrame) -> DataFrame:
         match output:

@@ -112,7 +112,11 @@ def test_a_live_run_serves_new_messages_and_ends_when_one_output_fails(spark, fe
 
 def test_per_minute_counts_refresh_every_minute_and_the_rest_every_five(spark, feed, layer, monkeypatch):
     refreshes = {}
-    monkeypatch.setattr(Streams, "start", lambda _, name, writer, refresh: refreshes.update({name: refresh.seconds}))
+
+    def note_refresh(streams, name, writer, refresh, **_):
+        refreshes[name] = refresh.seconds
+
+    monkeypatch.setattr(Streams, "start", note_refresh)
     layer.run(spark, replace(feed.options, live=True))
     assert refreshes == dict.fromkeys(OUTPUTS, 300) | {"wordcount": 60, "minute_counts": 60}
 
