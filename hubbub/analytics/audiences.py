@@ -46,11 +46,16 @@ def communities(messages: DataFrame, min_shared: int = 5, min_similarity: Fracti
         audience.select("channel")
         .distinct()
         .join(linked.withColumnRenamed("node", "channel"), "channel", "left")
-        .select("channel", F.coalesce("group", "channel").alias("community"), F.coalesce("size", F.lit(1)).alias("n_channels"))
+        .select(
+            "channel",
+            F.coalesce("group", "channel").alias("community"),
+            F.coalesce("size", F.lit(1)).alias("n_channels"),
+        )
     )
 
 
 def core(messages: DataFrame, min_channels: int = 3, min_authors: int = 10) -> DataFrame:
     """The largest set in which every author has ``min_channels`` channels and every channel ``min_authors`` authors."""
     ties = bipartite_core(memberships(messages), {"author": min_channels, "channel": min_authors})
-    return ties.unpivot([], ["channel", "author"], "kind", "name").groupBy("kind", "name").agg(F.count("*").alias("links"))
+    members = ties.unpivot([], ["channel", "author"], "kind", "name")
+    return members.groupBy("kind", "name").agg(F.count("*").alias("links"))

@@ -7,7 +7,17 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hubbub.functions.clock import FIVE_MINUTES, HOUR, MINUTE, TEN_MINUTES, floor_div, shifted, slot, slot_start, utc_day
+from hubbub.functions.clock import (
+    FIVE_MINUTES,
+    HOUR,
+    MINUTE,
+    TEN_MINUTES,
+    floor_div,
+    shifted,
+    slot,
+    slot_start,
+    utc_day,
+)
 from hubbub.operators.counts import MINUTE_LATENESS, WINDOW_LATENESS
 from hubbub.operators.joins import skew_join, stacked
 from hubbub.operators.messages import MESSAGE_COLUMNS, having, preprocess, words

@@ -51,6 +51,7 @@ class ChatterSketches:
         )
 
     def table(self) -> VersionedTable:
+        """The saved sketches, filed by day."""
         schema = "channel string, day date, msgcount bigint, sketch binary"
         return VersionedTable(self.spark, self.path, schema, Partitioning("utc_day", F.col("day")))
 

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hubbub.functions import text
@@ -75,11 +76,9 @@ def paste_waves(messages: DataFrame, gap: timedelta = MINUTE, min_length: int =
     and slot, however many copies there are. Authors are counted only for waves with enough messages.
     """
     same_text = ["channel", "pasted"]
-    copies = (
-        having(messages, *MESSAGE_COLUMNS)
-        .select("channel", "author", "ts", F.lower(text.clean("content")).alias("pasted"), slot("ts", gap).alias("slot"))
-        .where(F.length("pasted") >= min_length)
-    )
+    texts = having(messages, *MESSAGE_COLUMNS).withColumn("pasted", F.lower(text.clean("content"))).drop("content")
+    copies = _possibly_repeated(texts, same_text, min_authors, F.length("pasted") >= min_length)
+    copies = checkpoint(copies).withColumn("slot", slot("ts", gap))
     slots = copies.groupBy(*same_text, "slot").agg(
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("n")
     )
@@ -104,3 +103,13 @@ def paste_waves(messages: DataFrame, gap: timedelta = MINUTE, min_length: int =
         .where(F.col("n_authors") >= min_authors)
         .drop("wave")
     )
+
+
+def _possibly_repeated(rows: DataFrame, key: Sequence[str], times: int, eligible: Column) -> DataFrame:
+    """The ``eligible`` rows whose ``key`` occurs ``times`` or more, and any whose hash collides with such keys.
+
+    Most messages are said once. Counting hashes rules them out without grouping by their text.
+    """
+    hashed = rows.withColumn("_hash", F.explode(F.when(eligible, F.array(F.xxhash64(*key)))))
+    repeated = hashed.groupBy("_hash").count().where(F.col("count") >= times)
+    return skew_join(hashed, repeated, ["_hash"], "left_semi").drop("_hash")

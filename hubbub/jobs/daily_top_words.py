@@ -39,12 +39,14 @@ class DailyTopWords:
         return days
 
     def read(self) -> DataFrame:
+        """The results of all finished days."""
         snapshot = self._table().snapshot()
         return snapshot.read(snapshot.manifest.folders.keys() - {_STANDINGS})
 
     def _table(self) -> VersionedTable:
         part = Partitioning("part", F.coalesce(F.col("day").cast("string"), F.lit(_STANDINGS)), gather=False)
-        return VersionedTable(self.spark, self.path, "day date, channel string, place int, word string, freq bigint", part)
+        schema = "day date, channel string, place int, word string, freq bigint"
+        return VersionedTable(self.spark, self.path, schema, part)
 
     def _take_day(self, snapshot: Snapshot, windows: DataFrame, day: date) -> None:
         today = peak_words(windows, self.size).withColumn("day", F.lit(day))

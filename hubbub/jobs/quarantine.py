@@ -24,6 +24,7 @@ class Intake:
     path: str
 
     def run(self, records: DataFrame) -> None:
+        """Check ``records``, and publish the outcome in place of any earlier one."""
         rejected = F.col("reason").isNotNull()
         rows = validate(records).select(
             "record_id",

@@ -38,10 +38,13 @@ def classify_hours(messages: DataFrame, polls: DataFrame, cutoff: datetime, smoo
     """
     examples = written(labelled_hours(messages, polls))
     in_training = F.col("hour") < slot(F.lit(cutoff), HOUR)
-    used = words(preprocess(messages), None).select("channel", slot("ts", HOUR).alias("hour"), F.lower("word").alias("word"))
+    used = words(preprocess(messages), None).select(
+        "channel", slot("ts", HOUR).alias("hour"), F.lower("word").alias("word")
+    )
     bags = written(skew_join(used.distinct(), examples.drop("msgcount"), _EXAMPLE))
 
-    seen = written(bags.where(in_training).groupBy("word", F.col("game_id").alias("label")).agg(F.count("*").alias("n")))
+    labelled_words = bags.where(in_training).groupBy("word", F.col("game_id").alias("label"))
+    seen = written(labelled_words.agg(F.count("*").alias("n")))
     label_hours = examples.where(in_training).groupBy(F.col("game_id").alias("label")).agg(F.count("*").alias("hours"))
     vocabulary = seen.select(F.count_distinct("word")).scalar()
     labels = (

@@ -20,7 +20,11 @@ def channel_traits(messages: DataFrame, min_messages: int = 20) -> DataFrame:
     return (
         having(messages, "channel", "author", "content")
         .groupBy("channel")
-        .agg(F.count("*").alias("n"), F.count_distinct("author").alias("chatters"), F.sum(F.length("content")).alias("chars"))
+        .agg(
+            F.count("*").alias("n"),
+            F.count_distinct("author").alias("chatters"),
+            F.sum(F.length("content")).alias("chars"),
+        )
         .where(F.col("n") >= min_messages)
         .select(
             "channel",
@@ -42,6 +46,7 @@ def channel_kinds(messages: DataFrame, kinds: int = 5, seed: int = 1) -> DataFra
         return traits.withColumn("cluster_id", F.lit(0))
 
     point = F.array(*[(log - mean) / spread if spread else F.lit(0.0) for log, (mean, spread) in zip(logs, scales)])
-    points = in_fixed_order(traits, ["channel"], n_channels, _CHANNELS_PER_TASK).withColumn("features", array_to_vector(point))
+    ordered = in_fixed_order(traits, ["channel"], n_channels, _CHANNELS_PER_TASK)
+    points = ordered.withColumn("features", array_to_vector(point))
     model = KMeans(k=kinds, seed=seed, maxIter=100, tol=1e-2, predictionCol="cluster_id").fit(points)
     return model.transform(points).drop("features")

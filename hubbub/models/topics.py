@@ -19,12 +19,16 @@ MIX_SCHEMA = "channel string, day date, topic int, share double, top_words strin
 
 _DOCUMENT = ["channel", "day"]
 _DOCUMENTS_PER_TASK = 500
-# The smallest mini-batch; Hoffman et al., 2010, found little to gain from larger ones.
+# Mini-batches have at least this many documents, and together go over all of them at least this often.
 _DOCUMENTS_PER_STEP = 1_024
+_MIN_PASSES = 2
+# A day's chat mixes a language's everyday words with a subject. A sparser prior pushes each day towards a
+# single topic, and then the topics come out as the languages alone.
+_MIX_PRIOR = 0.5
 
 
 def topic_mixes(
-    words: DataFrame, topics: int = 12, vocabulary_size: int = 5_000, steps: int = 30, seed: int = 1
+    words: DataFrame, topics: int = 20, vocabulary_size: int = 5_000, steps: int = 24, seed: int = 1
 ) -> DataFrame:
     """One row per channel, UTC day and topic: the topic's ``share`` of that day's chat, and its ``top_words``.
 
@@ -53,9 +57,16 @@ def topic_mixes(
     vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="features")
     documents = in_fixed_order(vectorizer.transform(bags).drop("terms"), _DOCUMENT, n_documents, _DOCUMENTS_PER_TASK)
 
-    rate = min(1.0, max(_DOCUMENTS_PER_STEP / n_documents, 2 / steps))
-    lda = LDA(k=topics, maxIter=steps, subsamplingRate=rate, learningOffset=1.0, seed=seed, topicDistributionCol="mix")
-    model = lda.fit(documents)
+    model = LDA(
+        k=topics,
+        maxIter=steps,
+        subsamplingRate=min(1.0, max(_DOCUMENTS_PER_STEP / n_documents, _MIN_PASSES / steps)),
+        docConcentration=[_MIX_PRIOR],
+        optimizeDocConcentration=False,
+        learningOffset=1.0,
+        seed=seed,
+        topicDistributionCol="mix",
+    ).fit(documents)
     names = F.lit(_topic_names(model.topicsMatrix().toArray(), vocabulary))
     mixes = model.transform(documents).select(*_DOCUMENT, F.posexplode(vector_to_array("mix")).alias("topic", "share"))
     # A day without any term of the vocabulary comes back as all zeros; nothing favours one topic there.
@@ -68,4 +79,5 @@ def _topic_names(term_weights: np.ndarray, vocabulary: list[str], count: int = 1
     in_topic = term_weights / term_weights.sum(axis=0)
     in_general = term_weights.sum(axis=1, keepdims=True) / term_weights.sum()
     salience = in_topic * np.log(in_topic / in_general)
-    return [" ".join(vocabulary[index] for index in np.argsort(-column, kind="stable")[:count]) for column in salience.T]
+    leading = np.argsort(-salience, axis=0, kind="stable")[:count]
+    return [" ".join(vocabulary[index] for index in indices) for indices in leading.T]

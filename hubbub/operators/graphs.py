@@ -24,27 +24,36 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.005)
     """The weighted PageRank ``rank`` of each ``node`` on an edge, on a scale where one without in-edges has 1.
 
     Rank that dead ends spread evenly only scales all ranks alike, so the caller gets it by normalising.
-    A rank is the sum of what arrives over paths of 0, 1, 2 ... steps. Once no node gains more than
-    ``tolerance`` in a step, all later steps add at most that share to any node's rank.
+    Every node starts with 1 and passes on what it receives, but only once that is worth the work, so later
+    passes touch little more than the graph's cycles. When no node holds back more than ``tolerance``, all
+    that is still to be passed on would add at most that share to any rank.
     """
     sent = edges.groupBy("src").agg(F.sum("weight").alias("sent"))
     shares = skew_join(edges, sent, ["src"]).select(
         F.col("src").alias("node"), "dst", (F.col("weight") * damping / F.col("sent")).alias("share")
     )
-    # A row without a share, from each node to itself, carries the rank so far through the same join.
+    # A row without a share, from each node to itself, carries the node's own values through the same join.
     nodes = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
     flows = written(shares.unionByName(nodes.withColumn("dst", F.col("node")), allowMissingColumns=True))
-    to_itself = F.col("share").isNull()
-    gain = F.zeroifnull(F.sum(F.col("share") * F.col("gain")))
-    step = [(F.max(F.when(to_itself, F.col("rank"))) + gain).alias("rank"), gain.alias("gain")]
 
-    ranks = flows.where(to_itself).select("node", F.lit(1.0).alias("rank"), F.lit(1.0).alias("gain"))
+    to_itself, passes_on = F.col("share").isNull(), F.col("held") > tolerance / 2
+    received = F.col("share") * F.col("held")
+    step = [
+        F.sum(F.when(to_itself, F.col("rank")).otherwise(received)).alias("rank"),
+        F.zeroifnull(F.sum(F.when(passes_on, received).otherwise(F.col("held")))).alias("held"),
+    ]
+
+    ranks = flows.where(to_itself).select("node", F.lit(1.0).alias("rank"), F.lit(1.0).alias("held"))
     state = LoopState(edges.sparkSession, "page-rank")
-    largest_gain = 1.0
-    while largest_gain and largest_gain > tolerance:
+    most_held = 1.0
+    while most_held and most_held > tolerance:
+        moving = ranks.where(passes_on)
         for _ in range(_RANK_STEPS_PER_PASS):
-            ranks = skew_join(flows, ranks, ["node"]).groupBy(F.col("dst").alias("node")).agg(*step)
-        ranks, largest_gain = state.save(ranks, F.max("gain"))
+            sending = skew_join(flows, moving, ["node"], where=to_itself | passes_on)
+            moving = sending.groupBy(F.col("dst").alias("node")).agg(*step)
+        everyone = ranks.where(~passes_on).unionByName(moving).groupBy("node")
+        totals = everyone.agg(F.sum("rank").alias("rank"), F.sum("held").alias("held"))
+        ranks, most_held = state.save(totals, F.max("held"))
     return ranks.select("node", "rank")
 
 
@@ -120,16 +129,16 @@ def cohesive_groups(edges: DataFrame, cohesion: float) -> DataFrame:
 def _merge_until_stable(edges: DataFrame, choose: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
     """Contract the undirected graph by the ``node`` to ``group`` moves of ``choose``, until it makes none."""
     reversed_edges = edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight")
-    graph = original = written(edges.unionByName(reversed_edges).groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
+    graph = written(_bundled(edges.unionByName(reversed_edges)))
     state = LoopState(edges.sparkSession, "contracted")
-    members = original.select(F.col("src").alias("node")).distinct().withColumn("group", F.col("node"))
+    members = graph.select(F.col("src").alias("node")).distinct().withColumn("group", F.col("node"))
     for seed in count():
         moves = written(choose(graph, seed))
         if moves.isEmpty():
             break
         members = _moved(members, moves, "group")
-        contracted = _moved(_moved(graph, moves, "src"), moves, "dst").groupBy("src", "dst")
-        graph, crossing = state.save(contracted.agg(F.sum("weight").alias("weight")), F.count_if(F.col("src") != F.col("dst")))
+        contracted = _bundled(_moved(_moved(graph, moves, "src"), moves, "dst"))
+        graph, crossing = state.save(contracted, F.count_if(F.col("src") != F.col("dst")))
         if not crossing:
             break
     members = written(members)
@@ -137,6 +146,11 @@ def _merge_until_stable(edges: DataFrame, choose: Callable[[DataFrame, int], Dat
     return skew_join(members, groups, ["group"]).select("node", F.col("first").alias("group"), "size")
 
 
+def _bundled(edges: DataFrame) -> DataFrame:
+    """Parallel edges as one, with their weights added."""
+    return edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
+
+
 def _moved(rows: DataFrame, moves: DataFrame, column: str) -> DataFrame:
     """Replace the nodes in ``column`` by their groups; a node without a move stays."""
     joined = skew_join(rows, moves.toDF(column, "_target"), [column], "left")

@@ -26,7 +26,10 @@ _TILE_WIDTH = 256
 
 
 def overlapping_channels(
-    memberships: DataFrame, min_shared: int, min_similarity: Fraction = Fraction(0), ordinary_reach: int = ORDINARY_REACH
+    memberships: DataFrame,
+    min_shared: int,
+    min_similarity: Fraction = Fraction(0),
+    ordinary_reach: int = ORDINARY_REACH,
 ) -> DataFrame:
     """Pairs of channels with ``min_shared`` authors in common and a Jaccard similarity of ``min_similarity``.
 

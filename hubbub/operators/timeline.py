@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
+from itertools import accumulate
+from operator import add
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -62,14 +64,13 @@ def with_earlier(rows: DataFrame, position: str, how: Literal["sum", "max"], mea
     ``rows`` has one row per time slot, numbered in ``position``, and its measures are integers without
     nulls. The first row gets null. Only one total per block of many thousand slots is collected.
     """
-    aggregate, combine = {"sum": (F.sum, sum), "max": (F.max, max)}[how]
+    aggregate, combine = {"sum": (F.sum, add), "max": (F.max, max)}[how]
     blocked = checkpoint(rows.withColumn("_block", floor_div(F.col(position), _SLOTS_PER_BLOCK)))
     totals = sorted(blocked.groupBy("_block").agg(*[aggregate(column) for column in measures.values()]).collect())
 
     # Each block but the first gets an opening row, without a position, that stands for all blocks before it.
-    openings = [
-        (total[0], *map(combine, list(zip(*totals[:index]))[1:])) for index, total in enumerate(totals) if index
-    ]
+    so_far = accumulate((total[1:] for total in totals), lambda before, own: tuple(map(combine, before, own)))
+    openings = [(total["_block"], *before) for total, before in zip(totals[1:], so_far)]
     if openings:
         schema = ", ".join(f"{column} bigint" for column in ("_block", *measures.values()))
         blocked = blocked.unionByName(rows.sparkSession.createDataFrame(openings, schema), allowMissingColumns=True)

@@ -87,7 +87,9 @@ CAPTURE_GAPS_SQL = f"""
 
 def vocabulary_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hour by hour, how many word and author counters the running counts must hold."""
-    return health.counter_growth(read_table(spark, data_dir, "chat_messages"), read_table(spark, data_dir, "stop_words"))
+    return health.counter_growth(
+        read_table(spark, data_dir, "chat_messages"), read_table(spark, data_dir, "stop_words")
+    )
 
 
 VOCABULARY_GROWTH_SQL = f"""

@@ -88,7 +88,8 @@ def category_language_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CATEGORY_LANGUAGE_ROLLUP_SQL = f"""
-    WITH chat AS (SELECT *, row_number() OVER () AS id FROM {sql.MESSAGES} WHERE ts IS NOT NULL AND channel IS NOT NULL),
+    WITH chat AS (
+        SELECT *, row_number() OVER () AS id FROM {sql.MESSAGES} WHERE ts IS NOT NULL AND channel IS NOT NULL),
     listed AS (
         SELECT chat.channel, author, coalesce(nullif(game_id, ''), 'unknown') AS game,
                coalesce(nullif(lang, ''), 'unknown') AS tongue

@@ -30,7 +30,9 @@ PREPROCESS_MESSAGES_SQL = f"SELECT * FROM {sql.preprocessed(sql.MESSAGES)}"
 
 def channel_allowlist(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored messages of the watched channels."""
-    return in_watched_channels(read_table(spark, data_dir, "chat_messages"), read_table(spark, data_dir, "watched_channels"))
+    return in_watched_channels(
+        read_table(spark, data_dir, "chat_messages"), read_table(spark, data_dir, "watched_channels")
+    )
 
 
 CHANNEL_ALLOWLIST_SQL = f"""

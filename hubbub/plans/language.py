@@ -84,7 +84,8 @@ COPY_PASTE_WAVES_SQL = f"""
         SELECT channel, author, ts, lower(content) AS pasted FROM {sql.preprocessed(sql.MESSAGES)}
         WHERE ts IS NOT NULL AND channel IS NOT NULL AND author IS NOT NULL AND length(lower(content)) >= 20),
     flagged AS (
-        SELECT *, ts > lag(ts) OVER (PARTITION BY channel, pasted ORDER BY ts) + INTERVAL 60 SECOND AS opens FROM copies),
+        SELECT *, ts > lag(ts) OVER (PARTITION BY channel, pasted ORDER BY ts) + INTERVAL 60 SECOND AS opens
+        FROM copies),
     waves AS (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY channel, pasted ORDER BY ts) AS wave FROM flagged)
     SELECT channel, pasted, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS msgcount,
            count(DISTINCT author) AS n_authors

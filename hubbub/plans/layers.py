@@ -14,7 +14,7 @@ from hubbub.operators.messages import MESSAGE_COLUMNS, decode
 from hubbub.plans import sql_parts as sql
 from hubbub.plans.workspace import Workspace
 from hubbub.sources.archive import MINUTE_COUNTS, RAW_MESSAGES, USER_WINDOWS, WORD_WINDOWS, Archive
-from hubbub.sources.store import BATCH_TABLES, TABLES, ServingStore
+from hubbub.sources.store import BATCH_TABLES, ServingStore
 from hubbub.sources.tables import read_table, table_path
 from hubbub.sources.topic import FolderTopic
 from hubbub.streaming.replay import replay_arrivals
@@ -157,7 +157,8 @@ def peak_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _peak_minutes_sql(minutes: str) -> str:
-    return sql.peaks(f"(SELECT channel, {sql.bucket(10, sql.utc('ts'))} AS ts, wordcount FROM {minutes})", "ts", "wordcount")
+    windows = f"(SELECT channel, {sql.bucket(10, sql.utc('ts'))} AS ts, wordcount FROM {minutes})"
+    return sql.peaks(windows, "ts", "wordcount")
 
 
 def _peak_users_sql(windows: str) -> str:
@@ -205,7 +206,8 @@ def replay_messages_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     producer.republish(read_table(spark, data_dir, "chat_messages"), topic)
     options = workspace.backlog("chat_messages")
     with Streams(spark, options) as streams:
-        streams.to_archive(decode(topic.stream(spark, "earliest", options.checkpoints)).select(*MESSAGE_COLUMNS), archive)
+        records = topic.stream(spark, "earliest", options.checkpoints)
+        streams.to_archive(decode(records).select(*MESSAGE_COLUMNS), archive)
     return archive.read().groupBy(*MESSAGE_COLUMNS).agg(F.count("*").alias("copies"))
 
 

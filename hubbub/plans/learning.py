@@ -52,4 +52,5 @@ def chat_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def related_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each word or emote, the five common ones that are used most like it."""
-    return used_alike(preprocess(read_table(spark, data_dir, "chat_messages")), read_table(spark, data_dir, "stop_words"))
+    messages = preprocess(read_table(spark, data_dir, "chat_messages"))
+    return used_alike(messages, read_table(spark, data_dir, "stop_words"))

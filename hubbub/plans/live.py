@@ -22,7 +22,8 @@ def stream_channel_allowlist(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's records that belong to watched channels, decoded."""
     workspace = Workspace(spark, data_dir)
     archive, watched = workspace.archive(filters.WATCHED_MESSAGES), read_table(spark, data_dir, "watched_channels")
-    filters.archive_watched(stream_table(spark, data_dir, "chat_wire"), watched, archive, workspace.backlog("chat_wire"))
+    records = stream_table(spark, data_dir, "chat_wire")
+    filters.archive_watched(records, watched, archive, workspace.backlog("chat_wire"))
     return archive.read()
 
 
@@ -116,7 +117,8 @@ STREAM_LIVE_ENGAGEMENT_SQL = f"""
         SELECT channel, {sql.bucket(5)} AS window_start, count(*) AS n, max(ts) AS newest
         FROM {sql.MESSAGES} WHERE channel IS NOT NULL GROUP BY ALL),
     polled AS (
-        SELECT channel, {sql.bucket(5, "polled_at")} AS window_start, max(viewer_count) AS viewers, max(polled_at) AS newest
+        SELECT channel, {sql.bucket(5, "polled_at")} AS window_start, max(viewer_count) AS viewers,
+               max(polled_at) AS newest
         FROM {sql.POLLS} WHERE viewer_count IS NOT NULL GROUP BY ALL)
     SELECT channel, window_start, viewers, coalesce(n, 0) AS msgcount,
            CASE WHEN viewers > 0 THEN msgcount / viewers END AS engagement
@@ -137,7 +139,8 @@ def stream_flood_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_FLOOD_ALERTS_SQL = f"""
     SELECT channel, author, min(ts) AS first_ts, max(ts) AS last_ts, max(burst) AS peak
     FROM (SELECT *, count(*) OVER (
-              PARTITION BY channel, author ORDER BY epoch_us(ts) RANGE BETWEEN 29999999 PRECEDING AND CURRENT ROW) AS burst
+              PARTITION BY channel, author ORDER BY epoch_us(ts)
+              RANGE BETWEEN 29999999 PRECEDING AND CURRENT ROW) AS burst
           FROM {_KEYED_SQL})
     WHERE burst >= 10 GROUP BY channel, author
 """

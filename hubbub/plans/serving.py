@@ -138,6 +138,7 @@ STORE_HISTORY_COMPACTION_SQL = """
     FROM (SELECT 'wordcount' AS target, channel, count(*) AS n, max(wordcount) AS kept
           FROM wordcount_store GROUP BY channel, ts
           UNION ALL SELECT 'wordfreq', channel, count(*), max(freq) FROM wordfreq_store GROUP BY channel, word
-          UNION ALL SELECT 'msgperuser', channel, count(*), max(msgcount) FROM msgperuser_store GROUP BY channel, author)
+          UNION ALL SELECT 'msgperuser', channel, count(*), max(msgcount)
+          FROM msgperuser_store GROUP BY channel, author)
     GROUP BY ALL
 """

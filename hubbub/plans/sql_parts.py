@@ -4,10 +4,12 @@ from __future__ import annotations
 
 
 def utc(column: str) -> str:
+    """An instant as a plain timestamp in UTC."""
     return f"make_timestamp(epoch_us({column}))"
 
 
 def bucket(minutes: int, column: str = "ts") -> str:
+    """The start of the window of so many minutes that holds a time."""
     return f"time_bucket(INTERVAL {minutes} MINUTE, {column})"
 
 
@@ -32,6 +34,7 @@ AUDIENCES = "(SELECT DISTINCT channel, author FROM chat_messages WHERE channel I
 
 
 def preprocessed(messages: str) -> str:
+    """Messages with cleaned content and their word count."""
     return rf"""(
     SELECT *, len(string_split(content, ' '))::INTEGER AS word_count
     FROM (SELECT ts, channel, author, trim(regexp_replace(content, '[\t-\r ]+', ' ', 'g'), ' ') AS content
@@ -39,42 +42,50 @@ def preprocessed(messages: str) -> str:
 
 
 def words(messages: str) -> str:
+    """One row per occurrence of a word that is no stop word."""
     return f"""(
     SELECT * FROM (SELECT ts, channel, author, unnest(string_split(content, ' ')) AS word FROM {preprocessed(messages)})
     WHERE word <> '' AND lower(word) NOT IN (SELECT word FROM stop_words))"""
 
 
 def minute_counts(messages: str, closed_only: bool = False) -> str:
+    """Words per channel and minute; with ``closed_only``, just the minutes that a stream would have closed."""
     return f"""(
     SELECT channel, {bucket(1)} AS ts, coalesce(sum(word_count), 0)::BIGINT AS wordcount
     FROM {_in_windows(preprocessed(messages), 1, 1, closed_only)} GROUP BY 1, 2)"""
 
 
 def word_windows(messages: str, closed_only: bool = False) -> str:
+    """Occurrences per channel, word and five minutes."""
     return _five_minute_counts(words(messages), "word", "freq", closed_only)
 
 
 def user_windows(messages: str, closed_only: bool = False) -> str:
+    """Messages per channel, author and five minutes."""
     return _five_minute_counts(messages, "author", "msgcount", closed_only)
 
 
 def word_counts(messages: str) -> str:
+    """Occurrences per channel and word, without null keys."""
     return f"(SELECT channel, word, count(*) AS freq FROM {words(messages)} WHERE channel IS NOT NULL GROUP BY ALL)"
 
 
 def user_counts(messages: str) -> str:
+    """Messages per channel and author, without null keys."""
     return f"""(
     SELECT channel, author, count(*) AS msgcount FROM {messages}
     WHERE channel IS NOT NULL AND author IS NOT NULL GROUP BY ALL)"""
 
 
 def peaks(windows: str, item: str, measure: str) -> str:
+    """The greatest ``measure`` per channel and ``item``, without nulls."""
     return f"""(
     SELECT channel, {item}, max({measure})::BIGINT AS {measure} FROM {windows}
     WHERE channel IS NOT NULL AND {item} IS NOT NULL AND {measure} IS NOT NULL GROUP BY ALL)"""
 
 
 def top(counts: str, item: str, measure: str, k: int) -> str:
+    """Each channel's ``k`` items with the highest measure, numbered as ``place``."""
     return f"""(
     SELECT channel, (row_number() OVER (PARTITION BY channel ORDER BY {measure} DESC, {item}))::INTEGER AS place,
            {item}, {measure}
@@ -82,6 +93,7 @@ def top(counts: str, item: str, measure: str, k: int) -> str:
 
 
 def control_totals(rows: str, target: str, measure: str) -> str:
+    """The number of rows and the summed measure per channel, labelled as ``target``."""
     return f"""
     SELECT '{target}' AS target, channel, count(*) AS n_rows, coalesce(sum({measure}), 0)::BIGINT AS total
     FROM {rows} GROUP BY channel"""

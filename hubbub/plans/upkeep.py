@@ -83,7 +83,8 @@ def store_upsert_word_freq(spark: SparkSession, data_dir: str) -> DataFrame:
 def _merged_sql(stored: str, delivered: str, item: str, measure: str) -> str:
     return f"""
     SELECT channel, {item}, coalesce(s.{measure}, 0) + coalesce(d.{measure}, 0) AS {measure},
-           CASE WHEN d.{measure} IS NULL THEN 'kept' WHEN s.{measure} IS NULL THEN 'inserted' ELSE 'updated' END AS status
+           CASE WHEN d.{measure} IS NULL THEN 'kept' WHEN s.{measure} IS NULL THEN 'inserted'
+                ELSE 'updated' END AS status
     FROM {stored} s FULL JOIN {delivered} d USING (channel, {item}) WHERE channel IS NOT NULL"""
 
 

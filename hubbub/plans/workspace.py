@@ -26,6 +26,7 @@ def stored_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chat_and_polls(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The stored messages and the polls of live broadcasts."""
     return read_table(spark, data_dir, "chat_messages"), read_table(spark, data_dir, "broadcast_polls")
 
 
@@ -38,12 +39,15 @@ class Workspace:
         self.root = new_folder(spark, "plan")
 
     def path(self, name: str) -> str:
+        """The path of a folder in the workspace."""
         return f"{self.root}/{name}"
 
     def store(self) -> FolderStore:
+        """The workspace's serving store, whose tables are yet to be created."""
         return FolderStore(self.spark, self.path("store"))
 
     def archive(self, layout: Layout) -> Archive:
+        """The workspace's archive of this layout."""
         return Archive(self.spark, self.path(layout.name), layout)
 
     def speed_layer(self) -> SpeedLayer:

@@ -30,10 +30,12 @@ class ServingTable:
 
     @property
     def key(self) -> list[str]:
+        """The key's columns, in order."""
         return ["channel", self.item, self.measure]
 
     @property
     def schema(self) -> str:
+        """The columns and their types, as DDL."""
         return f"channel string, {self.item} {self.item_type}, {self.measure} bigint"
 
     def admissible(self, rows: DataFrame) -> DataFrame:

@@ -30,6 +30,7 @@ SCHEMAS = {
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a table is, be it one file or a folder of them."""
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
@@ -39,6 +40,7 @@ def table_pattern(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table with its declared schema, so that no file is opened to infer one."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 

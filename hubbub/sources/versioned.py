@@ -2,7 +2,7 @@
 
 An update writes the partitions it changes to a new folder and then publishes a manifest that points at
 them. The manifest also records which deliveries are in the table, so data and progress cannot part. Files
-are never overwritten or removed; `VersionedTable.stale_folders` names those that are no longer needed.
+are never overwritten or removed; `stale_folders` names those that are no longer needed.
 """
 
 from __future__ import annotations
@@ -40,6 +40,7 @@ class Partitioning:
 
 
 def by_day(time_column: str) -> Partitioning:
+    """Filing by the UTC day of a column."""
     return Partitioning("day", utc_day(time_column))
 
 
@@ -66,6 +67,7 @@ class VersionedTable:
     partitioning: Partitioning | None = None
 
     def snapshot(self) -> Snapshot:
+        """The current version, which later updates leave as it is."""
         version, manifest = Manifests(self.spark, self.path).latest()
         return Snapshot(self, version, Manifest(**manifest))
 
@@ -75,12 +77,18 @@ class VersionedTable:
 
     def stale_folders(self) -> list[str]:
         """Replaced or abandoned folders, which may be removed while no job is using the table."""
-        in_use = set(self.snapshot().manifest.folders.values())
-        root = Location(self.spark, self.path)
-        folders = [f"_data/{name}" for name in (root / "_data").names()]
-        if self.partitioning:
-            folders = [f"{folder}/{name}" for folder in folders for name in (root / folder).names() if "=" in name]
-        return [f"{self.path}/{folder}" for folder in folders if folder not in in_use]
+        return stale_folders(self.spark, self.path)
+
+
+def stale_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders of the versioned table at ``path`` that its current version does not use."""
+    in_use = set(Manifest(**Manifests(spark, path).latest()[1]).folders.values())
+    root = Location(spark, path)
+    folders = []
+    for update in (f"_data/{name}" for name in (root / "_data").names()):
+        partitions = [f"{update}/{name}" for name in (root / update).names() if "=" in name]
+        folders += partitions or [update]
+    return [f"{root.path}/{folder}" for folder in folders if folder not in in_use]
 
 
 @dataclass(frozen=True)

@@ -35,6 +35,7 @@ class SlidingActivity:
     lateness: timedelta = WINDOW_LATENESS
 
     def run(self, messages: DataFrame, options: RunOptions) -> None:
+        """Take in a stream of messages."""
         if self.length % self.step:
             raise ValueError("The length of a window must be a whole number of steps.")
         panes = user_windows(having(messages, "channel"), self.step, self.lateness).drop("window_end")

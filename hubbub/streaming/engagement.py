@@ -76,6 +76,7 @@ class _Reminders:
         return reminded.observe(name, F.zeroifnull(F.max(F.unix_micros("ts"))).alias("newest"))
 
     def leave(self, query: StreamingQuery) -> None:
+        """Save the newest times that a finished query has measured."""
         newest: dict[str, int] = {}
         for progress in query.recentProgress:
             for name, metrics in progress.observedMetrics.items():

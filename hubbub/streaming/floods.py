@@ -35,6 +35,7 @@ class FloodAlerts:
     lateness: timedelta = WINDOW_LATENESS
 
     def run(self, messages: DataFrame, options: RunOptions) -> None:
+        """Take in a stream of messages, and bring the alerts up to date after every batch."""
         rows = having(messages, "ts", "channel", "author").select("channel", "author", "ts")
         with Streams(self.spark, options) as streams:
             streams.start(_STREAM, rows.writeStream.foreachBatch(self._take_batch), MINUTE)

@@ -23,10 +23,12 @@ class Leaderboard:
     size: int = 5
 
     def run(self, words: DataFrame, options: RunOptions) -> None:
+        """Take in a stream of word occurrences."""
         with Streams(self.spark, options) as streams:
             streams.fold_into("leaderboard", word_counts(having(words, "channel")), self._table(), self._refreshed)
 
     def read(self) -> DataFrame:
+        """The leaders as of the last batch, numbered as ``place``."""
         return self._table().read()
 
     def _table(self) -> VersionedTable:
@@ -53,6 +55,7 @@ class HeavyWords:
     capacity: int = 256
 
     def run(self, words: DataFrame, options: RunOptions) -> None:
+        """Take in a stream of word occurrences."""
         with Streams(self.spark, options) as streams:
             occurrences = having(words, "channel").select("channel", "word")
             streams.fold_into("heavy_words", occurrences, self.summaries(), self._merged)
@@ -74,6 +77,7 @@ class HeavyWords:
         )
 
     def summaries(self) -> VersionedTable:
+        """The counters, which are all that is kept between batches."""
         return VersionedTable(self.spark, self.path, "channel string, word string, freq bigint")
 
     def _merged(self, summary: DataFrame, occurrences: DataFrame) -> DataFrame:
@@ -83,6 +87,7 @@ class HeavyWords:
         is_counter = F.col("word").isNotNull()
         overflow = self.capacity + 2
         largest = top_k(summed, ["channel"], [is_counter, F.desc("freq"), "word"], overflow)
-        excess = F.max(F.when(F.col("place") == overflow, F.col("freq")).otherwise(0)).over(Window.partitionBy("channel"))
+        not_fitting = F.when(F.col("place") == overflow, F.col("freq")).otherwise(0)
+        excess = F.max(not_fitting).over(Window.partitionBy("channel"))
         lowered = largest.withColumn("freq", F.col("freq") - F.when(is_counter, excess).otherwise(0))
         return lowered.where(F.col("freq") > 0).drop("place")

@@ -65,13 +65,18 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
 
     def archived(items: list) -> list[tuple]:
         starts = dice.choices(windows, k=400)
-        return [(dice.choice(CHANNELS), dice.choice(items), dice.randint(1, 6), t, t + timedelta(minutes=5)) for t in starts]
+        return [
+            (dice.choice(CHANNELS), dice.choice(items), dice.randint(1, 6), start, start + timedelta(minutes=5))
+            for start in starts
+        ]
 
     def served(items: list) -> list[tuple]:
         rows = [(dice.choice(CHANNELS), dice.choice(items), dice.randint(1, 4)) for _ in range(300)]
         return [row for row in dict.fromkeys(rows) if None not in row]
 
-    minute_counts = [(dice.choice(CHANNELS), dice.choice(minutes), dice.choice([None, -1, 0, 1, 2, 4])) for _ in range(300)]
+    minute_counts = [
+        (dice.choice(CHANNELS), dice.choice(minutes), dice.choice([None, -1, 0, 1, 2, 4])) for _ in range(300)
+    ]
     contents = {
         "chat_messages": awkward_messages(dice, 1500),
         "chat_wire": _records(dice),
@@ -123,7 +128,8 @@ def _records(dice: random.Random) -> list[tuple]:
     records = [(MIDNIGHT, broken) for broken in BROKEN_PAYLOADS]
     for message in awkward_messages(dice, 700):
         lag = timedelta(seconds=dice.choice([0, 0.25, 1, 60, 120, 180, 420, 600, 3_600, -30]))
-        records.append((min(max((message[0] or MIDNIGHT) + lag, earliest), latest), payload(*message, **dice.choice(styles))))
+        arrived = min(max((message[0] or MIDNIGHT) + lag, earliest), latest)
+        records.append((arrived, payload(*message, **dice.choice(styles))))
     # The newest message has no word, so it closes windows of authors but none of words.
     records.append((latest, payload(MIDNIGHT + timedelta(hours=4), "hot", "bot", "The")))
     return [(number, *record) for number, record in zip(dice.sample(range(10_000), len(records)), records)]

@@ -5,8 +5,9 @@ from __future__ import annotations
 import pytest
 
 from hubbub.cli import main
-from hubbub.plans import counting
-from tests.helpers import rows_of
+from hubbub.plans import counting, layers, upkeep
+from hubbub.sources.archive import open_archives
+from tests.helpers import assert_matches_sql, rows_of
 
 
 def test_from_stored_chat_to_the_dashboard(spark, small_dir, tmp_path, capsys):
@@ -33,12 +34,69 @@ def test_from_stored_chat_to_the_dashboard(spark, small_dir, tmp_path, capsys):
     assert "channel,author,msgcount" in capsys.readouterr().out
 
 
-@pytest.mark.parametrize("application", ["leaderboard", "heavy-words", "activity", "floods", "sessions", "dedup"])
-def test_each_streaming_application_runs_on_the_producers_topic(spark, small_dir, tmp_path, application):
-    topic = ["--topic", f"{tmp_path}/topic"]
-    main(["produce", "--messages", f"{small_dir}/chat_messages.parquet", "--polls", f"{small_dir}/broadcast_polls.parquet", *topic])
-    main(["watch", application, *topic, "--checkpoints", f"{tmp_path}/checkpoints", "--out", f"{tmp_path}/out", "--once"])
+@pytest.fixture(scope="module")
+def topic(spark, small_dir, tmp_path_factory) -> list[str]:
+    """The options for a topic that the producer has filled."""
+    options = ["--topic", str(tmp_path_factory.mktemp("topic"))]
+    inputs = ["--messages", f"{small_dir}/chat_messages.parquet", "--polls", f"{small_dir}/broadcast_polls.parquet"]
+    main(["produce", *inputs, *options])
+    return options
+
+
+@pytest.mark.parametrize(
+    "application", ["leaderboard", "heavy-words", "activity", "floods", "sessions", "dedup", "allowlist", "engagement"]
+)
+def test_each_streaming_application_runs_on_the_producers_topic(small_dir, topic, tmp_path, capsys, application):
+    inputs = ["--watched", f"{small_dir}/watched_channels.parquet", "--polls", f"{small_dir}/broadcast_polls*"]
+    folders = ["--checkpoints", f"{tmp_path}/checkpoints", "--out", f"{tmp_path}/out"]
+    main(["watch", application, *topic, *inputs, *folders, "--state-partitions", "2", "--once"])
     assert any((tmp_path / "out").rglob("*.parquet"))
+    main(["findings", application, "--folder", f"{tmp_path}/out"])
+    assert "|channel" in capsys.readouterr().out
+
+
+def test_a_delivery_is_merged_once_and_earlier_versions_are_named(spark, topic, tmp_path, capsys):
+    table, totals = ["--table", f"{tmp_path}/words"], []
+    for number, delivery in enumerate(["monday", "monday", "tuesday"]):
+        main(["merge", "words", "--delivery", delivery, *topic, *table, "--out", f"{tmp_path}/{number}"])
+        totals.append(spark.read.parquet(f"{tmp_path}/{number}").groupBy().sum("freq").first()[0])
+    assert totals == [totals[0], totals[0], 2 * totals[0]]
+
+    main(["stale", *table])
+    [folder] = capsys.readouterr().out.split()
+    assert folder.startswith(f"{tmp_path}/words/_data/000000000001-")
+
+
+def test_an_archive_with_other_column_names_is_imported(spark, small_dir, tmp_path):
+    original = spark.read.parquet(f"{small_dir}/user_archive.parquet")
+    original.withColumnRenamed("author", "user").write.parquet(f"{tmp_path}/old")
+    command = ["import-archive", "user_windows", "--source", f"{tmp_path}/old", "--archives", f"{tmp_path}/new"]
+    with pytest.raises(ValueError, match="author"):
+        main(command)
+    for _ in range(2):
+        main([*command, "--rename", "user=author"])
+    assert rows_of(open_archives(spark, f"{tmp_path}/new")["user_windows"].read()) == rows_of(original)
+
+
+def test_an_export_is_checked_and_replayed(spark, small_dir, tmp_path):
+    export = ["--topic", f"{small_dir}/chat_wire.parquet", "--topic-format", "parquet"]
+    main(["quarantine", *export, "--table", f"{tmp_path}/intake", "--out", f"{tmp_path}/rejected"])
+    rejected = spark.read.parquet(f"{tmp_path}/rejected").drop("payload")
+    assert_matches_sql(rejected, upkeep.QUARANTINE_BAD_RECORDS_SQL, small_dir)
+
+    folders = [f"--{name}={tmp_path}/{name}" for name in ("store", "archives", "checkpoints")]
+    main(["replay", *export, *folders, "--state-partitions", "2", "--outputs", "minute_counts"])
+    minutes = open_archives(spark, f"{tmp_path}/archives")["minute_counts"].read()
+    assert_matches_sql(minutes, layers.STREAM_LATE_DROP_WORD_COUNT_SQL, small_dir)
+
+
+def test_chatters_are_counted_over_the_days_saved_so_far(spark, small_dir, tmp_path):
+    days = ["2025-03-04", "2025-03-05"]
+    for day in days:
+        inputs = ["--messages", f"{small_dir}/chat_messages.parquet", "--days", day]
+        main(["count-chatters", *inputs, "--table", f"{tmp_path}/sketches", "--out", f"{tmp_path}/{day}"])
+    estimates = spark.read.parquet(f"{tmp_path}/{days[-1]}")
+    assert rows_of(estimates.where("level = 'day'").select("day")) == [(day,) for day in days]
 
 
 def test_a_query_is_run_by_name(spark, small_dir, tmp_path):

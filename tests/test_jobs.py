@@ -48,7 +48,12 @@ def test_the_producer_publishes_the_chat_of_the_first_polls_top_channels(spark,
 def test_category_language_and_number_of_channels_can_be_chosen(spark, tmp_path, topic_format):
     polls = frame(
         spark,
-        [(at(0), "Big", "1", "en", 99), (at(5), "B", "1", "de", 7), (at(5), "A", "1", "de", 7), (at(5), "C", "1", "de", None)],
+        [
+            (at(0), "Big", "1", "en", 99),
+            (at(5), "B", "1", "de", 7),
+            (at(5), "A", "1", "de", 7),
+            (at(5), "C", "1", "de", None),
+        ],
         "polled_at timestamp, user_name string, game_id string, lang string, viewer_count int",
     )
     messages = [(at(minute), channel, "ann", " hi\n") for minute in (4, 5) for channel in ("a", "b", "c", "big")]
@@ -83,10 +88,12 @@ def test_a_backfilled_day_replaces_that_day_for_the_batch_layer(spark, tmp_path)
 
 def test_late_minutes_rewrite_their_own_days_once(spark, tmp_path):
     counters = minute_counters(spark, str(tmp_path))
-    counters.add(frame(spark, [("room", at(), 1), ("room", at(2), 1), ("room", at(days=1), 2)], MINUTE_COUNT_SCHEMA), "history")
+    history = [("room", at(), 1), ("room", at(2), 1), ("room", at(days=1), 2)]
+    late = [("room", at(), 0), ("room", at(1), 5), (None, at(), 9)]
+    counters.add(frame(spark, history, MINUTE_COUNT_SCHEMA), "history")
     untouched = counters.table.snapshot().manifest.folders["2025-03-02"]
     for _ in range(2):
-        counters.add(frame(spark, [("room", at(), 0), ("room", at(1), 5), (None, at(), 9)], MINUTE_COUNT_SCHEMA), "late")
+        counters.add(frame(spark, late, MINUTE_COUNT_SCHEMA), "late")
     assert rows_of(counters.read()) == [
         ("room", at(), 1, "updated"),
         ("room", at(1), 5, "inserted"),
@@ -112,7 +119,15 @@ def test_an_upsert_that_stops_midway_is_invisible_and_can_be_run_again(spark, tm
 
 
 def test_daily_top_words_resume_at_the_first_unfinished_day(spark, tmp_path):
-    peaks = [(0, "a", "x", 5), (0, "a", "y", 2), (0, "a", "z", 1), (0, "b", "x", 1), (1, "a", "z", 3), (1, "a", "x", 1), (2, "b", "y", 4)]
+    peaks = [
+        (0, "a", "x", 5),
+        (0, "a", "y", 2),
+        (0, "a", "z", 1),
+        (0, "b", "x", 1),
+        (1, "a", "z", 3),
+        (1, "a", "x", 1),
+        (2, "b", "y", 4),
+    ]
     archive = open_archives(spark, str(tmp_path))["word_windows"]
     windows = [(channel, word, freq, at(days=day), at(5, days=day)) for day, channel, word, freq in peaks]
     archive.replace_days(frame(spark, windows, WORD_WINDOW_SCHEMA), DAYS)

@@ -54,7 +54,10 @@ def test_only_one_whole_object_is_a_message(spark):
 
 
 def test_values_that_are_not_strings_become_compact_json(spark):
-    odd = b'{"content": [1, {"b": null, "a": "\\u00e9"}], "author": true, "channel": 5, "timestamp": 7, "x": {"author": 1}}'
+    odd = (
+        b'{"content": [1, {"b": null, "a": "\\u00e9"}], "author": true, "channel": 5, "timestamp": 7, '
+        b'"x": {"author": 1}}'
+    )
     assert rows_of(decode(records(spark, [odd])).select(*MESSAGE_COLUMNS)) == [
         (None, "5", "true", '[1,{"b":null,"a":"é"}]')
     ]
@@ -123,6 +126,16 @@ def test_mentions_start_a_word(spark):
     assert evaluate(spark, text.mentions, ["@Ann, hi\t@b_2@c x@d @ @@e  @f @é"]) == [["Ann", "b_2"]]
 
 
+def test_a_link_starts_a_word_and_is_known_by_its_host(spark):
+    content = "HTTP://Clips.Example:80/a\thttps://ann@shop.example?x (https://aside.example) https:// ftp://old.example"
+    assert evaluate(spark, text.link_hosts, [content, "no link"]) == [["Clips.Example", "shop.example"], None]
+
+
+def test_a_command_is_the_whole_first_word(spark):
+    contents = ["?Uptime please", "?so_2", "?", "??", "?what?", "is ?uptime", "", None]
+    assert evaluate(spark, lambda content: text.command(content, "?"), contents) == ["uptime", "so_2", *[None] * 6]
+
+
 def test_terms_drop_case_closing_punctuation_mentions_and_links(spark):
     raw = ["Wow!?", "?uptime", "a.b.", "...", "@ann", "HTTPS://clips.example/a", ":)"]
     assert evaluate(spark, text.term, raw) == ["wow", "?uptime", "a.b", None, None, None, ":)"]

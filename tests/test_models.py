@@ -55,7 +55,8 @@ def test_viewer_estimates_beat_the_training_median(spark, data_dir):
 
 def test_viewer_estimates_ignore_later_polls_and_the_order_of_rows(spark, sample_dir):
     messages, polls = chat_and_polls(spark, sample_dir)
-    inflated = polls.withColumn("viewer_count", F.col("viewer_count") * F.when(F.col("polled_at") < F.lit(CUTOFF), 1).otherwise(9))
+    inflation = F.when(F.col("polled_at") < F.lit(CUTOFF), 1).otherwise(9)
+    inflated = polls.withColumn("viewer_count", F.col("viewer_count") * inflation)
     assert rows_of(estimate_viewers(messages, polls, CUTOFF).drop("viewers")) == rows_of(
         estimate_viewers(messages.repartition(5), inflated, CUTOFF).drop("viewers")
     )
@@ -88,7 +89,9 @@ def test_a_forecast_does_not_see_past_its_window(spark, sample_dir):
 def test_categories_beat_the_commonest_label(spark, data_dir):
     sizes = {key: sum(content is not None for content in chat) for key, chat in chat_by_window(data_dir, 60).items()}
     labels = polls_by_window(data_dir, 60, "game_id")
-    examples = sorted((*key, size, *labels[key]) for key, size in sizes.items() if size >= 5 and len(labels.get(key, ())) == 1)
+    examples = sorted(
+        (*key, size, *labels[key]) for key, size in sizes.items() if size >= 5 and len(labels.get(key, ())) == 1
+    )
     trained = Counter(row[3] for row in examples if row[1] < CUTOFF)
     found = rows_of(learning.classify_broadcast_category(spark, data_dir))
     assert [row[:4] for row in found] == [row for row in examples if row[1] >= CUTOFF] != []
@@ -108,7 +111,8 @@ def test_a_category_is_told_from_the_words_alone(spark):
         (1, "c", "cooking", ""),
     ]
     messages = frame(spark, [(at(days=day), channel, "ann", content) for day, channel, _, content in hours] * 5)
-    polls = frame(spark, [(at(days=day), channel, game) for day, channel, game, _ in hours], "polled_at timestamp, user_name string, game_id string")
+    listed = [(at(days=day), channel, game) for day, channel, game, _ in hours]
+    polls = frame(spark, listed, "polled_at timestamp, user_name string, game_id string")
     assert [row[4] for row in rows_of(classify_hours(messages, polls, at(days=1)))] == ["cooking", "chess", "chess"]
     assert [row[4] for row in rows_of(classify_hours(messages, polls, at(days=0)))] == [None] * 6
 
@@ -156,7 +160,9 @@ def test_suggestions_are_new_to_the_author_and_beat_the_most_popular_channels(sp
     if len(visited) >= 1_000:
         by_size = sorted(audience, key=lambda channel: (-audience[channel], channel))
         popular = {author: set(islice((c for c in by_size if c not in seen), 5)) for author, seen in visited.items()}
-        hits, popular_hits = (sum(bool(offer[author] & later[author]) for author in visited) for offer in (suggested, popular))
+        hits, popular_hits = (
+            sum(bool(offer[author] & later[author]) for author in visited) for offer in (suggested, popular)
+        )
         assert hits > 1.5 * popular_hits
 
 
@@ -188,7 +194,8 @@ def test_topics_recover_the_themes(themed_chat):
 
 
 def test_words_are_related_within_their_theme_even_outside_the_glossary(spark, themed_chat):
-    found = records_of(used_alike(themed_chat, frame(spark, [("gg",)], "word string"), count=3, glossary_size=30, dimensions=4))
+    stop_words = frame(spark, [("gg",)], "word string")
+    found = records_of(used_alike(themed_chat, stop_words, count=3, glossary_size=30, dimensions=4))
     assert Counter(row.word for row in found) == {"lol": 3, **{f"{theme}{n}": 3 for theme in "abc" for n in range(12)}}
     assert all(row.word != row.related and row.word[0] == row.related[0] for row in found if row.word != "lol")
 

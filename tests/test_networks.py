@@ -23,7 +23,13 @@ TIES = "channel string, author string"
 
 @pytest.mark.parametrize(
     ("min_shared", "min_similarity", "ordinary_reach"),
-    [(5, Fraction(0), 1), (5, Fraction(0), 12), (3, Fraction(1, 3), 1), (1, Fraction(1, 5), 6), (8, Fraction(1, 4), 99)],
+    [
+        (5, Fraction(0), 1),
+        (5, Fraction(0), 12),
+        (3, Fraction(1, 3), 1),
+        (1, Fraction(1, 5), 6),
+        (8, Fraction(1, 4), 99),
+    ],
 )
 def test_overlaps_are_exact_whoever_is_set_aside(spark, monkeypatch, min_shared, min_similarity, ordinary_reach):
     monkeypatch.setattr(overlap, "_TILE_WIDTH", 7)
@@ -46,7 +52,12 @@ def test_overlaps_are_exact_whoever_is_set_aside(spark, monkeypatch, min_shared,
 def test_bots_in_every_channel_are_never_paired_but_still_count(spark, monkeypatch):
     paired = []
     count_common_authors = overlap._count_common_authors
-    monkeypatch.setattr(overlap, "_count_common_authors", lambda rows: paired.append(rows) or count_common_authors(rows))
+
+    def note_paired(rows):
+        paired.append(rows)
+        return count_common_authors(rows)
+
+    monkeypatch.setattr(overlap, "_count_common_authors", note_paired)
     bots = spark.range(20_000).select(
         F.concat(F.lit("c"), "id").alias("channel"), F.explode(F.lit(["b1", "b2", "b3", "b4"])).alias("author")
     )
@@ -59,7 +70,8 @@ def test_components_follow_chains_of_any_length(spark):
     chain = [f"n{number:03d}" for number in random.Random(1).sample(range(400), 400)]
     edges = [*pairwise(chain), *[("hub", f"leaf{number}") for number in range(50)], ("x", "y"), ("y", "x"), ("z", "z")]
     found = records_of(connected_components(frame(spark, edges, "src string, dst string")))
-    assert Counter((row.group, row.size) for row in found) == {("n000", 400): 400, ("hub", 51): 51, ("x", 2): 2, ("z", 1): 1}
+    sizes = {"n000": 400, "hub": 51, "x": 2, "z": 1}
+    assert Counter((row.group, row.size) for row in found) == {(group, size): size for group, size in sizes.items()}
 
 
 def exact_ranks(nodes: list, weights: dict) -> dict:
@@ -75,7 +87,8 @@ def exact_ranks(nodes: list, weights: dict) -> dict:
 
 def test_page_rank_is_right_even_far_down_a_chain_from_a_hub(spark):
     chain = ["hub", *[f"step{number}" for number in range(30)], "step25"]
-    weights = {**{(f"fan{number}", "hub"): 1 for number in range(300)}, **dict.fromkeys(pairwise(chain), 3), ("hub", "end"): 1}
+    fans = {(f"fan{number}", "hub"): 1 for number in range(300)}
+    weights = {**fans, **dict.fromkeys(pairwise(chain), 3), ("hub", "end"): 1}
     ranks = dict(rows_of(page_rank(frame(spark, [(*edge, weight) for edge, weight in weights.items()], EDGES))))
     scores = {node: rank / sum(ranks.values()) for node, rank in ranks.items()}
     assert scores == pytest.approx(exact_ranks(list(ranks), weights), rel=0.01)

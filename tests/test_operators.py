@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -55,7 +55,8 @@ def test_numbering_runs_on_across_partitions(spark, scores):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_a_hot_key_is_split_even_when_the_lookup_is_aggregated_by_it(spark, how):
-    rows = spark.range(90_000, numPartitions=12).select("id", F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0).alias("key"))
+    key = F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0)
+    rows = spark.range(90_000, numPartitions=12).withColumn("key", key)
     as_if_large = {
         "spark.sql.shuffle.partitions": "40",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -63,8 +64,9 @@ def test_a_hot_key_is_split_even_when_the_lookup_is_aggregated_by_it(spark, how)
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
     }
     with configured(spark, as_if_large):
-        joined = skew_join(rows, rows.groupBy("key").count(), ["key"], how).groupBy("key").agg(F.count("id"), F.max("id"))
-        assert "skew=true" in final_plan(joined if how != "left" else skew_join(rows, rows.groupBy("key").count(), ["key"], how))
+        matched = skew_join(rows, rows.groupBy("key").count(), ["key"], how)
+        joined = matched.groupBy("key").agg(F.count("id"), F.max("id"))
+        assert "skew=true" in final_plan(matched if how == "left" else joined)
         assert sum(row[1] for row in joined.collect()) == 90_000
 
 
@@ -86,7 +88,10 @@ def test_interval_join_finds_each_covering_span_once(spark, dice):
         TEN_MINUTES,
     )
     assert rows_of(joined) == ordered(
-        (key, ts, began, ended) for key, ts in events[:-1] for other, began, ended in spans if key == other and began <= ts < ended
+        (key, ts, began, ended)
+        for key, ts in events[:-1]
+        for other, began, ended in spans
+        if key == other and began <= ts < ended
     )
 
 
@@ -109,7 +114,7 @@ def test_the_previous_row_is_found_across_empty_blocks(spark, dice):
     found = with_previous(frame(spark, events, "key string, ts timestamp, tag string"), ["key"], ["ts", "tag"], MINUTE)
     distinct = sorted(set(events))
     assert rows_of(found.select("key", "ts", "tag", "previous.*").toDF(*"abcde")) == [
-        (*row, *(before[1:] if before[0] == row[0] else (None, None))) for before, row in zip([(None,), *distinct], distinct)
+        (*row, *(before[1:] if before[0] == row[0] else (None, None))) for before, row in pairwise([(None,), *distinct])
     ]
 
 

@@ -18,7 +18,8 @@ def test_distinct_chatters_at_every_level(spark, data_dir):
     for row in stored(data_dir, "chat_messages"):
         if None not in (row.ts, row.channel, row.author):
             day = row.ts.date().isoformat()
-            for key in [("channel_day", row.channel, day), ("channel", row.channel, "*"), ("day", "*", day), ("all", "*", "*")]:
+            wider = [("channel", row.channel, "*"), ("day", "*", day), ("all", "*", "*")]
+            for key in [("channel_day", row.channel, day), *wider]:
                 groups[key].append(row.author)
     found = rows_of(people.approx_distinct_chatters(spark, data_dir))
     assert [row[:4] for row in found] == sorted((*key, len(authors)) for key, authors in groups.items())

@@ -16,10 +16,11 @@ from hubbub.jobs.batch_layer import run_both_layers
 from hubbub.sources.archive import open_archives
 from hubbub.sources.store import BATCH_TABLES, MSGPERUSER, FolderStore
 from hubbub.sources.topic import KafkaTopic
+from hubbub.streaming.replay import replay_arrivals
 from hubbub.streaming.runner import Streams
 from hubbub.streaming.speed_layer import OUTPUTS, SpeedLayer
 from tests.feed import Feed
-from tests.helpers import at, frame, rows_of
+from tests.helpers import at, frame, payload, rows_of
 
 
 @pytest.fixture
@@ -45,7 +46,9 @@ LATE_SCRIPT = [
 ]
 
 
-def test_a_minute_is_archived_once_and_later_messages_for_it_are_dropped(spark, feed, layer):
+@pytest.mark.parametrize("read_once", [False, True])
+def test_a_minute_is_archived_once_and_later_messages_for_it_are_dropped(spark, feed, layer, read_once):
+    layer = replace(layer, read_once=read_once)
     for delivery, archived in LATE_SCRIPT:
         feed.publish(delivery)
         layer.run(spark, feed.options, ["minute_counts", "wordcount"])
@@ -68,7 +71,9 @@ def test_running_counts_continue_after_a_stop(spark, feed, layer):
     assert rows_of(layer.store.read(MSGPERUSER)) == [("room", "ann", 3), ("room", "ann", 5)]
 
 
-def test_a_batch_repeated_after_a_crash_changes_no_output(spark, feed, layer):
+@pytest.mark.parametrize("read_once", [False, True])
+def test_a_batch_repeated_after_a_crash_changes_no_output(spark, feed, layer, read_once):
+    layer = replace(layer, read_once=read_once)
     feed.publish([said(0, 0, "the first  one"), said(0, 1, author=None), (None, None, None, "lost")])
     layer.run(spark, feed.options)
     feed.publish([said(9, 0)])
@@ -84,6 +89,32 @@ def test_a_batch_repeated_after_a_crash_changes_no_output(spark, feed, layer):
     assert {output: rows_of(layer.read(output)) for output in OUTPUTS} == before
 
 
+def test_outputs_cannot_change_their_source_once_started(spark, feed, layer):
+    feed.publish([said(0, 0)])
+    layer.run(spark, feed.options, ["msgperuser"])
+    with pytest.raises(ValueError, match="count messages twice"):
+        replace(layer, read_once=True).run(spark, feed.options, ["msgperuser"])
+
+
+def test_a_replay_stopped_between_deliveries_goes_on_with_the_next(spark, feed, layer, monkeypatch):
+    arrivals = [(at(60 * hour), payload(*message)) for hour, (sent, _) in enumerate(LATE_SCRIPT) for message in sent]
+    records = frame(spark, arrivals, "arrived_at timestamp, payload binary")
+    run, runs = SpeedLayer.run, iter([True, True, False])
+
+    def run_twice(*arguments):
+        if not next(runs):
+            raise ConnectionError
+        run(*arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(SpeedLayer, "run", run_twice)
+        replay_arrivals(records, layer, feed.options, ["minute_counts", "messages"])
+    for _ in range(2):
+        replay_arrivals(records, layer, feed.options, ["minute_counts", "messages"])
+        assert rows_of(layer.read("minute_counts")) == LATE_SCRIPT[-1][1]
+        assert layer.read("messages").count() == len(arrivals)
+
+
 def test_starting_at_the_latest_record_skips_history_only_once(spark, feed, layer):
     layer = replace(layer, start="latest")
     for content in ("history", "second", "third"):
@@ -92,8 +123,10 @@ def test_starting_at_the_latest_record_skips_history_only_once(spark, feed, laye
     assert rows_of(layer.read("messages").select("content")) == [("second",), ("third",)]
 
 
-def test_a_live_run_serves_new_messages_and_ends_when_one_output_fails(spark, feed, layer, monkeypatch):
-    quick = replace(layer, refresh=timedelta(milliseconds=200))
+@pytest.mark.parametrize("read_once", [False, True])
+def test_a_live_run_serves_new_messages_and_ends_when_one_output_fails(spark, feed, layer, monkeypatch, read_once):
+    moment = timedelta(milliseconds=200)
+    quick = replace(layer, read_once=read_once, minute_refresh=moment, refresh=moment)
     layer.store.create()
     with ThreadPoolExecutor() as pool:
         running = pool.submit(quick.run, spark, replace(feed.options, live=True), ["messages", "msgperuser"])
@@ -159,3 +192,13 @@ def test_kafka_is_read_from_the_chosen_position():
         "startingOffsets": "latest",
         "minPartitions": "64",
     }
+
+
+def test_kafka_records_get_ids_that_differ_across_partitions(spark):
+    session = MagicMock()
+    fetched = [(0, 7, at(0), b"first"), (1, 7, at(1), b"second")]
+    schema = "partition int, offset bigint, timestamp timestamp, value binary"
+    session.read.format().options().load.return_value = frame(spark, fetched, schema)
+    records = KafkaTopic("broker:9092", "chat").read(session)
+    assert records.columns == ["record_id", "arrived_at", "payload"]
+    assert rows_of(records) == [(7, at(0), b"first"), (2**47 + 7, at(1), b"second")]

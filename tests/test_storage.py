@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from hubbub import scratch
 from hubbub.jobs import store_upkeep
 from hubbub.sources.archive import RAW_MESSAGES, Archive, RowCountMismatch
+from hubbub.sources.files import Manifests
 from hubbub.sources.store import MSGPERUSER, TABLES, WORDFREQ, CatalogStore, FolderStore
 from hubbub.sources.tables import MESSAGE_SCHEMA
 from hubbub.sources.versioned import Snapshot, VersionedTable, by_day
@@ -63,6 +64,14 @@ def test_the_slower_of_two_writers_is_refused(spark, table):
     assert rows_of(table.read()) == [said("first")]
 
 
+def test_the_latest_of_any_number_of_versions_is_found(spark, tmp_path):
+    manifests = Manifests(spark, str(tmp_path))
+    assert manifests.latest() == (0, {})
+    for version in range(1, 19):
+        manifests.publish(version, {"written_as": version})
+        assert manifests.latest() == (version, {"written_as": version})
+
+
 def test_rows_cannot_displace_a_partition_that_was_not_named(spark, table):
     with pytest.raises(ValueError, match="2025-03-01"):
         table.snapshot().replace(frame(spark, [said("c")]), partitions=[str(SECOND)])
@@ -141,20 +150,23 @@ def test_a_serving_table_is_a_set_without_nulls(spark, store):
     store.create()
     assert store.table_names() == sorted(TABLES)
     assert rows_of(store.read(WORDFREQ)) == []
-    rows = frame(spark, [("room", "hi", 1), ("room", "hi", 1), ("room", "hi", 3), (None, "hi", 1), ("room", "Hi", None)], WORDFREQ.schema)
+    counters = [("room", "hi", 1), ("room", "hi", 1), ("room", "hi", 3), (None, "hi", 1), ("room", "Hi", None)]
+    rows = frame(spark, counters, WORDFREQ.schema)
     for write in (store.append, store.append, store.record_changes):
         write(WORDFREQ, rows)
         assert rows_of(store.read(WORDFREQ)) == [("room", "hi", 1), ("room", "hi", 3)]
     assert rows_of(store.current(WORDFREQ)) == [("room", "hi", 3)]
 
 
-def test_tables_are_dropped_only_on_request(spark, store):
+def test_tables_are_dropped_only_on_request(spark, store, tmp_path):
     saved = {WORDFREQ: frame(spark, [("room", "hi", 1)], WORDFREQ.schema)}
     store_upkeep.restore(store, saved)
     store_upkeep.restore(store, saved)
     assert ("wordfreq", "channel,word,freq", 1) in rows_of(store_upkeep.inventory(store))
+    files = files_below(tmp_path)
     store.create(reset=True)
     assert [n_rows for _, _, n_rows in rows_of(store_upkeep.inventory(store))] == [0] * 6
+    assert files_below(tmp_path) == files != set()
 
 
 def test_compacting_a_store_keeps_what_the_dashboard_shows(spark, tmp_path):
@@ -188,8 +200,10 @@ def test_cassandra_tables_are_keyed_by_all_columns(spark):
 
 def test_scratch_space_is_the_shared_folder_and_never_local_on_a_cluster():
     def cluster(settings: dict):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
-    assert scratch.new_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared/"}), "x").startswith("hdfs:///shared/hubbub/x-")
+    folder = scratch.new_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared/"}), "x")
+    assert folder.startswith("hdfs:///shared/hubbub/x-")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.new_folder(cluster({}), "x")

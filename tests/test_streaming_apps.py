@@ -83,9 +83,11 @@ def test_heavy_words_stay_within_their_bounds_and_their_memory(spark, feed, out)
     for planted in (["early"] * 250, [], [], ["late"] * 250):
         fads = [f"fad{len(sent)}_{number}" for number in range(3) for _ in range(70)]
         rare = [f"rare{dice.randrange(900)}" for _ in range(150)]
-        delivery = [("room", word) for word in [*planted, *fads, *rare, *["steady"] * 60]] + [("flat", word) for word in rare]
+        delivery = [("room", word) for word in [*planted, *fads, *rare, *["steady"] * 60]]
+        delivery += [("flat", word) for word in rare]
         sent += delivery
-        heavy.run(words(preprocess(feed.add([(None, channel, None, word) for channel, word in delivery])), None), feed.options)
+        messages = feed.add([(None, channel, None, word) for channel, word in delivery])
+        heavy.run(words(preprocess(messages), None), feed.options)
         feed.crash_before_last_commit()
         assert_heavy_words(rows_of(heavy.read(0.1)), count_words(sent), 0.1)
         assert max(Counter(row[0] for row in rows_of(heavy.summaries().read())).values()) <= 21
@@ -120,7 +122,13 @@ def test_sliding_windows_count_an_author_once_across_deliveries(spark, feed, out
 def test_an_open_visit_survives_a_stop_and_is_emitted_once(spark, feed, out):
     archive = Archive(spark, out, SESSIONS)
     visit = ("room", "ann", at(0), at(10), 2)
-    script = [("ann", at(0), []), ("ann", at(10), []), ("bob", at(21, 59), []), ("bob", at(22), [visit]), ("ann", at(23), [visit])]
+    script = [
+        ("ann", at(0), []),
+        ("ann", at(10), []),
+        ("bob", at(21, 59), []),
+        ("bob", at(22), [visit]),
+        ("ann", at(23), [visit]),
+    ]
     for author, ts, archived in script:
         archive_sessions(feed.add([(ts, "room", author, "")]), archive, feed.options)
         assert rows_of(archive.read()) == archived
