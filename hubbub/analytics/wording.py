@@ -30,8 +30,8 @@ def frequent_phrases(preprocessed: DataFrame, stop_words: DataFrame, count: int
     """Each channel's most frequent pairs of neighbouring words. A stop word is never bridged."""
     split = having(preprocessed, "channel").select("channel", text.pieces("content").alias("first"))
     shifted_by_one = split.withColumn("second", F.slice("first", 2, F.array_size("first")))
-    pairs = having(shifted_by_one.select("channel", F.inline(F.arrays_zip("first", "second"))), "second")
-    pairs = without_stop_words(without_stop_words(pairs, stop_words, "first"), stop_words, "second")
+    pairs = shifted_by_one.select("channel", F.inline(F.arrays_zip("first", "second")))
+    pairs = without_stop_words(pairs, stop_words, ["first", "second"])
     phrases = pairs.groupBy("channel", F.concat_ws(" ", "first", "second").alias("phrase"))
     return most_frequent(phrases.agg(F.count("*").alias("freq")), "phrase", "freq", count)
 

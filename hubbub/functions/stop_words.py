@@ -24,5 +24,5 @@ ENGLISH = """
 
 
 def english_stop_words(spark: SparkSession) -> DataFrame:
-    """The built-in list as a table with the column ``word``, of a size that the optimizer can see."""
+    """The built-in list as a table with the column ``word``."""
     return spark.range(1, numPartitions=1).select(F.explode(F.lit(ENGLISH)).alias("word"))

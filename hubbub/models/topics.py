@@ -49,7 +49,7 @@ def topic_mixes(
 
     weighted = F.array_repeat("term", (F.log2("n") + 1).cast("int"))
     bags = written(
-        counts.join(spread.limit(vocabulary_size), "term", "left")
+        counts.join(F.broadcast(spread.limit(vocabulary_size)), "term", "left")
         .groupBy(*_DOCUMENT)
         .agg(F.flatten(F.collect_list(F.when(F.col("count").isNotNull(), weighted))).alias("terms"))
     )

@@ -56,14 +56,14 @@ def word_vectors(
 
     profiles = written(
         _neighbouring(sentences, reach)
-        .join(glossary.toDF("context", "neighbour"), "neighbour")
+        .join(F.broadcast(glossary.toDF("context", "neighbour")), "neighbour")
         .groupBy("word", "context")
         .count()
         .join(vocabulary, "word", "left_semi")
         .groupBy("word")
         .agg(F.collect_list(F.struct("context", "count")).alias("profile"))
     )
-    known = profiles.join(glossary, "word", "left_semi").toArrow().sort_by("word")
+    known = profiles.join(F.broadcast(glossary), "word", "left_semi").toArrow().sort_by("word")
     if not known.num_rows:
         return preprocessed.sparkSession.createDataFrame([], VECTOR_SCHEMA)
     return _projected(profiles, known, glossary_size, dimensions)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
@@ -13,6 +14,7 @@ from hubbub.functions.clock import parse_utc
 from hubbub.operators.joins import skew_join
 
 MESSAGE_COLUMNS = ("ts", "channel", "author", "content")
+_MAX_FILTERED_WORDS = 5_000
 
 
 def having(rows: DataFrame, *columns: str) -> DataFrame:
@@ -64,10 +66,22 @@ def preprocess(messages: DataFrame) -> DataFrame:
     return cleaned.withColumn("word_count", text.word_count("content"))
 
 
-def without_stop_words(rows: DataFrame, stop_words: DataFrame, column: str = "word") -> DataFrame:
-    """The rows whose ``column``, in lower case, is not a ``word`` of ``stop_words``."""
-    listed = stop_words.select(F.col("word").alias("_stop_word"))
-    return rows.join(listed, F.lower(column) == F.col("_stop_word"), "left_anti")
+def without_stop_words(rows: DataFrame, stop_words: DataFrame, columns: Sequence[str] = ("word",)) -> DataFrame:
+    """The rows in which each of ``columns`` holds text that, in lower case, is not a ``word`` of ``stop_words``.
+
+    A list of any usual length becomes a filter, so words are counted before their first shuffle. Only a
+    longer one is joined.
+    """
+    stop_words = having(stop_words, "word").select("word")
+    listed = [word for (word,) in stop_words.take(_MAX_FILTERED_WORDS + 1)]
+    rows = having(rows, *columns)
+    for column in columns:
+        if len(listed) <= _MAX_FILTERED_WORDS:
+            rows = rows.where(~F.lower(column).isin(listed))
+        else:
+            lowered = rows.withColumn("_lower", F.lower(column))
+            rows = skew_join(lowered, stop_words.toDF("_lower"), ["_lower"], "left_anti").drop("_lower")
+    return rows
 
 
 def words(preprocessed: DataFrame, stop_words: DataFrame | None) -> DataFrame:

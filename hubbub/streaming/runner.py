@@ -75,6 +75,7 @@ class Streams:
         self._spark = spark
         self._options = options
         self._queries: list[StreamingQuery] = []
+        self._last_logged: dict[str, str] = {}
 
     def __enter__(self) -> Streams:
         return self
@@ -84,6 +85,9 @@ class Streams:
             running = self._queries if error is None else []
             while running:
                 running = [query for query in running if not query.awaitTermination(1)]
+                if log.isEnabledFor(logging.INFO):
+                    for query in self._queries:
+                        self._log_new_batches(query)
         finally:
             for query in self._queries:
                 query.stop()
@@ -151,6 +155,18 @@ class Streams:
 
         self.start(name, changes.writeStream.outputMode("update").foreachBatch(apply), refresh)
 
+    def _log_new_batches(self, query: StreamingQuery) -> None:
+        """Spark drops late rows silently; this is where an operator sees them. It counts them as aggregated."""
+        latest, logged = query.lastProgress, self._last_logged.get(query.name, "")
+        if latest is None or latest.timestamp == logged:
+            return
+        for batch in query.recentProgress:
+            if batch.timestamp > logged and batch.numInputRows:
+                late = sum(operator.numRowsDroppedByWatermark for operator in batch.stateOperators)
+                report = "%s batch %d: %d rows in %d ms, %d dropped as late"
+                log.info(report, query.name, batch.batchId, batch.numInputRows, batch.batchDuration, late)
+            self._last_logged[query.name] = batch.timestamp
+
     def _settings(self, flush: bool) -> dict[str, str]:
         mounted = Location(self._spark, self._options.checkpoints).is_mounted()
         preferred = _PREFERRED_SETTINGS | (_MOUNTED_SETTINGS if mounted else {})

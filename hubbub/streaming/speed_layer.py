@@ -58,12 +58,13 @@ class SpeedLayer:
             if self.read_once:
                 messages = streams.relay(messages, self.archives["messages"], self.minute_refresh)
                 outputs = [name for name in outputs if name != "messages"]
-            for name in outputs:
+            derived = {name: self._rows(name, messages) for name in outputs}
+            for name, rows in derived.items():
                 refresh = self.minute_refresh if name in _PER_MINUTE else self.refresh
                 if name in SERVED:
-                    streams.to_store(self._rows(name, messages), self.store, TABLES[name], refresh)
+                    streams.to_store(rows, self.store, TABLES[name], refresh)
                 else:
-                    streams.to_archive(self._rows(name, messages), self.archives[name], refresh)
+                    streams.to_archive(rows, self.archives[name], refresh)
 
     def read(self, output: str) -> DataFrame:
         """What an output holds now: an archive's rows, or the current value of each counter."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from datetime import UTC, date, datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from hubbub.functions import text
@@ -116,7 +117,9 @@ def test_cleaning_touches_ascii_white_space_only(spark):
     assert rows_of(preprocess(preprocess(messages))) == rows_of(preprocess(messages))
 
 
-def test_stop_words_match_in_any_case_but_not_through_punctuation(spark):
+@pytest.mark.parametrize("longest_filter", [10, 179])
+def test_stop_words_match_in_any_case_but_not_through_punctuation(spark, monkeypatch, longest_filter):
+    monkeypatch.setattr("hubbub.operators.messages._MAX_FILTERED_WORDS", longest_filter)
     messages = preprocess(frame(spark, [(None, None, None, "The the, Hello hello YOU'RE"), (None, None, None, "")]))
     assert rows_of(words(messages, english_stop_words(spark)).select("word")) == [("Hello",), ("hello",), ("the,",)]
     assert len(set(ENGLISH)) == len(ENGLISH) == 179

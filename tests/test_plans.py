@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import inspect
 
+import pyarrow.parquet as pq
 import pytest
 
 from hubbub.plans.catalog import all_plans
+from hubbub.sources.tables import SCHEMAS, table_path
 from tests.helpers import assert_matches_sql
 
 PLANS = all_plans()
@@ -25,3 +27,13 @@ def test_plan_copes_with_empty_tables(spark, empty_dir, name):
         assert [row.n_rows for row in rows] == [0] * 6
     else:
         assert rows == []
+
+
+@pytest.mark.parametrize(
+    "name", ["stream_archive_messages", "stream_live_engagement", "batch_layer_job", "incremental_top_words"]
+)
+def test_a_table_may_be_a_folder_of_files(spark, awkward_dir, tmp_path, name):
+    for table in SCHEMAS:
+        rows = pq.read_table(table_path(awkward_dir, table))
+        pq.write_to_dataset(rows, table_path(tmp_path, table), max_rows_per_file=250, row_group_size=250)
+    assert_matches_sql(PLANS[name](spark, str(tmp_path)), STATEMENTS[name], awkward_dir)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+import re
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
@@ -64,6 +66,15 @@ def test_the_same_messages_are_dropped_without_stops(spark, feed, layer):
     assert rows_of(layer.read("minute_counts")) == LATE_SCRIPT[-1][1]
 
 
+def test_each_batch_is_logged_with_the_rows_that_it_dropped(spark, feed, layer, caplog):
+    for delivery, _ in LATE_SCRIPT:
+        feed.publish(delivery)
+    one_by_one = replace(layer, topic=replace(feed.topic, options={"maxFilesPerTrigger": "1"}))
+    with caplog.at_level(logging.INFO, "hubbub"):
+        one_by_one.run(spark, feed.options, ["wordcount"])
+    assert re.findall(r"(\d+) dropped as late", caplog.text) == ["0", "0", "0", "1", "0"]
+
+
 def test_running_counts_continue_after_a_stop(spark, feed, layer):
     for count in (3, 2, 0):
         feed.publish([said(0, 0)] * count)
