@@ -33,8 +33,8 @@ def similar_audiences(messages: DataFrame, min_similarity: Fraction = Fraction(1
     instead put a fixed share of all small channels together, since the same few bots are in every one.
     """
     min_shared = math.ceil(2 * min_size * min_similarity / (1 + min_similarity))
-    pairs = overlapping_channels(written(memberships(messages)), max(min_shared, 1), min_similarity)
-    return pairs.where(F.least("size_a", "size_b") >= min_size).drop("shared")
+    audience = written(memberships(messages))
+    return overlapping_channels(audience, max(min_shared, 1), min_similarity, min_size=min_size).drop("shared")
 
 
 def communities(messages: DataFrame, min_shared: int = 5, min_similarity: Fraction = Fraction(1, 20)) -> DataFrame:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from argparse import Namespace
+from datetime import datetime
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -15,13 +17,6 @@ from hubbub.sources.store import MSGPERUSER, TABLES, WORDCOUNT, WORDFREQ
 
 commands = Commands()
 
-_PANELS = {
-    "series": (word_count_series, WORDCOUNT),
-    "recent": (recent_word_counts, WORDCOUNT),
-    "words": (word_table, WORDFREQ),
-    "users": (user_table, MSGPERUSER),
-}
-
 
 @commands.taking(option("table", nargs="?", choices=TABLES), store_options, result_options)
 def tables(spark: SparkSession, args: Namespace) -> None:
@@ -33,11 +28,21 @@ def tables(spark: SparkSession, args: Namespace) -> None:
         options.emit(store.read(TABLES[args.table]).orderBy(*TABLES[args.table].key), args)
 
 
-@commands.taking(option("panel", choices=_PANELS), store_options, result_options)
+@commands.taking(
+    option("panel", choices=["series", "recent", "words", "users"]),
+    option("--now", type=datetime.fromisoformat, help="end of 'recent', as 2025-03-01T12:00Z (default: newest minute)"),
+    store_options,
+    result_options,
+)
 def dashboard(spark: SparkSession, args: Namespace) -> None:
     """Compute one of the dashboard's panels."""
-    panel, table = _PANELS[args.panel]
-    options.emit(panel(options.store_of(spark, args).read(table)), args)
+    panel, table = {
+        "series": (word_count_series, WORDCOUNT),
+        "recent": (partial(recent_word_counts, now=args.now), WORDCOUNT),
+        "words": (word_table, WORDFREQ),
+        "users": (user_table, MSGPERUSER),
+    }[args.panel]
+    options.emit(panel(options.store_of(spark, args).history(table)), args)
 
 
 @commands.taking(

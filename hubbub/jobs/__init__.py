@@ -1 +1 @@
-"""Batch jobs that write tables. Each can be run again after a failure without doubling anything."""
+"""Batch jobs that write. Each can be run again without doubling anything, except the producer, which appends."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizerModel
@@ -18,7 +20,9 @@ from hubbub.scratch import written
 MIX_SCHEMA = "channel string, day date, topic int, share double, top_words string"
 
 _DOCUMENT = ["channel", "day"]
-_DOCUMENTS_PER_TASK = 500
+# Each task returns a whole model per step, so tasks and their documents both grow with the square root of
+# the corpus, in this proportion.
+_DOCUMENTS_TO_TASKS = 16
 # Mini-batches have at least this many documents, and together go over all of them at least this often.
 _DOCUMENTS_PER_STEP = 1_024
 _MIN_PASSES = 2
@@ -55,7 +59,8 @@ def topic_mixes(
     )
     n_documents = bags.count()
     vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="features")
-    documents = in_fixed_order(vectorizer.transform(bags).drop("terms"), _DOCUMENT, n_documents, _DOCUMENTS_PER_TASK)
+    tasks = math.isqrt(n_documents // _DOCUMENTS_TO_TASKS) + 1
+    documents = in_fixed_order(vectorizer.transform(bags).drop("terms"), _DOCUMENT, tasks)
 
     model = LDA(
         k=topics,

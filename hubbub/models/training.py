@@ -15,9 +15,9 @@ from hubbub.scratch import checkpoint
 _WEIGHT_DECIMALS = 6
 
 
-def in_fixed_order(rows: DataFrame, key: Sequence[str], n_rows: int, rows_per_partition: int) -> DataFrame:
-    """``rows`` in partitions that depend on nothing but the rows, so that seeded sampling picks the same ones."""
-    return checkpoint(rows.repartition(n_rows // rows_per_partition + 1, *key).sortWithinPartitions(*key))
+def in_fixed_order(rows: DataFrame, key: Sequence[str], partitions: int) -> DataFrame:
+    """``rows`` in an order that depends on nothing but the rows, so that seeded sampling picks the same ones."""
+    return checkpoint(rows.repartition(partitions, *key).sortWithinPartitions(*key))
 
 
 def fit_linear(examples: DataFrame, features: Sequence[Column], label: Column) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hubbub.operators.joins import skew_join
-from hubbub.scratch import LoopState, written
+from hubbub.scratch import LoopState, shuffles_sized_for, written
 
 _RANK_STEPS_PER_PASS = 8
 _LABEL_STEPS_PER_PASS = 5
@@ -46,14 +46,15 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.005)
     ranks = flows.where(to_itself).select("node", F.lit(1.0).alias("rank"), F.lit(1.0).alias("held"))
     state = LoopState(edges.sparkSession, "page-rank")
     most_held = 1.0
-    while most_held and most_held > tolerance:
-        moving = ranks.where(passes_on)
-        for _ in range(_RANK_STEPS_PER_PASS):
-            sending = skew_join(flows, moving, ["node"], where=to_itself | passes_on)
-            moving = sending.groupBy(F.col("dst").alias("node")).agg(*step)
-        everyone = ranks.where(~passes_on).unionByName(moving).groupBy("node")
-        totals = everyone.agg(F.sum("rank").alias("rank"), F.sum("held").alias("held"))
-        ranks, most_held = state.save(totals, F.max("held"))
+    with shuffles_sized_for(flows):
+        while most_held and most_held > tolerance:
+            moving = ranks.where(passes_on)
+            for _ in range(_RANK_STEPS_PER_PASS):
+                sending = skew_join(flows, moving, ["node"], where=to_itself | passes_on)
+                moving = sending.groupBy(F.col("dst").alias("node")).agg(*step)
+            everyone = ranks.where(~passes_on).unionByName(moving).groupBy("node")
+            totals = everyone.agg(F.sum("rank").alias("rank"), F.sum("held").alias("held"))
+            ranks, most_held = state.save(totals, F.max("held"))
     return ranks.select("node", "rank")
 
 
@@ -61,14 +62,15 @@ def bipartite_core(ties: DataFrame, min_ties: dict[str, int]) -> DataFrame:
     """The largest subset of distinct ``ties`` in which each value of each named column has that many rows."""
     state = LoopState(ties.sparkSession, "core")
     ties, remaining = state.save(ties, F.count("*"))
-    while True:
-        for column, minimum in min_ties.items():
-            holding = ties.groupBy(column).count().where(F.col("count") >= minimum)
-            ties = skew_join(ties, holding, [column], "left_semi")
-        before = remaining
-        ties, remaining = state.save(ties, F.count("*"))
-        if remaining in (before, 0):
-            return ties
+    with shuffles_sized_for(ties):
+        while True:
+            for column, minimum in min_ties.items():
+                holding = ties.groupBy(column).count().where(F.col("count") >= minimum)
+                ties = skew_join(ties, holding, [column], "left_semi")
+            before = remaining
+            ties, remaining = state.save(ties, F.count("*"))
+            if remaining in (before, 0):
+                return ties
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -132,15 +134,16 @@ def _merge_until_stable(edges: DataFrame, choose: Callable[[DataFrame, int], Dat
     graph = written(_bundled(edges.unionByName(reversed_edges)))
     state = LoopState(edges.sparkSession, "contracted")
     members = graph.select(F.col("src").alias("node")).distinct().withColumn("group", F.col("node"))
-    for seed in count():
-        moves = written(choose(graph, seed))
-        if moves.isEmpty():
-            break
-        members = _moved(members, moves, "group")
-        contracted = _bundled(_moved(_moved(graph, moves, "src"), moves, "dst"))
-        graph, crossing = state.save(contracted, F.count_if(F.col("src") != F.col("dst")))
-        if not crossing:
-            break
+    with shuffles_sized_for(graph):
+        for seed in count():
+            moves = written(choose(graph, seed))
+            if moves.isEmpty():
+                break
+            members = _moved(members, moves, "group")
+            contracted = _bundled(_moved(_moved(graph, moves, "src"), moves, "dst"))
+            graph, crossing = state.save(contracted, F.count_if(F.col("src") != F.col("dst")))
+            if not crossing:
+                break
     members = written(members)
     groups = members.groupBy("group").agg(F.min("node").alias("first"), F.count("*").alias("size"))
     return skew_join(members, groups, ["group"]).select("node", F.col("first").alias("group"), "size")

@@ -30,10 +30,12 @@ def overlapping_channels(
     min_shared: int,
     min_similarity: Fraction = Fraction(0),
     ordinary_reach: int = ORDINARY_REACH,
+    min_size: int = 0,
 ) -> DataFrame:
     """Pairs of channels with ``min_shared`` authors in common and a Jaccard similarity of ``min_similarity``.
 
     ``memberships`` has distinct rows of channel and author, without nulls, and is read several times.
+    Only channels with ``min_size`` authors take part.
     Returns channel_a < channel_b, their audience sizes size_a and size_b, shared, and similarity.
     """
 
@@ -54,10 +56,11 @@ def overlapping_channels(
     )
     too_few_to_qualify = F.filter("aside", lambda _, index: ~enough(index + 1, F.col("size")))
     sizes = memberships.groupBy("channel").agg(F.count("*").alias("size"))
-    channels = written(sizes.join(widest, "channel", "left").withColumn("aside", too_few_to_qualify))
+    large_enough = sizes.where(F.col("size") >= max(min_size, min_shared))
+    channels = written(large_enough.join(widest, "channel", "left").withColumn("aside", too_few_to_qualify))
 
-    set_aside = channels.select("channel", F.explode("aside.author").alias("author"))
-    pairs = _count_common_authors(roaming.join(set_aside, ["channel", "author"], "left_anti"))
+    not_set_aside = F.col("aside").isNull() | ~F.array_contains("aside.author", F.col("author"))
+    pairs = _count_common_authors(skew_join(roaming, channels, ["channel"], "left_semi", not_set_aside))
     for side in "ab":
         details = channels.toDF(*[f"{column}_{side}" for column in channels.columns])
         pairs = skew_join(pairs, details, [f"channel_{side}"])

@@ -4,11 +4,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from hubbub.session import configured
 from hubbub.sources.files import Location
 
+_STORED_BYTES_PER_PARTITION = 4 * 2**20
+
 
 def shared_root(spark: SparkSession) -> str:
     """Return the folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -45,6 +51,21 @@ def written(rows: DataFrame, folder: str | None = None) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def shuffles_sized_for(table: DataFrame) -> Iterator[None]:
+    """For the length of a block, use no more shuffle partitions than a `written` table and the cores call for.
+
+    A loop shuffles hundreds of times, and every partition costs a file each time even if it is merged later.
+    """
+    spark = table.sparkSession
+    folders = {unquote(file.rpartition("/")[0]) for file in table.inputFiles()}
+    size = sum(Location(spark, folder).size() for folder in folders)
+    useful = max(size // _STORED_BYTES_PER_PARTITION, spark.sparkContext.defaultParallelism)
+    partitions = min(useful, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    with configured(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        yield
+
+
 class LoopState:
     """The changing table of an iterative algorithm. Each pass replaces the one before it on storage."""
 

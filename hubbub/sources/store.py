@@ -85,17 +85,21 @@ class ServingStore(ABC):
     def _write(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table."""
 
+    def history(self, table: ServingTable) -> DataFrame:
+        """Like `read`, but a row may come twice. It saves a shuffle for readers that take maxima anyway."""
+        return self._scan(table.name)
+
     def read(self, table: ServingTable) -> DataFrame:
         """Every row of a table, superseded values included."""
-        return self._scan(table.name).distinct()
+        return self.history(table).distinct()
 
     def current(self, table: ServingTable) -> DataFrame:
         """The current value of every counter."""
-        return table.current(self._scan(table.name))
+        return table.current(self.history(table))
 
     def append(self, table: ServingTable, rows: DataFrame) -> None:
         """Add the rows that the table does not have yet. Rows with a null key are refused."""
-        unknown = table.admissible(rows).distinct().join(self._scan(table.name), table.key, "left_anti")
+        unknown = table.admissible(rows).distinct().join(self.history(table), table.key, "left_anti")
         self._write(table.name, unknown)
 
     def record_changes(self, table: ServingTable, counters: DataFrame) -> None:

@@ -56,7 +56,7 @@ class FloodAlerts:
         recent = self._recent().snapshot()
         if is_replay(recent, _STREAM, batch_id):
             return
-        known = recent.read().unionByName(batch.withColumn("n", F.lit(1)))
+        known = batch.withColumn("n", F.lit(1)).unionByName(recent.read())
         instants = known.groupBy("channel", "author", "ts").agg(F.sum("n").alias("n")).persist()
         try:
             # Merging the same alerts twice changes nothing, so they go first and the counts mark the batch done.

@@ -5,9 +5,11 @@ from __future__ import annotations
 import pytest
 
 from hubbub.cli import main
+from hubbub.jobs.store_upkeep import restore
 from hubbub.plans import counting, layers, upkeep
 from hubbub.sources.archive import open_archives
-from tests.helpers import assert_matches_sql, rows_of
+from hubbub.sources.store import WORDCOUNT, FolderStore
+from tests.helpers import assert_matches_sql, at, frame, rows_of
 
 
 def test_from_stored_chat_to_the_dashboard(spark, small_dir, tmp_path, capsys):
@@ -99,6 +101,13 @@ def test_chatters_are_counted_over_the_days_saved_so_far(spark, small_dir, tmp_p
     assert rows_of(estimates.where("level = 'day'").select("day")) == [(day,) for day in days]
 
 
+def test_the_recent_panel_ends_at_the_given_time(spark, tmp_path):
+    history = [("room", at(minute), count) for minute in (9, 10, 40, 41) for count in (1, 2)]
+    restore(FolderStore(spark, f"{tmp_path}/store"), {WORDCOUNT: frame(spark, history, WORDCOUNT.schema)})
+    main(["dashboard", "recent", "--now=2025-03-01T00:40Z", f"--store={tmp_path}/store", f"--out={tmp_path}/out"])
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out")) == [("room", at(10), 2), ("room", at(40), 2)]
+
+
 def test_a_query_is_run_by_name(spark, small_dir, tmp_path):
     main(["query", "total_top_words", "--data", small_dir, "--out", f"{tmp_path}/out"])
     assert rows_of(spark.read.parquet(f"{tmp_path}/out")) == rows_of(counting.total_top_words(spark, small_dir))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,6 +12,7 @@ from hubbub.plans.catalog import all_plans
 from hubbub.sources.tables import SCHEMAS, table_path
 from tests.helpers import assert_matches_sql
 
+MANUAL = Path(__file__).parents[1] / "docs" / "queries.md"
 PLANS = all_plans()
 STATEMENTS = {name: getattr(inspect.getmodule(plan), f"{name.upper()}_SQL", None) for name, plan in PLANS.items()}
 
@@ -21,8 +23,11 @@ def test_plan_matches_its_sql(spark, data_dir, name):
 
 
 @pytest.mark.parametrize("name", PLANS)
-def test_plan_copes_with_empty_tables(spark, empty_dir, name):
-    rows = PLANS[name](spark, empty_dir).collect()
+def test_plan_has_its_documented_columns_even_on_empty_tables(spark, empty_dir, name):
+    result = PLANS[name](spark, empty_dir)
+    [documented] = [line for line in MANUAL.read_text().splitlines() if line.startswith(f"| `{name}` |")]
+    assert documented.endswith(f"| {', '.join(result.columns)} |")
+    rows = result.collect()
     if name == "serving_schema_setup":
         assert [row.n_rows for row in rows] == [0] * 6
     else:
