@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hubbub.functions.clock import TEN_MINUTES, shifted, utc_day
+from hubbub.functions.clock import MINUTE, shifted, utc_day
 from hubbub.operators.counts import user_counts
 from hubbub.operators.messages import having
 from hubbub.operators.timeline import with_previous
@@ -106,7 +106,7 @@ def concentration(messages: DataFrame) -> DataFrame:
 
 def migration(messages: DataFrame, within: timedelta = timedelta(minutes=30)) -> DataFrame:
     """How often, and for how many authors, a message in one channel is followed by their next in another."""
-    steps = with_previous(having(messages, "ts", "channel", "author"), ["author"], ["ts", "channel"], TEN_MINUTES)
+    steps = with_previous(having(messages, "ts", "channel", "author"), ["author"], ["ts", "channel"], MINUTE)
     moved = (F.col("previous.channel") != F.col("channel")) & (F.col("ts") <= shifted("previous.ts", within))
     return (
         steps.where(moved)

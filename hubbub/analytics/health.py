@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,6 +14,7 @@ from hubbub.functions.clock import (
     MINUTE,
     TEN_MINUTES,
     floor_div,
+    micros,
     shifted,
     slot,
     slot_start,
@@ -71,14 +73,42 @@ def message_quality(messages: DataFrame, max_length: int = MAX_MESSAGE_LENGTH) -
 def late_messages(
     decoded: DataFrame, minute_lateness: timedelta = MINUTE_LATENESS, window_lateness: timedelta = WINDOW_LATENESS
 ) -> DataFrame:
-    """How many messages of each channel the one-minute and the five-minute windows would drop as late.
+    """How many messages of each channel the one-minute and the five-minute windows would drop as late."""
+    return (
+        _overdue(decoded, ["channel"])
+        .groupBy("channel")
+        .agg(
+            F.sum("n").alias("n_messages"),
+            _dropped("overdue_1m", F.lit(micros(minute_lateness))).alias("late_1m"),
+            _dropped("overdue_5m", F.lit(micros(window_lateness))).alias("late_5m"),
+        )
+    )
+
+
+def losses_by_wait(decoded: DataFrame, minutes: Sequence[int] = (0, 1, 2, 5, 10, 30, 60, 360, 1440)) -> DataFrame:
+    """How many messages in all either kind of window would drop if it waited each of these ``minutes``."""
+    wait = F.col("wait_minutes").cast("bigint") * micros(MINUTE)
+    return (
+        _overdue(decoded, [])
+        .withColumn("wait_minutes", F.explode(F.lit(list(minutes))))
+        .groupBy("wait_minutes")
+        .agg(
+            F.sum("n").alias("n_messages"),
+            _dropped("overdue_1m", wait).alias("late_1m"),
+            _dropped("overdue_5m", wait).alias("late_5m"),
+        )
+    )
+
 
-    A stream with windows of some width is taken to run once per such width of arrival time. Its watermark
-    is the newest message time of all earlier runs, less the lateness.
+def _overdue(decoded: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Counts ``n`` of messages, with how many microseconds a stream was past their window's end when they came.
+
+    A stream with windows of some width is taken to run once per such width of arrival time. Its mark is the
+    newest message time of all earlier runs.
     """
     minutes = checkpoint(
         having(decoded, "ts")
-        .groupBy("channel", slot("arrived_at", MINUTE).alias("arrival"), slot("ts", MINUTE).alias("sent"))
+        .groupBy(*keys, slot("arrived_at", MINUTE).alias("arrival"), slot("ts", MINUTE).alias("sent"))
         .agg(F.count("*").alias("n"), F.max(F.unix_micros("ts")).alias("newest"))
     )
     arrivals = minutes.groupBy("arrival").agg(F.max("newest").alias("newest"))
@@ -88,21 +118,18 @@ def late_messages(
         "arrival", "mark_1m", F.first("mark_1m").over(five_minute_run).alias("mark_5m")
     )
 
-    def dropped(width: timedelta, lateness: timedelta, mark: str) -> Column:
-        window_end = slot_start(floor_div(F.col("sent"), width // MINUTE) + 1, width)
-        return F.sum(F.when(shifted(window_end, lateness) <= F.timestamp_micros(mark), F.col("n")).otherwise(0))
+    def past_window(mark: str, width: timedelta) -> Column:
+        return F.col(mark) - (floor_div(F.col("sent"), width // MINUTE) + 1) * micros(width)
 
-    return (
-        skew_join(minutes, marks, ["arrival"])
-        .groupBy("channel")
-        .agg(
-            F.sum("n").alias("n_messages"),
-            dropped(MINUTE, minute_lateness, "mark_1m").alias("late_1m"),
-            dropped(FIVE_MINUTES, window_lateness, "mark_5m").alias("late_5m"),
-        )
+    return skew_join(minutes, marks, ["arrival"]).withColumns(
+        {"overdue_1m": past_window("mark_1m", MINUTE), "overdue_5m": past_window("mark_5m", FIVE_MINUTES)}
     )
 
 
+def _dropped(overdue: str, wait: Column) -> Column:
+    return F.sum(F.when(F.col(overdue) >= wait, F.col("n")).otherwise(0))
+
+
 def silent_stretches(
     messages: DataFrame, polls: DataFrame, silence: timedelta = TEN_MINUTES, min_viewers: int = 50, min_polls: int = 2
 ) -> DataFrame:

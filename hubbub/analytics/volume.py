@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from hubbub.functions.clock import DAY, MINUTE, TEN_MINUTES, slot, slot_start, window_start
 from hubbub.operators.counts import user_counts, word_counts
-from hubbub.operators.messages import having
-from hubbub.operators.ranking import most_frequent
+from hubbub.operators.joins import skew_join
+from hubbub.operators.messages import having, preprocess, words
+from hubbub.operators.ranking import most_frequent, top_k
 from hubbub.operators.timeline import over_recent
 
 
@@ -28,33 +29,33 @@ def top_users(messages: DataFrame, count: int = 3) -> DataFrame:
     return most_frequent(user_counts(having(messages, "channel", "author")), "author", "msgcount", count)
 
 
-def top_words(words: DataFrame, count: int = 5) -> DataFrame:
+def top_words(occurrences: DataFrame, count: int = 5) -> DataFrame:
     """Each channel's words with the most occurrences in all."""
-    return most_frequent(word_counts(having(words, "channel")), "word", "freq", count)
+    return most_frequent(word_counts(having(occurrences, "channel")), "word", "freq", count)
 
 
-def user_totals(user_windows: DataFrame, messages: DataFrame) -> DataFrame:
-    """Messages per channel and author over both layers: the archive, plus the messages after its end.
+def totals_over_layers(windows: DataFrame, events: DataFrame, item: str, measure: str) -> DataFrame:
+    """Counts per channel and ``item``, an author or a word: its archived windows plus the events after the archive.
 
-    A window archived more than once counts once. Without any archived window, every dated message is recent.
+    A window archived more than once counts once. Without any archived window, every dated event is recent.
     """
     archived = (
-        having(user_windows, "channel", "author")
-        .groupBy("channel", "author", "window_start")
-        .agg(F.max("msgcount").alias("archived"))
-        .select("channel", "author", "archived", F.lit(0).alias("recent"))
+        having(windows, "channel", item)
+        .groupBy("channel", item, "window_start")
+        .agg(F.max(measure).alias("archived"))
+        .select("channel", item, "archived", F.lit(0).alias("recent"))
     )
-    boundary = user_windows.select(F.max("window_end")).scalar()
+    boundary = windows.select(F.max("window_end")).scalar()
     recent = (
-        having(messages, "channel", "author")
+        having(events, "channel", item)
         .where(F.col("ts") >= F.coalesce(boundary, F.col("ts")))
-        .select("channel", "author", F.lit(0).alias("archived"), F.lit(1).alias("recent"))
+        .select("channel", item, F.lit(0).alias("archived"), F.lit(1).alias("recent"))
     )
     return (
         archived.unionByName(recent)
-        .groupBy("channel", "author")
+        .groupBy("channel", item)
         .agg(F.sum("archived").alias("archived"), F.sum("recent").alias("recent"))
-        .withColumn("msgcount", F.col("archived") + F.col("recent"))
+        .withColumn(measure, F.col("archived") + F.col("recent"))
     )
 
 
@@ -80,3 +81,12 @@ def spikes(messages: DataFrame, minutes_before: int = 10, factor: int = 3, at_le
         "msgcount",
         (F.col("before") / minutes_before).alias("baseline"),
     )
+
+
+def spike_words(messages: DataFrame, stop_words: DataFrame, count: int = 3) -> DataFrame:
+    """What each of the `spikes` was about: the words that the most authors used in that minute."""
+    by_minute = having(messages, "author").withColumn("ts", window_start("ts", MINUTE))
+    used = words(preprocess(skew_join(by_minute, spikes(messages), ["channel", "ts"], "left_semi")), stop_words)
+    voices = used.groupBy("channel", "ts", "word").agg(F.count_distinct("author").alias("n_authors"))
+    best = top_k(voices, ["channel", "ts"], [F.desc("n_authors"), "word"], count)
+    return best.select("channel", "ts", "place", "word", "n_authors")

@@ -30,6 +30,7 @@ _RESULTS = {
     "sessions": partial(Archive, layout=SESSIONS),
     "dedup": partial(Archive, layout=filters.DISTINCT_MESSAGES),
     "allowlist": partial(Archive, layout=filters.WATCHED_MESSAGES),
+    "dead-letters": partial(Archive, layout=filters.DEAD_LETTERS),
     "engagement": partial(Archive, layout=ENGAGEMENT),
 }
 _APPLICATION = option("application", choices=_RESULTS)
@@ -58,6 +59,8 @@ def watch(spark: SparkSession, args: Namespace) -> None:
             filters.archive_first_copies(records, result, how)
         case "allowlist":
             filters.archive_watched(records, spark.read.parquet(_needed(args, "watched")), result, how)
+        case "dead-letters":
+            filters.archive_dead_letters(records, result, how)
         case "engagement":
             polls = spark.readStream.schema(POLL_SCHEMA).parquet(_needed(args, "polls"))
             archive_engagement(messages, polls, result, how)

@@ -45,6 +45,24 @@ LATE_DATA_AUDIT_SQL = f"""
 """
 
 
+def lateness_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages that one-minute and five-minute windows would lose, for waits from none to a whole day."""
+    return health.losses_by_wait(decode(read_table(spark, data_dir, "chat_wire")))
+
+
+def _losses_sql(wait: int) -> str:
+    return f"""
+    SELECT {wait} AS wait_minutes, count(*) AS n_messages, count(*) FILTER (by_minute) AS late_1m,
+           count(*) FILTER (by_five) AS late_5m
+    FROM (SELECT {_is_late_sql(1, wait)} AS by_minute, {_is_late_sql(5, wait)} AS by_five FROM dated)"""
+
+
+LATENESS_TRADEOFF_SQL = f"""
+    WITH dated AS MATERIALIZED (SELECT arrived_at, ts FROM {sql.RECORDS} WHERE ts IS NOT NULL)
+    {" UNION ALL ".join(map(_losses_sql, [0, 1, 2, 5, 10, 30, 60, 360, 1440]))}
+"""
+
+
 def approx_ingest_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late messages arrive, per five minutes of arrival: the greatest lag and three estimated quantiles."""
     return sketches.lag_quantiles(decode(read_table(spark, data_dir, "chat_wire")))

@@ -109,19 +109,30 @@ TOTAL_TOP_WORDS_SQL = f"SELECT * FROM {sql.top(sql.word_counts(sql.MESSAGES), 'w
 
 def merged_user_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archived messages per channel and author, plus the stored messages newer than the archive."""
-    return volume.user_totals(read_table(spark, data_dir, "user_archive"), read_table(spark, data_dir, "chat_messages"))
+    archived, messages = read_table(spark, data_dir, "user_archive"), read_table(spark, data_dir, "chat_messages")
+    return volume.totals_over_layers(archived, messages, "author", "msgcount")
 
 
-MERGED_USER_TOTALS_SQL = """
-    SELECT channel, author, sum(archived)::BIGINT AS archived, sum(recent)::BIGINT AS recent,
-           sum(archived + recent)::BIGINT AS msgcount
-    FROM (SELECT channel, author, max(msgcount) AS archived, 0 AS recent
-          FROM user_archive GROUP BY channel, author, window_start
+def merged_word_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archived occurrences per channel and word, plus those in the stored messages newer than the archive."""
+    archived = read_table(spark, data_dir, "word_archive")
+    return volume.totals_over_layers(archived, stored_words(spark, data_dir), "word", "freq")
+
+
+def _totals_over_layers_sql(archive: str, events: str, item: str, measure: str) -> str:
+    return f"""
+    SELECT channel, {item}, sum(archived)::BIGINT AS archived, sum(recent)::BIGINT AS recent,
+           sum(archived + recent)::BIGINT AS {measure}
+    FROM (SELECT channel, {item}, max({measure}) AS archived, 0 AS recent
+          FROM {archive} GROUP BY channel, {item}, window_start
           UNION ALL
-          SELECT channel, author, 0, 1 FROM chat_messages
-          WHERE ts >= coalesce((SELECT max(window_end) FROM user_archive), ts))
-    WHERE channel IS NOT NULL AND author IS NOT NULL GROUP BY channel, author
-"""
+          SELECT channel, {item}, 0, 1 FROM {events}
+          WHERE ts >= coalesce((SELECT {sql.utc("max(window_end)")} FROM {archive}), ts))
+    WHERE channel IS NOT NULL AND {item} IS NOT NULL GROUP BY channel, {item}"""
+
+
+MERGED_USER_TOTALS_SQL = _totals_over_layers_sql("user_archive", sql.MESSAGES, "author", "msgcount")
+MERGED_WORD_TOTALS_SQL = _totals_over_layers_sql("word_archive", sql.words(sql.MESSAGES), "word", "freq")
 
 
 def chat_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,3 +147,18 @@ CHAT_SPIKES_SQL = f"""
       ON earlier.channel = m.channel AND earlier.ts < m.ts AND earlier.ts >= m.ts - INTERVAL 10 MINUTE
     GROUP BY 1, 2, 3 HAVING m.n >= 5 AND 10 * m.n >= 3 * sum(earlier.n)
 """
+
+
+def chat_spike_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three words that the most authors used in each spike, as a caption for the highlight."""
+    return volume.spike_words(read_table(spark, data_dir, "chat_messages"), read_table(spark, data_dir, "stop_words"))
+
+
+CHAT_SPIKE_WORDS_SQL = f"""
+    WITH voices AS (
+        SELECT channel, {sql.bucket(1)} AS ts, word, count(DISTINCT author) AS n_authors
+        FROM {sql.words(sql.MESSAGES)} WHERE author IS NOT NULL GROUP BY 1, 2, 3)
+    SELECT channel, ts, (row_number() OVER (PARTITION BY channel, ts ORDER BY n_authors DESC, word))::INTEGER AS place,
+           word, n_authors
+    FROM voices SEMI JOIN ({CHAT_SPIKES_SQL}) USING (channel, ts) QUALIFY place <= 3
+"""

@@ -47,6 +47,17 @@ STREAM_DEDUP_MESSAGES_SQL = f"""
 """
 
 
+def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topic's unusable records as a stream sets them aside: when each arrived, and what is wrong with it."""
+    workspace = Workspace(spark, data_dir)
+    archive = workspace.archive(filters.DEAD_LETTERS)
+    filters.archive_dead_letters(stream_table(spark, data_dir, "chat_wire"), archive, workspace.backlog("chat_wire"))
+    return archive.read().drop("payload")
+
+
+STREAM_DEAD_LETTERS_SQL = f"SELECT record_id, arrived_at, reason FROM {sql.REJECTED}"
+
+
 def stream_top_words_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel's five most frequent words at the end of the topic."""
     workspace = Workspace(spark, data_dir)

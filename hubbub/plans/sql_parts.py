@@ -28,6 +28,14 @@ RECORDS = rf"""(
     FROM (SELECT *, CASE WHEN json_valid(text) AND regexp_matches(text, '^\s*\{{') THEN text END AS body
           FROM (SELECT *, try(decode(payload)) AS text FROM chat_wire)))"""
 
+REJECTED = f"""(
+    SELECT *, CASE WHEN coalesce(octet_length(payload), 0) = 0 THEN 'no_payload'
+                   WHEN NOT is_object THEN 'malformed'
+                   WHEN ts IS NULL THEN 'bad_timestamp'
+                   WHEN channel IS NULL THEN 'no_channel'
+                   WHEN author IS NULL THEN 'no_author' END AS reason
+    FROM {RECORDS} WHERE reason IS NOT NULL)"""
+
 LINK_HOSTS = r"regexp_extract_all(content, '(?i)(?:^|[\t-\r ])https?://(?:[^\t-\r /?#@]*@)?([^\t-\r /?#@:]+)', 1)"
 
 AUDIENCES = "(SELECT DISTINCT channel, author FROM chat_messages WHERE channel IS NOT NULL AND author IS NOT NULL)"

@@ -27,14 +27,7 @@ def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return intake.quarantined().select("record_id", "reason")
 
 
-QUARANTINE_BAD_RECORDS_SQL = f"""
-    SELECT record_id, CASE WHEN coalesce(octet_length(payload), 0) = 0 THEN 'no_payload'
-                           WHEN NOT is_object THEN 'malformed'
-                           WHEN ts IS NULL THEN 'bad_timestamp'
-                           WHEN channel IS NULL THEN 'no_channel'
-                           WHEN author IS NULL THEN 'no_author' END AS reason
-    FROM {sql.RECORDS} WHERE reason IS NOT NULL
-"""
+QUARANTINE_BAD_RECORDS_SQL = f"SELECT record_id, reason FROM {sql.REJECTED}"
 
 
 def backfill_window_archives(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from hubbub.functions.clock import on_days
 from hubbub.session import side_by_side
 from hubbub.sources import tables
-from hubbub.sources.files import read_files, read_folder
+from hubbub.sources.files import Location, read_files, read_folder
 from hubbub.sources.versioned import NULL_PARTITION, Partitioning, Snapshot, VersionedTable, by_day
 
 
@@ -76,6 +76,10 @@ class Archive:
         days = {*snapshot.manifest.folders, *self._days_in(self._live_files(snapshot))}
         return sorted(date.fromisoformat(day) for day in days - {NULL_PARTITION})
 
+    def has_streamed_batches(self) -> bool:
+        """Whether a stream has committed anything here."""
+        return bool(Location(self.spark, f"{self.path}/_spark_metadata").names())
+
     def stream(self) -> DataFrame:
         """Follow the rows that a stream appends, each once it is committed. Rewrites are not seen."""
         return self.spark.readStream.schema(f"{self.layout.schema}, day date").parquet(self.path).drop("day")

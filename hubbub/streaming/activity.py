@@ -41,7 +41,7 @@ class SlidingActivity:
         panes = user_windows(having(messages, "channel"), self.step, self.lateness).drop("window_end")
         recent = VersionedTable(self.spark, f"{self.path}/panes", _PANE_SCHEMA)
         with Streams(self.spark, options) as streams:
-            streams.fold_into("sliding_activity", panes, recent, self._recent_panes, self.step, then=self._recount)
+            streams.to_table("sliding_activity", panes, recent, self._recent_panes, self.step, then=self._recount)
 
     def read(self) -> DataFrame:
         """The current values of all windows. Counts only rise, so the greatest one written is the latest."""

@@ -1,4 +1,4 @@
-"""Streams that pass some messages on as they are: those of watched channels, or first copies only."""
+"""Streams that pass some records on as they are: those of watched channels, first copies, or unusable ones."""
 
 from __future__ import annotations
 
@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hubbub.operators.counts import watermarked
-from hubbub.operators.messages import MESSAGE_COLUMNS, decode, having, in_watched_channels
+from hubbub.operators.messages import MESSAGE_COLUMNS, decode, having, in_watched_channels, validate
 from hubbub.sources.archive import Archive, Layout
-from hubbub.sources.tables import MESSAGE_SCHEMA
+from hubbub.sources.tables import MESSAGE_SCHEMA, RECORD_SCHEMA
 from hubbub.streaming.runner import RunOptions, Streams
 
 WATCHED_MESSAGES = Layout("watched_messages", f"record_id bigint, {MESSAGE_SCHEMA}", "ts")
 DISTINCT_MESSAGES = Layout("distinct_messages", MESSAGE_SCHEMA, "ts")
+DEAD_LETTERS = Layout("dead_letters", f"{RECORD_SCHEMA}, reason string", "arrived_at")
 
 # Some messages reach the topic up to a week late, and one older than the memory would be dropped.
 RESEND_MEMORY = timedelta(days=8)
@@ -46,3 +47,10 @@ def archive_first_copies(
     """Archive every distinct message once, however often and in whatever spelling it was resent."""
     with Streams(records.sparkSession, options) as streams:
         streams.to_archive(first_copies(decode(records), memory), archive)
+
+
+def archive_dead_letters(records: DataFrame, archive: Archive, options: RunOptions) -> None:
+    """Archive the records that lack a time, a channel or an author, untouched and with the reason."""
+    rejected = having(validate(records), "reason").select("record_id", "arrived_at", "payload", "reason")
+    with Streams(records.sparkSession, options) as streams:
+        streams.to_archive(rejected, archive)

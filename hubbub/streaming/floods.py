@@ -13,9 +13,8 @@ from hubbub.operators.counts import WINDOW_LATENESS
 from hubbub.operators.messages import having
 from hubbub.operators.timeline import over_recent
 from hubbub.sources.versioned import VersionedTable
-from hubbub.streaming.runner import RunOptions, Streams, is_replay
+from hubbub.streaming.runner import RunOptions, Streams
 
-_STREAM = "flood_alerts"
 _SPANS_PER_BLOCK = 20
 
 
@@ -23,7 +22,7 @@ _SPANS_PER_BLOCK = 20
 class FloodAlerts:
     """A written table of authors with ``threshold`` or more messages in one channel within ``span``.
 
-    Between batches only the last ``span + lateness`` of messages is kept, as counts in a table. Unlike
+    Only the last batch and the ``span + lateness`` before it are kept, as counts in a table. Unlike
     per-key state, that lets copies be counted before the shuffle and a flooder be shared among tasks.
     A message more than ``lateness`` behind the newest is counted with the neighbours that are still known.
     """
@@ -38,7 +37,7 @@ class FloodAlerts:
         """Take in a stream of messages, and bring the alerts up to date after every batch."""
         rows = having(messages, "ts", "channel", "author").select("channel", "author", "ts")
         with Streams(self.spark, options) as streams:
-            streams.start(_STREAM, rows.writeStream.foreachBatch(self._take_batch), MINUTE)
+            streams.to_table("flood_alerts", rows, self._recent(), self._recent_counts, MINUTE, then=self._raise_alerts)
 
     def read(self) -> DataFrame:
         """Per channel and author: when the first and the last burst was complete, and the greatest."""
@@ -52,25 +51,18 @@ class FloodAlerts:
         schema = "channel string, author string, ts timestamp, n bigint"
         return VersionedTable(self.spark, f"{self.path}/recent", schema)
 
-    def _take_batch(self, batch: DataFrame, batch_id: int) -> None:
-        recent = self._recent().snapshot()
-        if is_replay(recent, _STREAM, batch_id):
-            return
-        known = batch.withColumn("n", F.lit(1)).unionByName(recent.read())
-        instants = known.groupBy("channel", "author", "ts").agg(F.sum("n").alias("n")).persist()
-        try:
-            # Merging the same alerts twice changes nothing, so they go first and the counts mark the batch done.
-            self._merge_alerts(self._bursts(instants))
-            horizon = instants.select(shifted(F.max("ts"), -(self.span + self.lateness))).scalar()
-            recent.replace(instants.where(F.col("ts") > horizon), delivery=(_STREAM, batch_id))
-        finally:
-            instants.unpersist()
-
-    def _merge_alerts(self, bursts: DataFrame) -> None:
+    def _recent_counts(self, saved: DataFrame, batch: DataFrame) -> DataFrame:
+        """Messages per author and instant: the batch's, and the saved ones that they can share a burst with."""
+        horizon = saved.select(shifted(F.max("ts"), -(self.span + self.lateness))).scalar()
+        known = batch.withColumn("n", F.lit(1)).unionByName(saved.where(F.col("ts") > horizon))
+        return known.groupBy("channel", "author", "ts").agg(F.sum("n").alias("n"))
+
+    def _raise_alerts(self, instants: DataFrame) -> None:
+        """Merge the bursts among ``instants`` into the alerts. Doing so twice changes nothing."""
         alerts = self._alerts().snapshot()
         alerts.replace(
             alerts.read()
-            .unionByName(bursts)
+            .unionByName(self._bursts(instants))
             .groupBy("channel", "author")
             .agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), F.max("peak").alias("peak"))
         )

@@ -16,7 +16,7 @@ from hubbub.session import configured
 from hubbub.sources.archive import Archive
 from hubbub.sources.files import Location
 from hubbub.sources.store import ServingStore, ServingTable
-from hubbub.sources.versioned import Snapshot, VersionedTable
+from hubbub.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -52,6 +52,13 @@ _REQUIRED_SETTINGS = {
 }
 
 
+class LostCheckpoint(RuntimeError):
+    """An output is ahead of its stream. Going on would pass over new batches as if they had been written."""
+
+    def __init__(self, output: str):
+        super().__init__(f"{output} holds batches that its stream does not know: the checkpoint was lost or changed.")
+
+
 @dataclass(frozen=True)
 class RunOptions:
     """How an application's streams run.
@@ -111,6 +118,8 @@ class Streams:
 
     def to_archive(self, rows: DataFrame, archive: Archive, refresh: timedelta = FIVE_MINUTES) -> StreamingQuery:
         """Append each final row to an archive, exactly once."""
+        if self._is_new(archive.layout.name) and archive.has_streamed_batches():
+            raise LostCheckpoint(archive.path)
         log.info("Archiving %s as %s", archive.layout.name, rows.schema.simpleString())
         return self.start(archive.layout.name, archive.stream_writer(rows), refresh, flush=self._options.flush)
 
@@ -129,7 +138,7 @@ class Streams:
         writer = counters.writeStream.outputMode("update")
         self.start(table.name, writer.foreachBatch(lambda changed, _: store.record_changes(table, changed)), refresh)
 
-    def fold_into(
+    def to_table(
         self,
         name: str,
         changes: DataFrame,
@@ -142,19 +151,27 @@ class Streams:
 
         ``then`` gets the table's new rows. After a crash it may get the same rows a second time.
         """
+        if self._is_new(name) and table.snapshot().last_delivery(name) is not None:
+            raise LostCheckpoint(table.path)
 
         def apply(batch: DataFrame, batch_id: int) -> None:
             snapshot = table.snapshot()
-            if is_replay(snapshot, name, batch_id):
-                # The stream's own state only advances if the batch is computed.
+            last = snapshot.last_delivery(name)
+            if last is None or batch_id > last:
+                snapshot.replace(fold(snapshot.read(), batch), delivery=(name, batch_id))
+            elif batch_id == last:
+                # The table was saved just before a crash. The stream's own state only advances if it is computed.
                 batch.write.format("noop").mode("append").save()
             else:
-                snapshot.replace(fold(snapshot.read(), batch), delivery=(name, batch_id))
+                raise LostCheckpoint(table.path)
             if then:
                 then(table.read())
 
         self.start(name, changes.writeStream.outputMode("update").foreachBatch(apply), refresh)
 
+    def _is_new(self, name: str) -> bool:
+        return not Location(self._spark, f"{self._options.checkpoints}/{name}").exists()
+
     def _log_new_batches(self, query: StreamingQuery) -> None:
         """Spark drops late rows silently; this is where an operator sees them. It counts them as aggregated."""
         latest, logged = query.lastProgress, self._last_logged.get(query.name, "")
@@ -175,14 +192,3 @@ class Streams:
         if self._options.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self._options.state_partitions)
         return settings | _REQUIRED_SETTINGS
-
-
-def is_replay(snapshot: Snapshot, stream: str, batch_id: int) -> bool:
-    """Whether a table already holds this batch, as after a crash between its commit and the stream's."""
-    last = snapshot.last_delivery(stream)
-    if last is not None and batch_id < last:
-        raise RuntimeError(
-            f"{snapshot.table.path} holds batch {last} of {stream}, but the stream is at batch {batch_id}: "
-            "its checkpoint was lost or belongs to another table."
-        )
-    return batch_id == last

@@ -25,7 +25,7 @@ class Leaderboard:
     def run(self, words: DataFrame, options: RunOptions) -> None:
         """Take in a stream of word occurrences."""
         with Streams(self.spark, options) as streams:
-            streams.fold_into("leaderboard", word_counts(having(words, "channel")), self._table(), self._refreshed)
+            streams.to_table("leaderboard", word_counts(having(words, "channel")), self._table(), self._refreshed)
 
     def read(self) -> DataFrame:
         """The leaders as of the last batch, numbered as ``place``."""
@@ -58,7 +58,7 @@ class HeavyWords:
         """Take in a stream of word occurrences."""
         with Streams(self.spark, options) as streams:
             occurrences = having(words, "channel").select("channel", "word")
-            streams.fold_into("heavy_words", occurrences, self.summaries(), self._merged)
+            streams.to_table("heavy_words", occurrences, self.summaries(), self._merged)
 
     def read(self, share: float = 0.01) -> DataFrame:
         """Every word that may make up more than ``share`` of its channel's words."""

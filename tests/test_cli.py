@@ -86,6 +86,9 @@ def test_an_export_is_checked_and_replayed(spark, small_dir, tmp_path):
     rejected = spark.read.parquet(f"{tmp_path}/rejected").drop("payload")
     assert_matches_sql(rejected, upkeep.QUARANTINE_BAD_RECORDS_SQL, small_dir)
 
+    main(["watch", "dead-letters", *export, f"--checkpoints={tmp_path}/progress", f"--out={tmp_path}/dead", "--once"])
+    assert rows_of(spark.read.parquet(f"{tmp_path}/dead").select("record_id", "reason")) == rows_of(rejected)
+
     folders = [f"--{name}={tmp_path}/{name}" for name in ("store", "archives", "checkpoints")]
     main(["replay", *export, *folders, "--state-partitions", "2", "--outputs", "minute_counts"])
     minutes = open_archives(spark, f"{tmp_path}/archives")["minute_counts"].read()

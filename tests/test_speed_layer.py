@@ -19,7 +19,7 @@ from hubbub.sources.archive import open_archives
 from hubbub.sources.store import BATCH_TABLES, MSGPERUSER, FolderStore
 from hubbub.sources.topic import KafkaTopic
 from hubbub.streaming.replay import replay_arrivals
-from hubbub.streaming.runner import Streams
+from hubbub.streaming.runner import LostCheckpoint, Streams
 from hubbub.streaming.speed_layer import OUTPUTS, SpeedLayer
 from tests.feed import Feed
 from tests.helpers import at, frame, payload, rows_of
@@ -100,6 +100,13 @@ def test_a_batch_repeated_after_a_crash_changes_no_output(spark, feed, layer, re
     assert {output: rows_of(layer.read(output)) for output in OUTPUTS} == before
 
 
+def test_new_checkpoints_are_refused_for_an_archive_that_has_batches(spark, feed, layer, tmp_path):
+    feed.publish([said(0, 0)])
+    layer.run(spark, feed.options, ["messages"])
+    with pytest.raises(LostCheckpoint):
+        layer.run(spark, replace(feed.options, checkpoints=f"{tmp_path}/other"), ["messages"])
+
+
 def test_outputs_cannot_change_their_source_once_started(spark, feed, layer):
     feed.publish([said(0, 0)])
     layer.run(spark, feed.options, ["msgperuser"])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import shutil
 from collections import Counter, defaultdict
 from dataclasses import replace
 from datetime import timedelta
@@ -17,6 +18,7 @@ from hubbub.streaming.activity import SlidingActivity
 from hubbub.streaming.engagement import ENGAGEMENT, archive_engagement
 from hubbub.streaming.filters import DISTINCT_MESSAGES, archive_first_copies
 from hubbub.streaming.floods import FloodAlerts
+from hubbub.streaming.runner import LostCheckpoint
 from hubbub.streaming.sessions import SESSIONS, archive_sessions
 from hubbub.streaming.top_words import HeavyWords, Leaderboard
 from tests.feed import Feed
@@ -59,13 +61,16 @@ def test_a_word_off_the_leaderboard_keeps_its_count(spark, feed, out):
         feed.crash_before_last_commit()
 
 
-def test_a_lost_checkpoint_is_reported_rather_than_skipped_over(spark, feed, out, tmp_path):
+def test_a_lost_or_outdated_checkpoint_is_reported_rather_than_skipped_over(spark, feed, out, tmp_path):
     heavy = HeavyWords(spark, out)
-    for _ in range(2):
+    for batch in range(3):
         stream = words(preprocess(feed.add([(None, "room", None, "hi")])), None)
         heavy.run(stream, feed.options)
+        shutil.copytree(feed.options.checkpoints, tmp_path / f"backup{batch}")
+        with pytest.raises(LostCheckpoint):
+            heavy.run(stream, replace(feed.options, checkpoints=str(tmp_path / "other")))
     with pytest.raises(StreamingQueryException, match="checkpoint was lost"):
-        heavy.run(stream, replace(feed.options, checkpoints=str(tmp_path / "other")))
+        heavy.run(stream, replace(feed.options, checkpoints=str(tmp_path / "backup0")))
 
 
 def assert_heavy_words(found: list[tuple], true: Counter, share: float) -> None:
