@@ -29,22 +29,17 @@ def encode(messages: DataFrame) -> DataFrame:
 
 def decode(records: DataFrame) -> DataFrame:
     """Add the message columns to records, and ``is_object``. What cannot be read is null; nothing fails."""
-    payload = F.col("payload")
-    # Exploding one element keeps later filters from being pushed below, where each would parse again.
-    parsed = records.withColumn("_parsed", F.explode(F.array(wire.parse_sealed(payload))))
-    message = F.col("_message")
+    payload, message = F.col("payload"), F.col("_message")
+    fields = F.struct(
+        parse_utc(message["timestamp"]).alias("ts"),
+        *[message[name].alias(name) for name in ("channel", "author", "content")],
+        message.isNotNull().alias("is_object"),
+    )
+    # Exploding one element keeps the optimizer from copying an expression into each later use or filter.
     return (
-        parsed.withColumn("_message", wire.unseal(F.col("_parsed"), payload))
-        .withColumns(
-            {
-                "ts": parse_utc(message["timestamp"]),
-                "channel": message["channel"],
-                "author": message["author"],
-                "content": message["content"],
-                "is_object": message.isNotNull(),
-            }
-        )
-        .drop("_parsed", "_message")
+        records.withColumn("_parsed", F.explode(F.array(wire.parse_sealed(payload))))
+        .withColumn("_message", wire.unseal(F.col("_parsed"), payload))
+        .select(*records.columns, F.inline(F.array(fields)))
     )
 
 

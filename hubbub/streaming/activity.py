@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hubbub.functions.clock import FIVE_MINUTES, shifted, slot, slot_start
@@ -62,14 +62,22 @@ class SlidingActivity:
         )
 
     def _recount(self, panes: DataFrame) -> None:
-        pane = slot("window_start", self.step)
+        """Append the windows with a changed pane. An author counts in the first of a window's panes that has them.
+
+        Knowing how many panes ago each author was last seen, panes can be summed up before they are copied
+        into all the windows that they belong to.
+        """
+        panes_per_window = self.length // self.step
+        since_seen = F.col("pane") - F.lag("pane").over(Window.partitionBy("channel", "author").orderBy("pane"))
+        totals = [F.sum("msgcount").alias("msgcount"), F.max("changed").alias("changed")]
+        first_in_window = F.when(F.col("panes_before") < F.col("since_seen"), F.col("authors")).otherwise(0)
         windows = (
-            panes.withColumn("first_pane", F.explode(F.sequence(pane - self.length // self.step + 1, pane)))
-            .groupBy("channel", slot_start(F.col("first_pane"), self.step).alias("window_start"))
-            .agg(
-                F.sum("msgcount").alias("msgcount"),
-                F.count_distinct("author").alias("chatters"),
-                F.max("changed").alias("changed"),
-            )
+            panes.withColumn("pane", slot("window_start", self.step))
+            .withColumn("since_seen", F.least(since_seen, F.lit(panes_per_window)))
+            .groupBy("channel", "pane", "since_seen")
+            .agg(*totals, F.count("author").alias("authors"))
+            .withColumn("panes_before", F.explode(F.sequence(F.lit(0), F.lit(panes_per_window - 1))))
+            .groupBy("channel", slot_start(F.col("pane") - F.col("panes_before"), self.step).alias("window_start"))
+            .agg(*totals, F.sum(first_in_window).alias("chatters"))
         )
         windows.where("changed").drop("changed").write.mode("append").parquet(f"{self.path}/windows")

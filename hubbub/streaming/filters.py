@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hubbub.operators.counts import watermarked
 from hubbub.operators.messages import MESSAGE_COLUMNS, decode, having, in_watched_channels, validate
@@ -32,13 +33,17 @@ def first_copies(messages: DataFrame, memory: timedelta = RESEND_MEMORY) -> Data
     """Each distinct message of a stream that has a time, channel and author, as soon as it is first seen.
 
     Streaming deduplication has no step before its shuffle, so a client that resends one message without
-    end would load a single task. The first pass therefore spreads copies by the task that read them, and
-    the second sees at most one from each.
+    end would load a single task. Copies are therefore first merged within each Arrow batch of the tasks that
+    read them, which leaves one in many thousand.
     """
-    key = [*MESSAGE_COLUMNS, "event_time"]
-    timed = watermarked(having(messages.select(*MESSAGE_COLUMNS), "channel", "author"), memory)
-    thinned = timed.withColumn("_salt", F.spark_partition_id()).dropDuplicates([*key, "_salt"])
-    return thinned.dropDuplicates(key).select(*MESSAGE_COLUMNS)
+
+    def merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    keyed = having(messages.select(*MESSAGE_COLUMNS), "ts", "channel", "author")
+    thinned = watermarked(keyed.mapInArrow(merge_copies, MESSAGE_SCHEMA), memory)
+    return thinned.dropDuplicates([*MESSAGE_COLUMNS, "event_time"]).select(*MESSAGE_COLUMNS)
 
 
 def archive_first_copies(

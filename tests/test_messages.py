@@ -66,7 +66,8 @@ def test_values_that_are_not_strings_become_compact_json(spark):
 
 def test_a_payload_is_parsed_once_however_it_is_filtered(spark, small_dir):
     decoded = decode(spark.read.parquet(f"{small_dir}/chat_wire.parquet"))
-    assert final_plan(decoded.where("ts IS NOT NULL AND channel <> author")).count("from_json") == 1
+    plan = final_plan(decoded.where("ts IS NOT NULL AND channel <> author"))
+    assert (plan.count("from_json"), plan.count("try_cast")) == (1, 1)
 
 
 def test_encoding_then_decoding_loses_only_fractions_of_seconds(spark):
