@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
@@ -11,8 +13,15 @@ from hubbub.functions.clock import format_utc
 # The time is declared as text because Spark's own timestamp reader accepts many other spellings.
 WIRE_SCHEMA = StructType([StructField(key, StringType()) for key in ("timestamp", "channel", "author", "content")])
 
-_SEALED_SCHEMA = ArrayType(StructType([*WIRE_SCHEMA, StructField("seal", StringType())]))
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# A key that no payload can know, and so none can imitate the envelope. It never reaches a result.
+_SEAL = f"seal{secrets.token_hex(6)}"
+_ENVELOPE_SCHEMA = StructType(
+    [
+        StructField(_SEAL, ArrayType(StructType([*WIRE_SCHEMA, StructField(_SEAL, StringType())]))),
+        StructField("fault", StringType()),
+    ]
+)
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
 
 
 def to_payload() -> Column:
@@ -22,20 +31,20 @@ def to_payload() -> Column:
 
 
 def parse_sealed(payload: Column) -> Column:
-    """Parse ``[payload, seal]``, where the seal holds the payload's hash.
+    """Parse the payload inside an envelope that lists it and then a seal.
 
-    Spark's JSON reader stops after the first value and overlooks whatever follows it. Reaching the seal as
-    the second element shows, in a single parse, that the payload was one whole value and nothing more.
+    Spark's JSON reader stops after the first value and overlooks whatever follows it. Finding the seal right
+    after the payload shows, in a single parse, that the payload was one whole value and nothing more.
     """
     text = F.try_validate_utf8(payload.cast("string"))
-    sealed = F.concat(F.lit("["), text, F.lit(',{"seal":"'), _seal(payload), F.lit('"}]'))
-    return F.from_json(sealed, _SEALED_SCHEMA, _STRICT_JSON)
-
+    envelope = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":"."}}]}}'))
+    return F.from_json(envelope, _ENVELOPE_SCHEMA, _STRICT_JSON)
 
-def unseal(parsed: Column, payload: Column) -> Column:
-    """The message in the result of `parse_sealed`, or null if the payload was not exactly one object."""
-    return F.when(F.get(parsed, 1)["seal"] == _seal(payload), F.get(parsed, 0))
 
+def unseal(parsed: Column) -> Column:
+    """The message in the result of `parse_sealed`, or null if the payload was not exactly one sound object.
 
-def _seal(payload: Column) -> Column:
-    return F.xxhash64(payload).cast("string")
+    The reader can get past a broken string by leaving that field null, and then only notes a fault.
+    """
+    message, seal = F.get(parsed[_SEAL], 0), F.get(parsed[_SEAL], 1)[_SEAL]
+    return F.when(seal.isNotNull() & parsed["fault"].isNull(), message)

@@ -29,7 +29,7 @@ def encode(messages: DataFrame) -> DataFrame:
 
 def decode(records: DataFrame) -> DataFrame:
     """Add the message columns to records, and ``is_object``. What cannot be read is null; nothing fails."""
-    payload, message = F.col("payload"), F.col("_message")
+    message = F.col("_message")
     fields = F.struct(
         parse_utc(message["timestamp"]).alias("ts"),
         *[message[name].alias(name) for name in ("channel", "author", "content")],
@@ -37,8 +37,8 @@ def decode(records: DataFrame) -> DataFrame:
     )
     # Exploding one element keeps the optimizer from copying an expression into each later use or filter.
     return (
-        records.withColumn("_parsed", F.explode(F.array(wire.parse_sealed(payload))))
-        .withColumn("_message", wire.unseal(F.col("_parsed"), payload))
+        records.withColumn("_parsed", F.explode(F.array(wire.parse_sealed(F.col("payload")))))
+        .withColumn("_message", wire.unseal(F.col("_parsed")))
         .select(*records.columns, F.inline(F.array(fields)))
     )
 

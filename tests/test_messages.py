@@ -46,6 +46,8 @@ def test_only_one_whole_object_is_a_message(spark):
         whole.replace(b'"', b"'"): "malformed",
         whole.replace(b"hi", b"h\xffi"): "malformed",
         whole.replace(b'"hi"', b"NaN"): "malformed",
+        whole.replace(b"hi", b"hi\\u12"): "malformed",
+        whole.replace(b'hi"', b"hi\n"): "malformed",
         b"{}": "bad_timestamp",
         payload(at(), None, None, "hi"): "no_channel",
         whole.replace(b"channel", b"Channel"): "no_channel",
@@ -54,6 +56,26 @@ def test_only_one_whole_object_is_a_message(spark):
     assert rows_of(validate(records(spark, reasons)).select("id", "reason")) == list(enumerate(reasons.values()))
 
 
+def is_one_object(data: bytes) -> bool:
+    try:
+        return isinstance(json.loads(data.decode()), dict)
+    except ValueError:
+        return False
+
+
+def test_every_small_damage_is_judged_as_a_strict_parser_would(spark):
+    whole = b'{"timestamp": "2025-03-01 00:00:00", "channel": "room", "x": ["y"], "author": 7, "content": "\\u00e9"}'
+    damages = [b"", b"\xff", *[character.encode() for character in '"\\{}[],: 0\'\n\v\x00\ufeff']]
+    damaged = [
+        whole[:position] + damage + whole[position + replaced :]
+        for position in range(len(whole) + 1)
+        for damage in damages
+        for replaced in (0, 1)
+    ]
+    found = rows_of(decode(records(spark, damaged)).select("id", "is_object"))
+    assert [data for data, (_, accepted) in zip(damaged, found) if accepted != is_one_object(data)] == []
+
+
 def test_values_that_are_not_strings_become_compact_json(spark):
     odd = (
         b'{"content": [1, {"b": null, "a": "\\u00e9"}], "author": true, "channel": 5, "timestamp": 7, '
@@ -71,7 +93,7 @@ def test_a_payload_is_parsed_once_however_it_is_filtered(spark, small_dir):
 
 
 def test_encoding_then_decoding_loses_only_fractions_of_seconds(spark):
-    contents = [None, "", ' "quoted" \\ \n\r\t\x00  😂 é ', "x" * 200_000]
+    contents = [None, "", ' "quoted" \\ \n\r\t\x00\u2028 😂 é ', "x" * 200_000]
     encoded = encode(frame(spark, [(None,) * 4, *[(at(seconds=1.9), "room", "", content) for content in contents]]))
     assert all(list(json.loads(row[0])) == ["timestamp", "channel", "author", "content"] for row in rows_of(encoded))
     assert rows_of(decode(encoded).select(*MESSAGE_COLUMNS)) == ordered(
@@ -106,7 +128,7 @@ def test_cleaning_touches_ascii_white_space_only(spark):
     cases = {
         "  Hello\t the\n World ": ("Hello the World", 3),
         "a\x0bb\x0cc\rd": ("a b c d", 4),
-        "n b c\u0085d\x1f": ("n b c\u0085d\x1f", 1),
+        "n\u00a0b\u2003c\u0085d\x1f": ("n\u00a0b\u2003c\u0085d\x1f", 1),
         " \t": ("", 1),
         "": ("", 1),
         None: (None, None),
@@ -127,7 +149,7 @@ def test_stop_words_match_in_any_case_but_not_through_punctuation(spark, monkeyp
 
 
 def test_mentions_start_a_word(spark):
-    assert evaluate(spark, text.mentions, ["@Ann, hi\t@b_2@c x@d @ @@e  @f @é"]) == [["Ann", "b_2"]]
+    assert evaluate(spark, text.mentions, ["@Ann, hi\t@b_2@c x@d @ @@e \u00a0@f @é"]) == [["Ann", "b_2"]]
 
 
 def test_a_link_starts_a_word_and_is_known_by_its_host(spark):
