@@ -67,7 +67,10 @@ def broadcasts(polls: DataFrame) -> DataFrame:
 
 
 def broadcasts_with_chat(messages: DataFrame, polls: DataFrame) -> DataFrame:
-    """`broadcasts`, each with the number of messages and chatters in its channel while it ran."""
+    """`broadcasts`, each with the number of messages and chatters in its channel while it ran.
+
+    A message meets only its channel's broadcasts of the same day, and is counted once for each that it falls in.
+    """
     runs = broadcasts(polls)
     spans = runs.select("broadcast_id", "channel", "began", "ended")
     chat = (

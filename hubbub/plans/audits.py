@@ -11,7 +11,11 @@ from hubbub.sources.tables import read_table
 
 
 def speed_batch_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The minutes on which the serving table and the archive disagree."""
+    """The minutes on which the serving table and the archive disagree.
+
+    Both are fed by the same stream, so a difference points to a lost write, a restart from zero or an open
+    window.
+    """
     return health.layer_differences(
         read_table(spark, data_dir, "wordcount_store"), read_table(spark, data_dir, "minute_archive")
     )
@@ -28,7 +32,10 @@ SPEED_BATCH_RECONCILIATION_SQL = f"""
 
 
 def late_data_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per channel, the messages that each of the two lateness settings would lose."""
+    """Per channel, the messages that each of the two lateness settings would lose.
+
+    The settings are one minute of waiting for one-minute windows, and two minutes for five-minute windows.
+    """
     return health.late_messages(decode(read_table(spark, data_dir, "chat_wire")))
 
 
@@ -64,12 +71,18 @@ LATENESS_TRADEOFF_SQL = f"""
 
 
 def approx_ingest_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late messages arrive, per five minutes of arrival: the greatest lag and three estimated quantiles."""
+    """How late messages arrive, per five minutes of arrival: the greatest lag and three estimated quantiles.
+
+    Lags are in seconds, and negative if the sender's clock is ahead. They tell how long windows should wait.
+    """
     return sketches.lag_quantiles(decode(read_table(spark, data_dir, "chat_wire")))
 
 
 def message_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing, blank, overlong and repeated messages per day."""
+    """Missing, blank, overlong and repeated messages per day.
+
+    Read it before trusting a day's totals. Messages without a time are reported under a null day.
+    """
     return health.message_quality(read_table(spark, data_dir, "chat_messages"))
 
 
@@ -86,7 +99,10 @@ MESSAGE_QUALITY_REPORT_SQL = rf"""
 
 
 def capture_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stretches without captured chat in which a channel was live and well watched."""
+    """Stretches without captured chat in which a channel was live and well watched.
+
+    More than ten minutes of silence, while two polls saw fifty viewers or more, suggest that capture was down.
+    """
     return health.silent_stretches(
         read_table(spark, data_dir, "chat_messages"), read_table(spark, data_dir, "broadcast_polls")
     )
@@ -104,7 +120,10 @@ CAPTURE_GAPS_SQL = f"""
 
 
 def vocabulary_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hour by hour, how many word and author counters the running counts must hold."""
+    """Hour by hour, how many word and author counters the running counts must hold.
+
+    Running counts never forget a key, so this is the curve by which to size their state.
+    """
     return health.counter_growth(
         read_table(spark, data_dir, "chat_messages"), read_table(spark, data_dir, "stop_words")
     )

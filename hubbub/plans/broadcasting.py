@@ -12,7 +12,10 @@ from hubbub.sources.tables import read_table
 
 
 def select_channels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every poll, category and language, the ten channels that a producer starting then would join."""
+    """For every poll, category and language, the ten channels that a producer starting then would join.
+
+    Channels rank by viewers, and one listed twice in a poll counts once, with its greater audience.
+    """
     return most_watched(read_table(spark, data_dir, "broadcast_polls"))
 
 
@@ -28,7 +31,11 @@ SELECT_CHANNELS_SQL = f"""
 
 
 def engagement_per_viewer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages per viewer for each channel and five minutes."""
+    """Messages per viewer for each channel and five minutes.
+
+    It makes channels of different sizes comparable. Viewers come from the latest poll of the last fifteen
+    minutes.
+    """
     return broadcasts.engagement(*chat_and_polls(spark, data_dir))
 
 
@@ -45,7 +52,11 @@ ENGAGEMENT_PER_VIEWER_SQL = f"""
 
 
 def broadcast_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One line per broadcast: when it ran, how many watched, and how much they chatted."""
+    """One line per broadcast: when it ran, how many watched, and how much they chatted.
+
+    A broadcast ends five minutes after its last poll. A message counts for every broadcast running in its
+    channel.
+    """
     return broadcasts.broadcasts_with_chat(*chat_and_polls(spark, data_dir))
 
 
@@ -66,7 +77,10 @@ BROADCAST_SUMMARY_SQL = f"""
 
 
 def viewer_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each broadcast's audience from poll to poll, with its mean over the last thirty minutes."""
+    """Each broadcast's audience from poll to poll, with its mean over the last thirty minutes.
+
+    The change shows sudden arrivals and departures, and the mean the trend. Missed polls are not filled in.
+    """
     return broadcasts.audience_changes(read_table(spark, data_dir, "broadcast_polls"))
 
 
@@ -83,7 +97,11 @@ VIEWER_EVOLUTION_SQL = f"""
 
 
 def category_language_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chat volume and audience by the category and language listed at the time, with subtotals."""
+    """Chat volume and audience by the category and language listed at the time, with subtotals.
+
+    A message takes the listing of its channel's latest poll within ten minutes, or 'unknown'. '*' marks a
+    subtotal.
+    """
     return broadcasts.category_rollup(*chat_and_polls(spark, data_dir))
 
 

@@ -13,7 +13,10 @@ from hubbub.sources.tables import read_table
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every topic record as a typed message; what cannot be read is null."""
+    """Every topic record as a typed message; what cannot be read is null.
+
+    A payload that is not exactly one JSON object gives four nulls; a badly written time nulls only ``ts``.
+    """
     return decode(read_table(spark, data_dir, "chat_wire")).select("record_id", *MESSAGE_COLUMNS)
 
 
@@ -81,7 +84,11 @@ USER_COUNTS_5M_SQL = f"SELECT * FROM {sql.user_windows(sql.MESSAGES)}"
 
 
 def total_words_10m(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total words per channel and ten minutes, from the minute archive."""
+    """Total words per channel and ten minutes, from the minute archive.
+
+    The batch layer serves the busiest minute of each ten; this is their sum. Negative counts are skipped, and a
+    minute archived twice counts once.
+    """
     return volume.total_words(read_table(spark, data_dir, "minute_archive"))
 
 
@@ -108,7 +115,10 @@ TOTAL_TOP_WORDS_SQL = f"SELECT * FROM {sql.top(sql.word_counts(sql.MESSAGES), 'w
 
 
 def merged_user_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archived messages per channel and author, plus the stored messages newer than the archive."""
+    """Archived messages per channel and author, plus the stored messages newer than the archive.
+
+    This joins the two layers: the archive covers the past cheaply, and only the rest is counted from messages.
+    """
     archived, messages = read_table(spark, data_dir, "user_archive"), read_table(spark, data_dir, "chat_messages")
     return volume.totals_over_layers(archived, messages, "author", "msgcount")
 
@@ -136,7 +146,11 @@ MERGED_WORD_TOTALS_SQL = _totals_over_layers_sql("word_archive", sql.words(sql.M
 
 
 def chat_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Minutes in which a channel's chat runs at three times its pace of the ten minutes before."""
+    """Minutes in which a channel's chat runs at three times its pace of the ten minutes before.
+
+    Such minutes mark a broadcast's highlights. A spike needs five messages, and some chat in the minutes
+    before.
+    """
     return volume.spikes(read_table(spark, data_dir, "chat_messages"))
 
 

@@ -12,7 +12,10 @@ from hubbub.sources.tables import read_table
 
 
 def word_counts_case_folded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every word per channel, with upper and lower case spellings merged."""
+    """Every word per channel, with upper and lower case spellings merged.
+
+    The served counts keep 'LOL' and 'lol' apart; ``spellings`` shows how many forms a word was split into.
+    """
     return wording.case_folded_counts(stored_words(spark, data_dir))
 
 
@@ -23,7 +26,10 @@ WORD_COUNTS_CASE_FOLDED_SQL = f"""
 
 
 def top_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five most frequent two-word phrases of each channel."""
+    """The five most frequent two-word phrases of each channel.
+
+    Catchphrases say more about a community than single words. A pair with a stop word in it is no phrase.
+    """
     messages = preprocess(read_table(spark, data_dir, "chat_messages"))
     return wording.frequent_phrases(messages, read_table(spark, data_dir, "stop_words"))
 
@@ -41,7 +47,10 @@ TOP_PHRASES_SQL = f"""
 
 
 def trending_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten words that spread fastest across the platform in each hour."""
+    """The ten words that spread fastest across the platform in each hour.
+
+    Growth is a word's authors in that hour over one more than those of the hour before. It needs three authors.
+    """
     return wording.trending(stored_words(spark, data_dir))
 
 
@@ -61,7 +70,10 @@ TRENDING_WORDS_SQL = f"""
 
 
 def distinctive_channel_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five words that most set each channel apart from the others."""
+    """The five words that most set each channel apart from the others.
+
+    Plain top words are much the same everywhere. These are scored by TF-IDF, with a channel as a document.
+    """
     return wording.distinctive(stored_words(spark, data_dir))
 
 
@@ -75,7 +87,11 @@ DISTINCTIVE_CHANNEL_WORDS_SQL = f"""
 
 
 def copy_paste_waves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Waves in which three or more authors paste the same long text in one channel."""
+    """Waves in which three or more authors paste the same long text in one channel.
+
+    Waves inflate word counts. Texts need twenty characters and match in any case; a pause of over a minute ends
+    a wave.
+    """
     return wording.paste_waves(read_table(spark, data_dir, "chat_messages"))
 
 

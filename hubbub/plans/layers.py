@@ -22,7 +22,11 @@ from hubbub.streaming.runner import Streams
 
 
 def speed_layer_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run all seven outputs over the topic, and return the control totals of each per channel."""
+    """Run all seven outputs over the topic, and return the control totals of each per channel.
+
+    The totals show at a glance whether serving tables and archives saw the same chat. Archives fall short by
+    the windows still open, and serving tables by the rows with a null key.
+    """
     workspace = Workspace(spark, data_dir)
     layer = replace(workspace.speed_layer(), read_once=True)
     layer.run(spark, workspace.backlog("chat_wire"))
@@ -37,37 +41,59 @@ def _one_output(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
 
 
 def stream_serve_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Words per channel and minute as served at the end of the topic, open minutes included."""
+    """Words per channel and minute as served at the end of the topic, open minutes included.
+
+    This feeds the dashboard's time series. Stop words count, and messages without a time or channel do not.
+    """
     return _one_output(spark, data_dir, "wordcount")
 
 
 def stream_serve_word_freq(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The running count of every word per channel, as served at the end of the topic."""
+    """The running count of every word per channel, as served at the end of the topic.
+
+    No watermark applies, so a message counts however late it is, even without a time.
+    """
     return _one_output(spark, data_dir, "wordfreq")
 
 
 def stream_serve_user_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The running count of messages per channel and author, as served at the end of the topic."""
+    """The running count of messages per channel and author, as served at the end of the topic.
+
+    No watermark applies, and a message counts even without a time or content.
+    """
     return _one_output(spark, data_dir, "msgperuser")
 
 
 def stream_archive_minute_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive of words per channel and closed minute."""
+    """The archive of words per channel and closed minute.
+
+    A minute closes once a message from a minute after its end has been seen. A missing channel is a group of
+    its own.
+    """
     return _one_output(spark, data_dir, "minute_counts")
 
 
 def stream_archive_word_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive of word frequencies per channel and closed five-minute window."""
+    """The archive of word frequencies per channel and closed five-minute window.
+
+    A window closes two minutes after its end, going by the newest message that has a word.
+    """
     return _one_output(spark, data_dir, "word_windows")
 
 
 def stream_archive_user_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive of messages per channel, author and closed five-minute window."""
+    """The archive of messages per channel, author and closed five-minute window.
+
+    A window closes two minutes after its end. A missing channel or author is a group of its own.
+    """
     return _one_output(spark, data_dir, "user_windows")
 
 
 def stream_archive_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive of every record as a typed, cleaned message."""
+    """The archive of every record as a typed, cleaned message.
+
+    Nothing is dropped, not even unreadable records, so that anything can be recomputed from it later.
+    """
     return _one_output(spark, data_dir, "messages")
 
 
@@ -90,7 +116,10 @@ SPEED_LAYER_JOB_SQL = f"""
 
 
 def stream_late_drop_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The minute archive when records come hour by hour, so that those for closed minutes are dropped."""
+    """The minute archive when records come hour by hour, so that those for closed minutes are dropped.
+
+    It shows what a job that ran once an hour would have archived, where one backlog would have no late rows.
+    """
     workspace = Workspace(spark, data_dir)
     layer = workspace.speed_layer()
     replay_arrivals(read_table(spark, data_dir, "chat_wire"), layer, workspace.backlog("chat_wire"), ["minute_counts"])
@@ -125,7 +154,11 @@ def _batch_tables(store: ServingStore) -> DataFrame:
 
 
 def batch_layer_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll the three stored archives up into the batch serving tables, and return those."""
+    """Roll the three stored archives up into the batch serving tables, and return those.
+
+    The tables hold peaks: the busiest minute of every ten, and the top three authors and five words by their
+    best window.
+    """
     stored = {MINUTE_COUNTS: "minute_archive", WORD_WINDOWS: "word_archive", USER_WINDOWS: "user_archive"}
     archives = {layout.name: Archive(spark, table_path(data_dir, name), layout) for layout, name in stored.items()}
     store = Workspace(spark, data_dir).store()
@@ -134,7 +167,10 @@ def batch_layer_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_to_batch_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the topic into the window archives, roll those up, and return the batch serving tables."""
+    """Stream the topic into the window archives, roll those up, and return the batch serving tables.
+
+    This is both layers as one scheduled job. Only windows that have closed reach the result.
+    """
     workspace = Workspace(spark, data_dir)
     layer = workspace.speed_layer()
     batch_layer.run_both_layers(spark, layer, workspace.backlog("chat_wire"))
@@ -189,7 +225,11 @@ TOPIC_TO_BATCH_TABLES_JOB_SQL = _batch_tables_sql(
 
 
 def producer_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the chat of the most watched channels, and return each record with its four values."""
+    """Publish the chat of the most watched channels, and return each record with its four values.
+
+    It follows the ten biggest English talk channels of the first poll, from that poll on, as a capture client
+    would.
+    """
     topic = FolderTopic(Workspace(spark, data_dir).path("topic"))
     producer.publish_top_channels(
         read_table(spark, data_dir, "chat_messages"), read_table(spark, data_dir, "broadcast_polls"), topic
@@ -200,7 +240,10 @@ def producer_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replay_messages_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish all stored messages, stream them back, and count the copies of each message that came."""
+    """Publish all stored messages, stream them back, and count the copies of each message that came.
+
+    History is reprocessed this way, so the trip must lose nothing but fractions of a second.
+    """
     workspace = Workspace(spark, data_dir)
     topic, archive = FolderTopic(workspace.path("topic")), workspace.archive(RAW_MESSAGES)
     producer.republish(read_table(spark, data_dir, "chat_messages"), topic)

@@ -21,36 +21,60 @@ TRAINING_CUTOFF = datetime(2025, 3, 9, tzinfo=UTC)
 
 
 def predict_viewers_from_chat(spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
-    """The audience that each five minutes of chat implies, beside the one that was polled."""
+    """The audience that each five minutes of chat implies, beside the one that was polled.
+
+    The estimate can fill in missed polls, and a large difference marks unusual engagement or inflated viewer
+    counts.
+    """
     return estimate_viewers(*chat_and_polls(spark, data_dir), cutoff)
 
 
 def forecast_word_volume(spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
-    """Each channel's expected words in the next five minutes, beside those that came."""
+    """Each channel's expected words in the next five minutes, beside those that came.
+
+    The forecast is a regression on the channel's recent pace, and sees nothing from after the window's end.
+    """
     return forecast_words(read_table(spark, data_dir, "chat_messages"), cutoff)
 
 
 def classify_broadcast_category(spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
-    """The category that each hour of a channel's chat suggests, beside the one that was listed."""
+    """The category that each hour of a channel's chat suggests, beside the one that was listed.
+
+    It stands in for a missing or stale listing. The model sees only the hour's words, not the channel or its
+    authors.
+    """
     return classify_hours(*chat_and_polls(spark, data_dir), cutoff)
 
 
 def recommend_channels(spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
-    """Five channels for each chatter in which they had not written before the cutoff."""
+    """Five channels for each chatter in which they had not written before the cutoff.
+
+    They are the channels most visited by chatters with the same home channel, and then the most visited of all.
+    """
     return suggest_channels(read_table(spark, data_dir, "chat_messages").where(F.col("ts") < F.lit(cutoff)))
 
 
 def cluster_channels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Channels sorted into five kinds by the size and style of their chat."""
+    """Channels sorted into five kinds by the size and style of their chat.
+
+    Benchmarks are fairer within a kind. The traits are audience, messages per chatter and message length.
+    """
     return channel_kinds(read_table(spark, data_dir, "chat_messages"))
 
 
 def chat_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each channel's mix of topics per day, with the words that mark each topic."""
+    """Each channel's mix of topics per day, with the words that mark each topic.
+
+    Twenty topics are learned from all chat without labels. They come out as languages and as subjects.
+    """
     return topic_mixes(stored_words(spark, data_dir))
 
 
 def related_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each word or emote, the five common ones that are used most like it."""
+    """For each word or emote, the five others that are used most like it.
+
+    Words are alike if the same words stand near them, which lets familiar words explain slang. A word needs ten
+    uses.
+    """
     messages = preprocess(read_table(spark, data_dir, "chat_messages"))
     return used_alike(messages, read_table(spark, data_dir, "stop_words"))

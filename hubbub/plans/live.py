@@ -19,7 +19,10 @@ _KEYED_SQL = f"(SELECT * FROM {sql.MESSAGES} WHERE ts IS NOT NULL AND channel IS
 
 
 def stream_channel_allowlist(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic's records that belong to watched channels, decoded."""
+    """The topic's records that belong to watched channels, decoded.
+
+    Operators type the list by hand, so its names are trimmed and put in lower case, and repeats add no rows.
+    """
     workspace = Workspace(spark, data_dir)
     archive, watched = workspace.archive(filters.WATCHED_MESSAGES), read_table(spark, data_dir, "watched_channels")
     records = stream_table(spark, data_dir, "chat_wire")
@@ -34,7 +37,11 @@ STREAM_CHANNEL_ALLOWLIST_SQL = f"""
 
 
 def stream_dedup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic's messages without the resent ones."""
+    """The topic's messages without the resent ones.
+
+    Records are one message if time, channel, author and content agree. Those without the first three are
+    skipped.
+    """
     workspace = Workspace(spark, data_dir)
     archive = workspace.archive(filters.DISTINCT_MESSAGES)
     filters.archive_first_copies(stream_table(spark, data_dir, "chat_wire"), archive, workspace.backlog("chat_wire"))
@@ -59,7 +66,10 @@ STREAM_DEAD_LETTERS_SQL = f"SELECT record_id, arrived_at, reason FROM {sql.REJEC
 
 
 def stream_top_words_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each channel's five most frequent words at the end of the topic."""
+    """Each channel's five most frequent words at the end of the topic.
+
+    A stream cannot rank, so a written leaderboard is refreshed from the counters that each batch changed.
+    """
     workspace = Workspace(spark, data_dir)
     board = Leaderboard(spark, workspace.path("leaderboard"))
     messages = preprocess(decode(stream_table(spark, data_dir, "chat_wire")))
@@ -71,7 +81,11 @@ STREAM_TOP_WORDS_LEADERBOARD_SQL = f"SELECT * FROM {sql.top(sql.word_counts(sql.
 
 
 def approx_stream_heavy_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words that make up more than 1% of their channel's, found with a fixed number of counters."""
+    """The words that make up more than 1% of their channel's, found with a fixed number of counters.
+
+    Exact running counts grow without end. These fall short of the truth by less than 0.4% of the channel's
+    words.
+    """
     workspace = Workspace(spark, data_dir)
     heavy = HeavyWords(spark, workspace.path("heavy_words"))
     messages = preprocess(stream_table(spark, data_dir, "chat_messages"))
@@ -80,7 +94,10 @@ def approx_stream_heavy_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_sliding_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages and distinct chatters per channel over thirty minutes, renewed every five."""
+    """Messages and distinct chatters per channel over thirty minutes, renewed every five.
+
+    It shows how lively a channel is right now, so windows that are still open are included. Counts are exact.
+    """
     workspace = Workspace(spark, data_dir)
     activity = SlidingActivity(spark, workspace.path("activity"))
     activity.run(decode(stream_table(spark, data_dir, "chat_wire")), workspace.backlog("chat_wire"))
@@ -97,7 +114,10 @@ STREAM_SLIDING_ACTIVITY_SQL = f"""
 
 
 def stream_chatter_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each author's finished visits to each channel."""
+    """Each author's finished visits to each channel.
+
+    A pause of more than ten minutes ends a visit, and it is emitted two minutes after that.
+    """
     workspace = Workspace(spark, data_dir)
     archive = workspace.archive(SESSIONS)
     archive_sessions(stream_table(spark, data_dir, "chat_messages"), archive, workspace.backlog("chat_messages"))
@@ -115,7 +135,10 @@ STREAM_CHATTER_SESSIONS_SQL = f"""
 
 
 def stream_live_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages per viewer for every closed five minutes in which a channel was polled."""
+    """Messages per viewer for every closed five minutes in which a channel was polled.
+
+    Chat and polls are both streams. A live channel whose chat is silent appears with no messages.
+    """
     workspace = Workspace(spark, data_dir)
     archive = workspace.archive(ENGAGEMENT)
     messages, polls = stream_table(spark, data_dir, "chat_messages"), stream_table(spark, data_dir, "broadcast_polls")
@@ -140,7 +163,10 @@ STREAM_LIVE_ENGAGEMENT_SQL = f"""
 
 
 def stream_flood_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The authors who sent ten messages to one channel within thirty seconds."""
+    """The authors who sent ten messages to one channel within thirty seconds.
+
+    Flooders distort the lists of most active users. ``peak`` is the most messages in any such span.
+    """
     workspace = Workspace(spark, data_dir)
     alerts = FloodAlerts(spark, workspace.path("floods"))
     alerts.run(stream_table(spark, data_dir, "chat_messages"), workspace.backlog("chat_messages"))

@@ -14,7 +14,10 @@ _SIGNED_SQL = f"(SELECT * FROM {sql.MESSAGES} WHERE channel IS NOT NULL AND auth
 
 
 def chatter_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One profile per author: how active they are and where they are at home."""
+    """One profile per author: how active they are and where they are at home.
+
+    Home is the channel with most of their messages, and ``home_share`` says how loyal they are to it.
+    """
     return chatters.profiles(read_table(spark, data_dir, "chat_messages"))
 
 
@@ -29,7 +32,10 @@ CHATTER_PROFILES_SQL = f"""
 
 
 def chatter_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of a channel's new chatters of each day come back on later days."""
+    """How many of a channel's new chatters of each day come back on later days.
+
+    A cohort is everybody whose first message in the channel fell on one day. It shows whether newcomers stay.
+    """
     return chatters.retention(read_table(spark, data_dir, "chat_messages"))
 
 
@@ -76,7 +82,10 @@ LIKELY_BOTS_SQL = f"""
 
 
 def chat_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each channel's chat is carried by a few authors or by many."""
+    """Whether each channel's chat is carried by a few authors or by many.
+
+    The Gini coefficient is 0 if all write equally often, and nears 1 if one of many writes everything.
+    """
     return chatters.concentration(read_table(spark, data_dir, "chat_messages"))
 
 
@@ -92,7 +101,11 @@ CHAT_CONCENTRATION_SQL = f"""
 
 
 def audience_migration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How chatters flow from one channel to another within half an hour."""
+    """How chatters flow from one channel to another within half an hour.
+
+    A move is two consecutive messages of one author in different channels. Many moves show who competes for an
+    audience.
+    """
     return chatters.migration(read_table(spark, data_dir, "chat_messages"))
 
 
@@ -105,24 +118,38 @@ AUDIENCE_MIGRATION_SQL = f"""
 
 
 def approx_distinct_chatters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct chatters per channel and day, and over wider spans, estimated from saved daily sketches."""
+    """Distinct chatters per channel and day, and over wider spans, estimated from saved daily sketches.
+
+    Distinct counts cannot be added up, but sketches can be merged, so no wider span rereads the messages.
+    """
     sketches = ChatterSketches(spark, Workspace(spark, data_dir).path("chatters"))
     sketches.update(read_table(spark, data_dir, "chat_messages"))
     return sketches.estimates()
 
 
 def audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of channels that share five or more chatters, and how strongly."""
+    """The pairs of channels that share five or more chatters, and how strongly.
+
+    Similarity is the authors in both channels over those in either. All counts are exact, and bots are
+    included.
+    """
     return audiences.shared_audiences(read_table(spark, data_dir, "chat_messages"))
 
 
 def approx_similar_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of sizeable channels that have a fifth or more of their chatters in common."""
+    """The pairs of sizeable channels that have a fifth or more of their chatters in common.
+
+    Channels need twenty authors. The threshold prunes the search so well that nothing has to be estimated.
+    """
     return audiences.similar_audiences(read_table(spark, data_dir, "chat_messages"))
 
 
 def channel_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each channel's community: the channels that chains of shared audiences join it to."""
+    """Each channel's community: the channels that chains of shared audiences join it to.
+
+    A link needs five shared authors who are a twentieth of both audiences together. A community bears the name
+    of its first channel.
+    """
     return audiences.communities(read_table(spark, data_dir, "chat_messages"))
 
 
@@ -151,15 +178,25 @@ CHANNEL_COMMUNITIES_SQL = f"""
 
 
 def community_core(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tightly knit core: channels with ten regulars who each chat in three of those channels."""
+    """The tightly knit core: channels with ten regulars who each chat in three of those channels.
+
+    Members that fall short are removed until none does. ``links`` counts a member's ties within what is left.
+    """
     return audiences.core(read_table(spark, data_dir, "chat_messages"))
 
 
 def chatter_influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Authors scored by who mentions them."""
+    """Authors scored by who mentions them.
+
+    The score is PageRank over '@name' mentions, so it comes from being addressed by central people, not from
+    writing much.
+    """
     return mentions.influence(read_table(spark, data_dir, "chat_messages"))
 
 
 def chatter_circles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Authors split into circles of people who mostly mention each other."""
+    """Authors split into circles of people who mostly mention each other.
+
+    Circles cut across channels. Each keeps more than two thirds of its members' mentions inside.
+    """
     return mentions.circles(read_table(spark, data_dir, "chat_messages"))

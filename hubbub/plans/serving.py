@@ -23,7 +23,10 @@ def _saved_tables(spark: SparkSession, data_dir: str) -> dict[ServingTable, Data
 
 
 def dashboard_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The time series panel: words per channel and minute."""
+    """The time series panel: words per channel and minute.
+
+    The store keeps every value that a counter has had, and the greatest is the current one.
+    """
     return dashboard.word_count_series(read_table(spark, data_dir, "wordcount_store"))
 
 
@@ -65,7 +68,10 @@ DASHBOARD_TOP_USERS_SQL = f"""
 
 
 def store_head(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first ten rows of the word and the user table, in key order."""
+    """The first ten rows of the word and the user table, in key order.
+
+    A quick look at what is being stored, superseded values included.
+    """
     saved = _saved_tables(spark, data_dir)
     heads = [
         table.head(saved[table], HEAD_ROWS).toDF("channel", "item", "amount").withColumn("target", F.lit(table.name))
@@ -85,7 +91,11 @@ STORE_HEAD_SQL = """
 
 
 def serving_schema_setup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reset a store, restore the three saved tables, and list the six tables that it then has."""
+    """Reset a store, restore the three saved tables, and list the six tables that it then has.
+
+    This is how a new or damaged store is put into service. The batch tables stay empty until the batch layer
+    runs.
+    """
     store = Workspace(spark, data_dir).store()
     store_upkeep.restore(store, _saved_tables(spark, data_dir), reset=True)
     return store_upkeep.inventory(store)
@@ -103,7 +113,10 @@ SERVING_SCHEMA_SETUP_SQL = """
 
 
 def store_set_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repair the per-minute table from the archive, twice over, and mark the rows that this added."""
+    """Repair the per-minute table from the archive, twice over, and mark the rows that this added.
+
+    Writes to the store can get lost. Since the table is a set, the whole archive can be appended without harm.
+    """
     saved, archived = read_table(spark, data_dir, "wordcount_store"), read_table(spark, data_dir, "minute_archive")
     store = Workspace(spark, data_dir).store()
     store.create()
@@ -122,7 +135,10 @@ STORE_SET_APPEND_SQL = f"""
 
 
 def store_history_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the three saved tables without superseded values, and compare their sizes per channel."""
+    """Write the three saved tables without superseded values, and compare their sizes per channel.
+
+    The tables grow with every update, though dashboards only ever read each counter's greatest value.
+    """
     saved = _saved_tables(spark, data_dir)
     store = Workspace(spark, data_dir).store()
     store_upkeep.compact_history(store, saved)

@@ -21,7 +21,11 @@ from hubbub.sources.tables import read_table, table_path
 
 
 def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every topic record, and return the rejected ones with their reasons."""
+    """Check every topic record, and return the rejected ones with their reasons.
+
+    Usable records are saved as typed messages. The rest keep their bytes, so that a faulty producer can be
+    traced.
+    """
     intake = Intake(spark, Workspace(spark, data_dir).path("intake"))
     intake.run(read_table(spark, data_dir, "chat_wire"))
     return intake.quarantined().select("record_id", "reason")
@@ -31,7 +35,10 @@ QUARANTINE_BAD_RECORDS_SQL = f"SELECT record_id, reason FROM {sql.REJECTED}"
 
 
 def backfill_window_archives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the three window archives from the stored messages, and sum each up per channel and day."""
+    """Rebuild the three window archives from the stored messages, and sum each up per channel and day.
+
+    Unlike the stream, this counts late messages too, so it repairs days on which many were dropped.
+    """
     archives = open_archives(spark, Workspace(spark, data_dir).root)
     backfill(read_table(spark, data_dir, "chat_messages"), read_table(spark, data_dir, "stop_words"), archives)
     windows = stacked(
@@ -58,7 +65,11 @@ BACKFILL_WINDOW_ARCHIVES_SQL = f"""
 
 
 def merge_late_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store words per channel and minute, then merge in the topic's records however late they are."""
+    """Store words per channel and minute, then merge in the topic's records however late they are.
+
+    Only the days that the records touch are rewritten. ``status`` says whether a minute was kept, inserted or
+    updated.
+    """
     table = minute_counters(spark, Workspace(spark, data_dir).path("minutes"))
     table.add(counts.words_per_minute(preprocess(read_table(spark, data_dir, "chat_messages"))), "chat_messages")
     table.add(counts.words_per_minute(preprocess(decode(read_table(spark, data_dir, "chat_wire")))), "chat_wire")
@@ -66,7 +77,10 @@ def merge_late_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_upsert_word_freq(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Start from the saved word counters, then add the words of the stored messages."""
+    """Start from the saved word counters, then add the words of the stored messages.
+
+    This carries counts forward without the history behind them. The update appears all at once, and only once.
+    """
     table = word_counters(spark, Workspace(spark, data_dir).path("words"))
     table.add(WORDFREQ.current(read_table(spark, data_dir, "wordfreq_store")), "wordfreq_store")
     table.add(counts.word_counts(stored_words(spark, data_dir)), "chat_messages")
@@ -88,7 +102,10 @@ STORE_UPSERT_WORD_FREQ_SQL = _merged_sql(
 
 
 def incremental_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take in the word archive day by day, and return each channel's five peak words as of each day."""
+    """Take in the word archive day by day, and return each channel's five peak words as of each day.
+
+    A daily run reads one day and the saved standings, so its cost does not grow with the archive.
+    """
     job = DailyTopWords(spark, Workspace(spark, data_dir).path("top_words"))
     job.run(Archive(spark, table_path(data_dir, "word_archive"), WORD_WINDOWS))
     return job.read()

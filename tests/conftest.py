@@ -7,6 +7,7 @@ import pytest
 
 from hubbub.session import build_session
 from tests.awkward_tables import write_awkward_tables, write_tables
+from tests.feed import Feed
 
 
 @pytest.fixture(scope="session")
@@ -49,3 +50,8 @@ def empty_dir(tmp_path_factory) -> str:
 def data_dir(request) -> str:
     """Realistic tables, and then tables full of edge cases."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def feed(spark, tmp_path):
+    return Feed(spark, tmp_path)

@@ -1,4 +1,7 @@
-"""The commands, chained as an operator would chain them."""
+"""The commands, chained as an operator would chain them.
+
+The names and messages written out here are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Batch jobs that write: what they leave behind, and what a second run does."""
+"""Batch jobs that write: what they leave behind, and what a second run does.
+
+The names and messages written out here are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -63,7 +63,7 @@ def is_one_object(data: bytes) -> bool:
         return False
 
 
-def test_every_small_damage_is_judged_as_a_strict_parser_would(spark):
+def test_every_small_damage_is_treated_as_a_strict_parser_would(spark):
     whole = b'{"timestamp": "2025-03-01 00:00:00", "channel": "room", "x": ["y"], "author": 7, "content": "\\u00e9"}'
     damages = [b"", b"\xff", *[character.encode() for character in '"\\{}[],: 0\'\n\v\x00\ufeff']]
     damaged = [

@@ -1,4 +1,7 @@
-"""Models against simple baselines on held-out days, and checks that they cannot see what they predict."""
+"""Models against simple baselines on held-out days, and checks that they cannot see what they predict.
+
+The names and messages written out here are made up for the tests.
+"""
 
 from __future__ import annotations
 

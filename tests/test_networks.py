@@ -1,4 +1,7 @@
-"""The overlap join, the graph algorithms and the plans built on them, against brute force."""
+"""The overlap join, the graph algorithms and the plans built on them, against brute force.
+
+The names and messages written out here are made up for the tests.
+"""
 
 from __future__ import annotations
 

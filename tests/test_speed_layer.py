@@ -1,4 +1,7 @@
-"""The speed layer over several runs: closing windows, late messages, restarts, crashes and failures."""
+"""The speed layer over several runs: closing windows, late messages, restarts, crashes and failures.
+
+The names and messages written out here are made up for the tests.
+"""
 
 from __future__ import annotations
 
@@ -21,15 +24,9 @@ from hubbub.sources.topic import KafkaTopic
 from hubbub.streaming.replay import replay_arrivals
 from hubbub.streaming.runner import LostCheckpoint, Streams
 from hubbub.streaming.speed_layer import OUTPUTS, SpeedLayer
-from tests.feed import Feed
 from tests.helpers import at, frame, payload, rows_of
 
 
-@pytest.fixture
-def feed(spark, tmp_path):
-    return Feed(spark, tmp_path)
-
-
 @pytest.fixture
 def layer(spark, feed, tmp_path):
     return SpeedLayer(feed.topic, FolderStore(spark, f"{tmp_path}/store"), open_archives(spark, f"{tmp_path}/archives"))

@@ -1,4 +1,7 @@
-"""Versioned tables, archives and serving stores: what readers see after writes, repeats and failures."""
+"""Versioned tables, archives and serving stores: what readers see after writes, repeats and failures.
+
+The names and messages written out here are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""The other streaming applications, stopped and crashed between deliveries, against brute force."""
+"""The other streaming applications, stopped and crashed between deliveries, against brute force.
+
+The names and messages written out here are made up for the tests.
+"""
 
 from __future__ import annotations
 
@@ -21,15 +24,9 @@ from hubbub.streaming.floods import FloodAlerts
 from hubbub.streaming.runner import LostCheckpoint
 from hubbub.streaming.sessions import SESSIONS, archive_sessions
 from hubbub.streaming.top_words import HeavyWords, Leaderboard
-from tests.feed import Feed
 from tests.helpers import at, count_words, floor_time, ordered, rows_of, stored
 
 
-@pytest.fixture
-def feed(spark, tmp_path):
-    return Feed(spark, tmp_path)
-
-
 @pytest.fixture
 def out(tmp_path):
     return str(tmp_path / "out")
