@@ -22,7 +22,7 @@ MIX_SCHEMA = "channel string, day date, topic int, share double, top_words strin
 _DOCUMENT = ["channel", "day"]
 # Each task returns a whole model per step, so tasks and their documents both grow with the square root of
 # the corpus, in this proportion.
-_DOCUMENTS_TO_TASKS = 16
+_DOCUMENTS_TO_TASKS = 64
 # Mini-batches have at least this many documents, and together go over all of them at least this often.
 _DOCUMENTS_PER_STEP = 1_024
 _MIN_PASSES = 2

@@ -8,6 +8,7 @@ from itertools import accumulate
 from operator import add
 from typing import Literal
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -72,8 +73,9 @@ def with_earlier(rows: DataFrame, position: str, how: Literal["sum", "max"], mea
     so_far = accumulate((total[1:] for total in totals), lambda before, own: tuple(map(combine, before, own)))
     openings = [(total["_block"], *before) for total, before in zip(totals[1:], so_far)]
     if openings:
-        schema = ", ".join(f"{column} bigint" for column in ("_block", *measures.values()))
-        blocked = blocked.unionByName(rows.sparkSession.createDataFrame(openings, schema), allowMissingColumns=True)
+        # An Arrow table becomes part of the plan, where a list would start Python workers to be read.
+        table = pa.table([list(column) for column in zip(*openings)], ["_block", *measures.values()])
+        blocked = blocked.unionByName(rows.sparkSession.createDataFrame(table), allowMissingColumns=True)
 
     earlier = Window.partitionBy("_block").orderBy(position).rowsBetween(Window.unboundedPreceding, -1)
     added = {name: aggregate(column).over(earlier) for name, column in measures.items()}
