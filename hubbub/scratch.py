@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from itertools import count
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -14,6 +15,9 @@ from hubbub.session import configured
 from hubbub.sources.files import Location
 
 _STORED_BYTES_PER_PARTITION = 4 * 2**20
+_STORED_BYTES_TO_BROADCAST = 6 * 2**20
+# Once a table is written, the shuffles behind it are of no further use.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -51,6 +55,34 @@ def written(rows: DataFrame, folder: str | None = None) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def staged(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Like `written`, for bulky steps: the table is compressed harder, and its shuffle files are released at once."""
+    with configured(rows.sparkSession, {**_RELEASE_SHUFFLES, "spark.sql.parquet.compression.codec": "zstd"}):
+        return written(rows, folder)
+
+
+@contextmanager
+def staging(spark: SparkSession, label: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a function like `staged` whose tables last until the block ends."""
+    folder = Location(spark, new_folder(spark, label))
+    numbers = count()
+    try:
+        yield lambda rows: staged(rows, f"{folder.path}/{next(numbers)}")
+    finally:
+        folder.remove()
+
+
+def stored_size(table: DataFrame) -> int:
+    """The bytes on storage of a `written` table."""
+    folders = {unquote(file.rpartition("/")[0]) for file in table.inputFiles()}
+    return sum(Location(table.sparkSession, folder).size() for folder in folders)
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a `written` table for broadcast if its measured size allows. A larger one is joined by shuffle."""
+    return table.hint("broadcast") if stored_size(table) <= _STORED_BYTES_TO_BROADCAST else table
+
+
 @contextmanager
 def shuffles_sized_for(table: DataFrame) -> Iterator[None]:
     """For the length of a block, use no more shuffle partitions than a `written` table and the cores call for.
@@ -58,9 +90,7 @@ def shuffles_sized_for(table: DataFrame) -> Iterator[None]:
     A loop shuffles hundreds of times, and every partition costs a file each time even if it is merged later.
     """
     spark = table.sparkSession
-    folders = {unquote(file.rpartition("/")[0]) for file in table.inputFiles()}
-    size = sum(Location(spark, folder).size() for folder in folders)
-    useful = max(size // _STORED_BYTES_PER_PARTITION, spark.sparkContext.defaultParallelism)
+    useful = max(stored_size(table) // _STORED_BYTES_PER_PARTITION, spark.sparkContext.defaultParallelism)
     partitions = min(useful, int(spark.conf.get("spark.sql.shuffle.partitions")))
     with configured(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
         yield
