@@ -1,0 +1,36 @@
+"""Editing each document with text of its neighbour, to measure how fingerprints respond to a known change."""
+
+from __future__ import annotations
+
+import json
+
+from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from hubbub.llm.corpus import whole_text
+
+_RANGES_PER_PARTITION = 8
+
+
+def in_ring(docs: DataFrame) -> tuple[DataFrame, WindowSpec]:
+    """Rows of ``doc_id`` and whole ``text``, and a window in which the row after each is the next document.
+
+    Documents follow each other by descending id, with null ids last and ties by text, and the first follows the last.
+    The ids are cut into ranges that tasks sort apart. Each ``range`` ends with a ``borrowed`` copy of the document
+    that follows it, which the caller drops in the end.
+    """
+    ids = docs.select("doc_id").dropna()
+    wanted = _RANGES_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    drawn = ids.orderBy(F.xxhash64("doc_id")).limit(wanted).union(ids.agg(F.max("doc_id"))).dropna()
+    tops = sorted({doc_id for (doc_id,) in drawn.collect()}) or [None]
+
+    top_of = F.from_json(F.lit(json.dumps(tops)), "array<bigint>")
+    steps = F.lit([1 << power for power in reversed(range(len(tops).bit_length()))])
+    tops_below = F.aggregate(
+        steps, F.lit(0), lambda n, step: F.when(F.get(top_of, n + step - 1) < F.col("doc_id"), n + step).otherwise(n)
+    )
+    homes = docs.select("doc_id", whole_text().alias("text"), tops_below.alias("home"))
+    is_top = F.col("doc_id").eqNullSafe(F.get(top_of, F.col("home")))
+    copies = homes.withColumn("borrowed", F.explode(F.when(is_top, F.lit([False, True])).otherwise(F.lit([False]))))
+    rows = copies.withColumn("range", (F.col("home") + F.col("borrowed").cast("int")) % len(tops)).drop("home")
+    return rows, Window.partitionBy("range").orderBy("borrowed", F.desc_nulls_last("doc_id"), "text")
