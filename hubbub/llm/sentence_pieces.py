@@ -106,9 +106,9 @@ def _encoded_words(words: DataFrame, n_words: int, table: PieceTable) -> DataFra
     """Add each word's ``ids``. A path's weight grows with the word, so the rare very long ones skip the lattice."""
     spark = words.sparkSession
 
-    @F.arrow_udf("array<int>")
-    def ids_after(word: pa.Array, merges: pa.Array) -> pa.Array:
-        return table.ids_after(word, merges)
+    def name_pieces(batches: Batches) -> Batches:
+        for batch in batches:
+            yield batch.drop_columns("merges").append_column("ids", table.ids_after(batch["word"], batch["merges"]))
 
     @F.arrow_udf("array<int>")
     def ids_directly(word: pa.Array) -> pa.Array:
@@ -120,7 +120,7 @@ def _encoded_words(words: DataFrame, n_words: int, table: PieceTable) -> DataFra
     # Dealt by word beforehand, the far more numerous edges are grouped where they are made.
     tasks = max(n_words // _WORDS_PER_TASK, spark.sparkContext.defaultParallelism)
     paths = best_merges(words.where(fits).repartition(tasks, "word"), spark.createDataFrame(pieces), longest_piece)
-    short = paths.withColumn("ids", ids_after("word", "merges")).drop("merges")
+    short = paths.mapInArrow(name_pieces, "word binary, count long, ids array<int>")
     return short.unionByName(words.where(~fits).withColumn("ids", ids_directly("word")))
 
 
