@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hubbub.llm.html_tree import BLOCKS, CONTAINERS, Node, parse
+from hubbub.llm.html_tree import BLOCKS, CONTAINERS, HEADINGS, Node, parse
 
 # Tags, roles, and words in class names and ids, by which pages mark what is not their article.
 _ASIDE_TAGS = frozenset("aside audio button canvas dialog footer form menu nav object select svg video".split())
@@ -172,6 +172,8 @@ def _content(body: Node, of: dict[Node, Measures]) -> set[Node]:
     heart = densest(node for scope in scopes for node in below(scope)) or densest(visible)
     if heart is None:
         return set()
+    if _is_paragraph(heart, of):
+        heart = heart.parent
     path = list(heart.ancestry())
     if articles := [node for node in path if node.tag == "article"]:
         return {articles[-1]}
@@ -189,6 +191,14 @@ def _content(body: Node, of: dict[Node, Measures]) -> set[Node]:
     return chosen | {node for node in (heart.parent or heart).children if node.tag == "h1"}
 
 
+def _is_paragraph(node: Node, of: dict[Node, Measures]) -> bool:
+    """Whether a container without blocks is one paragraph of its parent: that has others, or else no clutter."""
+    if node.tag != "div" or node.parent.tag == "body" or any(child.tag in BLOCKS for child in node.children):
+        return False
+    siblings = node.parent.children
+    return any(other.tag in (*HEADINGS, "p") for other in siblings) or not any(of[other].aside for other in siblings)
+
+
 def _direct_sum(node: Node, of: dict[Node, Measures]) -> float:
     """A node's density sum, unless it only wraps other containers, of which a larger one is then preferred."""
     wrapped = sum(of[child].density for child in node.children if child.tag in CONTAINERS)
