@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from hubbub.session import configured
 from hubbub.sources.files import Location
 
+Stage = Callable[[DataFrame], DataFrame]
+
 _STORED_BYTES_PER_PARTITION = 4 * 2**20
 _STORED_BYTES_TO_BROADCAST = 6 * 2**20
 # Once a table is written, the shuffles behind it are of no further use.
@@ -62,7 +64,7 @@ def staged(rows: DataFrame, folder: str | None = None) -> DataFrame:
 
 
 @contextmanager
-def staging(spark: SparkSession, label: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def staging(spark: SparkSession, label: str) -> Iterator[Stage]:
     """Give a function like `staged` whose tables last until the block ends."""
     folder = Location(spark, new_folder(spark, label))
     numbers = count()
