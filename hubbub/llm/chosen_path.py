@@ -9,7 +9,7 @@ at any depth, and independent trees raise that chance to the recall that is aske
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,8 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hubbub.llm.batches import flat_bytes, map_groups, run_bounds
+from hubbub.llm.components import merged
 from hubbub.llm.shingles import SKETCH_TOKENS
 from hubbub.operators.joins import skew_join, stacked
+from hubbub.scratch import Stage, broadcast_if_small
 
 # The expected number of children in which a pair at the threshold meets again. Above 1, it can go on for ever.
 _OFFSPRING = 1.125
@@ -64,44 +66,33 @@ class Search:
         return math.ceil(math.log(1 - self.recall) / math.log(parted)) if parted else 1
 
 
-def candidate_groups(sets: DataFrame, search: Search, stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def candidate_groups(sets: DataFrame, search: Search, stage: Stage) -> DataFrame:
     """Rows of ``group``, ``set_id`` and ``size``, such that similar sets share a group. No pairs are formed.
 
     ``sets`` has a ``set_id``, its ``size``, one of ``roots`` per tree, and a ``sketch``. Each group is named after its
     first member, which makes most of what different trees find coincide.
     """
-    nodes = sets.select("set_id", F.explode("roots").alias("node"))
-    members = stage(_with_company(nodes).join(sets.drop("roots"), "set_id"))
+    placed = stage(_with_company(sets.select("set_id", F.explode("roots").alias("node")), stage))
+    members = stage(sets.drop("roots").join(broadcast_if_small(placed), "set_id"))
     small, dense = [], []
     while True:
         small.append(members.where(F.col("members") <= search.small_node))
         large = members.where(F.col("members") > search.small_node)
         if large.isEmpty():
             break
-        judged = skew_join(large, stage(_dense_nodes(large, search)), ["node"], "left")
+        judged = skew_join(large, broadcast_if_small(stage(_dense_nodes(large, search))), ["node"], "left")
         dense.append(judged.where(F.col("group").isNotNull()).select("group", "set_id", "size"))
-        members = stage(_with_company(_children(judged.where(F.col("group").isNull()), search)))
+        members = stage(_with_company(_children(judged.where(F.col("group").isNull()), search), stage))
 
     leaves = stacked(small).select("node", "set_id", "size", "sketch")
     close = map_groups(leaves, "node", lambda batch: _close_sets(batch, search), "group long, set_id long, size long")
     return stacked([close, *dense]).distinct()
 
 
-def merged(labels: np.ndarray, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """Given each row's first connected row, return the same after linking ``ones`` with ``others``."""
-    labels = labels.copy()
-    while (apart := labels[ones] != labels[others]).any():
-        ones, others = labels[ones[apart]], labels[others[apart]]
-        np.minimum.at(labels, np.maximum(ones, others), np.minimum(ones, others))
-        while (labels != (onward := labels[labels])).any():
-            labels = onward
-    return labels
-
-
-def _with_company(rows: DataFrame) -> DataFrame:
+def _with_company(rows: DataFrame, stage: Stage) -> DataFrame:
     """The rows that are not alone in their ``node``, with its number of ``members``."""
-    sizes = rows.groupBy("node").agg(F.count("*").alias("members"))
-    return skew_join(rows, sizes.where(F.col("members") > 1), ["node"])
+    sizes = rows.groupBy("node").agg(F.count("*").alias("members")).where(F.col("members") > 1)
+    return skew_join(rows, broadcast_if_small(stage(sizes)), ["node"])
 
 
 def _token(sketch: Column, place: Column) -> Column:
@@ -119,18 +110,19 @@ def _children(members: DataFrame, search: Search) -> DataFrame:
 
 def _dense_nodes(members: DataFrame, search: Search) -> DataFrame:
     """The nodes whose members are so alike, by some random pairs, that branching does not pay. Each is a ``group``."""
-    draw = F.xxhash64("node", "set_id")
-    probes = members.groupBy("node", F.pmod(draw, F.least(F.lit(_PROBED_PAIRS), F.ceil(F.col("members") / 4)))).agg(
-        F.min_by("sketch", draw).alias("one"),
-        F.max_by("sketch", draw).alias("other"),
-        F.min("set_id").alias("first"),
-        F.count("*").alias("drawn"),
+    draw = F.pmod(F.xxhash64("node", "set_id"), F.col("members"))
+    probe = F.when(draw <= _PROBED_PAIRS, F.struct(draw.alias("draw"), "sketch"))
+    probed = members.groupBy("node").agg(
+        F.min("set_id").alias("group"), F.sort_array(F.collect_list(probe))["sketch"].alias("probes")
     )
-    places = F.sequence(F.lit(0), F.lit(SKETCH_TOKENS - 1))
-    agreeing = F.size(F.filter(places, lambda place: _token(F.col("one"), place) == _token(F.col("other"), place)))
-    similarity = F.avg(F.when(F.col("drawn") > 1, agreeing / SKETCH_TOKENS))
-    judged = probes.groupBy("node").agg(F.min("first").alias("group"), similarity.alias("similarity"))
-    return judged.where(F.col("similarity") * search.branching >= _DENSE).drop("similarity")
+
+    def agreement_with_next(sketch: Column, number: Column) -> Column:
+        following, places = F.get("probes", number + 1), F.sequence(F.lit(0), F.lit(SKETCH_TOKENS - 1))
+        return F.size(F.filter(places, lambda place: _token(sketch, place) == _token(following, place)))
+
+    agreeing = F.aggregate(F.transform("probes", agreement_with_next), F.lit(0), lambda total, more: total + more)
+    similarity = F.try_divide(agreeing, (F.size("probes") - 1) * SKETCH_TOKENS)
+    return probed.where(similarity * search.branching >= _DENSE).drop("probes")
 
 
 def _close_sets(batch: pa.RecordBatch, search: Search) -> Iterator[pa.RecordBatch]:

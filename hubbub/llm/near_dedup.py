@@ -8,7 +8,6 @@ the documents even where a third of them are near copies of one another.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -17,14 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hubbub.llm.batches import Batches, flat_bytes, portions
-from hubbub.llm.chosen_path import Search, candidate_groups, merged
+from hubbub.llm.chosen_path import Search, candidate_groups
+from hubbub.llm.components import least_connected, merged
 from hubbub.llm.corpus import keyed_texts, survivors, verdict_per_row
 from hubbub.llm.shingles import SKETCH_TOKENS, intersection_sizes, minwise_tokens, permutations, shingle_sets
-from hubbub.operators.graphs import connected_components
 from hubbub.operators.joins import skew_join
-from hubbub.scratch import broadcast_if_small, staged, staging
-
-Stage = Callable[[DataFrame], DataFrame]
+from hubbub.scratch import Stage, broadcast_if_small, staged, staging
 
 
 def find_near_duplicates(docs: DataFrame, search: Search = Search()) -> DataFrame:
@@ -46,28 +43,27 @@ def _verdicts(docs: DataFrame, search: Search) -> DataFrame:
     earliest = F.min(F.struct(F.col("key.doc_id").isNull(), "key"))["key"]
     with staging(docs.sparkSession, "near-duplicates") as stage:
         sketched = stage(_sketched(texts, search).withColumn("row_id", F.monotonically_increasing_id()))
-        equal = sketched.groupBy("digest").agg(F.min("row_id").alias("set_id"))
-        rows = stage(skew_join(sketched, equal, ["digest"], "left").select("key", "size", "row_id", "set_id"))
-        others = stage(rows.where(~F.col("row_id").eqNullSafe(F.col("set_id"))).select("row_id"))
-        sets = sketched.join(broadcast_if_small(others), "row_id", "left_anti").withColumnRenamed("row_id", "set_id")
+        equal = sketched.groupBy("digest").agg(F.min("row_id").alias("first"), F.count("*").alias("rows"))
+        copied = broadcast_if_small(stage(equal.where(F.col("rows") > 1)))
+        rows = skew_join(sketched, copied, ["digest"], "left").withColumn("set_id", F.coalesce("first", "row_id"))
+        sets = rows.where((F.col("set_id") == F.col("row_id")) & (F.col("size") > 0))
 
         groups = stage(candidate_groups(sets.select("set_id", "size", "roots", "sketch"), search, stage))
-        wanted = stage(sets.select("set_id", "key").join(groups.select("set_id").distinct(), "set_id"))
+        wanted = stage(sets.select("set_id", "key").join(broadcast_if_small(groups), "set_id", "left_semi"))
         shingles = stage(_shingled(skew_join(texts, broadcast_if_small(wanted), ["key"]), search))
         components = _components(groups, shingles, search, stage)
 
-        linked = skew_join(rows, components, ["set_id"], "left")
-        members = linked.groupBy("key", "size", F.coalesce("component", "set_id").alias("component")).count()
-        keepers = members.groupBy("component").agg(earliest.alias("keeper"))
+        linked = skew_join(rows, components, ["set_id"], "left").withColumn("component", F.coalesce("component", "first"))
+        keepers = stage(linked.dropna(subset="component").groupBy("component").agg(earliest.alias("keeper")))
+        judged = skew_join(linked, broadcast_if_small(keepers), ["component"], "left")
         keeper = F.coalesce("keeper", "key")
-        verdicts = skew_join(members, keepers, ["component"], "left").select(
+        verdicts = judged.groupBy(
             "key",
-            F.col("count").alias("repeats"),
             F.col("size").alias("n_shingles"),
             keeper["doc_id"].alias("component_id"),
             (keeper == F.col("key")).alias("kept"),
         )
-        return staged(verdicts)
+        return staged(verdicts.agg(F.count("*").alias("repeats")))
 
 
 def _sketched(texts: DataFrame, search: Search) -> DataFrame:
@@ -113,36 +109,38 @@ def _components(groups: DataFrame, shingles: DataFrame, search: Search, stage: S
     linear cost. Then only the members outside its main component still have to meet all the others.
     """
     weight = F.greatest("size", F.lit(search.cell_shingles // search.small_node))
-    cells = F.ceil(F.sum(weight) / search.cell_shingles)
-    members = stage(skew_join(groups, groups.groupBy("group").agg(cells.alias("cells")), ["group"]))
+    sizes = groups.groupBy("group").agg(F.ceil(F.sum(weight) / search.cell_shingles).alias("cells"))
+    crowds = broadcast_if_small(stage(sizes.where(F.col("cells") > 1)))
+    members = skew_join(groups, crowds, ["group"], "left").fillna(1, "cells")
     deals = members.withColumn("deal", F.explode(F.sequence(F.lit(1), F.least("cells", F.lit(2)))))
-    links = stage(_confirmed(deals, F.struct("deal", _cell(F.col("cells"), "deal")), shingles, search))
-    components = _connected(links)
-
-    crowded = members.where(F.col("cells") > 1)
-    if crowded.isEmpty():
+    links = _confirmed(deals, F.struct("deal", _cell(F.col("cells"), "deal")), shingles, search)
+    components = _connected(links, stage)
+    if crowds.isEmpty():
         return components
-    crowded = crowded.join(components, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+
+    crowded = members.where(F.col("cells") > 1).join(components, "set_id", "left")
+    crowded = crowded.withColumn("component", F.coalesce("component", "set_id"))
     parts = crowded.groupBy("group", "component").agg(F.sum(weight).alias("weight"))
     layout = parts.groupBy("group").agg(
         F.max(F.struct("weight", "component"))["component"].alias("main"),
         F.ceil(F.max("weight") / search.cell_shingles).alias("inner"),
         F.ceil((F.sum("weight") - F.max("weight")) / search.cell_shingles).alias("outer"),
     )
-    unsettled = skew_join(crowded, layout.where(F.col("outer") > 0), ["group"])
     inside, outer, inner = F.col("component") == F.col("main"), F.col("outer"), F.col("inner")
+    unsettled = skew_join(crowded, broadcast_if_small(stage(layout.where(outer > 0))), ["group"])
     own = F.when(inside, outer + _cell(inner)).otherwise(_cell(outer))
-    meetings = unsettled.withColumn("met", F.explode(F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + inner) - 1)))
-    more = stage(_confirmed(meetings, F.struct(F.least(own, "met"), F.greatest(own, "met")), shingles, search))
-    return _connected(more.union(components))
+    to_meet = F.when(inside, outer).otherwise(outer + inner)
+    meetings = unsettled.withColumn("met", F.explode(F.sequence(F.lit(0), to_meet - 1)))
+    more = _confirmed(meetings, F.struct(F.least(own, "met"), F.greatest(own, "met")), shingles, search)
+    return _connected(more.union(components), stage)
 
 
 def _cell(cells: Column, *seed: str) -> Column:
     return F.pmod(F.xxhash64("set_id", *seed), cells)
 
 
-def _connected(links: DataFrame) -> DataFrame:
-    return connected_components(links).select(F.col("node").alias("set_id"), F.col("group").alias("component"))
+def _connected(links: DataFrame, stage: Stage) -> DataFrame:
+    return broadcast_if_small(stage(least_connected(stage(links)).toDF("set_id", "component")))
 
 
 def _confirmed(members: DataFrame, tile: Column, shingles: DataFrame, search: Search) -> DataFrame:
