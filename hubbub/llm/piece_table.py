@@ -16,6 +16,8 @@ from hubbub.llm.batches import cut, flat_bytes, offsets_of
 OFFSET_BITS = 12
 
 _SPACE_MARK = "▁"
+# Put before a word, this private character keeps the model's leading space from joining it.
+_IN_NO_PIECE = "\U0010fffd"
 _PROBE = " Ａ  ﬁ\n"
 
 
@@ -89,8 +91,9 @@ class PieceTable:
     def ids_directly(self, words: pa.Array) -> pa.ListArray:
         """The ids of each word from the ``sentencepiece`` library, whose work grows only with the word's length."""
         processor = SentencePieceProcessor(model_proto=self.model)
-        processor.override_normalizer_spec(add_dummy_prefix=False)
-        return pa.array(processor.encode(words.cast(pa.large_string()).to_pylist(), num_threads=1), pa.list_(pa.int32()))
+        skipped = len(processor.encode(_IN_NO_PIECE))
+        ids = [processor.encode(_IN_NO_PIECE + word.decode())[skipped:] for word in words.to_pylist()]
+        return pa.array(ids, pa.list_(pa.int32()))
 
     def texts(self, ids: pa.Array) -> pa.Array:
         """The text of each list of ids. Control ids and nulls spell nothing, and broken UTF-8 becomes U+FFFD."""
