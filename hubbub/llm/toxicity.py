@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hubbub.llm.corpus import for_each_row, keyed_texts, without
-from hubbub.operators.joins import skew_join
+from hubbub.operators.joins import skew_join, stacked
 from hubbub.operators.ranking import top_k
-from hubbub.scratch import broadcast_if_small, staged, staging
+from hubbub.scratch import Stage, broadcast_if_small, staged, staging
 
 THRESHOLD = 0.3
 MAX_LABELLED = 500_000
@@ -27,8 +27,8 @@ OTHER = ""
 _STEM_LENGTH = 5
 # A term tells the classes apart if its share of toxic texts is this many standard errors above the usual share,
 # and if enough toxic texts count it among their few most telling.
-_STANDARD_ERRORS = 3.0
-_NAMED_PER_TEXT = 2
+_STANDARD_ERRORS = 3.5
+_NAMED_PER_TEXT = 4
 _NAMINGS_NEEDED = 2
 _COPY_KEYS = 4
 
@@ -90,12 +90,12 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_L
         chosen = F.broadcast(stage(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)))
         texts = keyed_texts(docs).join(chosen, F.col("key.doc_id") == F.col("doc_id")).drop("doc_id")
         examples = stage(_words(texts))
-        weights = F.broadcast(stage(_weights(examples)))
+        weights = F.broadcast(stage(_weights(examples, stage)))
         words = examples.drop("toxic")
         vocabulary = F.broadcast(staged(_telling_terms(words, weights, stage)))
         counts = _bigram_counts(words, vocabulary).join(weights, "key").groupBy("history", "token")
         by_class = [F.sum(F.when(F.col("toxic") == label, F.col("n")).otherwise(0)) for label in (0, 1)]
-        language = _smoothed(vocabulary, stage(counts.agg(F.array(*by_class).alias("n")).where(F.array_max("n") > 0)))
+        language = _smoothed(vocabulary, stage(counts.agg(F.array(*by_class).alias("n"))), stage)
         fitted = language.margins(words).join(weights, "key").select("margin", "toxic", "weight").toArrow()
     return ToxicityModel(language, *_logistic_curve(*(column.to_numpy() for column in fitted.columns)))
 
@@ -108,22 +108,21 @@ def _stem(word: Column) -> Column:
     return F.when(F.length(word) >= _STEM_LENGTH, F.concat(F.substring(word, 1, _STEM_LENGTH), F.lit("*")))
 
 
-def _weights(examples: DataFrame) -> DataFrame:
+def _weights(examples: DataFrame, stage: Stage) -> DataFrame:
     """Each example's ``weight``, so that the copies of a text count about as one and its rare words prove nothing.
 
-    Copies are told by their least word hashes: texts that agree on all of those have nearly the same words.
+    Copies are told by their triples of words with the least hashes, of which a near copy almost always keeps one.
     """
+    words = F.col("words")
+    triples = F.transform(words, lambda word, place: F.xxhash64(word, F.get(words, place + 1), F.get(words, place + 2)))
+    least = F.slice(F.array_append(F.sort_array(F.array_distinct(triples)), F.lit(0).cast("long")), 1, _COPY_KEYS)
+    signed = stage(examples.select("key", "toxic", F.explode(least).alias("signature")).distinct())
+    copies = F.broadcast(signed.groupBy("toxic", "signature").count().where(F.col("count") > 1))
+    counted = signed.join(copies, ["toxic", "signature"], "left").groupBy("key", "toxic")
+    return counted.agg((1 / F.coalesce(F.max("count"), F.lit(1))).alias("weight"))
 
-    def least_hash(seed: int) -> Column:
-        return F.array_min(F.transform("words", lambda word: F.xxhash64(F.lit(seed), word)))
 
-    signed = examples.select("key", "toxic", F.xxhash64("toxic", *map(least_hash, range(_COPY_KEYS))).alias("signature"))
-    signed = signed.distinct()
-    copies = signed.groupBy("signature").agg((1 / F.count("*")).alias("weight"))
-    return skew_join(signed, copies, ["signature"]).drop("signature")
-
-
-def _telling_terms(words: DataFrame, weights: DataFrame, stage) -> DataFrame:
+def _telling_terms(words: DataFrame, weights: DataFrame, stage: Stage) -> DataFrame:
     """The words and stems that get a token of their own, as ``term``."""
     toxic_weight = F.sum(F.col("weight") * F.col("toxic"))
     usual_share = weights.agg(toxic_weight / F.sum("weight")).first()[0] or 0.0
@@ -157,6 +156,7 @@ def _bigram_counts(words: DataFrame, vocabulary: DataFrame) -> DataFrame:
         .withColumns({"place": F.zeroifnull("place"), "token": F.coalesce("whole", "stem", F.lit(OTHER))})
         .where((F.col("token") != OTHER) | (F.col("place") == 0))
         .select("key", F.greatest("n_words", F.lit(1)).alias("n_words"), "place", "token")
+        .repartition("key")
         .distinct()
     )
     text, token, other = Window.partitionBy("key").orderBy("place"), F.col("token"), F.lit(OTHER)
@@ -173,11 +173,11 @@ def _bigram_counts(words: DataFrame, vocabulary: DataFrame) -> DataFrame:
     return around.select("key", F.inline(rows)).where(F.col("n") > 0)
 
 
-def _smoothed(vocabulary: DataFrame, counts: DataFrame) -> KneserNey:
+def _smoothed(vocabulary: DataFrame, counts: DataFrame, stage: Stage) -> KneserNey:
     """Interpolated Kneser-Ney estimates from the bigram counts ``n`` of both classes.
 
     A class's bigrams back off to its continuation counts, the number of histories that a token has followed. Those
-    back off to the continuation counts of both classes together, so no expression is impossible in either.
+    back off to the continuation counts of both classes together, plus one for a term, so nothing is impossible.
     """
 
     def each_class(value) -> Column:
@@ -190,9 +190,11 @@ def _smoothed(vocabulary: DataFrame, counts: DataFrame) -> KneserNey:
         return F.coalesce(F.try_divide(F.lit(kinds) * DISCOUNT, F.lit(total)), F.lit(1.0))
 
     n, total, kinds = F.col("n"), F.col("total"), F.col("kinds")
-    tallies = each_class(lambda c: F.sum(n[c])).alias("total"), each_class(lambda c: F.count_if(n[c] > 0)).alias("kinds")
-    histories = counts.groupBy("history").agg(*tallies)
-    followed = counts.groupBy("token").agg(each_class(lambda c: F.count_if(n[c] > 0)).alias("n"), F.count("*").alias("both"))
+    seen = each_class(lambda c: F.count_if(n[c] > 0))
+    tallies = each_class(lambda c: F.sum(n[c])).alias("total"), seen.alias("kinds")
+    histories = broadcast_if_small(stage(counts.groupBy("history").agg(*tallies)))
+    every_token = stacked([counts, vocabulary.toDF("token")]).groupBy("token")
+    followed = stage(every_token.agg(seen.alias("n"), F.count("*").alias("both")))
     overall = followed.agg(*tallies, F.sum("both").alias("both")).first()
     shared = F.col("both") / F.lit(overall["both"])
 
