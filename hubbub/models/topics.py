@@ -1,88 +1,115 @@
-"""The topics that chats talk about, and each channel's mix of them per day."""
+"""The topics that chats talk about, and each channel's mix of them per day.
+
+The model is latent Dirichlet allocation, fitted by expectation maximisation, with a channel's day as a document.
+Every pass reads every term of every document. Terms are hashed to a fixed number of slots, which bounds both the
+model that the tasks share and the row of the largest document, whatever the vocabulary.
+"""
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 
 import numpy as np
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hubbub.functions.clock import utc_day
 from hubbub.functions.text import term
-from hubbub.models.training import in_fixed_order
 from hubbub.operators.messages import having
+from hubbub.operators.ranking import top_k
 from hubbub.scratch import written
 
-MIX_SCHEMA = "channel string, day date, topic int, share double, top_words string"
+NO_TOPIC = -1
+SLOTS = 2**19
 
 _DOCUMENT = ["channel", "day"]
-# Each task returns a whole model per step, so tasks and their documents both grow with the square root of
-# the corpus, in this proportion.
-_DOCUMENTS_TO_TASKS = 64
-# Mini-batches have at least this many documents, and together go over all of them at least this often.
-_DOCUMENTS_PER_STEP = 1_024
-_MIN_PASSES = 2
 # A day's chat mixes a language's everyday words with a subject. A sparser prior pushes each day towards a
 # single topic, and then the topics come out as the languages alone.
 _MIX_PRIOR = 0.5
+_TERM_PRIOR = 0.01
+_MIX_STEPS = 12
+_ENTRIES_AT_ONCE = 8_192
+_TOP_WORDS = 10
 
 
-def topic_mixes(
-    words: DataFrame, topics: int = 20, vocabulary_size: int = 5_000, steps: int = 24, seed: int = 1
-) -> DataFrame:
+def topic_mixes(words: DataFrame, topics: int = 20, passes: int = 12, slots: int = SLOTS, seed: int = 1) -> DataFrame:
     """One row per channel, UTC day and topic: the topic's ``share`` of that day's chat, and its ``top_words``.
 
-    The model is latent Dirichlet allocation, with a channel's day as a document. Its vocabulary is the
-    terms found in the most documents. A term weighs the logarithm of its count, which keeps a flood from
-    making a topic and bounds a document's size however large the channel is.
+    A term weighs the logarithm of its count, which keeps a flood from making a topic. A day with nothing but
+    mentions and links has a single row, for `NO_TOPIC` and without top words.
     """
-    spark = words.sparkSession
     counts = written(
         having(words, "ts", "channel")
         .groupBy("channel", utc_day("ts").alias("day"), term("word").alias("term"))
-        .agg(F.count("*").alias("n"))
-    )
-    spread = having(counts, "term").groupBy("term").count().orderBy(F.desc("count"), "term")
-    vocabulary = [row.term for row in spread.take(vocabulary_size)]
-    if not vocabulary:
-        return spark.createDataFrame([], MIX_SCHEMA)
-
-    weighted = F.array_repeat("term", (F.log2("n") + 1).cast("int"))
-    bags = written(
-        counts.join(F.broadcast(spread.limit(vocabulary_size)), "term", "left")
-        .groupBy(*_DOCUMENT)
-        .agg(F.flatten(F.collect_list(F.when(F.col("count").isNotNull(), weighted))).alias("terms"))
+        .agg((F.log2(F.count("*")) + 1).alias("weight"))
+        .withColumn("slot", F.pmod(F.xxhash64("term"), F.lit(slots)))
     )
-    n_documents = bags.count()
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="features")
-    tasks = math.isqrt(n_documents // _DOCUMENTS_TO_TASKS) + 1
-    documents = in_fixed_order(vectorizer.transform(bags).drop("terms"), _DOCUMENT, tasks)
-
-    model = LDA(
-        k=topics,
-        maxIter=steps,
-        subsamplingRate=min(1.0, max(_DOCUMENTS_PER_STEP / n_documents, _MIN_PASSES / steps)),
-        docConcentration=[_MIX_PRIOR],
-        optimizeDocConcentration=False,
-        learningOffset=1.0,
-        seed=seed,
-        topicDistributionCol="mix",
-    ).fit(documents)
-    names = F.lit(_topic_names(model.topicsMatrix().toArray(), vocabulary))
-    mixes = model.transform(documents).select(*_DOCUMENT, F.posexplode(vector_to_array("mix")).alias("topic", "share"))
-    # A day without any term of the vocabulary comes back as all zeros; nothing favours one topic there.
-    share = F.when(F.col("share") > 0, F.col("share")).otherwise(1 / topics)
-    return mixes.withColumns({"share": share, "top_words": names[F.col("topic")]})
-
-
-def _topic_names(term_weights: np.ndarray, vocabulary: list[str], count: int = 10) -> list[str]:
-    """For each topic, the terms that add most to its divergence from chat in general."""
-    in_topic = term_weights / term_weights.sum(axis=0)
-    in_general = term_weights.sum(axis=1, keepdims=True) / term_weights.sum()
-    salience = in_topic * np.log(in_topic / in_general)
-    leading = np.argsort(-salience, axis=0, kind="stable")[:count]
-    return [" ".join(vocabulary[index] for index in indices) for indices in leading.T]
+    terms = having(counts, "term")
+    entries = terms.groupBy(*_DOCUMENT, "slot").agg(F.sum("weight").alias("weight"))
+    bags = written(entries.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_list(F.struct("slot", "weight"))).alias("bag")))
+    silent = counts.groupBy(*_DOCUMENT).agg(F.count("term").alias("terms")).where(F.col("terms") == 0)
+    marks = F.lit(NO_TOPIC).alias("topic"), F.lit(1.0).alias("share"), F.lit("").alias("top_words")
+    silent = silent.select(*_DOCUMENT, *marks)
+
+    used = np.sort(terms.select("slot").distinct().toArrow()["slot"])
+    if not len(used):
+        return silent
+    weights = np.random.default_rng(seed).gamma(10, size=(len(used), topics))
+    for _ in range(passes):
+        credited = _fitted(bags, used, weights, per_slot=True).groupBy("slot")
+        totals = credited.agg(*[F.sum(F.col("credit")[topic]) for topic in range(topics)]).toArrow().sort_by("slot")
+        weights = np.column_stack(totals.columns[1:]) + _TERM_PRIOR
+
+    mixes = _fitted(bags, used, weights, per_slot=False).select(*_DOCUMENT, F.posexplode("mix").alias("topic", "share"))
+    return mixes.withColumn("top_words", F.lit(_topic_names(terms, used, weights))[F.col("topic")]).union(silent)
+
+
+def _fitted(bags: DataFrame, used: np.ndarray, weights: np.ndarray, per_slot: bool) -> DataFrame:
+    """Each document's ``mix`` under the topics' ``weights``, or else the ``credit`` that each slot gives the topics.
+
+    The functions are nested so that tasks get them by value and need not have this package installed.
+    """
+    chances = (weights / weights.sum(axis=0)).astype(np.float32)
+
+    def fit(documents: pa.RecordBatch, credits: np.ndarray) -> np.ndarray:
+        entries, sizes = documents["bag"].flatten(), documents["bag"].value_lengths().to_numpy()
+        rows, amounts = np.searchsorted(used, entries.field("slot")), entries.field("weight").to_numpy()
+        by_topic, amounts, firsts = chances[rows].T.copy(), amounts.astype(np.float32), np.cumsum(sizes) - sizes
+        mixes = np.ones((chances.shape[1], len(sizes)), np.float32)
+        for _ in range(_MIX_STEPS):
+            shares = by_topic * np.repeat(mixes, sizes, axis=1)
+            shares *= amounts / shares.sum(axis=0)
+            mixes = np.add.reduceat(shares, firsts, axis=1) + _MIX_PRIOR
+        for topic, credit in enumerate(shares):
+            np.add.at(credits[topic], rows, credit.astype(np.float64))
+        return (mixes / mixes.sum(axis=0, dtype=np.float64)).T
+
+    def as_lists(matrix: np.ndarray) -> pa.Array:
+        return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
+
+    def fit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        credits = np.zeros(chances.T.shape)
+        for batch in batches:
+            portion = np.cumsum(batch["bag"].value_lengths()) // _ENTRIES_AT_ONCE
+            for first, size in zip(*np.unique(portion, return_index=True, return_counts=True)[1:]):
+                documents = batch.slice(first, size)
+                mixes = fit(documents, credits)
+                if not per_slot:
+                    yield documents.drop_columns("bag").append_column("mix", as_lists(mixes))
+        if per_slot:
+            touched = credits.any(axis=0)
+            yield pa.record_batch({"slot": used[touched], "credit": as_lists(credits.T[touched])})
+
+    schema = "slot long, credit array<double>" if per_slot else "channel string, day date, mix array<double>"
+    return bags.mapInArrow(fit_all, schema)
+
+
+def _topic_names(terms: DataFrame, used: np.ndarray, weights: np.ndarray) -> list[str]:
+    """For each topic, the slots that add most to its divergence from chat in general, each by its heaviest term."""
+    in_topic = weights / weights.sum(axis=0)
+    salience = in_topic * np.log(in_topic * weights.sum() / weights.sum(axis=1, keepdims=True))
+    leading = used[np.argsort(-salience.round(9), axis=0, kind="stable")[:_TOP_WORDS]]
+    spellings = terms.where(F.col("slot").isin(np.unique(leading).tolist())).groupBy("slot", "term").sum("weight")
+    heaviest = dict(top_k(spellings, ["slot"], [F.desc("sum(weight)"), "term"], 1).select("slot", "term").collect())
+    return [" ".join(heaviest[slot] for slot in topic) for topic in leading.T.tolist()]

@@ -1,112 +1,79 @@
 """Explaining slang and emotes by the words that are used in the same way.
 
-A word is described by how much more often than chance each *glossary* word, one of the commonest, stands
-near it (positive pointwise mutual information). Projecting those profiles on their main directions gives
-word vectors, as in Levy and Goldberg, 2014. Spark counts and holds the profiles and the vectors; only the
-glossary's own profiles, a matrix of fixed size, are collected to find the directions.
+A term is described by how much more often than chance each other term stands near it (pointwise mutual
+information, made positive). Those profiles stay a table over all terms. Hashing gives every term a random direction, and adding up
+directions by profile makes vectors. Adding up the resulting vectors once more brings out what many contexts have in
+common, as in Chen et al., 2019. Nothing is collected or broadcast.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hubbub.functions import text
-from hubbub.operators.messages import having, without_stop_words
+from hubbub.operators.joins import skew_join
+from hubbub.operators.messages import without_stop_words
 from hubbub.operators.neighbours import nearest_neighbours
 from hubbub.scratch import written
 
-VECTOR_SCHEMA = "name string, vector array<float>"
-_WORDS_PER_MATRIX = 1_024
-
-
-def used_alike(
-    preprocessed: DataFrame,
-    stop_words: DataFrame,
-    count: int = 5,
-    min_uses: int = 10,
-    glossary_size: int = 1_000,
-    reach: int = 4,
-    dimensions: int = 32,
-) -> DataFrame:
-    """For every term with ``min_uses``, the ``count`` other such terms with the highest cosine ``similarity``."""
-    vectors = written(word_vectors(preprocessed, stop_words, min_uses, glossary_size, reach, dimensions))
+DIMENSIONS = 64
+
+# Raising the frequencies of contexts to this power keeps the rarest from looking the most telling.
+_SMOOTHING = 0.75
+
+
+def used_alike(preprocessed: DataFrame, stop_words: DataFrame, count: int = 5, min_uses: int = 10) -> DataFrame:
+    """For every term of `word_vectors`, the ``count`` others with the highest cosine ``similarity``.
+
+    At least nine in ten of the true nearest are found, at any size; see `nearest_neighbours`.
+    """
+    vectors = written(word_vectors(preprocessed, stop_words, min_uses))
     return nearest_neighbours(vectors, count).select(
         F.col("name").alias("word"), "place", F.col("neighbour").alias("related"), "similarity"
     )
 
 
-def word_vectors(
-    preprocessed: DataFrame, stop_words: DataFrame, min_uses: int, glossary_size: int, reach: int, dimensions: int
-) -> DataFrame:
-    """A ``vector`` for the ``name`` of every term with ``min_uses`` that stands near a glossary word somewhere.
+def word_vectors(preprocessed: DataFrame, stop_words: DataFrame, min_uses: int, reach: int = 4) -> DataFrame:
+    """A ``vector`` for the ``name`` of every term that is no stop word and was used ``min_uses`` times.
 
-    A text counts once however often it was sent, so that a pasted line does not define its words.
+    All terms serve as context, however rare, and so does the edge of a message, which describes the emotes that are
+    always sent alone. As context a text counts once however often it was sent, so a pasted line defines no word.
     """
-    texts = preprocessed.select("content").distinct()
-    sentences = written(texts.select(F.transform(text.pieces("content"), text.term).alias("terms")))
-    uses = sentences.select(F.explode("terms").alias("word")).groupBy("word").count()
-    vocabulary = written(without_stop_words(having(uses, "word").where(F.col("count") >= min_uses), stop_words))
-    commonest = vocabulary.orderBy(F.desc("count"), "word").limit(glossary_size)
-    glossary = written(commonest.select(F.posexplode(F.sort_array(F.collect_list("word"))).alias("entry", "word")))
-
-    profiles = written(
-        _neighbouring(sentences, reach)
-        .join(F.broadcast(glossary.toDF("context", "neighbour")), "neighbour")
-        .groupBy("word", "context")
-        .count()
-        .join(vocabulary, "word", "left_semi")
-        .groupBy("word")
-        .agg(F.collect_list(F.struct("context", "count")).alias("profile"))
-    )
-    known = profiles.join(F.broadcast(glossary), "word", "left_semi").toArrow().sort_by("word")
-    if not known.num_rows:
-        return preprocessed.sparkSession.createDataFrame([], VECTOR_SCHEMA)
-    return _projected(profiles, known, glossary_size, dimensions)
+    texts = preprocessed.groupBy("content").count()
+    sentences = written(texts.select(F.transform(text.pieces("content"), text.term).alias("terms"), "count"))
+    uses = sentences.select(F.explode("terms").alias("word"), "count").groupBy("word").agg(F.sum("count").alias("uses"))
+    wanted = without_stop_words(uses.where(F.col("uses") >= min_uses), stop_words).select("word")
+
+    profiles = written(_associations(written(_neighbouring(sentences, reach).groupBy("word", "context").count())))
+    direct = _summed(profiles.withColumn("signs", F.xxhash64("context")), lambda n: f"(getbit(signs, {n}) * 2 - 1)")
+    described = skew_join(profiles, wanted, ["word"], "left_semi")
+    shared = _summed(skew_join(described, direct.toDF("context", "vector"), ["context"]), lambda n: f"vector[{n}]")
+    return shared.toDF("name", "vector")
 
 
 def _neighbouring(sentences: DataFrame, reach: int) -> DataFrame:
-    """Each ``word`` with each ``neighbour`` at most ``reach`` places before or after it in its message."""
-    placed = sentences.select("terms", F.posexplode("terms").alias("index", "left"))
+    """Each ``word`` with each ``context`` at most ``reach`` places from it. An empty term ends every message."""
+    ended = sentences.select(F.array_append(F.array_compact("terms"), "").alias("terms"))
+    placed = ended.select("terms", F.posexplode("terms").alias("index", "left"))
     pairs = placed.select("left", F.explode(F.slice("terms", F.col("index") + 2, reach)).alias("right"))
-    both_ways = F.stack(F.lit(2), "left", "right", "right", "left").alias("word", "neighbour")
-    return having(pairs, "left", "right").select(both_ways)
+    return pairs.select(F.stack(F.lit(2), "left", "right", "right", "left").alias("word", "context"))
 
 
-def _projected(profiles: DataFrame, known: pa.Table, contexts: int, dimensions: int) -> DataFrame:
-    """Project all ``profiles`` on the main directions of the ``known`` ones.
+def _associations(pairs: DataFrame) -> DataFrame:
+    """Each pair's ``strength``: the logarithm of one plus its count over the count that chance would give it."""
+    totals = written(pairs.groupBy("word").agg(F.sum("count").alias("total")))
+    overall = totals.select(F.sum(F.pow("total", _SMOOTHING))).scalar()
+    counted = skew_join(skew_join(pairs, totals, ["word"]), totals.toDF("context", "as_context"), ["context"])
+    by_chance = F.col("total") * F.pow("as_context", _SMOOTHING) / overall
+    return counted.select("word", "context", F.log1p(F.col("count") / by_chance).alias("strength"))
 
-    The functions are nested so that tasks get them by value and need not have this package installed.
-    """
 
-    def counts_of(rows: pa.RecordBatch) -> np.ndarray:
-        cells = rows["profile"].flatten()
-        owners = np.repeat(np.arange(rows.num_rows), rows["profile"].value_lengths())
-        counts = np.zeros((rows.num_rows, contexts))
-        counts[owners, cells.field("context").to_numpy()] = cells.field("count").to_numpy()
-        return counts
-
-    def association(counts: np.ndarray) -> np.ndarray:
-        return unit_rows(np.log(np.maximum(counts / counts.sum(axis=1, keepdims=True) / chance, 1)))
-
-    def unit_rows(matrix: np.ndarray) -> np.ndarray:
-        return matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-12)
-
-    known_counts = counts_of(known.combine_chunks().to_batches()[0])
-    smoothed = (known_counts.sum(axis=0) + 1) ** 0.75
-    chance = smoothed / smoothed.sum()
-    known_profiles = association(known_counts)
-    directions = np.linalg.eigh(known_profiles.T @ known_profiles)[1][:, -dimensions:]
-
-    def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, _WORDS_PER_MATRIX):
-                rows = batch.slice(start, _WORDS_PER_MATRIX)
-                vectors = unit_rows(association(counts_of(rows)) @ directions).astype(np.float32)
-                yield pa.record_batch({"name": rows["word"], "vector": list(vectors)})
-
-    return profiles.mapInArrow(project, VECTOR_SCHEMA)
+def _summed(profiles: DataFrame, coordinate: Callable[[int], str]) -> DataFrame:
+    """For each ``word``, the sum by strength of its contexts' coordinates, as a ``vector`` of length 1."""
+    sums = F.array(*[F.expr(f"sum(strength * {coordinate(n)})") for n in range(DIMENSIONS)])
+    length = F.sqrt(F.aggregate("sums", F.lit(1e-24), lambda total, value: total + value * value))
+    unit = F.zip_with("sums", F.array_repeat(length, DIMENSIONS), lambda value, by: (value / by).cast("float"))
+    return profiles.groupBy("word").agg(sums.alias("sums")).select("word", unit.alias("vector"))

@@ -1,9 +1,9 @@
 """Nearest neighbours by cosine similarity, without comparing all pairs.
 
 Vectors are sorted by the sides of random hyperplanes on which they lie, which brings similar ones close
-together (Charikar, 2002), and compared within blocks of that order. Doing so in several independent orders
-finds nearly all true neighbours. Blocks are cut by position rather than by hash value, so they have the same
-size even if most vectors are alike. A table that fits in one block is searched exactly.
+together (Charikar, 2002), and compared within blocks of that order. Blocks are cut by position rather than by
+hash value, so they have the same size even if most vectors are alike. Independent orders are added until a
+sample of the rows, searched by brute force, shows that enough true neighbours have been found.
 """
 
 from __future__ import annotations
@@ -17,35 +17,68 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hubbub.functions.clock import floor_div
+from hubbub.operators.joins import stacked
 from hubbub.operators.ranking import numbered, top_k
+from hubbub.scratch import written
 
 _HYPERPLANES = 48
-# Each doubling of the number of blocks parts more neighbours, and this many more orders make up for it.
-_ORDERS_PER_DOUBLING = 3
+_FIRST_ORDERS = 6
+_PROBES = 256
 
 
-def nearest_neighbours(vectors: DataFrame, count: int, block_size: int = 2_048, seed: int = 1) -> DataFrame:
+def nearest_neighbours(
+    vectors: DataFrame, count: int, block_size: int = 2_048, recall: float = 0.95, seed: int = 1
+) -> DataFrame:
     """The ``count`` most similar others of each ``name``: its ``neighbour``, ``similarity`` and ``place``.
 
-    ``vectors`` has distinct names, each with a ``vector`` of length 1, and is read more than once.
+    ``vectors`` has distinct names, each with a ``vector`` of length 1, and is read more than once. At every size,
+    the search goes on until it has the share ``recall`` of the true neighbours of 256 rows drawn by hash.
     """
     n_rows = max(vectors.count(), 1)
     n_blocks = math.ceil(n_rows / block_size)
-    n_orders = 1 + _ORDERS_PER_DOUBLING * math.ceil(math.log2(n_blocks))
+    true = _probed(vectors, count).groupBy("name").agg(F.min("similarity").alias("bar"), F.count("*").alias("n"))
+    true = written(true)
+    needed = recall * (true.agg(F.sum("n")).first()[0] or 0)
 
-    lined_up = numbered(_with_signatures(vectors, n_orders, seed), ["order", "signature", "name"])
-    blocks = lined_up.select("name", "vector", floor_div((F.col("place") - 1) * n_blocks, n_rows).alias("block"))
-    found = _best_in_blocks(blocks, count).groupBy("name", "neighbour").agg(F.max("similarity").alias("similarity"))
-    return top_k(found, ["name"], [F.desc("similarity"), "neighbour"], count)
+    found, orders = [], range(min(_FIRST_ORDERS, 2 * n_blocks - 1))
+    while True:
+        lined_up = numbered(_with_signatures(vectors, orders, seed), ["order", "signature", "name"])
+        blocks = lined_up.select("name", "vector", floor_div((F.col("place") - 1) * n_blocks, n_rows).alias("block"))
+        best = written(_best(stacked([*found, _best_in_blocks(blocks, count)]), count))
+        if best.join(true, "name").where(F.col("similarity") >= F.col("bar") - 1e-5).count() >= needed:
+            return best
+        found, orders = [best], range(orders.stop, 2 * orders.stop)
 
 
-def _with_signatures(vectors: DataFrame, n_orders: int, seed: int) -> DataFrame:
+def _best(pairs: DataFrame, count: int) -> DataFrame:
+    distinct = pairs.groupBy("name", "neighbour").agg(F.max("similarity").alias("similarity"))
+    return top_k(distinct, ["name"], [F.desc("similarity"), "neighbour"], count)
+
+
+def _probed(vectors: DataFrame, count: int) -> DataFrame:
+    """The true neighbours of a fixed number of rows, which every task compares with all of its own."""
+    probes = vectors.orderBy(F.xxhash64("name"), "name").limit(_PROBES).toArrow()
+    names, asked = probes["name"].to_numpy(), np.array(probes["vector"].to_pylist())
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            similarity = asked @ rows["vector"].flatten().to_numpy().reshape(rows.num_rows, -1).T
+            other = np.argsort(-similarity, axis=1)[:, : count + 1]
+            own, other = np.repeat(np.arange(len(names)), other.shape[1]), other.ravel()
+            columns = [names[own], rows["name"].take(other), similarity[own, other]]
+            yield pa.record_batch(columns, ["name", "neighbour", "similarity"])
+
+    pairs = vectors.mapInArrow(compare, "name string, neighbour string, similarity double")
+    return _best(pairs.where(F.col("name") != F.col("neighbour")), count)
+
+
+def _with_signatures(vectors: DataFrame, orders: range, seed: int) -> DataFrame:
     """Each row once per ``order``, with a ``signature`` that has one bit for each of the order's hyperplanes."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             matrix = rows["vector"].flatten().to_numpy().reshape(rows.num_rows, -1)
-            for order in range(n_orders):
+            for order in orders:
                 planes = np.random.default_rng([seed, order]).normal(size=(matrix.shape[1], _HYPERPLANES))
                 signature = (matrix @ planes > 0) @ (1 << np.arange(_HYPERPLANES))
                 columns = [rows["name"], rows["vector"], np.full(rows.num_rows, order), signature]

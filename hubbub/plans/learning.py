@@ -65,7 +65,8 @@ def cluster_channels(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel's mix of topics per day, with the words that mark each topic.
 
-    Twenty topics are learned from all chat without labels. They come out as languages and as subjects.
+    Twenty topics are learned from all chat without labels. They come out as languages and as subjects. A day without
+    any term has the single topic -1.
     """
     return topic_mixes(stored_words(spark, data_dir))
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 import random
 from collections import Counter, defaultdict
 from datetime import timedelta
-from itertools import islice
+from itertools import batched, islice
 
 import numpy as np
 import pytest
@@ -17,13 +17,16 @@ from pyspark.sql import functions as F
 from hubbub.models.category import classify_hours
 from hubbub.models.channel_kinds import channel_kinds
 from hubbub.models.suggestions import suggest_channels
-from hubbub.models.topics import topic_mixes
+from hubbub.models.topics import NO_TOPIC, topic_mixes
 from hubbub.models.volume import estimate_viewers, forecast_words
-from hubbub.models.word_neighbours import used_alike
+from hubbub.models.word_neighbours import used_alike, word_vectors
 from hubbub.operators.messages import preprocess, words
+from hubbub.operators.neighbours import nearest_neighbours
 from hubbub.plans import learning
 from hubbub.plans.learning import TRAINING_CUTOFF as CUTOFF
 from hubbub.plans.workspace import chat_and_polls
+from hubbub.scratch import written
+from hubbub.sources.tables import read_table
 from tests.helpers import at, floor_time, frame, pieces, records_of, rows_of, stored
 
 
@@ -190,19 +193,45 @@ def test_topics_recover_the_themes(themed_chat):
     for row in records_of(topic_mixes(words(themed_chat, None), topics=3)):
         mixes[row.channel].append(row)
     assert all(sum(row.share for row in mix) == pytest.approx(1) for mix in mixes.values())
-    assert [row.share for row in mixes.pop("mute")] == pytest.approx([1 / 3] * 3)
+    assert [(row.topic, row.top_words) for row in mixes.pop("mute")] == [(NO_TOPIC, "")]
     for channel, mix in mixes.items():
         main = max(mix, key=lambda row: row.share)
         assert main.share > 0.7 and {word[0] for word in main.top_words.split()} == {channel[0]}
 
 
-def test_words_are_related_within_their_theme_even_outside_the_glossary(spark, themed_chat):
+def test_words_are_related_within_their_theme(spark, themed_chat):
     stop_words = frame(spark, [("gg",)], "word string")
-    found = records_of(used_alike(themed_chat, stop_words, count=3, glossary_size=30, dimensions=4))
+    found = records_of(used_alike(themed_chat, stop_words, count=3))
     assert Counter(row.word for row in found) == {"lol": 3, **{f"{theme}{n}": 3 for theme in "abc" for n in range(12)}}
     assert all(row.word != row.related and row.word[0] == row.related[0] for row in found if row.word != "lol")
 
 
+def test_a_small_community_with_rare_words_gets_its_topic_and_its_related_words(spark):
+    dice, rows = random.Random(5), []
+    for theme in "abc":
+        spoken = dice.sample([f"{theme}{n}" for n in range(1_800)] * 20, 36_000)
+        rows += [(at(), f"{theme}{n % 20}", "ann", " ".join(some)) for n, some in enumerate(batched(spoken, 6))]
+    slang = [f"z{n}" for n in range(12)]
+    lines = [" ".join(some) for _ in range(5) for some in batched(dice.sample(slang, 12), 4)]
+    chat = preprocess(frame(spark, rows + [(at(), room, "ann", line) for room in ("z1", "z2") for line in lines]))
+
+    mix = records_of(topic_mixes(words(chat, None)).where("channel = 'z1'"))
+    assert set(max(mix, key=lambda row: row.share).top_words.split()) <= set(slang)
+    related = records_of(used_alike(chat, frame(spark, [], "word string")))
+    assert len({row.word for row in related}) == 3 * 1_800 + len(slang)
+    assert {row.related for row in related if row.word in slang} <= set(slang)
+
+
+def test_nine_in_ten_of_the_true_neighbours_of_real_words_are_found(spark, sample_dir):
+    chat = preprocess(read_table(spark, sample_dir, "chat_messages"))
+    vectors = written(word_vectors(chat, read_table(spark, sample_dir, "stop_words"), min_uses=10))
+    names, matrix = zip(*rows_of(vectors))
+    nearest = np.argsort(-np.array(matrix) @ np.array(matrix).T)[:, 1:6]
+    true = {(name, names[other]) for name, others in zip(names, nearest) for other in others}
+    found = rows_of(nearest_neighbours(vectors, 5, block_size=128).select("name", "neighbour"))
+    assert len(true & set(found)) >= 0.9 * len(true) > 4_000
+
+
 @pytest.mark.parametrize("plan", [learning.chat_topics, learning.related_words, learning.cluster_channels])
 def test_unsupervised_models_give_finite_values_on_awkward_chat(spark, awkward_dir, plan):
     values = [value for row in rows_of(plan(spark, awkward_dir)) for value in row]
