@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hubbub.operators.graphs import bipartite_core, connected_components
 from hubbub.operators.messages import having
-from hubbub.operators.overlap import overlapping_channels
+from hubbub.operators.overlap import overlapping_channels, spanning_links
 from hubbub.scratch import written
 
 
@@ -40,8 +40,7 @@ def similar_audiences(messages: DataFrame, min_similarity: Fraction = Fraction(1
 def communities(messages: DataFrame, min_shared: int = 5, min_similarity: Fraction = Fraction(1, 20)) -> DataFrame:
     """Each channel's community: all channels that it reaches over links of overlapping audiences."""
     audience = written(memberships(messages))
-    links = overlapping_channels(audience, min_shared, min_similarity)
-    linked = connected_components(links.select(F.col("channel_a").alias("src"), F.col("channel_b").alias("dst")))
+    linked = connected_components(spanning_links(audience, min_shared, min_similarity))
     return (
         audience.select("channel")
         .distinct()

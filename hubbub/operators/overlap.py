@@ -9,12 +9,13 @@ authors set aside are then looked up for the pairs found, which makes every coun
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hubbub.operators.joins import skew_join
+from hubbub.operators.joins import skew_join, stacked
 from hubbub.operators.ranking import top_k
 from hubbub.scratch import written
 
@@ -31,11 +32,13 @@ def overlapping_channels(
     min_similarity: Fraction = Fraction(0),
     ordinary_reach: int = ORDINARY_REACH,
     min_size: int = 0,
+    paired_reach: float = math.inf,
 ) -> DataFrame:
     """Pairs of channels with ``min_shared`` authors in common and a Jaccard similarity of ``min_similarity``.
 
     ``memberships`` has distinct rows of channel and author, without nulls, and is read several times.
-    Only channels with ``min_size`` authors take part.
+    Only channels with ``min_size`` authors take part. A pair may be left out if every author that it shares is
+    in more than ``paired_reach`` channels.
     Returns channel_a < channel_b, their audience sizes size_a and size_b, shared, and similarity.
     """
 
@@ -54,10 +57,10 @@ def overlapping_channels(
         .groupBy("channel")
         .agg(F.sort_array(F.collect_list(F.struct("reach", "author")), asc=False).alias("aside"))
     )
-    too_few_to_qualify = F.filter("aside", lambda _, index: ~enough(index + 1, F.col("size")))
+    unpaired = F.filter("aside", lambda one, index: ~enough(index + 1, F.col("size")) | (one["reach"] > paired_reach))
     sizes = memberships.groupBy("channel").agg(F.count("*").alias("size"))
     large_enough = sizes.where(F.col("size") >= max(min_size, min_shared))
-    channels = written(large_enough.join(widest, "channel", "left").withColumn("aside", too_few_to_qualify))
+    channels = written(large_enough.join(widest, "channel", "left").withColumn("aside", unpaired))
 
     not_set_aside = F.col("aside").isNull() | ~F.array_contains("aside.author", F.col("author"))
     pairs = _count_common_authors(skew_join(roaming, channels, ["channel"], "left_semi", not_set_aside))
@@ -78,6 +81,41 @@ def overlapping_channels(
     )
 
 
+def spanning_links(memberships: DataFrame, min_shared: int, min_similarity: Fraction) -> DataFrame:
+    """Enough of the pairs of `overlapping_channels`, as ``src`` and ``dst``, to connect the same channels.
+
+    A few bots that are everywhere link all small channels with each other. So channels are classed by their
+    *ubiquitous* authors, those who alone would make more pairs than there are memberships. If these link a channel
+    to any member of a class, they link it to the smallest member too. It is therefore enough to pair the smallest
+    members of the classes, and to give each channel one link to the best of those. The pairs that share some other
+    author are found as usual.
+    """
+    ubiquitous = max(math.isqrt(memberships.count()), ORDINARY_REACH)
+    usual = overlapping_channels(memberships, min_shared, min_similarity, paired_reach=ubiquitous)
+    usual = usual.select(F.col("channel_a").alias("src"), F.col("channel_b").alias("dst"))
+
+    bots = memberships.groupBy("author").count().where(F.col("count") > ubiquitous)
+    by_channel = skew_join(memberships, bots, ["author"], "left").groupBy("channel")
+    own_bots = F.sort_array(F.collect_list(F.when(F.col("count").isNotNull(), F.col("author"))))
+    classed = by_channel.agg(own_bots.alias("bots"), F.count("*").alias("size")).where(F.size("bots") >= min_shared)
+    classed = written(classed)
+    if classed.isEmpty():
+        return usual
+    smallest = classed.groupBy("bots").agg(F.min(F.struct("size", "channel")).alias("smallest"))
+    classes = written(smallest.select(F.col("smallest").alias("channel"), F.explode("bots").alias("author")))
+    pairs = written(overlapping_channels(classes, min_shared).select("channel_a", "channel_b", "shared"))
+    with_itself = smallest.select("smallest", F.col("smallest").alias("other"), F.size("bots").alias("shared"))
+    ties = stacked([pairs.toDF("smallest", "other", "shared"), pairs.toDF("other", "smallest", "shared"), with_itself])
+
+    # The condition on similarity, solved for the size that a channel may have to be linked with the other.
+    above, below = min_similarity.as_integer_ratio()
+    ties = ties.withColumn("room", F.col("shared") * (above + below) - F.col("other.size") * above)
+    between = ties.where(F.col("smallest.size") * above <= F.col("room")).select("smallest.channel", "other.channel")
+    best = ties.groupBy("smallest").agg(F.max(F.struct("room", "other")).alias("best")).join(smallest, "smallest")
+    attached = skew_join(classed, best, ["bots"]).where(F.col("size") * above <= F.col("best.room"))
+    return usual.union(between).union(attached.select("channel", "best.other.channel"))
+
+
 def _count_common_authors(prefixes: DataFrame) -> DataFrame:
     """Count the authors of each pair. One who is still in many channels is cut into a grid of tiles."""
     tiles = F.ceil(F.col("reach") / _TILE_WIDTH)

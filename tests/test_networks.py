@@ -15,6 +15,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from hubbub.analytics.audiences import communities
 from hubbub.operators import overlap
 from hubbub.operators.graphs import bipartite_core, cohesive_groups, connected_components, page_rank
 from hubbub.plans import people
@@ -69,6 +70,32 @@ def test_bots_in_every_channel_are_never_paired_but_still_count(spark, monkeypat
     assert paired[0].count() == 2
 
 
+@pytest.mark.parametrize(("n_bots", "min_similarity"), [(5, Fraction(1, 20)), (7, Fraction(1, 3)), (10, Fraction(1, 2))])
+def test_communities_are_exact_however_many_bots_are_everywhere(spark, n_bots, min_similarity):
+    dice, audiences = random.Random(n_bots), {}
+    for number in range(200):
+        own = {f"own{number}_{n}" for n in range(dice.choice([1, 3, 6, 12, 90]))}
+        nearby = {f"fan{number // 6}_{n}" for n in range(8) if dice.random() < 0.5}
+        audiences[f"c{number:03d}"] = own | nearby | {f"bot{n}" for n in range(n_bots) if dice.random() < 0.7}
+    community = {channel: channel for channel in audiences}
+    for (a, x), (b, y) in combinations(audiences.items(), 2):
+        if len(x & y) >= max(5, min_similarity * len(x | y)):
+            low, high = sorted([community[a], community[b]])
+            community = {channel: low if name == high else name for channel, name in community.items()}
+    sizes = Counter(community.values())
+    assert 1 < len(sizes) < 190
+    ties = frame(spark, [(channel, author) for channel in audiences for author in audiences[channel]], TIES)
+    assert rows_of(communities(ties, 5, min_similarity)) == [(*pair, sizes[pair[1]]) for pair in community.items()]
+
+
+def test_bots_that_link_all_channels_cost_one_link_each(spark):
+    ties = spark.range(20_000).select(
+        F.concat(F.lit("c"), "id").alias("channel"), F.explode(F.lit([f"b{n}" for n in range(6)])).alias("author")
+    )
+    links = rows_of(overlap.spanning_links(ties, 5, Fraction(1, 20)))
+    assert len(links) <= 20_001 and set(links) == {(f"c{n}", "c0") for n in range(20_000)}
+
+
 def test_components_follow_chains_of_any_length(spark):
     chain = [f"n{number:03d}" for number in random.Random(1).sample(range(400), 400)]
     edges = [*pairwise(chain), *[("hub", f"leaf{number}") for number in range(50)], ("x", "y"), ("y", "x"), ("z", "z")]
