@@ -23,6 +23,14 @@ _ENVELOPE_SCHEMA = StructType(
 )
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
 
+# The reader would respell numbers, so they are passed to it as strings between two seals. The second pattern matches
+# everything up to the next number that is a value, skipping strings, and then that number.
+_VALUE_IS_NO_STRING = r'"\s*+:\s*+[-\d\[{]'
+_UP_TO_A_NUMBER = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,\]}])"
+)
+
 
 def to_payload() -> Column:
     """The JSON text of the message in the columns ts, channel, author and content. Nulls are written out."""
@@ -37,6 +45,8 @@ def parse_sealed(payload: Column) -> Column:
     after the payload shows, in a single parse, that the payload was one whole value and nothing more.
     """
     text = F.try_validate_utf8(payload.cast("string"))
+    with_sealed_numbers = F.regexp_replace(text, _UP_TO_A_NUMBER, f'$1"{_SEAL}$2{_SEAL}"')
+    text = F.when(text.rlike(_VALUE_IS_NO_STRING), with_sealed_numbers).otherwise(text)
     envelope = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":"."}}]}}'))
     return F.from_json(envelope, _ENVELOPE_SCHEMA, _STRICT_JSON)
 
@@ -48,3 +58,8 @@ def unseal(parsed: Column) -> Column:
     """
     message, seal = F.get(parsed[_SEAL], 0), F.get(parsed[_SEAL], 1)[_SEAL]
     return F.when(seal.isNotNull() & parsed["fault"].isNull(), message)
+
+
+def field_text(field: Column) -> Column:
+    """A field of the `unseal`ed message, with every number in it spelled as it was in the payload."""
+    return F.when(field.contains(_SEAL), F.regexp_replace(field, f'"?{_SEAL}([^s]+){_SEAL}"?', "$1")).otherwise(field)

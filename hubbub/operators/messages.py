@@ -32,7 +32,7 @@ def decode(records: DataFrame) -> DataFrame:
     message = F.col("_message")
     fields = F.struct(
         parse_utc(message["timestamp"]).alias("ts"),
-        *[message[name].alias(name) for name in ("channel", "author", "content")],
+        *[wire.field_text(message[name]).alias(name) for name in ("channel", "author", "content")],
         message.isNotNull().alias("is_object"),
     )
     # Exploding one element keeps the optimizer from copying an expression into each later use or filter.

@@ -25,6 +25,15 @@ def records(spark, payloads):
     return frame(spark, enumerate(payloads), "id int, payload binary")
 
 
+def test_numbers_keep_their_spelling(spark):
+    numbers = ["12345678.5", "3.14159265358979323846", "1e400", "-0", "1.50", "1E-4", "9" * 40]
+    texts = {number: number for number in numbers}
+    texts['[1.10, {"a\\" 2": 2e3}, "3", true]'] = '[1.10,{"a\\" 2":2e3},"3",true]'
+    texts |= {'"say \\":1.0, ok"': 'say ":1.0, ok'} | dict.fromkeys(["01", "1.", "-", "1 2", "{1: 2}", "+1"])
+    payloads = [f'{{"extra": 0.10, "content" : {value} }}'.encode() for value in texts]
+    assert rows_of(decode(records(spark, payloads)).select("id", "content")) == list(enumerate(texts.values()))
+
+
 def test_only_one_whole_object_is_a_message(spark):
     whole = payload(at(), "room", "ann", "hi")
     reasons = {
