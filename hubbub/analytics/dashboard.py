@@ -20,8 +20,14 @@ def word_count_series(wordcount: DataFrame) -> DataFrame:
 
 
 def recent_word_counts(wordcount: DataFrame, now: datetime | None = None, span: timedelta = RECENT) -> DataFrame:
-    """The series from ``span`` before ``now`` to ``now``, both included. ``now`` defaults to the newest minute."""
-    end = wordcount.select(F.max("ts")).scalar() if now is None else F.lit(now)
+    """The series from ``span`` before ``now`` to ``now``, both included. ``now`` defaults to the newest minute.
+
+    That minute is looked up first, so the scan gets a literal range. Pass a store's `latest_history` to skip old days.
+    """
+    if now is None:
+        end = F.timestamp_micros(F.lit(wordcount.agg(F.max(F.unix_micros("ts"))).collect()[0][0] or 0))
+    else:
+        end = F.lit(now)
     return word_count_series(wordcount.where(F.col("ts").between(shifted(end, -span), end)))
 
 

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from argparse import Namespace
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import SparkSession
 
-from hubbub.analytics.dashboard import recent_word_counts, user_table, word_count_series, word_table
+from hubbub.analytics.dashboard import RECENT, recent_word_counts, user_table, word_count_series, word_table
 from hubbub.cli import options
 from hubbub.cli.options import Commands, option, result_options, store_options
 from hubbub.jobs import store_upkeep
@@ -36,13 +35,17 @@ def tables(spark: SparkSession, args: Namespace) -> None:
 )
 def dashboard(spark: SparkSession, args: Namespace) -> None:
     """Compute one of the dashboard's panels."""
-    panel, table = {
-        "series": (word_count_series, WORDCOUNT),
-        "recent": (partial(recent_word_counts, now=args.now), WORDCOUNT),
-        "words": (word_table, WORDFREQ),
-        "users": (user_table, MSGPERUSER),
-    }[args.panel]
-    options.emit(panel(options.store_of(spark, args).history(table)), args)
+    store = options.store_of(spark, args)
+    match args.panel:
+        case "series":
+            panel = word_count_series(store.history(WORDCOUNT))
+        case "recent":
+            panel = recent_word_counts(store.latest_history(WORDCOUNT, RECENT, args.now), args.now)
+        case "words":
+            panel = word_table(store.history(WORDFREQ))
+        case _:
+            panel = user_table(store.history(MSGPERUSER))
+    options.emit(panel, args)
 
 
 @commands.taking(

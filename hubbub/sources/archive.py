@@ -2,21 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Iterator, Mapping
 from dataclasses import dataclass
-from datetime import date
-from urllib.parse import unquote
+from datetime import date, timedelta
+from functools import partial, reduce
+from itertools import batched
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from hubbub.functions.clock import on_days
+from hubbub.functions.clock import DAY, micros, on_days
 from hubbub.session import side_by_side
 from hubbub.sources import tables
 from hubbub.sources.files import Location, read_files, read_folder
-from hubbub.sources.versioned import NULL_PARTITION, Partitioning, Snapshot, VersionedTable, by_day
+from hubbub.sources.versioned import NULL_PARTITION, Snapshot, VersionedTable, by_day
+
+# Stands for the top folder of an archive whose files are not filed by day.
+_UNFILED = ""
+_DAYS_PER_COMPACTION = 16
 
 
 @dataclass(frozen=True)
@@ -47,33 +53,41 @@ class Archive:
     """Appended files, plus the days that have been rewritten.
 
     Any Parquet file or folder with the layout's columns is an archive. A rewrite takes the place of the
-    appended files that it has read, and of no others, so a stream may go on appending meanwhile.
+    appended files that it has read, and of no others, so a stream may go on appending meanwhile. Their names are
+    kept day by day, and only those of the days in hand are ever looked at. ``keep_versions`` is as for a
+    `VersionedTable`.
     """
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout):
+    def __init__(self, spark: SparkSession, path: str, layout: Layout, keep_versions: int | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.layout = layout
+        self._by_day = by_day(layout.time_column)
+        self._rewritten = VersionedTable(spark, self.path, layout.schema, self._by_day, keep_versions)
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """All rows, or those of some days. Files that a stream has not committed are left out."""
-        snapshot = self._rewritten().snapshot()
-        wanted = None if days is None else [day.isoformat() for day in days]
-        if snapshot.version:
-            files = [file for file in self._live_files(snapshot) if wanted is None or _day_of(file) in (None, *wanted)]
-            rows = snapshot.read(wanted).unionByName(self._read_files(files))
-        else:
-            rows = self._appended()
-        if days is None:
-            return rows.drop("day")
-        if "day" in rows.columns:
-            return rows.where(F.col("day").cast("string").isin(wanted)).drop("day")
-        return rows.where(on_days(self.layout.time_column, days))
+        snapshot, wanted = self._rewritten.snapshot(), _names_of(days)
+        rows = self._appended(wanted) if not snapshot.version else self._current(snapshot, wanted)
+        return rows if days is None else rows.where(on_days(self.layout.time_column, days))
+
+    def around(self, rows: DataFrame, margin: timedelta = timedelta()) -> DataFrame:
+        """At least the archived rows within ``margin`` of the time of any of ``rows``, reading little else."""
+        time, reach = F.col(self.layout.time_column), micros(margin)
+        by_days = rows.where(time.isNotNull()).groupBy(self._by_day.value)
+        ends = by_days.agg(F.unix_micros(F.min(time)) - reach, F.unix_micros(F.max(time)) + reach).collect()
+        days = {day for _, first, last in ends for day in range(first // micros(DAY), last // micros(DAY) + 1)}
+        spans = [time.between(*(F.timestamp_micros(F.lit(end)) for end in span)) for _, *span in ends] or [F.lit(False)]
+        while len(spans) > 1:
+            spans = [reduce(or_, two) for two in batched(spans, 2)]
+        return self.read([date(1970, 1, 1) + day * DAY for day in days]).where(spans[0])
 
     def days(self) -> list[date]:
-        """The days that have rows, in order. Only files that are not filed by day are opened."""
-        snapshot = self._rewritten().snapshot()
-        days = {*snapshot.manifest.folders, *self._days_in(self._live_files(snapshot))}
+        """The days that have rows, in order. No file is opened for a day that has been rewritten."""
+        snapshot = self._rewritten.snapshot()
+        known = snapshot.manifest.folders.keys()
+        appended = self._unabsorbed(snapshot, [folder for folder in self._folders(None) if folder not in known])
+        days = {*known, *self._by_day.values_in(appended)}
         return sorted(date.fromisoformat(day) for day in days - {NULL_PARTITION})
 
     def has_streamed_batches(self) -> bool:
@@ -86,12 +100,20 @@ class Archive:
 
     def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
         """A writer that appends each row of a stream exactly once."""
-        writer = rows.withColumn("day", self._by_day().value).writeStream
+        writer = rows.withColumn("day", self._by_day.value).writeStream
         return writer.format("parquet").outputMode("append").partitionBy("day").option("path", self.path)
 
+    def append(self, rows: DataFrame) -> None:
+        """Add rows as new files, sorted by time. An archive that a `stream_writer` fills would hide them."""
+        if self._has_log():
+            raise ValueError(f"{self.path} belongs to a stream writer.")
+        filed = rows.withColumn("day", self._by_day.value).hint("rebalance", "day")
+        filed = filed.sortWithinPartitions("day", self.layout.time_column)
+        filed.write.mode("append").partitionBy("day").parquet(self.path)
+
     def replace_days(self, rows: DataFrame, days: Collection[date]) -> None:
         """Make ``rows`` the whole content of ``days`` in one step. Other days stay as they are."""
-        self._replace(rows, {day.isoformat() for day in days})
+        self._rewrite(_names_of(days), lambda _: rows)
 
     def take_over(self, rows: DataFrame) -> None:
         """Bring in a table written elsewhere, as the whole content of the days on which it has rows."""
@@ -99,83 +121,122 @@ class Archive:
         if missing := [field.name for field in fields if field.name not in rows.columns]:
             raise ValueError(f"{self.layout.name} needs the columns {missing}, but the table has {rows.columns}")
         typed = rows.select(*[F.col(field.name).cast(field.dataType) for field in fields])
-        self._replace(typed, set(self._by_day().values_in(typed)))
+        self._rewrite(self._by_day.values_in(typed), lambda _: typed)
 
-    def compact(self) -> None:
-        """Rewrite the days that have appended files as few files each.
+    def compact(self, days: Collection[date] | None = None) -> None:
+        """Rewrite the days that have appended files, or those of them that are given, as few files each.
 
         The new files count only once every day's rows have been counted in them and found complete, so a
-        run that stops or fails leaves the archive as it was. A day's files are as large as
+        run that stops or fails leaves its days as they were. A day's files are as large as
         ``spark.sql.adaptive.advisoryPartitionSizeInBytes`` says.
         """
-        snapshot = self._rewritten().snapshot()
-        files = self._live_files(snapshot)
-        if not files:
-            return
-        days = self._days_in(files) if snapshot.version else None
-        rows = snapshot.read(days).unionByName(self._read_files(files))
-
-        def check(written: DataFrame) -> None:
-            expected, found = side_by_side(self.spark, self._rows_per_day, [rows, written])
-            if found != expected:
-                raise RowCountMismatch(f"{self.path}: expected {expected} rows per day, but wrote {found}")
-
-        snapshot.replace(rows, partitions=days, absorbs=[_file_id(file) for file in files], check=check)
-
-    def stale_paths(self) -> list[str]:
+        for folders in batched(self._folders(_names_of(days)), _DAYS_PER_COMPACTION):
+            snapshot = self._rewritten.snapshot()
+            if files := self._live_files(snapshot, folders):
+                appended = self._read_files(files)
+                touched = self._by_day.values_in(appended) if _UNFILED in files and snapshot.version else list(files)
+                rows = snapshot.read(touched).unionByName(appended)
+                snapshot.replace(rows, partitions=touched, absorbs=files, check=partial(self._check_counts, rows))
+
+    def remove_rows(self, matching: Callable[[DataFrame], DataFrame], others: Callable[[DataFrame], DataFrame]) -> None:
+        """Rewrite each day that has ``matching`` rows with only the ``others``."""
+        if _UNFILED in self._folders(None):
+            self.compact()
+        if days := self._by_day.values_in(matching(self.read())):
+            self._rewrite(days, others)
+
+    def hand_over(self, days: Collection[date], receipt: str, receive: Callable[[DataFrame], None]) -> None:
+        """Pass the rows of ``days`` to ``receive``. If that returns, drop them and note the ``receipt`` in one step."""
+
+        def emptied(rows: DataFrame) -> DataFrame:
+            receive(rows)
+            return rows.limit(0)
+
+        if _UNFILED in self._folders(None):
+            self.compact()
+        self._rewrite(_names_of(days), emptied, receipt)
+
+    def receipts(self) -> list[str]:
+        """The receipts of all completed calls of `hand_over`."""
+        return list(self._rewritten.snapshot().manifest.progress)
+
+    def stale_paths(self) -> Iterator[str]:
         """Files and folders that rewrites have replaced. They may be removed while no job uses the archive."""
-        absorbed = set(self._rewritten().snapshot().manifest.absorbed)
-        files = [file for file in self._appended_files() if _file_id(file) in absorbed]
-        return files + self._rewritten().stale_folders()
-
-    def _replace(self, rows: DataFrame, days: set[str]) -> None:
-        snapshot = self._rewritten().snapshot()
-        files = self._live_files(snapshot)
-        if any(_day_of(file) is None for file in files):
+        snapshot = self._rewritten.snapshot()
+        for folder in snapshot.manifest.absorbed:
+            place = self._location(folder)
+            yield from (f"{place.path}/{name}" for name in sorted(snapshot.absorbed(folder).intersection(place.names())))
+        yield from self._rewritten.stale_folders()
+
+    def _rewrite(self, days: Collection[str], change: Callable[[DataFrame], DataFrame], receipt: str = "") -> None:
+        snapshot = self._rewritten.snapshot()
+        files = self._live_files(snapshot, self._folders(days))
+        if _UNFILED in files:
             raise ValueError(f"{self.path} has files that are not filed by day; compact it first.")
-        snapshot.replace(rows, partitions=days, absorbs=[_file_id(file) for file in files if _day_of(file) in days])
-
-    def _days_in(self, files: Collection[str]) -> set[str]:
-        unfiled = [file for file in files if _day_of(file) is None]
-        found = self._by_day().values_in(self._read_files(unfiled)) if unfiled else []
-        return {*found, *map(_day_of, files)} - {None}
-
-    def _by_day(self) -> Partitioning:
-        return by_day(self.layout.time_column)
-
-    def _rewritten(self) -> VersionedTable:
-        return VersionedTable(self.spark, self.path, self.layout.schema, self._by_day())
-
-    def _appended(self) -> DataFrame:
-        return read_folder(self.spark, self.layout.schema, self.path)
-
-    def _appended_files(self) -> list[str]:
-        return sorted(unquote(uri) for uri in self._appended().inputFiles())
-
-    def _live_files(self, snapshot: Snapshot) -> list[str]:
-        absorbed = set(snapshot.manifest.absorbed)
-        return [file for file in self._appended_files() if _file_id(file) not in absorbed]
-
-    def _read_files(self, paths: Collection[str]) -> DataFrame:
+        rows = change(snapshot.read(days).unionByName(self._read_files(files)))
+        snapshot.replace(rows, partitions=days, absorbs=files, delivery=(receipt, 0) if receipt else None)
+
+    def _current(self, snapshot: Snapshot, days: Collection[str] | None) -> DataFrame:
+        return snapshot.read(days).unionByName(self._unabsorbed(snapshot, self._folders(days)))
+
+    def _unabsorbed(self, snapshot: Snapshot, folders: Collection[str]) -> DataFrame:
+        """The appended rows that no rewrite has taken over. Spark itself lists the folders that none has touched."""
+        touched = [folder for folder in folders if folder in snapshot.manifest.absorbed]
+        untouched = [folder for folder in folders if folder not in snapshot.manifest.absorbed]
+        rows = self._read_files(self._live_files(snapshot, touched))
+        return rows.unionByName(self._appended(untouched)) if untouched else rows
+
+    def _folders(self, days: Collection[str] | None) -> list[str]:
+        """The folders of appended files that may hold the given days: the days' own, or the archive's top."""
+        found = {name[4:] if name.startswith("day=") else _UNFILED for name in self._visible(_UNFILED)}
+        return sorted(found if days is None else found & {*days, _UNFILED})
+
+    def _location(self, folder: str) -> Location:
+        return Location(self.spark, self.path if folder == _UNFILED else f"{self.path}/day={folder}")
+
+    def _visible(self, folder: str) -> set[str]:
+        return {name for name in self._location(folder).names() if not name.startswith(("_", "."))}
+
+    def _has_log(self) -> bool:
+        return Location(self.spark, f"{self.path}/_spark_metadata").exists()
+
+    def _appended(self, days: Collection[str] | None) -> DataFrame:
+        """At least the appended rows of the given days. A stream's log, if there is one, says which files count."""
+        if days is not None and not self._has_log() and _UNFILED not in (folders := self._folders(days)):
+            return read_files(self.spark, self.layout.schema, [self._location(day).path for day in folders])
+        rows = read_folder(self.spark, self.layout.schema, self.path)
+        if days is not None and "day" in rows.columns:
+            rows = rows.where(F.coalesce(F.col("day").cast("string"), F.lit(NULL_PARTITION)).isin(list(days)))
+        return rows.drop("day")
+
+    def _live_files(self, snapshot: Snapshot, folders: Collection[str]) -> dict[str, set[str]]:
+        """By folder, the names of the appended files that are committed and that no rewrite has taken over."""
+        files = {folder: names - snapshot.absorbed(folder) for folder in folders if (names := self._visible(folder))}
+        if any(files.values()) and self._has_log():
+            name = F.col("_metadata.file_name")
+            listed = self._appended(files).select(name).where(F.col("file_name").isin(*set().union(*files.values())))
+            committed = {name for (name,) in listed.distinct().collect()}
+            files = {folder: names & committed for folder, names in files.items()}
+        return {folder: names for folder, names in files.items() if names}
+
+    def _read_files(self, files: Mapping[str, Collection[str]]) -> DataFrame:
+        places = {folder: self._location(folder).path for folder in files}
+        paths = [f"{places[folder]}/{name}" for folder, names in files.items() for name in sorted(names)]
         return read_files(self.spark, self.layout.schema, paths)
 
-    def _rows_per_day(self, rows: DataFrame) -> dict[str, int]:
-        day = F.coalesce(self._by_day().value.cast("string"), F.lit(NULL_PARTITION))
-        return dict(rows.groupBy(day).count().collect())
+    def _check_counts(self, rows: DataFrame, written: DataFrame) -> None:
+        def per_day(table: DataFrame) -> dict[date | None, int]:
+            return dict(table.groupBy(self._by_day.value).count().collect())
 
-
-def open_archives(spark: SparkSession, root: str) -> dict[str, Archive]:
-    """One archive of each layout, in folders below ``root`` named after them."""
-    return {layout.name: Archive(spark, f"{root}/{layout.name}", layout) for layout in LAYOUTS}
+        expected, found = side_by_side(self.spark, per_day, [rows, written])
+        if found != expected:
+            raise RowCountMismatch(f"{self.path}: expected {expected} rows per day, but wrote {found}")
 
 
-def _file_id(file: str) -> str:
-    """A file's folder and name. Spark makes them unique, and they outlast a move of the archive."""
-    folder, name = file.split("/")[-2:]
-    return f"{folder}/{name}" if "=" in folder else name
+def open_archives(spark: SparkSession, root: str, keep_versions: int | None = None) -> dict[str, Archive]:
+    """One archive of each layout, in folders below ``root`` named after them."""
+    return {layout.name: Archive(spark, f"{root}/{layout.name}", layout, keep_versions) for layout in LAYOUTS}
 
 
-def _day_of(file: str) -> str | None:
-    """The day under which a file is filed, if it is."""
-    folder = file.split("/")[-2]
-    return folder.removeprefix("day=") if folder.startswith("day=") else None
+def _names_of(days: Collection[date] | None) -> list[str] | None:
+    return None if days is None else [day.isoformat() for day in days]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Collection
@@ -49,7 +50,7 @@ class Location:
         if target.exists():
             raise FileExistsError(target.path)
         if not self._fs.rename(self._hadoop_path, target._hadoop_path):
-            raise OSError(f"Could not rename {self.path} to {target.path}")
+            raise FileExistsError(target.path) if target.exists() else OSError(f"Could not rename {self.path}")
 
     def remove(self) -> None:
         """Remove a scratch folder. Only the code that made it, in the same run, may call this."""
@@ -64,14 +65,24 @@ class Location:
             stream.close()
 
     def publish_json(self, content: dict) -> None:
-        """Create this file so that readers see all of it or nothing. Fails if it exists."""
+        """Create this file so that readers see all of it or nothing. Raises `FileExistsError` if it exists.
+
+        Of two writers only one can succeed on a disk or network mount, where the file is linked into place, and on
+        HDFS, whose rename never overwrites. Object stores rename by copying, and need a single writer.
+        """
         draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}.draft")
         stream = self._fs.create(draft._hadoop_path, False)
         try:
             stream.write(json.dumps(content).encode())
         finally:
             stream.close()
-        draft.move_to(self)
+        if not self.is_mounted():
+            draft.move_to(self)
+            return
+        try:
+            os.link(draft._mounted_path(), self._mounted_path())
+        finally:
+            draft.remove()
 
     def settle(self, decide: Callable[[], dict]) -> dict:
         """Make a decision once: the first run saves it in this file, and later runs read it back."""
@@ -81,6 +92,9 @@ class Location:
         self.publish_json(decision)
         return decision
 
+    def _mounted_path(self) -> str:
+        return self._fs.makeQualified(self._hadoop_path).toUri().getPath()
+
 
 class Manifests:
     """Numbered JSON files under ``<path>/_versions``. The highest number describes the current state."""

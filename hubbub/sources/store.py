@@ -7,16 +7,21 @@ counter's current value is its greatest.
 
 from __future__ import annotations
 
+import math
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hubbub.functions.clock import DAY, utc_day
 from hubbub.session import side_by_side
-from hubbub.sources.files import Location, Manifests, read_folder
+from hubbub.sources.files import Location, Manifests, read_files, read_folder
+
+_FED_BY = "fed by checkpoint "
 
 
 @dataclass(frozen=True)
@@ -46,6 +51,11 @@ class ServingTable:
         """One row per counter, with its greatest value."""
         return history.groupBy("channel", self.item).agg(F.max(self.measure).cast("bigint").alias(self.measure))
 
+    def continued(self, counters: DataFrame, stored: DataFrame) -> DataFrame:
+        """``counters`` with their ``stored`` values added, where they have one."""
+        both = counters.join(stored.withColumnRenamed(self.measure, "_stored"), ["channel", self.item], "left")
+        return both.withColumn(self.measure, F.col(self.measure) + F.zeroifnull("_stored"))
+
     def head(self, history: DataFrame, count: int) -> DataFrame:
         """The first rows in key order."""
         return history.orderBy(*self.key).limit(count)
@@ -77,6 +87,14 @@ class ServingStore(ABC):
     def table_names(self) -> list[str]:
         """The tables found in the namespace."""
 
+    @abstractmethod
+    def feeders(self, tables: Collection[ServingTable]) -> dict[ServingTable, str | None]:
+        """The mark of the stream that feeds each table, if one has been recorded since the table was created."""
+
+    @abstractmethod
+    def set_feeders(self, feeders: Mapping[ServingTable, str]) -> None:
+        """Record which streams feed these tables."""
+
     @abstractmethod
     def _scan(self, name: str) -> DataFrame:
         """A table's rows as they are stored, where a repeated write may have left some twice."""
@@ -89,6 +107,14 @@ class ServingStore(ABC):
         """Like `read`, but a row may come twice. It saves a shuffle for readers that take maxima anyway."""
         return self._scan(table.name)
 
+    def is_empty(self, table: ServingTable) -> bool:
+        """Whether a table has no rows."""
+        return self.history(table).isEmpty()
+
+    def latest_history(self, table: ServingTable, span: timedelta, now: datetime | None = None) -> DataFrame:
+        """At least the `history` of the ``span`` up to ``now``, or else up to the newest time in a table of times."""
+        return self.history(table)
+
     def read(self, table: ServingTable) -> DataFrame:
         """Every row of a table, superseded values included."""
         return self.history(table).distinct()
@@ -111,34 +137,60 @@ class FolderStore(ServingStore):
     """Serving tables as Parquet folders, with a manifest that declares their columns and keys.
 
     Dropping or rewriting a table points the manifest at a new folder and leaves the old one where it is;
-    see `stale_folders`. Each table takes one writer at a time.
+    see `stale_folders`. With ``purge``, a rewrite removes the old folder if this object declared it. Tables of times
+    are filed by UTC day. Each table takes one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, purge: bool = False):
         super().__init__(spark)
         self.root = root.rstrip("/")
         self._manifests = Manifests(spark, self.root)
+        self._purge = purge
+        self._own_folders: set[str] = set()
 
     def create(self, *, reset: bool = False) -> None:
         version, declared = self._manifests.latest()
         kept = {} if reset else declared
-        missing = {name: _declaration(table) for name, table in TABLES.items() if name not in kept}
+        missing = {name: self._declaration(table) for name, table in TABLES.items() if name not in kept}
         if missing:
             self._manifests.publish(version + 1, kept | missing)
 
     def table_names(self) -> list[str]:
         return sorted(self._manifests.latest()[1])
 
+    def feeders(self, tables: Collection[ServingTable]) -> dict[ServingTable, str | None]:
+        declared = self._manifests.latest()[1]
+        return {table: declared[table.name].get("feeder") for table in tables}
+
+    def set_feeders(self, feeders: Mapping[ServingTable, str]) -> None:
+        version, declared = self._manifests.latest()
+        fed = {table.name: declared[table.name] | {"feeder": feeder} for table, feeder in feeders.items()}
+        self._manifests.publish(version + 1, declared | fed)
+
+    def is_empty(self, table: ServingTable) -> bool:
+        return not self._folder(self._declared(table.name)).exists() or super().is_empty(table)
+
+    def latest_history(self, table: ServingTable, span: timedelta, now: datetime | None = None) -> DataFrame:
+        declared = self._declared(table.name)
+        if not declared.get("filed_by"):
+            return self.history(table)
+        folder = self._folder(declared)
+        days = [name for name in folder.names() if name.startswith("day=")]
+        if days:
+            last = now.astimezone(UTC).date() if now else date.fromisoformat(days[-1].removeprefix("day="))
+            first = date.fromordinal(max(last.toordinal() - math.ceil(span / DAY), 1))
+            days = [day for day in days if f"day={first}" <= day <= f"day={last}"]
+        return read_files(self.spark, declared["columns"], [f"{folder.path}/{day}" for day in days])
+
     def rewrite(self, contents: Mapping[ServingTable, DataFrame]) -> None:
         """Give several tables new contents in one step. Nothing else may write to them meanwhile."""
         version, declared = self._manifests.latest()
-        fresh = {table.name: _declaration(table) for table in contents}
-
-        def write(table: ServingTable) -> None:
-            table.admissible(contents[table]).write.parquet(f"{self.root}/{fresh[table.name]['folder']}")
-
-        side_by_side(self.spark, write, contents)
+        fresh = {table.name: declared.get(table.name, {}) | self._declaration(table) for table in contents}
+        side_by_side(self.spark, lambda table: self._add(fresh[table.name], table.admissible(contents[table])), contents)
         self._manifests.publish(version + 1, declared | fresh)
+        for name in declared.keys() & fresh:
+            if self._purge and declared[name]["folder"] in self._own_folders:
+                self._folder(declared[name]).remove()
 
     def stale_folders(self) -> list[str]:
         """Folders of dropped or rewritten tables, which may be removed while no job is using the store."""
@@ -146,22 +198,32 @@ class FolderStore(ServingStore):
         folders = [f"tables/{name}" for name in Location(self.spark, f"{self.root}/tables").names()]
         return [f"{self.root}/{folder}" for folder in folders if folder not in in_use]
 
-    def _locate(self, name: str) -> tuple[str, str]:
+    def _declaration(self, table: ServingTable) -> dict:
+        folder = f"tables/{table.name}-{uuid.uuid4().hex}"
+        self._own_folders.add(folder)
+        filed_by = table.item if table.item_type == "timestamp" else None
+        return {"columns": table.schema, "key": table.key, "folder": folder, "filed_by": filed_by}
+
+    def _declared(self, name: str) -> dict:
         declared = self._manifests.latest()[1]
         if name not in declared:
             raise LookupError(f"The store at {self.root} has no table {name}; create its tables first.")
-        return f"{self.root}/{declared[name]['folder']}", declared[name]["columns"]
+        return declared[name]
+
+    def _folder(self, declared: dict) -> Location:
+        return Location(self.spark, f"{self.root}/{declared['folder']}")
 
     def _scan(self, name: str) -> DataFrame:
-        path, schema = self._locate(name)
-        return read_folder(self.spark, schema, path)
+        declared = self._declared(name)
+        return read_folder(self.spark, declared["columns"], self._folder(declared).path).drop("day")
 
     def _write(self, name: str, rows: DataFrame) -> None:
-        rows.write.mode("append").parquet(self._locate(name)[0])
+        self._add(self._declared(name), rows)
 
-
-def _declaration(table: ServingTable) -> dict:
-    return {"columns": table.schema, "key": table.key, "folder": f"tables/{table.name}-{uuid.uuid4().hex}"}
+    def _add(self, declared: dict, rows: DataFrame) -> None:
+        time = declared.get("filed_by")
+        writer = rows.withColumn("day", utc_day(time)).write.partitionBy("day") if time else rows.write
+        writer.mode("append").parquet(self._folder(declared).path)
 
 
 class CatalogStore(ServingStore):
@@ -170,6 +232,8 @@ class CatalogStore(ServingStore):
     For Cassandra, configure its connector as a catalog, name the keyspace as ``<catalog>.<keyspace>``, pass
     ``provider="cassandra"``, and give the replication settings as ``properties``. Tables of files are
     external, each in a new folder of the namespace, so a reset drops their definitions and deletes no data.
+    ``column_names`` gives the names that columns have in the namespace, such as ``{"author": "user"}``, so that
+    existing tables and the dashboards on them can stay as they are.
     """
 
     def __init__(
@@ -178,10 +242,14 @@ class CatalogStore(ServingStore):
         namespace: str,
         provider: str = "parquet",
         properties: Mapping[str, str] | None = None,
+        column_names: Mapping[str, str] | None = None,
     ):
         super().__init__(spark)
         if not all(part.isidentifier() for part in f"{namespace}.{provider}".split(".")):
             raise ValueError(f"Not a plain namespace and provider: {namespace!r}, {provider!r}")
+        self.column_names = dict(column_names or {})
+        if not all(name.isidentifier() for name in self.column_names.values()):
+            raise ValueError(f"Not plain column names: {self.column_names}")
         self.namespace = namespace
         self.provider = provider
         self.properties = dict(properties or {})
@@ -194,11 +262,15 @@ class CatalogStore(ServingStore):
             name = f"{self.namespace}.{table.name}"
             if reset:
                 statements.append(f"DROP TABLE IF EXISTS {name}")
-            statements.append(
-                f"CREATE TABLE IF NOT EXISTS {name} ({table.schema}) USING {self.provider} {self._clauses(table)}"
-            )
+            statements.append(f"CREATE TABLE IF NOT EXISTS {name} {self._definition(table)}")
         return statements
 
+    def panel_statement(self, table: ServingTable) -> str:
+        """The SQL by which a dashboard reads the current values of a table."""
+        channel, item, measure = self._stored_key(table)
+        source = f"{self.namespace}.{table.name}"
+        return f"SELECT {channel}, {item}, max({measure}) AS {measure} FROM {source} GROUP BY {channel}, {item}"
+
     def create(self, *, reset: bool = False) -> None:
         for statement in self.statements(reset=reset):
             self.spark.sql(statement)
@@ -206,15 +278,30 @@ class CatalogStore(ServingStore):
     def table_names(self) -> list[str]:
         return sorted(table.name for table in self.spark.catalog.listTables(self.namespace) if not table.isTemporary)
 
-    def _clauses(self, table: ServingTable) -> str:
+    def feeders(self, tables: Collection[ServingTable]) -> dict[ServingTable, str | None]:
+        comments = {table: self.spark.catalog.getTable(f"{self.namespace}.{table.name}").description for table in tables}
+        return {table: (comment or "").partition(_FED_BY)[2] or None for table, comment in comments.items()}
+
+    def set_feeders(self, feeders: Mapping[ServingTable, str]) -> None:
+        """The mark becomes the table's comment, the one property that every catalog keeps."""
+        for table, feeder in feeders.items():
+            self.spark.sql(f"COMMENT ON TABLE {self.namespace}.{table.name} IS {_FED_BY + feeder!r}")
+
+    def _stored_key(self, table: ServingTable) -> list[str]:
+        return [self.column_names.get(column, column) for column in table.key]
+
+    def _definition(self, table: ServingTable) -> str:
+        channel, item, measure = key = self._stored_key(table)
+        columns = f"(`{channel}` string, `{item}` {table.item_type}, `{measure}` bigint) USING {self.provider}"
         if self.provider == "cassandra":
-            return f"PARTITIONED BY (channel) TBLPROPERTIES (clustering_key = '{table.item}.asc, {table.measure}.asc')"
-        return f"LOCATION '{table.name}-{uuid.uuid4().hex}' TBLPROPERTIES (key_columns = '{','.join(table.key)}')"
+            return f"{columns} PARTITIONED BY ({channel}) TBLPROPERTIES (clustering_key = '{item}.asc, {measure}.asc')"
+        return f"{columns} LOCATION '{table.name}-{uuid.uuid4().hex}' TBLPROPERTIES (key_columns = '{','.join(key)}')"
 
     def _scan(self, name: str) -> DataFrame:
         # Streams write through sessions of their own, which leaves this session's file list out of date.
         self.spark.catalog.refreshTable(f"{self.namespace}.{name}")
-        return self.spark.table(f"{self.namespace}.{name}")
+        table = TABLES[name]
+        return self.spark.table(f"{self.namespace}.{name}").select(*self._stored_key(table)).toDF(*table.key)
 
     def _write(self, name: str, rows: DataFrame) -> None:
         rows.write.insertInto(f"{self.namespace}.{name}")

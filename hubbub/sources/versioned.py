@@ -2,13 +2,14 @@
 
 An update writes the partitions it changes to a new folder and then publishes a manifest that points at
 them. The manifest also records which deliveries are in the table, so data and progress cannot part. Files
-are never overwritten or removed; `stale_folders` names those that are no longer needed.
+are never overwritten. On request a writer removes the versions that it wrote itself once it has replaced them;
+`stale_folders` names all others that are no longer needed.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -49,22 +50,31 @@ class Manifest:
     """One version of a table.
 
     ``folders`` maps each partition to its files, ``progress`` maps each source to the number of its last
-    delivery, and ``absorbed`` lists appended files whose rows have been rewritten into ``folders``.
+    delivery, and ``absorbed`` maps a folder of appended files to the list of those rewritten into ``folders``.
     """
 
     folders: dict[str, str] = field(default_factory=dict)
     progress: dict[str, int] = field(default_factory=dict)
-    absorbed: list[str] = field(default_factory=list)
+    absorbed: dict[str, str] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """A table with one writer at a time and any number of readers."""
+    """A table with one writer at a time and any number of readers.
+
+    With ``keep_versions``, the folders that this object wrote are removed once that many versions have done without.
+    """
 
     spark: SparkSession
     path: str
     schema: str
     partitioning: Partitioning | None = None
+    keep_versions: int | None = None
+    _last_used: dict[str, int] = field(default_factory=dict, init=False, repr=False, compare=False)
+
+    def __post_init__(self):
+        if self.keep_versions is not None and self.keep_versions < 1:
+            raise ValueError("keep_versions must be at least 1")
 
     def snapshot(self) -> Snapshot:
         """The current version, which later updates leave as it is."""
@@ -79,6 +89,18 @@ class VersionedTable:
         """Replaced or abandoned folders, which may be removed while no job is using the table."""
         return stale_folders(self.spark, self.path)
 
+    def _release(self, version: int, in_use: Collection[str]) -> None:
+        """Note which of its own folders the new ``version`` uses, and remove those that have long been unused."""
+        with_parents = {*in_use, *(folder.rpartition("/")[0] for folder in in_use)}
+        self._last_used.update(dict.fromkeys(self._last_used.keys() & with_parents, version))
+        for folder in [folder for folder, used in self._last_used.items() if used <= version - self.keep_versions]:
+            Location(self.spark, f"{self.path}/{folder}").remove()
+            del self._last_used[folder]
+
+    def _note_own(self, folders: Collection[str]) -> None:
+        if self.keep_versions:
+            self._last_used.update(dict.fromkeys(folders, 0))
+
 
 def stale_folders(spark: SparkSession, path: str) -> list[str]:
     """The folders of the versioned table at ``path`` that its current version does not use."""
@@ -103,6 +125,13 @@ class Snapshot:
         """The number of the last delivery taken from ``source``, if there was one."""
         return self.manifest.progress.get(source)
 
+    def absorbed(self, folder: str) -> set[str]:
+        """The names of the files in one folder of appended files whose rows the table has taken over."""
+        if folder not in self.manifest.absorbed:
+            return set()
+        listing = Location(self.table.spark, f"{self.table.path}/{self.manifest.absorbed[folder]}")
+        return set(listing.read_json()["names"])
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of the given partitions, or of all."""
         folders = self.manifest.folders
@@ -114,13 +143,13 @@ class Snapshot:
         *,
         partitions: Collection[str] | None = None,
         delivery: tuple[str, int] | None = None,
-        absorbs: Collection[str] = (),
+        absorbs: Mapping[str, Collection[str]] | None = None,
         check: Callable[[DataFrame], None] | None = None,
     ) -> None:
         """Publish the next version, with ``rows`` in place of the given partitions, or of everything.
 
-        ``delivery`` is the source and number to record with it. ``check`` sees the rows as they were
-        written; if it raises, the table stays as it was.
+        ``delivery`` is the source and number to record with it, and ``absorbs`` names appended files by folder.
+        ``check`` sees the rows as they were written; if it raises, the table stays as it was.
         """
         kept = {
             value: folder
@@ -132,17 +161,26 @@ class Snapshot:
             raise ValueError(f"Rows fall in partitions that were not to be replaced: {strays}")
         if check:
             check(self._scan(written.values()))
+        listings = {folder: self._list_absorbed(folder, names) for folder, names in (absorbs or {}).items()}
         manifest = Manifest(
             folders=kept | written,
             progress=self.manifest.progress | dict([delivery] if delivery else []),
-            absorbed=sorted({*self.manifest.absorbed, *absorbs}),
+            absorbed=dict(self.manifest.absorbed) | listings,
         )
         Manifests(self.table.spark, self.table.path).publish(self.version + 1, asdict(manifest))
+        self.table._release(self.version + 1, manifest.folders.values())
+
+    def _list_absorbed(self, folder: str, names: Collection[str]) -> str:
+        listing = f"_absorbed/{self.version + 1:012d}-{uuid.uuid4().hex}.json"
+        content = {"names": sorted({*self.absorbed(folder), *names})}
+        Location(self.table.spark, f"{self.table.path}/{listing}").publish_json(content)
+        return listing
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
         table, partitioning = self.table, self.table.partitioning
         folder = f"_data/{self.version + 1:012d}-{uuid.uuid4().hex}"
         target = f"{table.path}/{folder}"
+        table._note_own([folder])
         if partitioning is None:
             rows.write.parquet(target)
             return {"": folder}
@@ -151,7 +189,9 @@ class Snapshot:
             filed = filed.hint("rebalance", partitioning.name)
         filed.write.partitionBy(partitioning.name).parquet(target)
         names = [name for name in Location(table.spark, target).names() if "=" in name]
-        return {name.partition("=")[2]: f"{folder}/{name}" for name in names}
+        written = {name.partition("=")[2]: f"{folder}/{name}" for name in names}
+        table._note_own(written.values())
+        return written
 
     def _scan(self, folders: Collection[str]) -> DataFrame:
         return read_files(self.table.spark, self.table.schema, [f"{self.table.path}/{name}" for name in folders])

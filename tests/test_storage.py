@@ -5,7 +5,10 @@ The names and messages written out here are made up for the tests.
 
 from __future__ import annotations
 
+import re
 import uuid
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -15,13 +18,15 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from hubbub import scratch
+from hubbub.analytics.dashboard import RECENT, recent_word_counts
 from hubbub.jobs import store_upkeep
+from hubbub.session import configured
 from hubbub.sources.archive import RAW_MESSAGES, Archive, RowCountMismatch
-from hubbub.sources.files import Manifests
-from hubbub.sources.store import MSGPERUSER, TABLES, WORDFREQ, CatalogStore, FolderStore
+from hubbub.sources.files import Location, Manifests
+from hubbub.sources.store import MSGPERUSER, TABLES, WORDCOUNT, WORDFREQ, CatalogStore, FolderStore
 from hubbub.sources.tables import MESSAGE_SCHEMA
 from hubbub.sources.versioned import Snapshot, VersionedTable, by_day
-from tests.helpers import at, frame, ordered, rows_of
+from tests.helpers import at, final_plan, frame, ordered, rows_of
 
 FIRST, SECOND = date(2025, 3, 1), date(2025, 3, 2)
 
@@ -67,6 +72,23 @@ def test_the_slower_of_two_writers_is_refused(spark, table):
     assert rows_of(table.read()) == [said("first")]
 
 
+def test_only_one_of_many_simultaneous_writers_publishes_a_version(spark, tmp_path):
+    manifests = Manifests(spark, str(tmp_path))
+    with ThreadPoolExecutor(8) as pool:
+        attempts = [pool.submit(manifests.publish, 1, {"writer": number}) for number in range(8)]
+    [winner] = [number for number, attempt in enumerate(attempts) if attempt.exception() is None]
+    assert manifests.latest() == (1, {"writer": winner})
+
+
+def test_a_writer_removes_only_its_own_old_versions_and_only_on_request(spark, table, tmp_path):
+    foreign, tidy = files_below(tmp_path), replace(table, keep_versions=2)
+    for content in "cdef":
+        before = tidy.snapshot()
+        before.replace(frame(spark, [said(content)]))
+    assert (rows_of(before.read()), rows_of(tidy.read())) == ([said("e")], [said("f")])
+    assert foreign < files_below(tmp_path) and len(files_below(tmp_path) - foreign) == 2
+
+
 def test_the_latest_of_any_number_of_versions_is_found(spark, tmp_path):
     manifests = Manifests(spark, str(tmp_path))
     assert manifests.latest() == (0, {})
@@ -98,7 +120,8 @@ def test_compaction_keeps_every_row_and_takes_in_later_appends(archive, by_days)
     small_files = len(archive.read().inputFiles())
     archive.compact()
     compacted = set(archive.read().inputFiles())
-    assert (rows_of(archive.read()), len(compacted), len(archive.stale_paths())) == (ordered(early), 3, small_files)
+    assert rows_of(archive.read()) == ordered(early)
+    assert (len(compacted), len([*archive.stale_paths()])) == (3, small_files)
 
     archive.compact()
     assert set(archive.read().inputFiles()) == compacted
@@ -113,6 +136,21 @@ def test_compaction_keeps_every_row_and_takes_in_later_appends(archive, by_days)
     assert archive.days() == [FIRST, SECOND]
 
 
+def test_reading_or_compacting_a_day_handles_no_file_names_of_other_days(archive, monkeypatch):
+    for content in "ab":
+        archive.compact()
+        append(archive, [said(content), said(content, 1)], by_days=True)
+    listed, names, absorbed = [], Location.names, Snapshot.absorbed
+    monkeypatch.setattr(Location, "names", lambda folder: listed.append(folder.path) or names(folder))
+    monkeypatch.setattr(Snapshot, "absorbed", lambda snapshot, day: listed.append(day) or absorbed(snapshot, day))
+    for _ in range(2):
+        assert rows_of(archive.read([FIRST])) == [said("a"), said("b")]
+        listed += archive.read([FIRST]).inputFiles()
+        archive.compact([FIRST])
+    assert not any(str(SECOND) in path for path in listed)
+    assert archive.read().count() == 4
+
+
 def test_a_compaction_that_loses_rows_is_not_published(archive, monkeypatch):
     rows = [said("a"), said("b"), said("c", 1)]
     append(archive, rows)
@@ -184,6 +222,18 @@ def test_compacting_a_store_keeps_what_the_dashboard_shows(spark, tmp_path):
     assert {str(file.parent) for file in files} <= set(store.stale_folders())
 
 
+def test_the_recent_panel_reads_only_the_newest_days_and_pushes_its_range_into_the_scan(spark, tmp_path):
+    store = FolderStore(spark, str(tmp_path))
+    minutes = [("room", at(minute, days=day), 1) for day in range(4) for minute in (-21, -20, 10)]
+    store_upkeep.restore(store, {WORDCOUNT: frame(spark, minutes, WORDCOUNT.schema)})
+    for now, day in [(None, 3), (at(10, days=1), 1)]:
+        panel = recent_word_counts(store.latest_history(WORDCOUNT, RECENT, now), now)
+        assert rows_of(panel) == [("room", at(minute, days=day), 1) for minute in (-20, 10)]
+        assert {file.split("/")[-2] for file in panel.inputFiles()} == {f"day=2025-03-0{n}" for n in (day, day + 1)}
+        with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+            assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(ts,.*LessThanOrEqual\(ts,", final_plan(panel))
+
+
 def test_a_store_without_tables_says_so(spark, tmp_path):
     store = FolderStore(spark, str(tmp_path))
     assert rows_of(store_upkeep.inventory(store)) == []
