@@ -30,7 +30,7 @@ def replay_arrivals(
     """Run ``layer`` on ``records`` in place of its topic, with one delivery per ``period`` of arrival.
 
     The deliveries wait beside the checkpoints and move to a topic folder one at a time, so a replay that
-    was stopped goes on with the next one.
+    was stopped goes on with the next one. Each output is one stream, which runs through all deliveries.
     """
     spark = records.sparkSession
     root = Location(spark, f"{options.checkpoints}/deliveries")
@@ -44,11 +44,13 @@ def replay_arrivals(
     waiting = root / (root / "waiting.json").settle(cut_into_deliveries)["folder"]
     delivered = root / "delivered"
     delivered.make_folder()
-    layer = replace(layer, topic=FolderTopic(delivered.path, "parquet"), start="earliest")
+    topic, at_once = FolderTopic(delivered.path, "parquet"), timedelta()
+    layer = replace(layer, topic=topic, start="earliest", minute_refresh=at_once, refresh=at_once)
     numbers = sorted(int(name.partition("=")[2]) for name in waiting.names() if "=" in name)
 
-    if delivered.names():
-        layer.run(spark, replace(options, live=False, flush=not numbers), outputs)
-    for number in numbers:
-        (waiting / f"delivery={number}").move_to(delivered / str(number))
-        layer.run(spark, replace(options, live=False, flush=number == numbers[-1]), outputs)
+    with layer.running(spark, replace(options, live=True, flush=True), outputs) as streams:
+        streams.catch_up()
+        for number in numbers:
+            (waiting / f"delivery={number}").move_to(delivered / str(number))
+            streams.catch_up()
+        streams.stop()

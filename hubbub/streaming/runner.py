@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import logging
+import uuid
 import zlib
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Collection
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hubbub.functions.clock import FIVE_MINUTES, interval
-from hubbub.session import configured
+from hubbub.session import configured, side_by_side
 from hubbub.sources.archive import Archive
 from hubbub.sources.files import Location
 from hubbub.sources.store import ServingStore, ServingTable
@@ -67,12 +68,14 @@ class RunOptions:
     ``live`` runs until stopped; otherwise the streams take in what is there and end.
     ``state_partitions`` is fixed by the first run, and defaults to the session's shuffle partitions.
     ``flush`` emits the windows that the last batch closed at once, rather than with the next batch.
+    ``keep_versions`` has a run remove its own earlier versions of a table that it rewrites, beyond that many.
     """
 
     checkpoints: str
     live: bool = False
     state_partitions: int | None = None
     flush: bool = True
+    keep_versions: int | None = None
 
 
 class Streams:
@@ -92,12 +95,10 @@ class Streams:
             running = self._queries if error is None else []
             while running:
                 running = [query for query in running if not query.awaitTermination(1)]
-                if log.isEnabledFor(logging.INFO):
-                    for query in self._queries:
-                        self._log_new_batches(query)
+                for query in self._queries:
+                    self._log_new_batches(query)
         finally:
-            for query in self._queries:
-                query.stop()
+            self.stop()
 
     def start(
         self, name: str, writer: DataStreamWriter, refresh: timedelta = FIVE_MINUTES, *, flush: bool = False
@@ -116,10 +117,54 @@ class Streams:
             self._queries.append(writer.start())
         return self._queries[-1]
 
-    def to_archive(self, rows: DataFrame, archive: Archive, refresh: timedelta = FIVE_MINUTES) -> StreamingQuery:
-        """Append each final row to an archive, exactly once."""
+    def catch_up(self) -> None:
+        """Wait until every live stream has taken in all that is there now."""
+        for query in self._queries:
+            query.processAllAvailable()
+            self._log_new_batches(query)
+
+    def stop(self) -> None:
+        """End all streams."""
+        for query in self._queries:
+            query.stop()
+
+    def identity(self, name: str) -> str:
+        """A mark of one stream's checkpoint, by which an output can tell that the same stream is feeding it."""
+        return self._note(name, "identity").settle(lambda: {"id": uuid.uuid4().hex})["id"]
+
+    def check_archive(self, archive: Archive) -> None:
+        """Raise `LostCheckpoint` if another checkpoint has written to an archive."""
         if self._is_new(archive.layout.name) and archive.has_streamed_batches():
             raise LostCheckpoint(archive.path)
+
+    def claim(self, store: ServingStore, tables: Collection[ServingTable], take_over: bool = False) -> None:
+        """Record in the store that these checkpoints feed ``tables``, after checking all of them.
+
+        A new checkpoint counts from zero, and greater stored values would hide its counts. So a table that has rows
+        from elsewhere raises `LostCheckpoint`, unless ``take_over`` says to continue from its values.
+        """
+        feeders = store.feeders(tables)
+        unclaimed = [table for table in tables if feeders[table] != self.identity(table.name)]
+        inherited = []
+        for table in unclaimed:
+            is_new = self._is_new(table.name)
+            if is_new and not store.is_empty(table):
+                inherited.append(table)
+            if (feeders[table] and not is_new) or (table in inherited and not take_over):
+                raise LostCheckpoint(f"The serving table {table.name}")
+
+        def save_values(table: ServingTable) -> dict:
+            folder = f"stored-{uuid.uuid4().hex}"
+            store.current(table).write.parquet(f"{self._options.checkpoints}/{table.name}/{folder}")
+            return {"folder": folder}
+
+        side_by_side(self._spark, lambda t: self._note(t.name, "stored").settle(lambda: save_values(t)), inherited)
+        if unclaimed:
+            store.set_feeders({table: self.identity(table.name) for table in unclaimed})
+
+    def to_archive(self, rows: DataFrame, archive: Archive, refresh: timedelta = FIVE_MINUTES) -> StreamingQuery:
+        """Append each final row to an archive, exactly once."""
+        self.check_archive(archive)
         log.info("Archiving %s as %s", archive.layout.name, rows.schema.simpleString())
         return self.start(archive.layout.name, archive.stream_writer(rows), refresh, flush=self._options.flush)
 
@@ -133,10 +178,17 @@ class Streams:
     def to_store(
         self, counters: DataFrame, store: ServingStore, table: ServingTable, refresh: timedelta = FIVE_MINUTES
     ) -> None:
-        """Write the counters that each batch changed to a serving table, where a repeat does no harm."""
+        """Write the counters that each batch changed to a table that was `claim`ed, where a repeat does no harm."""
         log.info("Serving %s as %s", table.name, counters.schema.simpleString())
-        writer = counters.writeStream.outputMode("update")
-        self.start(table.name, writer.foreachBatch(lambda changed, _: store.record_changes(table, changed)), refresh)
+        note = self._note(table.name, "stored")
+        stored = note.exists() and f"{self._options.checkpoints}/{table.name}/{note.read_json()['folder']}"
+
+        def record(changed: DataFrame, _: int) -> None:
+            if stored:
+                changed = table.continued(changed, changed.sparkSession.read.schema(table.schema).parquet(stored))
+            store.record_changes(table, changed)
+
+        self.start(table.name, counters.writeStream.outputMode("update").foreachBatch(record), refresh)
 
     def to_table(
         self,
@@ -153,6 +205,7 @@ class Streams:
         """
         if self._is_new(name) and table.snapshot().last_delivery(name) is not None:
             raise LostCheckpoint(table.path)
+        table = replace(table, keep_versions=self._options.keep_versions)
 
         def apply(batch: DataFrame, batch_id: int) -> None:
             snapshot = table.snapshot()
@@ -170,10 +223,15 @@ class Streams:
         self.start(name, changes.writeStream.outputMode("update").foreachBatch(apply), refresh)
 
     def _is_new(self, name: str) -> bool:
-        return not Location(self._spark, f"{self._options.checkpoints}/{name}").exists()
+        return not Location(self._spark, f"{self._options.checkpoints}/{name}/offsets").names()
+
+    def _note(self, name: str, subject: str) -> Location:
+        return Location(self._spark, f"{self._options.checkpoints}/{name}/{subject}.json")
 
     def _log_new_batches(self, query: StreamingQuery) -> None:
         """Spark drops late rows silently; this is where an operator sees them. It counts them as aggregated."""
+        if not log.isEnabledFor(logging.INFO):
+            return
         latest, logged = query.lastProgress, self._last_logged.get(query.name, "")
         if latest is None or latest.timestamp == logged:
             return

@@ -6,7 +6,8 @@ window once, after it has closed, and are what the batch layer reads.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -35,6 +36,8 @@ class SpeedLayer:
     By default every output reads the topic itself, which keeps dashboards freshest. With ``read_once`` only
     the message archive does, and the other outputs follow that archive: a record is fetched and parsed once
     instead of seven times, and reaches them up to a ``minute_refresh`` later. The first run fixes the choice.
+
+    Serving tables that already have rows from elsewhere are refused, unless ``take_over`` continues their counters.
     """
 
     topic: Topic
@@ -43,6 +46,7 @@ class SpeedLayer:
     stop_words: DataFrame | None = None
     start: Start = "earliest"
     read_once: bool = False
+    take_over: bool = False
     minute_lateness: timedelta = counts.MINUTE_LATENESS
     window_lateness: timedelta = counts.WINDOW_LATENESS
     minute_refresh: timedelta = MINUTE
@@ -50,11 +54,21 @@ class SpeedLayer:
 
     def run(self, spark: SparkSession, options: RunOptions, outputs: Collection[str] = OUTPUTS) -> None:
         """Run the chosen outputs side by side. Raises as soon as any of them fails."""
+        with self.running(spark, options, outputs):
+            pass
+
+    @contextmanager
+    def running(self, spark: SparkSession, options: RunOptions, outputs: Collection[str]) -> Iterator[Streams]:
+        """Check every output, then start them all. Leaving the block waits for the streams to end."""
         self._check(spark, options, outputs)
-        if set(outputs) & set(SERVED):
-            self.store.create()
-        messages = preprocess(decode(self.topic.stream(spark, self.start, options.checkpoints)))
         with Streams(spark, options) as streams:
+            for name in set(outputs) - set(SERVED):
+                streams.check_archive(self.archives[name])
+            if served := [TABLES[name] for name in outputs if name in SERVED]:
+                self.store.create()
+                streams.claim(self.store, served, self.take_over)
+
+            messages = preprocess(decode(self.topic.stream(spark, self.start, options.checkpoints)))
             if self.read_once:
                 messages = streams.relay(messages, self.archives["messages"], self.minute_refresh)
                 outputs = [name for name in outputs if name != "messages"]
@@ -65,6 +79,7 @@ class SpeedLayer:
                     streams.to_store(rows, self.store, TABLES[name], refresh)
                 else:
                     streams.to_archive(rows, self.archives[name], refresh)
+            yield streams
 
     def read(self, output: str) -> DataFrame:
         """What an output holds now: an archive's rows, or the current value of each counter."""

@@ -18,12 +18,13 @@ from pyspark.errors import StreamingQueryException
 
 from hubbub.jobs.backfill import backfill
 from hubbub.jobs.batch_layer import run_both_layers
+from hubbub.jobs.store_upkeep import restore
 from hubbub.sources.archive import open_archives
-from hubbub.sources.store import BATCH_TABLES, MSGPERUSER, FolderStore
+from hubbub.sources.store import BATCH_TABLES, MSGPERUSER, SPEED_TABLES, CatalogStore, FolderStore
 from hubbub.sources.topic import KafkaTopic
 from hubbub.streaming.replay import replay_arrivals
 from hubbub.streaming.runner import LostCheckpoint, Streams
-from hubbub.streaming.speed_layer import OUTPUTS, SpeedLayer
+from hubbub.streaming.speed_layer import OUTPUTS, SERVED, SpeedLayer
 from tests.helpers import at, frame, payload, rows_of
 
 
@@ -104,6 +105,39 @@ def test_new_checkpoints_are_refused_for_an_archive_that_has_batches(spark, feed
         layer.run(spark, replace(feed.options, checkpoints=f"{tmp_path}/other"), ["messages"])
 
 
+def test_new_checkpoints_are_refused_for_served_counters_before_any_stream_starts(spark, feed, layer, tmp_path):
+    feed.publish([said(0, 0)] * 5)
+    layer.run(spark, feed.options, ["msgperuser"])
+    other = replace(feed.options, checkpoints=f"{tmp_path}/other")
+    for _ in range(2):
+        with pytest.raises(LostCheckpoint, match="msgperuser"):
+            replace(layer, start="latest").run(spark, other)
+    assert not list(tmp_path.glob("other/*/offsets"))
+
+    layer.store.create(reset=True)
+    layer.run(spark, other, ["msgperuser"])
+    with pytest.raises(LostCheckpoint):
+        layer.run(spark, feed.options, ["msgperuser"])
+
+
+def test_a_store_with_its_own_column_names_is_taken_over_once_and_only_on_request(spark, feed, layer, tmp_path):
+    spark.sql(f"CREATE NAMESPACE taken_over LOCATION '{tmp_path}/existing'")
+    store = CatalogStore(spark, "taken_over", column_names={"ts": "timestamp", "author": "user", "freq": "count"})
+    items = dict(zip(SPEED_TABLES, [at(0), "hello", "ann"]))
+    restore(store, {table: frame(spark, [("room", items[table], n) for n in (2, 5)], table.schema) for table in items})
+    feed.publish([said(0, 0)])
+    with pytest.raises(LostCheckpoint):
+        replace(layer, store=store).run(spark, feed.options, SERVED)
+    for take_over in (True, True, False):
+        feed.publish([said(0, 0)])
+        replace(layer, store=store, take_over=take_over).run(spark, feed.options, SERVED)
+        feed.crash_before_last_commit()
+    for table, columns in zip(items, ["timestamp wordcount", "word count", "user msgcount"]):
+        assert rows_of(store.current(table)) == [("room", items[table], 9)]
+        panel = spark.sql(store.panel_statement(table))
+        assert (panel.columns[1:], rows_of(panel)) == (columns.split(), [("room", items[table], 9)])
+
+
 def test_outputs_cannot_change_their_source_once_started(spark, feed, layer):
     feed.publish([said(0, 0)])
     layer.run(spark, feed.options, ["msgperuser"])
@@ -114,16 +148,20 @@ def test_outputs_cannot_change_their_source_once_started(spark, feed, layer):
 def test_a_replay_stopped_between_deliveries_goes_on_with_the_next(spark, feed, layer, monkeypatch):
     arrivals = [(at(60 * hour), payload(*message)) for hour, (sent, _) in enumerate(LATE_SCRIPT) for message in sent]
     records = frame(spark, arrivals, "arrived_at timestamp, payload binary")
-    run, runs = SpeedLayer.run, iter([True, True, False])
+    catch_up, turns = Streams.catch_up, iter([True, True, True, False])
 
-    def run_twice(*arguments):
-        if not next(runs):
+    def take_two_deliveries(streams):
+        assert len(spark.streams.active) == 2
+        runs.update(query.runId for query in spark.streams.active)
+        if not next(turns):
             raise ConnectionError
-        run(*arguments)
+        catch_up(streams)
 
+    runs = set()
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(SpeedLayer, "run", run_twice)
+        patch.setattr(Streams, "catch_up", take_two_deliveries)
         replay_arrivals(records, layer, feed.options, ["minute_counts", "messages"])
+    assert len(runs) == 2
     for _ in range(2):
         replay_arrivals(records, layer, feed.options, ["minute_counts", "messages"])
         assert rows_of(layer.read("minute_counts")) == LATE_SCRIPT[-1][1]
