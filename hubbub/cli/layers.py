@@ -11,13 +11,25 @@ from hubbub.cli import options
 from hubbub.cli.options import ARCHIVES, MESSAGES, Commands, option, store_options, stream_options, topic_options
 from hubbub.jobs import batch_layer, producer
 from hubbub.sources.archive import open_archives
-from hubbub.sources.tables import POLL_SCHEMA
+from hubbub.sources.tables import MESSAGE_SCHEMA, POLL_SCHEMA
 from hubbub.streaming.replay import replay_arrivals
+from hubbub.streaming.runner import RunOptions
 from hubbub.streaming.speed_layer import OUTPUTS, SpeedLayer
 
 commands = Commands()
 
 _OUTPUTS = option("--outputs", nargs="+", choices=OUTPUTS, default=OUTPUTS, help="outputs to run (default: all)")
+_LAYER = (
+    stream_options,
+    store_options,
+    ARCHIVES,
+    option("--read-once", action="store_true", help="parse each record once, for all outputs; fixed by the first run"),
+    option("--take-over", action="store_true", help="continue the counters of serving tables that have rows"),
+    options.seconds("--minute-lateness", SpeedLayer.minute_lateness, "how long a minute waits for late messages"),
+    options.seconds("--window-lateness", SpeedLayer.window_lateness, "how long five minutes wait for late messages"),
+    options.seconds("--minute-refresh", SpeedLayer.minute_refresh, "time between batches of the per-minute outputs"),
+    options.seconds("--refresh", SpeedLayer.refresh, "time between batches of the other outputs"),
+)
 
 
 @commands.taking(store_options, option("--reset", action="store_true", help="drop the earlier tables first"))
@@ -30,14 +42,21 @@ def setup(spark: SparkSession, args: Namespace) -> None:
     MESSAGES,
     topic_options,
     option("--polls", required=True, help="Parquet table of broadcast polls"),
-    option("--category", default=producer.DEFAULT_CATEGORY),
-    option("--language", default=producer.DEFAULT_LANGUAGE),
-    option("--channels", type=int, default=producer.DEFAULT_CHANNELS),
+    option("--category", default=producer.Choice.category, help="'' for any (default: %(default)s)"),
+    option("--language", default=producer.Choice.language, help="'' for any (default: %(default)s)"),
+    option("--channels", type=int, default=producer.Choice.channels),
+    option("--checkpoints", help="follow --messages as a growing folder, and keep the progress here"),
+    option("--once", action="store_true", help="with --checkpoints: publish what is there and end"),
 )
 def produce(spark: SparkSession, args: Namespace) -> None:
-    """Publish the stored chat of the most watched channels of a category and language."""
-    messages, polls = options.messages_of(spark, args).read(), spark.read.schema(POLL_SCHEMA).parquet(args.polls)
-    producer.publish_top_channels(messages, polls, options.topic_of(args), args.category, args.language, args.channels)
+    """Publish the captured chat of the most watched channels, of any or of one category and language."""
+    polls, topic = spark.read.schema(POLL_SCHEMA).parquet(args.polls), options.topic_of(args)
+    choice = producer.Choice(args.category or None, args.language or None, args.channels)
+    if args.checkpoints:
+        captured = spark.readStream.schema(MESSAGE_SCHEMA).parquet(args.messages)
+        producer.keep_publishing(captured, polls, topic, RunOptions(args.checkpoints, live=not args.once), choice)
+    else:
+        producer.publish_top_channels(options.messages_of(spark, args).read(), polls, topic, choice)
 
 
 @commands.taking(MESSAGES, topic_options)
@@ -46,17 +65,10 @@ def republish(spark: SparkSession, args: Namespace) -> None:
     producer.republish(options.messages_of(spark, args).read(), options.topic_of(args))
 
 
-@commands.taking(
-    stream_options,
-    store_options,
-    ARCHIVES,
-    _OUTPUTS,
-    option("--read-once", action="store_true", help="parse each record once, for all outputs; fixed by the first run"),
-)
+@commands.taking(*_LAYER, _OUTPUTS)
 def speed(spark: SparkSession, args: Namespace) -> None:
     """Stream the topic into the serving tables and the archives."""
-    layer = replace(_speed_layer(spark, args), read_once=args.read_once)
-    layer.run(spark, options.run_options_of(args), args.outputs)
+    _speed_layer(spark, args).run(spark, options.run_options_of(args), args.outputs)
 
 
 @commands.taking(
@@ -71,13 +83,13 @@ def batch(spark: SparkSession, args: Namespace) -> None:
     batch_layer.run_batch_layer(archives, options.store_of(spark, args), args.top_users, args.top_words)
 
 
-@commands.taking(stream_options, store_options, ARCHIVES)
+@commands.taking(*_LAYER)
 def catch_up(spark: SparkSession, args: Namespace) -> None:
     """Archive the windows that have closed on the topic, then roll the archives up."""
     batch_layer.run_both_layers(spark, _speed_layer(spark, args), replace(options.run_options_of(args), live=False))
 
 
-@commands.taking(stream_options, store_options, ARCHIVES, _OUTPUTS)
+@commands.taking(*_LAYER, _OUTPUTS)
 def replay(spark: SparkSession, args: Namespace) -> None:
     """Run the speed layer over the topic's records hour by hour as they arrived, dropping the late ones."""
     layer = _speed_layer(spark, args)
@@ -91,4 +103,10 @@ def _speed_layer(spark: SparkSession, args: Namespace) -> SpeedLayer:
         archives=open_archives(spark, args.archives),
         stop_words=options.stop_words_of(spark, args),
         start=args.start,
+        read_once=args.read_once,
+        take_over=args.take_over,
+        minute_lateness=args.minute_lateness,
+        window_lateness=args.window_lateness,
+        minute_refresh=args.minute_refresh,
+        refresh=args.refresh,
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,6 +47,12 @@ def option(name: str, **details) -> Option:
     return lambda parser: parser.add_argument(name, **details)
 
 
+def seconds(name: str, default: timedelta, description: str) -> Option:
+    """An argument that takes a length of time."""
+    details = {"default": default, "metavar": "SECONDS", "help": f"{description} (default: {default.total_seconds():g})"}
+    return option(name, type=lambda text: timedelta(seconds=float(text)), **details)
+
+
 ARCHIVES = option("--archives", required=True, help="folder that holds the archives")
 MESSAGES = option("--messages", required=True, help="Parquet table or archive of messages")
 STOP_WORDS = option("--stop-words", help="Parquet table with a column 'word' (default: English)")
@@ -68,13 +75,14 @@ def store_options(parser: ArgumentParser) -> None:
     place.add_argument("--namespace", help="catalog namespace of the serving store")
     parser.add_argument("--provider", default="parquet", help="table format in the namespace, such as cassandra")
     add_pairs(parser, "--namespace-property", "property of a new namespace, such as its replication")
+    add_pairs(parser, "--column", "a column and its name in the namespace, as author=user")
 
 
 def store_of(spark: SparkSession, args: Namespace) -> ServingStore:
     """The store that `store_options` describe."""
     if args.store:
         return FolderStore(spark, args.store)
-    return CatalogStore(spark, args.namespace, args.provider, dict(args.namespace_property))
+    return CatalogStore(spark, args.namespace, args.provider, dict(args.namespace_property), dict(args.column))
 
 
 def topic_options(parser: ArgumentParser) -> None:
@@ -100,11 +108,12 @@ def stream_options(parser: ArgumentParser) -> None:
     parser.add_argument("--start", choices=["earliest", "latest"], default="earliest", help="where a first run begins")
     parser.add_argument("--state-partitions", type=int, help="tasks that share the state; fixed by the first run")
     parser.add_argument("--once", action="store_true", help="take in what is there and end")
+    parser.add_argument("--keep-versions", type=int, help="remove this run's own table versions beyond this many")
 
 
 def run_options_of(args: Namespace) -> RunOptions:
     """The way of running that `stream_options` describe."""
-    return RunOptions(args.checkpoints, live=not args.once, state_partitions=args.state_partitions)
+    return RunOptions(args.checkpoints, not args.once, args.state_partitions, keep_versions=args.keep_versions)
 
 
 def result_options(parser: ArgumentParser) -> None:

@@ -2,40 +2,66 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hubbub.functions.clock import SECOND
 from hubbub.operators.messages import encode, having
-from hubbub.operators.polls import most_watched
+from hubbub.operators.polls import with_channel
+from hubbub.sources.files import Location
 from hubbub.sources.topic import Topic
+from hubbub.streaming.runner import RunOptions, Streams
+
+
+@dataclass(frozen=True)
+class Choice:
+    """The channels that a producer follows: by default the ten biggest English ones of the talk category.
+
+    None stands for any category or any language.
+    """
+
+    category: str | None = "509658"
+    language: str | None = "en"
+    channels: int = 10
 
-# What a producer follows unless told otherwise: the ten biggest English channels of the talk category.
-DEFAULT_CATEGORY = "509658"
-DEFAULT_LANGUAGE = "en"
-DEFAULT_CHANNELS = 10
+    def made_from(self, polls: DataFrame) -> dict[str, int]:
+        """The most watched channels of the first poll that lists any, each with that poll's time in microseconds."""
+        for column, wanted in [("game_id", self.category), ("lang", self.language)]:
+            if wanted is not None:
+                polls = polls.where(F.col(column) == wanted)
+        first_poll = with_channel(polls.where(F.col("polled_at") == polls.select(F.min("polled_at")).scalar()))
+        listed = first_poll.groupBy("channel", "polled_at").agg(F.max("viewer_count").alias("viewers"))
+        chosen = listed.orderBy(F.desc_nulls_last("viewers"), "channel").limit(self.channels)
+        return dict(chosen.select("channel", F.unix_micros("polled_at")).collect())
 
 
-def publish_top_channels(
-    messages: DataFrame,
-    polls: DataFrame,
-    topic: Topic,
-    category: str = DEFAULT_CATEGORY,
-    language: str = DEFAULT_LANGUAGE,
-    channels: int = DEFAULT_CHANNELS,
+def publish_top_channels(messages: DataFrame, polls: DataFrame, topic: Topic, choice: Choice = Choice()) -> None:
+    """Publish the chat of the chosen channels from their poll on, without the messages that have no author."""
+    topic.publish(_records_of(messages, choice.made_from(polls)))
+
+
+def keep_publishing(
+    captured: DataFrame, polls: DataFrame, topic: Topic, options: RunOptions, choice: Choice = Choice()
 ) -> None:
-    """Publish the chat of the channels most watched at the first poll of a category and language.
+    """Like `publish_top_channels` for a stream of messages, resuming where the last run stopped.
 
-    Messages from before that poll, and those without an author, are left out. The choice is at most
-    ``channels`` names, so it is collected and pushed into the scan of the messages.
+    The first run that finds channels fixes them for all later runs. Until then, nothing is read.
     """
-    listed = polls.where((F.col("game_id") == category) & (F.col("lang") == language))
-    first_poll = listed.where(F.col("polled_at") == listed.select(F.min("polled_at")).scalar())
-    joined_at = dict(most_watched(first_poll, channels).select("channel", F.unix_micros("polled_at")).collect())
-    since = F.timestamp_micros(F.lit(min(joined_at.values(), default=0)))
-    followed = messages.where(F.col("channel").isin(list(joined_at)) & (F.col("ts") >= since))
-    topic.publish(encode(having(followed, "author")))
+    saved = Location(captured.sparkSession, f"{options.checkpoints}/channels.json")
+    if chosen := saved.read_json() if saved.exists() else choice.made_from(polls):
+        records = _records_of(captured, saved.settle(lambda: chosen))
+        with Streams(captured.sparkSession, options) as streams:
+            streams.start("producer", topic.stream_writer(records), SECOND)
 
 
 def republish(messages: DataFrame, topic: Topic) -> None:
     """Publish stored messages as they are, so that the speed layer can process history again."""
     topic.publish(encode(messages))
+
+
+def _records_of(messages: DataFrame, joined_at: dict[str, int]) -> DataFrame:
+    """The chosen channels are few, so their names are pushed into the scan of the messages."""
+    since = F.timestamp_micros(F.lit(min(joined_at.values(), default=0)))
+    return encode(having(messages.where(F.col("channel").isin(list(joined_at)) & (F.col("ts") >= since)), "author"))

@@ -11,7 +11,7 @@ from typing import Literal, Protocol, get_args
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from hubbub.sources.files import Location
 from hubbub.sources.tables import RECORD_SCHEMA
@@ -34,6 +34,9 @@ class Topic(Protocol):
     def publish(self, records: DataFrame) -> None:
         """Add one record for each row's ``payload``."""
 
+    def stream_writer(self, records: DataFrame) -> DataStreamWriter:
+        """A writer that adds one record for each ``payload`` of a stream."""
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -55,8 +58,15 @@ class KafkaTopic:
 
     def publish(self, records: DataFrame) -> None:
         """Records carry no key, so that a busy channel is spread over all partitions."""
-        values = records.select(F.col("payload").cast("binary").alias("value"))
-        values.write.format("kafka").options(**self._connection()).options(topic=self.name).save()
+        self._values(records).write.format("kafka").options(topic=self.name, **self._connection()).save()
+
+    def stream_writer(self, records: DataFrame) -> DataStreamWriter:
+        """A stop repeats nothing, but Kafka may get the last batch again after a crash."""
+        return self._values(records).writeStream.format("kafka").options(topic=self.name, **self._connection())
+
+    @staticmethod
+    def _values(records: DataFrame) -> DataFrame:
+        return records.select(F.col("payload").cast("binary").alias("value"))
 
     def _load(self, reader: DataFrameReader | DataStreamReader, start: Start) -> DataFrame:
         reader = reader.format("kafka").options(subscribe=self.name, startingOffsets=start, **self._connection())
@@ -95,11 +105,18 @@ class FolderTopic:
         return records.where(F.unix_micros("_metadata.file_modification_time") > bookmark["skipped_until"])
 
     def publish(self, records: DataFrame) -> None:
+        if Location(records.sparkSession, f"{self.path}/_spark_metadata").exists():
+            raise ValueError(f"{self.path} belongs to a stream writer, whose log would hide other files.")
+        self._rows(records).write.mode("append").format(self.format).save(self.path)
+
+    def stream_writer(self, records: DataFrame) -> DataStreamWriter:
+        """Each record is added exactly once, even across a crash. The folder takes no other writer."""
+        return self._rows(records).writeStream.format(self.format).option("path", self.path)
+
+    def _rows(self, records: DataFrame) -> DataFrame:
         if self.format == "parquet":
-            rows = records.select(F.current_timestamp().alias("arrived_at"), F.col("payload").cast("binary"))
-        else:
-            rows = records.select(F.col("payload").cast("string"))
-        rows.write.mode("append").format(self.format).save(self.path)
+            return records.select(F.current_timestamp().alias("arrived_at"), F.col("payload").cast("binary"))
+        return records.select(F.col("payload").cast("string"))
 
     def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         reader = reader.options(recursiveFileLookup="true", **self.options)

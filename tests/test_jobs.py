@@ -61,7 +61,7 @@ def test_category_language_and_number_of_channels_can_be_chosen(spark, tmp_path,
     )
     messages = [(at(minute), channel, "ann", " hi\n") for minute in (4, 5) for channel in ("a", "b", "c", "big")]
     topic = FolderTopic(str(tmp_path), topic_format)
-    producer.publish_top_channels(frame(spark, messages), polls, topic, category="1", language="de", channels=1)
+    producer.publish_top_channels(frame(spark, messages), polls, topic, producer.Choice("1", "de", channels=1))
     assert rows_of(decode(topic.read(spark)).select(*MESSAGE_COLUMNS)) == [(at(5), "a", "ann", " hi\n")]
 
 
