@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from argparse import Namespace
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import SparkSession
@@ -42,6 +43,7 @@ _APPLICATION = option("application", choices=_RESULTS)
     option("--out", required=True, help="folder of the application's tables"),
     option("--watched", help="for allowlist: Parquet table with a column 'user_name'"),
     option("--polls", help="for engagement: folder to which Parquet files of polls are added"),
+    options.seconds("--lateness", SlidingActivity.lateness, "for activity: how long windows wait for late messages"),
 )
 def watch(spark: SparkSession, args: Namespace) -> None:
     """Run one of the other streaming applications on the topic."""
@@ -51,7 +53,9 @@ def watch(spark: SparkSession, args: Namespace) -> None:
     match args.application:
         case "leaderboard" | "heavy-words":
             result.run(words(messages, options.stop_words_of(spark, args)), how)
-        case "activity" | "floods":
+        case "activity":
+            replace(result, lateness=args.lateness).run(messages, how)
+        case "floods":
             result.run(messages, how)
         case "sessions":
             archive_sessions(messages, result, how)

@@ -97,6 +97,7 @@ def stream_sliding_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages and distinct chatters per channel over thirty minutes, renewed every five.
 
     It shows how lively a channel is right now, so windows that are still open are included. Counts are exact.
+    A live run waits two minutes for late messages, unless it is told otherwise.
     """
     workspace = Workspace(spark, data_dir)
     activity = SlidingActivity(spark, workspace.path("activity"))

@@ -25,7 +25,8 @@ class SlidingActivity:
 
     A stream cannot count distinct values exactly, and a set of names per window would pile a big channel's
     audience into one row. So the stream counts messages per author in panes one ``step`` wide, and each
-    batch recounts, from the recent panes, just the windows in which a pane changed.
+    batch recounts, from the recent panes, just the windows in which a pane changed. A pane takes messages
+    until the newest one seen is ``lateness`` past its end; later ones are dropped, and logged as such.
     """
 
     spark: SparkSession

@@ -2,14 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from datetime import timedelta
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from hubbub.operators.counts import watermarked
 from hubbub.operators.messages import MESSAGE_COLUMNS, decode, having, in_watched_channels, validate
+from hubbub.scratch import staging
 from hubbub.sources.archive import Archive, Layout
 from hubbub.sources.tables import MESSAGE_SCHEMA, RECORD_SCHEMA
 from hubbub.streaming.runner import RunOptions, Streams
@@ -18,9 +14,6 @@ WATCHED_MESSAGES = Layout("watched_messages", f"record_id bigint, {MESSAGE_SCHEM
 DISTINCT_MESSAGES = Layout("distinct_messages", MESSAGE_SCHEMA, "ts")
 DEAD_LETTERS = Layout("dead_letters", f"{RECORD_SCHEMA}, reason string", "arrived_at")
 
-# Some messages reach the topic up to a week late, and one older than the memory would be dropped.
-RESEND_MEMORY = timedelta(days=8)
-
 
 def archive_watched(records: DataFrame, watched: DataFrame, archive: Archive, options: RunOptions) -> None:
     """Archive the decoded records of the channels named in ``watched``."""
@@ -29,29 +22,23 @@ def archive_watched(records: DataFrame, watched: DataFrame, archive: Archive, op
         streams.to_archive(in_watched_channels(messages, watched), archive)
 
 
-def first_copies(messages: DataFrame, memory: timedelta = RESEND_MEMORY) -> DataFrame:
-    """Each distinct message of a stream that has a time, channel and author, as soon as it is first seen.
+def archive_first_copies(records: DataFrame, archive: Archive, options: RunOptions) -> None:
+    """Archive once every distinct message that has a time, channel and author, however it was spelled.
 
-    Streaming deduplication has no step before its shuffle, so a client that resends one message without
-    end would load a single task. Copies are therefore first merged within each Arrow batch of the tasks that
-    read them, which leaves one in many thousand.
+    The archive is the memory: each batch adds only what is not yet there, reading just the times that it touches.
+    So no copy is too old to be recognised, no message too late to be kept, and a repeated batch adds nothing.
     """
 
-    def merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
-
-    keyed = having(messages.select(*MESSAGE_COLUMNS), "ts", "channel", "author")
-    thinned = watermarked(keyed.mapInArrow(merge_copies, MESSAGE_SCHEMA), memory)
-    return thinned.dropDuplicates([*MESSAGE_COLUMNS, "event_time"]).select(*MESSAGE_COLUMNS)
-
+    def add_unknown(batch: DataFrame, _: int) -> None:
+        with staging(batch.sparkSession, "first-copies") as stage:
+            distinct = stage(batch.distinct())
+            known = archive.around(distinct)
+            same = [distinct[name].eqNullSafe(known[name]) for name in MESSAGE_COLUMNS]
+            archive.append(distinct.join(known, same, "left_anti"))
 
-def archive_first_copies(
-    records: DataFrame, archive: Archive, options: RunOptions, memory: timedelta = RESEND_MEMORY
-) -> None:
-    """Archive every distinct message once, however often and in whatever spelling it was resent."""
+    messages = having(decode(records).select(*MESSAGE_COLUMNS), "ts", "channel", "author")
     with Streams(records.sparkSession, options) as streams:
-        streams.to_archive(first_copies(decode(records), memory), archive)
+        streams.start(archive.layout.name, messages.writeStream.foreachBatch(add_unknown))
 
 
 def archive_dead_letters(records: DataFrame, archive: Archive, options: RunOptions) -> None:

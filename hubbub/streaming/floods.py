@@ -8,63 +8,63 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from hubbub.functions.clock import MINUTE, micros, shifted
-from hubbub.operators.counts import WINDOW_LATENESS
+from hubbub.functions.clock import MINUTE, micros
+from hubbub.operators.joins import skew_join
 from hubbub.operators.messages import having
 from hubbub.operators.timeline import over_recent
-from hubbub.sources.versioned import VersionedTable
-from hubbub.streaming.runner import RunOptions, Streams
+from hubbub.scratch import staging
+from hubbub.sources.archive import Archive, Layout
+from hubbub.sources.files import Location, read_folder
+from hubbub.streaming.runner import LostCheckpoint, RunOptions, Streams
 
 _SPANS_PER_BLOCK = 20
+_COUNTS = Layout("counts", "channel string, author string, ts timestamp, n bigint, batch bigint", "ts")
+_ALERT_SCHEMA = "channel string, author string, first_ts timestamp, last_ts timestamp, peak bigint"
 
 
 @dataclass(frozen=True)
 class FloodAlerts:
     """A written table of authors with ``threshold`` or more messages in one channel within ``span``.
 
-    Only the last batch and the ``span + lateness`` before it are kept, as counts in a table. Unlike
-    per-key state, that lets copies be counted before the shuffle and a flooder be shared among tasks.
-    A message more than ``lateness`` behind the newest is counted with the neighbours that are still known.
+    Each batch files its counts by time and reads the earlier ones within ``span`` of its own, so the order and
+    the lateness of deliveries change nothing. Unlike per-key state, that also lets copies be counted before the
+    shuffle and a flooder be shared among tasks. Only the alerts that a batch raises or extends are written.
     """
 
     spark: SparkSession
     path: str
     threshold: int = 10
     span: timedelta = timedelta(seconds=30)
-    lateness: timedelta = WINDOW_LATENESS
 
     def run(self, messages: DataFrame, options: RunOptions) -> None:
         """Take in a stream of messages, and bring the alerts up to date after every batch."""
         rows = having(messages, "ts", "channel", "author").select("channel", "author", "ts")
         with Streams(self.spark, options) as streams:
-            streams.to_table("flood_alerts", rows, self._recent(), self._recent_counts, MINUTE, then=self._raise_alerts)
+            feeder = {"feeder": streams.identity("flood_alerts")}
+            if Location(self.spark, f"{self.path}/feeder.json").settle(lambda: feeder) != feeder:
+                raise LostCheckpoint(self.path)
+            streams.start("flood_alerts", rows.writeStream.foreachBatch(self._take_in), MINUTE)
 
     def read(self) -> DataFrame:
         """Per channel and author: when the first and the last burst was complete, and the greatest."""
-        return self._alerts().read()
-
-    def _alerts(self) -> VersionedTable:
-        schema = "channel string, author string, first_ts timestamp, last_ts timestamp, peak bigint"
-        return VersionedTable(self.spark, f"{self.path}/alerts", schema)
-
-    def _recent(self) -> VersionedTable:
-        schema = "channel string, author string, ts timestamp, n bigint"
-        return VersionedTable(self.spark, f"{self.path}/recent", schema)
-
-    def _recent_counts(self, saved: DataFrame, batch: DataFrame) -> DataFrame:
-        """Messages per author and instant: the batch's, and the saved ones that they can share a burst with."""
-        horizon = saved.select(shifted(F.max("ts"), -(self.span + self.lateness))).scalar()
-        known = batch.withColumn("n", F.lit(1)).unionByName(saved.where(F.col("ts") > horizon))
-        return known.groupBy("channel", "author", "ts").agg(F.sum("n").alias("n"))
-
-    def _raise_alerts(self, instants: DataFrame) -> None:
-        """Merge the bursts among ``instants`` into the alerts. Doing so twice changes nothing."""
-        alerts = self._alerts().snapshot()
-        alerts.replace(
-            alerts.read()
-            .unionByName(self._bursts(instants))
-            .groupBy("channel", "author")
-            .agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), F.max("peak").alias("peak"))
+        return self._merged(read_folder(self.spark, _ALERT_SCHEMA, f"{self.path}/alerts"))
+
+    def _take_in(self, batch: DataFrame, number: int) -> None:
+        """A batch that is repeated after a crash writes the same rows again, and those count once."""
+        filed = Archive(batch.sparkSession, f"{self.path}/counts", _COUNTS)
+        with staging(batch.sparkSession, "floods") as stage:
+            counts = batch.groupBy("channel", "author", "ts").agg(F.count("*").alias("n"))
+            counts = stage(counts.withColumn("batch", F.lit(number).cast("bigint")))
+            earlier = filed.around(counts, self.span).where(F.col("batch") < number)
+            senders = counts.select("channel", "author").distinct()
+            known = skew_join(earlier, senders, senders.columns, "left_semi").distinct().unionByName(counts)
+            self._merged(self._bursts(known)).write.mode("append").parquet(f"{self.path}/alerts")
+            filed.append(counts)
+
+    @staticmethod
+    def _merged(alerts: DataFrame) -> DataFrame:
+        return alerts.groupBy("channel", "author").agg(
+            F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), F.max("peak").alias("peak")
         )
 
     def _bursts(self, instants: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from hubbub.sources.store import FolderStore
 from hubbub.sources.tables import POLL_SCHEMA, RECORD_SCHEMA, read_table
 from hubbub.sources.topic import FolderTopic
 from hubbub.streaming.engagement import ENGAGEMENT, archive_engagement
+from hubbub.streaming.filters import DISTINCT_MESSAGES, archive_first_copies
 from hubbub.streaming.floods import FloodAlerts
 from hubbub.streaming.sessions import SESSIONS, archive_sessions
 from hubbub.streaming.speed_layer import SpeedLayer
@@ -60,6 +61,15 @@ def test_the_leaderboard_does_not_depend_on_the_order(spark, feed, awkward_dir,
     assert_matches_sql(board.read(), live.STREAM_TOP_WORDS_LEADERBOARD_SQL, awkward_dir)
 
 
+def test_floods_and_first_copies_do_not_depend_on_the_order(spark, feed, awkward_dir, tmp_path):
+    alerts, archive = FloodAlerts(spark, f"{tmp_path}/floods"), Archive(spark, f"{tmp_path}/out", DISTINCT_MESSAGES)
+    for messages, records in zip(deliveries(awkward_dir, "chat_messages"), deliveries(awkward_dir, "chat_wire")):
+        alerts.run(feed.add(messages), feed.options)
+        archive_first_copies(feed.add(records, "records", RECORD_SCHEMA), archive, feed.options)
+    assert_matches_sql(alerts.read(), live.STREAM_FLOOD_ALERTS_SQL, awkward_dir)
+    assert_matches_sql(archive.read(), live.STREAM_DEDUP_MESSAGES_SQL, awkward_dir)
+
+
 def test_floods_and_visits_reach_across_deliveries(spark, feed, awkward_dir, tmp_path):
     alerts, visits = FloodAlerts(spark, f"{tmp_path}/floods"), Archive(spark, f"{tmp_path}/visits", SESSIONS)
     for delivery in deliveries(awkward_dir, "chat_messages", "ts"):

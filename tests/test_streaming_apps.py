@@ -14,7 +14,8 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from hubbub.operators.messages import preprocess, words
+from hubbub.jobs.producer import Choice, keep_publishing
+from hubbub.operators.messages import decode, preprocess, words
 from hubbub.plans import live
 from hubbub.sources.archive import Archive
 from hubbub.streaming.activity import SlidingActivity
@@ -24,7 +25,7 @@ from hubbub.streaming.floods import FloodAlerts
 from hubbub.streaming.runner import LostCheckpoint
 from hubbub.streaming.sessions import SESSIONS, archive_sessions
 from hubbub.streaming.top_words import HeavyWords, Leaderboard
-from tests.helpers import at, count_words, floor_time, ordered, rows_of, stored
+from tests.helpers import EPOCH, at, count_words, floor_time, frame, ordered, rows_of, stored
 
 
 @pytest.fixture
@@ -43,6 +44,16 @@ def test_resent_messages_are_recognised_after_a_stop(spark, feed, out):
     assert rows_of(archive.read()) == ordered([first, silent, later])
 
 
+def test_no_clock_makes_the_archive_lose_a_first_copy_or_forget_an_old_one(spark, feed, out):
+    usual, future, next_one, unset = [(ts, "room", "ann", "hi") for ts in (at(), at(days=30), at(1), EPOCH)]
+    archive = Archive(spark, out, DISTINCT_MESSAGES)
+    for delivery in ([usual, future], [next_one, unset], [usual, unset, future]):
+        feed.publish(delivery)
+        archive_first_copies(feed.topic.stream(spark, "earliest", feed.options.checkpoints), archive, feed.options)
+        archive.compact()
+    assert rows_of(archive.read()) == [unset, usual, next_one, future]
+
+
 def test_a_word_off_the_leaderboard_keeps_its_count(spark, feed, out):
     board = Leaderboard(spark, out, size=2)
     script = [
@@ -161,3 +172,28 @@ def test_a_burst_under_way_survives_a_stop(spark, feed, out):
         alerts.run(feed.add([(at(0, second), "room", "ann", "spam") for second in seconds]), feed.options)
         assert rows_of(alerts.read()) == expected
         feed.crash_before_last_commit()
+
+
+def test_a_channel_that_is_ahead_does_not_end_the_burst_of_another(spark, feed, out, tmp_path):
+    alerts, spam = FloodAlerts(spark, out), [(at(0, second), "room", "ann", "spam") for second in range(-6, 6)]
+    for delivery in ([*spam[:6], (at(3), "ahead", "bob", "hi")], spam[6:]):
+        messages = feed.add(delivery)
+        alerts.run(messages, feed.options)
+    assert rows_of(alerts.read()) == [("room", "ann", at(0, 3), at(0, 5), 12)]
+    with pytest.raises(LostCheckpoint):
+        alerts.run(messages, replace(feed.options, checkpoints=str(tmp_path / "other")))
+
+
+@pytest.mark.parametrize(
+    ("category", "language", "channel"), [(None, None, "any"), ("1", None, "game"), (None, "de", "lang")]
+)
+def test_a_streaming_producer_keeps_its_channels_and_repeats_nothing(spark, feed, category, language, channel):
+    schema = "polled_at timestamp, user_name string, game_id string, lang string, viewer_count int"
+    polls, sent = [(at(), "Any", None, None, 9), (at(), "Game", "1", "en", 5), (at(), "Lang", "2", "de", 5)], []
+    for minute in (1, 2):
+        captured = feed.add([(at(minute), name, "ann", "hi") for name in ("any", "game", "lang", "new")])
+        keep_publishing(captured, frame(spark, polls, schema), feed.topic, feed.options, Choice(category, language, 1))
+        feed.crash_before_last_commit()
+        polls.append((at(), "New", "1", "de", 99))
+        sent.append((at(minute), channel))
+    assert rows_of(decode(feed.topic.read(spark)).select("ts", "channel")) == sent
