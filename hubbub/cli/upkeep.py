@@ -14,7 +14,9 @@ from hubbub.jobs import backfill as backfilling
 from hubbub.jobs import store_upkeep
 from hubbub.jobs.counters import minute_counters, word_counters
 from hubbub.jobs.daily_top_words import DailyTopWords
+from hubbub.jobs.erasure import erase_authors
 from hubbub.jobs.quarantine import Intake
+from hubbub.jobs.retention import Retention
 from hubbub.operators import counts
 from hubbub.operators.messages import decode, preprocess, words
 from hubbub.sources.archive import LAYOUTS, open_archives
@@ -24,6 +26,7 @@ from hubbub.sources.versioned import stale_folders
 commands = Commands()
 
 _DAYS = option("--days", nargs="+", type=date.fromisoformat, help="UTC days (default: all with messages)")
+_STORE = option("--store", required=True, help="folder of the serving store")
 _TABLE = option("--table", required=True, help="folder of the table that the job keeps")
 
 
@@ -93,16 +96,38 @@ def count_chatters(spark: SparkSession, args: Namespace) -> None:
     options.emit(sketches.estimates(), args)
 
 
-@commands.taking(ARCHIVES)
+@commands.taking(ARCHIVES, _DAYS)
 def compact_archives(spark: SparkSession, args: Namespace) -> None:
     """Rewrite the archives as few files per day, and print the paths that are no longer needed."""
     for archive in open_archives(spark, args.archives).values():
-        archive.compact()
+        archive.compact(args.days)
         for path in archive.stale_paths():
             print(path)
 
 
-@commands.taking(option("--store", required=True, help="folder of the serving store"))
+@commands.taking(
+    ARCHIVES,
+    STOP_WORDS,
+    option("--summaries", required=True, help="folder of the daily summaries"),
+    option("--before", required=True, type=date.fromisoformat, help="the first UTC day whose messages stay"),
+)
+def expire(spark: SparkSession, args: Namespace) -> None:
+    """Replace old archived messages by daily summaries, and print the paths that are no longer needed."""
+    archive = open_archives(spark, args.archives)["messages"]
+    Retention(archive, args.summaries, options.stop_words_of(spark, args)).expire(args.before)
+    for path in archive.stale_paths():
+        print(path)
+
+
+@commands.taking(ARCHIVES, _STORE, option("--requests", required=True, help="Parquet table with a column 'author'"))
+def erase(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite the archives and a folder store without some authors, and print the paths that must then be removed."""
+    requests = spark.read.parquet(args.requests)
+    for path in erase_authors(requests, open_archives(spark, args.archives), FolderStore(spark, args.store)):
+        print(path)
+
+
+@commands.taking(_STORE)
 def compact_store(spark: SparkSession, args: Namespace) -> None:
     """Drop superseded values from a folder store, and print the folders that are no longer needed."""
     store = FolderStore(spark, args.store)
