@@ -12,9 +12,11 @@ from hubbub.functions import text
 from hubbub.functions.clock import HOUR, MINUTE, shifted, slot, slot_start
 from hubbub.operators.counts import word_counts
 from hubbub.operators.joins import skew_join
-from hubbub.operators.messages import MESSAGE_COLUMNS, having, without_stop_words
+from hubbub.operators.messages import MESSAGE_COLUMNS, having, preprocess, without_stop_words
+from hubbub.operators.messages import words as all_words
+from hubbub.operators.polls import with_channel
 from hubbub.operators.ranking import most_frequent, top_k
-from hubbub.scratch import checkpoint
+from hubbub.scratch import checkpoint, written
 
 
 def case_folded_counts(words: DataFrame) -> DataFrame:
@@ -113,3 +115,25 @@ def _possibly_repeated(rows: DataFrame, key: Sequence[str], times: int, eligible
     hashed = rows.withColumn("_hash", F.explode(F.when(eligible, F.array(F.xxhash64(*key)))))
     repeated = hashed.groupBy("_hash").count().where(F.col("count") >= times)
     return skew_join(hashed, repeated, ["_hash"], "left_semi").drop("_hash")
+
+
+def everyday_words(
+    messages: DataFrame, polls: DataFrame, stop_words: DataFrame, min_terms: int = 200, min_channels: int = 5
+) -> DataFrame:
+    """Per language, the lower-case words that at least half of its channels use, and whether each is ``listed``.
+
+    A channel has the language under which most polls listed it, and takes part from ``min_terms`` words on. A language
+    needs ``min_channels`` such channels.
+    """
+    listings = with_channel(polls).where(F.col("lang") != "").select("channel", "lang", "polled_at").distinct()
+    spoken = top_k(listings.groupBy("channel", "lang").count(), ["channel"], [F.desc("count"), "lang"], 1)
+    counts = written(word_counts(all_words(preprocess(messages), None).withColumn("word", F.lower("word"))))
+    talkative = counts.groupBy("channel").agg(F.sum("freq").alias("terms")).where(F.col("terms") >= min_terms)
+    taking_part = written(spoken.join(talkative, "channel").select("channel", "lang"))
+    languages = taking_part.groupBy("lang").count().where(F.col("count") >= min_channels)
+    used = skew_join(counts, taking_part, ["channel"]).groupBy("lang", "word")
+    spread = skew_join(used.agg(F.count("*").alias("n_channels"), F.sum("freq").alias("freq")), languages, ["lang"])
+    common = spread.where(2 * F.col("n_channels") >= F.col("count"))
+    shares = common.withColumn("share", F.col("n_channels") / F.col("count")).drop("count")
+    listed = stop_words.select("word", F.lit(True).alias("listed")).distinct()
+    return skew_join(shares, listed, ["word"], "left").fillna(False, "listed")

@@ -73,6 +73,24 @@ def bipartite_core(ties: DataFrame, min_ties: dict[str, int]) -> DataFrame:
                 return ties
 
 
+def roots(forest: DataFrame) -> DataFrame:
+    """For each ``node`` of a forest that has a ``parent``, its ``root`` and its ``depth`` below that.
+
+    Every pass doubles the length of all pointers, so a chain of n nodes takes about log2 n passes.
+    """
+    state = LoopState(forest.sparkSession, "roots")
+    pointers = forest.select("node", F.col("parent").alias("root"), F.lit(1).cast("bigint").alias("depth"))
+    pointers, deepest = state.save(pointers, F.max("depth"))
+    with shuffles_sized_for(pointers):
+        for passes in count():
+            if deepest != 2**passes:
+                return pointers
+            onward = skew_join(pointers, pointers.toDF("root", "next", "further"), ["root"], "left")
+            depth = F.col("depth") + F.zeroifnull("further")
+            longer = onward.select("node", F.coalesce("next", "root").alias("root"), depth.alias("depth"))
+            pointers, deepest = state.save(longer, F.max("depth"))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` on an edge, with the first node of its component as ``group`` and the component's ``size``.
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hubbub.analytics import automation, wording
 from hubbub.operators.messages import preprocess
 from hubbub.plans import sql_parts as sql
-from hubbub.plans.workspace import stored_words
+from hubbub.plans.workspace import chat_and_polls, stored_words
 from hubbub.sources.tables import read_table
 
 
@@ -131,3 +131,27 @@ SHARED_LINKS_SQL = f"""
            count(DISTINCT channel) AS n_channels
     FROM (SELECT *, unnest({sql.LINK_HOSTS}) AS typed FROM {sql.MESSAGES} WHERE ts IS NOT NULL) GROUP BY ALL
 """
+
+
+def suggest_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's everyday words: those that half of its channels use.
+
+    They crowd the lists of frequent words wherever the stop list does not cover a language.
+    """
+    return wording.everyday_words(*chat_and_polls(spark, data_dir), read_table(spark, data_dir, "stop_words"))
+
+
+SUGGEST_STOP_WORDS_SQL = f"""
+    WITH spoken AS (
+        SELECT channel, first(lang ORDER BY polls DESC, lang) AS lang
+        FROM (SELECT channel, lang, count(DISTINCT polled_at) AS polls FROM {sql.POLLS} WHERE lang <> '' GROUP BY ALL)
+        GROUP BY channel),
+    terms AS (
+        SELECT * FROM (SELECT channel, lower(unnest(string_split(content, ' '))) AS word
+                       FROM {sql.preprocessed(sql.MESSAGES)}) JOIN spoken USING (channel)
+        WHERE word <> '' QUALIFY count(*) OVER (PARTITION BY channel) >= 200),
+    languages AS (SELECT lang, count(DISTINCT channel) AS size FROM terms GROUP BY lang HAVING size >= 5)
+    SELECT lang, word, count(DISTINCT channel) AS n_channels, count(*) AS freq, n_channels / size AS share,
+           word IN (SELECT word FROM stop_words) AS listed
+    FROM terms JOIN languages USING (lang) GROUP BY lang, word, size HAVING 2 * n_channels >= size
+"""

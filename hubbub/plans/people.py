@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hubbub.analytics import audiences, automation, chatters, mentions
+from hubbub.analytics import audiences, automation, chatters, mentions, threads
 from hubbub.analytics.sketches import ChatterSketches
 from hubbub.plans import sql_parts as sql
 from hubbub.plans.workspace import Workspace
@@ -200,3 +200,29 @@ def chatter_circles(spark: SparkSession, data_dir: str) -> DataFrame:
     Circles cut across channels. Each keeps more than two thirds of its members' mentions inside.
     """
     return mentions.circles(read_table(spark, data_dir, "chat_messages"))
+
+
+def reply_threads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conversations in each channel: the message that began each, and how far the replies to it went.
+
+    A message that starts with '@name' answers that person's latest message of the last ten minutes.
+    """
+    return threads.threads(read_table(spark, data_dir, "chat_messages"))
+
+
+REPLY_THREADS_SQL = rf"""
+    WITH RECURSIVE posts AS MATERIALIZED (
+        SELECT *, row_number() OVER () AS id, lower(author) AS person,
+               lower(regexp_extract(content, '^[\t-\r ]*@([A-Za-z0-9_]+)', 1)) AS addressee
+        FROM (SELECT DISTINCT * FROM {_SIGNED_SQL} WHERE ts IS NOT NULL AND content IS NOT NULL)),
+    replies AS MATERIALIZED (
+        SELECT r.id, first(p.id ORDER BY p.ts DESC, p.author, p.content) AS parent
+        FROM posts r JOIN posts p ON p.channel = r.channel AND p.person = r.addressee
+        WHERE r.addressee NOT IN ('', r.person) AND p.ts < r.ts AND p.ts >= r.ts - INTERVAL 10 MINUTE GROUP BY r.id),
+    members AS (
+        SELECT id, id AS root, 0::BIGINT AS depth FROM posts ANTI JOIN replies USING (id)
+        UNION ALL SELECT r.id, root, depth + 1 FROM members m JOIN replies r ON r.parent = m.id)
+    SELECT f.channel, f.ts, f.author, f.content, count(*) AS msgcount, count(DISTINCT p.person) AS n_people,
+           max(depth) AS depth, max(p.ts) AS last_ts
+    FROM members JOIN posts p USING (id) JOIN posts f ON f.id = root GROUP BY 1, 2, 3, 4 HAVING count(*) > 1
+"""

@@ -17,8 +17,6 @@ UNSCALABLE = {
     "Python called row by row": r"BatchEvalPython",
     "a sort of everything in one task": r"Sort .*\n.*Exchange SinglePartition",
 }
-# These broadcast a list of words whose length is a parameter.
-WITH_A_FIXED_VOCABULARY = {"chat_topics", "related_words"}
 
 
 def physical_plan(rows: DataFrame) -> str:
@@ -49,10 +47,10 @@ def steps_of(spark, monkeypatch):
 
 
 @pytest.mark.parametrize("name", PLANS)
-def test_no_step_relies_on_a_table_being_small(steps_of, empty_dir, name):
-    steps = steps_of(name, empty_dir)
+def test_no_step_relies_on_a_table_being_small(steps_of, awkward_dir, name):
+    steps = steps_of(name, awkward_dir)
     assert [fault for fault, pattern in UNSCALABLE.items() if re.search(pattern, steps)] == []
-    assert "BroadcastExchange" not in steps or name in WITH_A_FIXED_VOCABULARY
+    assert "BroadcastExchange" not in steps
 
 
 def test_unscalable_steps_would_be_noticed(spark):
