@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from hubbub.llm.corpus import keyed_texts, survivors, verdict_per_row
 from hubbub.operators.joins import skew_join, stacked
-from hubbub.scratch import staged, staging
+from hubbub.scratch import Stage, staged, staging
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 BLOCK_BYTES = 4096
@@ -99,7 +99,7 @@ def _pairs(names: DataFrame) -> DataFrame:
     return unfinished.groupBy("key", "place", "last").agg(value.alias("value"))
 
 
-def _named(rows: DataFrame, sample: DataFrame, stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _named(rows: DataFrame, sample: DataFrame, stage: Stage) -> DataFrame:
     """Replace each ``value`` by a ``name``: the position of its first occurrence after a distributed sort.
 
     A bounded table gives negative names to the values that are hot in the ``sample``. Their rows leave the value

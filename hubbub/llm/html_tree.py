@@ -15,8 +15,8 @@ BLOCKS = (
     HEADINGS
     | CONTAINERS
     | frozenset(
-        "address blockquote caption dd dl dt fieldset figcaption figure hgroup hr legend li menu ol p pre summary table "
-        "tbody tfoot th thead tr ul".split()
+        "address blockquote caption dd dl dt fieldset figcaption figure hgroup hr legend li menu ol p pre summary "
+        "table tbody tfoot th thead tr ul".split()
     )
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -24,17 +24,20 @@ _ASIDE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split()
 )
 _ASIDE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent "
-    "cookie cookies copyright disqus foot footer gdpr masthead menu modal nav navbar navigation newsletter notice pager "
-    "pagination popup promo related replies reply respond share sharing side sidebar signup social sponsor sponsored "
-    "subscribe toolbar topbar widget".split()
+    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent cookie "
+    "cookies copyright foot footer gdpr masthead menu modal nav navbar navigation newsletter notice pager pagination "
+    "popup promo related replies reply respond share sharing side sidebar signup social sponsor sponsored subscribe "
+    "toolbar topbar widget".split()
 )
 _NAME_PARTS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # Names that describe a wrapper by what it holds or is filed under, such as "has-sidebar" and "tag-social".
 _DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:category|has|no|tag|with|without)[-_]\S*")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+_LINKS_OF_A_LIST = {"div": 1, "section": 1, "ol": 2, "td": 2, "ul": 2}
 _LINK_LIST_SHARE = 0.8
+# A short article under the page's title is to outweigh a longer discussion of it.
+_TITLE_FACTOR = 3
 # A part of the page away from its heart needs this share of the heart's density sum.
 _RIVAL_SHARE = 0.5
 
@@ -88,10 +91,9 @@ def main_text(markup: str | None) -> str:
 def measure(nodes: list[Node]) -> dict[Node, Measures]:
     """Count from the leaves up, and give every node its composite density and the sum of its children's."""
     of = {node: Measures(chars=len(" ".join(node.text.split()))) for node in nodes}
-    within_article = set()
+    within = {nodes[0]: ""}
     for node in nodes[1:]:
-        if node.parent.tag == "article" or node.parent in within_article:
-            within_article.add(node)
+        within[node] = node.parent.tag if node.parent.tag in ("article", "main") else within[node.parent]
     page_chars = sum(own.chars for own in of.values())
 
     for node in reversed(nodes[1:]):
@@ -99,8 +101,8 @@ def measure(nodes: list[Node]) -> dict[Node, Measures]:
         own.has_title |= node.tag == "h1"
         own.has_main |= _is_main(node)
         wraps_page = own.has_main or (own.has_title and 2 * (own.chars - own.link_chars) > page_chars)
-        own.aside = bool(node.tag) and not wraps_page and _is_marked_aside(node, node in within_article)
-        if own.aside or node.tag == "a" and "href" in node.attributes:
+        own.aside = bool(node.tag) and not wraps_page and _is_marked_aside(node, within[node])
+        if own.aside or (node.tag == "a" and "href" in node.attributes):
             own.link_chars, own.link_tags = own.chars, own.link_tags + 1
         above.chars += own.chars
         above.tags += own.tags + bool(node.tag)
@@ -131,22 +133,26 @@ def _is_main(node: Node) -> bool:
     return node.tag == "main" or node.attributes.get("role") == "main"
 
 
-def _is_marked_aside(node: Node, within_article: bool) -> bool:
-    """Whether the markup sets a node apart. Within an article, a header is its title and an article is a comment."""
-    if node.tag in _ASIDE_TAGS or node.tag == ("article" if within_article else "header"):
+def _is_marked_aside(node: Node, within: str) -> bool:
+    """Whether the markup sets a node apart. ``within`` is the article or main element around it, if any.
+
+    There a header is the title, and an article in an article is a comment.
+    """
+    if node.tag in _ASIDE_TAGS or node.tag == within == "article" or (node.tag == "header" and not within):
         return True
     if not (given := node.attributes):
         return False
     names = _DESCRIPTIVE_NAME.sub("", f"{given.get('class', '')} {given.get('id', '')}")
-    words = {word.lower() for word in _NAME_PARTS.findall(names)} if node.parent.tag not in ("code", "pre") else set()
+    named_by_content = node.tag in HEADINGS or node.parent.tag in ("code", "pre")
+    words = set() if named_by_content else {word.lower() for word in _NAME_PARTS.findall(names)}
     hidden = "hidden" in given or given.get("aria-hidden") == "true" or _HIDDEN_STYLE.search(given.get("style", ""))
-    page_header = "header" in words and not within_article and not words & {"article", "entry", "post"}
+    page_header = "header" in words and not within and not words & {"article", "entry", "post"}
     return bool(hidden or page_header or words & _ASIDE_WORDS or given.get("role") in _ASIDE_ROLES)
 
 
 def _is_link_list(node: Node, of: dict[Node, Measures]) -> bool:
-    """Whether a node is an unmarked menu: several links, with no prose in any of its parts."""
-    if node.tag not in ("div", "ol", "section", "td", "ul") or of[node].link_tags < 2 or of[node].has_title:
+    """Whether a node is an unmarked menu or advert: links, with no prose in any of its parts."""
+    if of[node].link_tags < _LINKS_OF_A_LIST.get(node.tag, math.inf) or of[node].has_title:
         return False
     parts = [of[node], *(of[child] for child in node.children if child.tag == "p" or child.tag in CONTAINERS)]
     return all(part.link_chars >= _LINK_LIST_SHARE * part.chars for part in parts)
@@ -162,7 +168,7 @@ def _content(body: Node, of: dict[Node, Measures]) -> set[Node]:
             dense = (child for child in reversed(node.children) if of[child].density >= threshold)
             pending.extend(child for child in dense if child.tag and not of[child].aside)
 
-    def densest(candidates) -> Node | None:
+    def densest(candidates: Iterable[Node]) -> Node | None:
         with_text = (node for node in candidates if node.tag in CONTAINERS and of[node].density_sum > 0)
         return max(with_text, key=lambda node: _direct_sum(node, of), default=None)
 
@@ -200,9 +206,10 @@ def _is_paragraph(node: Node, of: dict[Node, Measures]) -> bool:
 
 
 def _direct_sum(node: Node, of: dict[Node, Measures]) -> float:
-    """A node's density sum, unless it only wraps other containers, of which a larger one is then preferred."""
+    """A node's density sum, in which containers count half, so that a wrapper does not outweigh what it wraps."""
     wrapped = sum(of[child].density for child in node.children if child.tag in CONTAINERS)
-    return of[node].density_sum - wrapped / 2
+    titled = any(child.tag == "h1" for child in node.children)
+    return (of[node].density_sum - wrapped) * (_TITLE_FACTOR if titled else 1) + wrapped / 2
 
 
 def _style(node: Node) -> tuple[str, str | None]:

@@ -53,7 +53,8 @@ def _verdicts(docs: DataFrame, search: Search) -> DataFrame:
         shingles = stage(_shingled(skew_join(texts, broadcast_if_small(wanted), ["key"]), search))
         components = _components(groups, shingles, search, stage)
 
-        linked = skew_join(rows, components, ["set_id"], "left").withColumn("component", F.coalesce("component", "first"))
+        linked = skew_join(rows, components, ["set_id"], "left")
+        linked = linked.withColumn("component", F.coalesce("component", "first"))
         keepers = stage(linked.dropna(subset="component").groupBy("component").agg(earliest.alias("keeper")))
         judged = skew_join(linked, broadcast_if_small(keepers), ["component"], "left")
         keeper = F.coalesce("keeper", "key")

@@ -58,15 +58,7 @@ class PieceTable:
         normal = np.flatnonzero(self.is_normal).tolist()
         _, ranks = np.unique([-processor.get_score(n) for n in normal], return_inverse=True)
         rank_of = dict(zip(self.spellings.take(normal).to_pylist(), ranks.tolist()))
-        rows = []
-        for piece in rank_of:
-            parts, merges = [character.encode() for character in piece.decode()], []
-            while possible := [(rank_of[a + b], at) for at, (a, b) in enumerate(pairwise(parts), 1) if a + b in rank_of]:
-                rank, at = min(possible)
-                merges.append(rank << OFFSET_BITS | sum(map(len, parts[:at])))
-                parts[at - 1 : at + 1] = [parts[at - 1] + parts[at]]
-            if merges and len(parts) == 1:
-                rows.append({"piece": piece, "merges": merges})
+        rows = [{"piece": piece, "merges": merges} for piece in rank_of if (merges := _merges_of(piece, rank_of))]
         return pa.Table.from_pylist(rows, pa.schema({"piece": pa.binary(), "merges": pa.list_(pa.int32())}))
 
     def words(self, texts: pa.Array) -> pa.LargeListArray:
@@ -102,3 +94,13 @@ class PieceTable:
         bounds = offsets[offsets_of(pc.list_value_length(ids).fill_null(0).to_numpy())].tolist()
         spelled = (data[first:end].tobytes().removeprefix(b" ") for first, end in pairwise(bounds))
         return pa.array((text.decode(errors="replace") for text in spelled), pa.string())
+
+
+def _merges_of(piece: bytes, rank_of: dict[bytes, int]) -> list[int]:
+    """The merges by which BPE builds a piece from its characters; none if it does not."""
+    parts, merges = [character.encode() for character in piece.decode()], []
+    while possible := [(rank_of[a + b], at) for at, (a, b) in enumerate(pairwise(parts), 1) if a + b in rank_of]:
+        rank, at = min(possible)
+        merges.append(rank << OFFSET_BITS | sum(map(len, parts[:at])))
+        parts[at - 1 : at + 1] = [parts[at - 1] + parts[at]]
+    return merges if len(parts) == 1 else []

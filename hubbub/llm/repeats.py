@@ -22,7 +22,7 @@ from hubbub.llm.batches import Batches, flat_bytes, map_groups, portions, run_bo
 from hubbub.llm.bwt import repeated_starts
 from hubbub.llm.corpus import keyed_texts
 from hubbub.operators.joins import skew_join
-from hubbub.scratch import broadcast_if_small, staged, staging
+from hubbub.scratch import Stage, broadcast_if_small, staged, staging
 
 MIN_BYTES = 400
 CROWD = 4096
@@ -37,9 +37,9 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, crowd: int = CRO
     """Remove every byte in a string of ``min_bytes`` that also starts elsewhere, in any text or in the same one.
 
     Each row gets ``doc_id``, ``n_bytes``, the maximal ``removed`` runs with ``start`` and exclusive ``end``, and the
-    ``kept`` bytes, which may begin or end inside a UTF-8 character. No copy is spared, strings never cross from one text
-    into another, null is empty, and a repeated row repeats its strings. An anchor with more than ``crowd`` different
-    segments is split by longer anchors, which changes no result.
+    ``kept`` bytes, which may begin or end inside a UTF-8 character. No copy is spared, strings never cross from one
+    text into another, null is empty, and a repeated row repeats its strings. An anchor with more than ``crowd``
+    different segments is split by longer anchors, which changes no result.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be at least 1")
@@ -52,9 +52,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, crowd: int = CRO
     return marked.select("key.doc_id", F.length("data").cast("long").alias("n_bytes"), "removed", kept.alias("kept"))
 
 
-def _repeated_spans(
-    strings: DataFrame, window: int, slack: int, crowd: int, stage: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
+def _repeated_spans(strings: DataFrame, window: int, slack: int, crowd: int, stage: Stage) -> DataFrame:
     """The ``key``, ``start`` and ``end`` of stretches that cover the repeated windows in the strings' ``data``.
 
     A string stands for as many ``copies`` of itself. Anchors are ``slack`` bytes shorter than a window.
@@ -81,10 +79,10 @@ def _repeated_spans(
     ordinary = skew_join(shipped, crowded, ["anchor"], "left_anti")
     found = map_groups(ordinary, "anchor", lambda batch: _spans_in(batch, window), "digest binary, lo long, hi long")
     if not crowded.isEmpty():
-        rest = skew_join(shipped, crowded, ["anchor"], "left_semi").select(F.col("digest").alias("key"), "data", "copies")
+        rest = skew_join(shipped, crowded, ["anchor"], "left_semi").drop("anchor").withColumnRenamed("digest", "key")
         found = found.union(_repeated_spans(stage(rest.distinct()), window, slack // 8, crowd, stage))
-    located = skew_join(segments.select("key", "start", "digest"), stage(found), ["digest"])
-    return located.select("key", (F.col("start") + F.col("lo")).alias("start"), (F.col("start") + F.col("hi")).alias("end"))
+    located, start = skew_join(segments.select("key", "start", "digest"), stage(found), ["digest"]), F.col("start")
+    return located.select("key", (start + F.col("lo")).alias("start"), (start + F.col("hi")).alias("end"))
 
 
 def _segments(strings: DataFrame, window: int, slack: int) -> DataFrame:
@@ -110,8 +108,8 @@ def _segments(strings: DataFrame, window: int, slack: int) -> DataFrame:
             )
 
     carried = strings.select("key", "copies").schema.toDDL()
-    long_enough = strings.where(F.length("data") >= window)
-    return long_enough.mapInArrow(segment_all, f"{carried}, start long, length long, anchor long, hits long, digest binary")
+    schema = f"{carried}, start long, length long, anchor long, hits long, digest binary"
+    return strings.where(F.length("data") >= window).mapInArrow(segment_all, schema)
 
 
 def _anchored_runs(data: np.ndarray, offsets: np.ndarray, window: int, slack: int) -> list[np.ndarray]:
@@ -133,7 +131,7 @@ def _anchored_runs(data: np.ndarray, offsets: np.ndarray, window: int, slack: in
     return [np.concatenate(column) for column in zip(*runs)]
 
 
-def _sliding(values: np.ndarray, width: int, combine: Callable[[np.ndarray, np.ndarray, int], np.ndarray]) -> np.ndarray:
+def _sliding(values: np.ndarray, width: int, combine: Callable[..., np.ndarray]) -> np.ndarray:
     """Combine every ``width`` consecutive values, by doubling. The last step joins halves that may overlap."""
     span = 1
     while span < width:

@@ -75,21 +75,23 @@ def best_merges(words: DataFrame, pieces: DataFrame, longest_piece: int) -> Data
     starts = words.withColumn("start", F.explode(F.sequence(F.lit(0), F.greatest(size - 2, F.lit(0)))))
     ends = F.sequence(F.least(start + 2, size), F.least(start + longest_piece, size))
     substrings = starts.withColumn("end", F.explode(ends))
-    matches = substrings.join(F.broadcast(pieces), F.substring("word", start + 1, F.col("end") - start) == F.col("piece"), "left")
+    substring = F.substring("word", start + 1, F.col("end") - start)
+    matches = substrings.join(F.broadcast(pieces), substring == F.col("piece"), "left")
     # A word's first substring stays even without a match, so that a word without edges is not lost.
     edges = matches.where(F.col("piece").isNotNull() | (F.col("end") <= 2))
     edge = F.when(F.col("piece").isNotNull(), F.struct("end", "start", "merges"))
     lattices = edges.groupBy(*words.columns).agg(F.sort_array(F.collect_list(edge)).alias("edges"))
+    best = F.aggregate("edges", F.array(F.array(F.lit(_NO_MORE_MERGES))), _relaxed)
+    return lattices.select(*words.columns, F.array_remove(F.element_at(best, -1), _NO_MORE_MERGES).alias("merges"))
 
-    def relaxed(best: Column, edge: Column) -> Column:
-        """``best[n]`` weighs the best path over the first ``n`` bytes. Edges come in the order of their ends."""
-        end, so_far = edge["end"], F.element_at(best, -1)
-        through = F.sort_array(F.concat(F.coalesce(F.get(best, edge["start"]), so_far), F.transform(edge["merges"], lambda merge: merge + edge["start"])))
-        return F.concat(F.slice(best, 1, end), F.array_repeat(so_far, end - F.size(best)), F.array(F.least(so_far, through)))
 
-    nothing_yet = F.array(F.array(F.lit(_NO_MORE_MERGES)))
-    best = F.aggregate("edges", nothing_yet, relaxed, lambda best: F.array_remove(F.element_at(best, -1), _NO_MORE_MERGES))
-    return lattices.select(*words.columns, best.alias("merges"))
+def _relaxed(best: Column, edge: Column) -> Column:
+    """One step of Viterbi. ``best[n]`` weighs the best path over the first ``n`` bytes; edges come by their ends."""
+    start, end, so_far = edge["start"], edge["end"], F.element_at(best, -1)
+    own_merges = F.transform(edge["merges"], lambda merge: merge + start)
+    through_edge = F.sort_array(F.concat(F.coalesce(F.get(best, start), so_far), own_merges))
+    stepped_over = F.array_repeat(so_far, end - F.size(best))
+    return F.concat(F.slice(best, 1, end), stepped_over, F.array(F.least(so_far, through_edge)))
 
 
 def _word_counts(texts: DataFrame, table: PieceTable) -> DataFrame:
@@ -147,7 +149,7 @@ def _assembled(texts: DataFrame, supplies: DataFrame, table: PieceTable, common:
         return pa.array((compress(value.as_buffer()) for value in text), pa.binary())
 
     def encode_shard(shard: pa.Table, supply: pa.Table) -> pa.Table:
-        known = pa.concat_tables([common.value, supply.select(["word", "ids"]).cast(common.value.schema)]).combine_chunks()
+        known = pa.concat_tables([common.value, supply.select(["word", "ids"]).cast(common.value.schema)])
         plain = pa.array(map(zstandard.ZstdDecompressor().decompress, shard["text"].to_pylist()), pa.binary())
         words = table.words(plain)
         found = known["ids"].take(pc.index_in(words.values, known["word"])).combine_chunks()

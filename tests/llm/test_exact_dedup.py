@@ -19,7 +19,8 @@ def by_sql(rows) -> list[tuple]:
 
 
 def test_real_and_odd_rows_equal_the_sql(spark, sample_dir, tmp_path):
-    rows = [*ODD_ROWS, *stored_texts(sample_dir), (11, ODD_ROWS[-1][1].replace(" ", "\n\t")), (12, ODD_ROWS[-1][1] + "x")]
+    _, longest = ODD_ROWS[-1]
+    rows = [*ODD_ROWS, *stored_texts(sample_dir), (11, longest.replace(" ", "\n\t")), (12, f"{longest}x")]
     assert rows_of(exact_duplicates(spark, folder_of(spark, rows, tmp_path))) == by_sql(rows)
 
 

@@ -18,9 +18,11 @@ LINKS = "".join(f"<li><a href='/{n}'>{prose(3, n)}</a>" for n in range(8))
 REMARKS = "".join(f"<div><a href='/u{n}'>user{n}</a><p>{prose(25, n)}</p></div>" for n in range(6))
 
 LAYOUTS = {
-    "semantic": f"<header>Site</header><nav>{LINKS}</nav><main>{ARTICLE}</main><aside>{THREE}</aside><footer>x</footer>",
+    "semantic": f"<header>x</header><nav>{LINKS}</nav><main>{ARTICLE}</main><aside>{THREE}</aside><footer>x</footer>",
     "named": f"<div id=topMenu>x</div><div class='post has-sidebar'>{ARTICLE}</div><div class=comments>{ONE * 9}</div>",
     "unnamed": f"<div><ul>{LINKS}</ul></div><div>{prose(12, 1)}</div><div>{ARTICLE}</div><div>{REMARKS}</div>",
+    "titled": f"<main><header><h1 id=ads>Title</h1></header>{ARTICLE[14:]}<div><a href=/>{THREE}</a></div></main>",
+    "long discussion": f"<div><div>{ARTICLE}</div><div>{REMARKS * 5}</div></div>",
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{ARTICLE}<tr><td>&copy; 2020 <a href=/>Home</a></table>",
     "wrapped in a form": f"<form><ul>{LINKS}</ul><div>{ARTICLE}</div></form>",
     "clutter inside": f"<article>{ARTICLE}<div class=ad>{THREE}</div><ul>{LINKS}</ul><form>Mail</form></article>",

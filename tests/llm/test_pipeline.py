@@ -14,7 +14,7 @@ from hubbub.scratch import written
 from hubbub.sources.tables import table_path
 from tests.helpers import frame, ordered, records_of, rows_of
 from tests.llm.test_toxicity import LABEL_SCHEMA, insulting
-from tests.llm.texts import documents, edited, folder_of, prose
+from tests.llm.texts import edited, folder_of, prose
 
 CLEAN = [(n, prose(100, n)) for n in range(200)] + [(None, prose(100, 200)), (201, None), (202, prose(9000, 202))]
 TOXIC = [(300 + n, insulting(300 + n)) for n in range(50)]
