@@ -49,8 +49,8 @@ def option(name: str, **details) -> Option:
 
 def seconds(name: str, default: timedelta, description: str) -> Option:
     """An argument that takes a length of time."""
-    details = {"default": default, "metavar": "SECONDS", "help": f"{description} (default: {default.total_seconds():g})"}
-    return option(name, type=lambda text: timedelta(seconds=float(text)), **details)
+    described = f"{description} (default: {default.total_seconds():g} s)"
+    return option(name, type=lambda text: timedelta(seconds=float(text)), default=default, help=described)
 
 
 ARCHIVES = option("--archives", required=True, help="folder that holds the archives")

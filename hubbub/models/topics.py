@@ -47,7 +47,8 @@ def topic_mixes(words: DataFrame, topics: int = 20, passes: int = 12, slots: int
     )
     terms = having(counts, "term")
     entries = terms.groupBy(*_DOCUMENT, "slot").agg(F.sum("weight").alias("weight"))
-    bags = written(entries.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_list(F.struct("slot", "weight"))).alias("bag")))
+    bag = F.sort_array(F.collect_list(F.struct("slot", "weight")))
+    bags = written(entries.groupBy(*_DOCUMENT).agg(bag.alias("bag")))
     silent = counts.groupBy(*_DOCUMENT).agg(F.count("term").alias("terms")).where(F.col("terms") == 0)
     marks = F.lit(NO_TOPIC).alias("topic"), F.lit(1.0).alias("share"), F.lit("").alias("top_words")
     silent = silent.select(*_DOCUMENT, *marks)

@@ -1,9 +1,9 @@
 """Explaining slang and emotes by the words that are used in the same way.
 
 A term is described by how much more often than chance each other term stands near it (pointwise mutual
-information, made positive). Those profiles stay a table over all terms. Hashing gives every term a random direction, and adding up
-directions by profile makes vectors. Adding up the resulting vectors once more brings out what many contexts have in
-common, as in Chen et al., 2019. Nothing is collected or broadcast.
+information, made positive). Those profiles stay a table over all terms. Hashing gives every term a random direction,
+and adding up directions by profile makes vectors. Adding up the resulting vectors once more brings out what many
+contexts have in common, as in Chen et al., 2019. Nothing that grows with the vocabulary is collected or broadcast.
 """
 
 from __future__ import annotations

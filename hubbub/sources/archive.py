@@ -164,8 +164,8 @@ class Archive:
         """Files and folders that rewrites have replaced. They may be removed while no job uses the archive."""
         snapshot = self._rewritten.snapshot()
         for folder in snapshot.manifest.absorbed:
-            place = self._location(folder)
-            yield from (f"{place.path}/{name}" for name in sorted(snapshot.absorbed(folder).intersection(place.names())))
+            place = self._location(folder).path
+            yield from (f"{place}/{name}" for name in sorted(snapshot.absorbed(folder) & self._visible(folder)))
         yield from self._rewritten.stale_folders()
 
     def _rewrite(self, days: Collection[str], change: Callable[[DataFrame], DataFrame], receipt: str = "") -> None:

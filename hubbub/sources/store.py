@@ -186,7 +186,8 @@ class FolderStore(ServingStore):
         """Give several tables new contents in one step. Nothing else may write to them meanwhile."""
         version, declared = self._manifests.latest()
         fresh = {table.name: declared.get(table.name, {}) | self._declaration(table) for table in contents}
-        side_by_side(self.spark, lambda table: self._add(fresh[table.name], table.admissible(contents[table])), contents)
+        rows = {table.name: table.admissible(rows) for table, rows in contents.items()}
+        side_by_side(self.spark, lambda name: self._add(fresh[name], rows[name]), fresh)
         self._manifests.publish(version + 1, declared | fresh)
         for name in declared.keys() & fresh:
             if self._purge and declared[name]["folder"] in self._own_folders:
@@ -279,8 +280,8 @@ class CatalogStore(ServingStore):
         return sorted(table.name for table in self.spark.catalog.listTables(self.namespace) if not table.isTemporary)
 
     def feeders(self, tables: Collection[ServingTable]) -> dict[ServingTable, str | None]:
-        comments = {table: self.spark.catalog.getTable(f"{self.namespace}.{table.name}").description for table in tables}
-        return {table: (comment or "").partition(_FED_BY)[2] or None for table, comment in comments.items()}
+        found = {table: self.spark.catalog.getTable(f"{self.namespace}.{table.name}") for table in tables}
+        return {table: (found[table].description or "").partition(_FED_BY)[2] or None for table in tables}
 
     def set_feeders(self, feeders: Mapping[ServingTable, str]) -> None:
         """The mark becomes the table's comment, the one property that every catalog keeps."""

@@ -70,7 +70,7 @@ def test_bots_in_every_channel_are_never_paired_but_still_count(spark, monkeypat
     assert paired[0].count() == 2
 
 
-@pytest.mark.parametrize(("n_bots", "min_similarity"), [(5, Fraction(1, 20)), (7, Fraction(1, 3)), (10, Fraction(1, 2))])
+@pytest.mark.parametrize("n_bots, min_similarity", [(5, Fraction(1, 20)), (7, Fraction(1, 3)), (10, Fraction(1, 2))])
 def test_communities_are_exact_however_many_bots_are_everywhere(spark, n_bots, min_similarity):
     dice, audiences = random.Random(n_bots), {}
     for number in range(200):
