@@ -25,12 +25,14 @@ WORD = r"[\p{L}\p{M}\p{N}]+"
 OTHER = ""
 
 _STEM_LENGTH = 5
-# A term tells the classes apart if its share of toxic texts is this many standard errors above the usual share,
-# and if enough toxic texts count it among their few most telling.
-_STANDARD_ERRORS = 3.5
+# A term tells the classes apart if it multiplies the odds that a text is toxic by a factor, with some standard errors
+# to spare, and if enough toxic texts count it among their few most telling.
+_ODDS_FACTOR = 3
+_STANDARD_ERRORS = 2.0
 _NAMED_PER_TEXT = 4
 _NAMINGS_NEEDED = 2
 _COPY_KEYS = 4
+_PENALTY = 1e-4
 
 
 @dataclass(frozen=True)
@@ -117,8 +119,8 @@ def _weights(examples: DataFrame, stage: Stage) -> DataFrame:
     triples = F.transform(words, lambda word, place: F.xxhash64(word, F.get(words, place + 1), F.get(words, place + 2)))
     least = F.slice(F.array_append(F.sort_array(F.array_distinct(triples)), F.lit(0).cast("long")), 1, _COPY_KEYS)
     signed = stage(examples.select("key", "toxic", F.explode(least).alias("signature")).distinct())
-    copies = F.broadcast(signed.groupBy("toxic", "signature").count().where(F.col("count") > 1))
-    counted = signed.join(copies, ["toxic", "signature"], "left").groupBy("key", "toxic")
+    copies = F.broadcast(signed.groupBy("signature").count().where(F.col("count") > 1))
+    counted = signed.join(copies, "signature", "left").groupBy("key", "toxic")
     return counted.agg((1 / F.coalesce(F.max("count"), F.lit(1))).alias("weight"))
 
 
@@ -126,6 +128,7 @@ def _telling_terms(words: DataFrame, weights: DataFrame, stage: Stage) -> DataFr
     """The words and stems that get a token of their own, as ``term``."""
     toxic_weight = F.sum(F.col("weight") * F.col("toxic"))
     usual_share = weights.agg(toxic_weight / F.sum("weight")).first()[0] or 0.0
+    telling_share = _ODDS_FACTOR * usual_share / (1 + (_ODDS_FACTOR - 1) * usual_share)
     distinct = words.join(weights, "key").withColumn("words", F.array_distinct("words"))
     stems = F.array_compact(F.array_distinct(F.transform("words", _stem)))
     terms = distinct.select("key", "toxic", "weight", F.explode(F.concat("words", stems)).alias("term"))
@@ -135,7 +138,7 @@ def _telling_terms(words: DataFrame, weights: DataFrame, stage: Stage) -> DataFr
     spread = z * F.sqrt(hits * (texts - hits) / texts + z * z / 4)
     tallies = terms.groupBy("term").agg(toxic_weight.alias("hits"), F.sum("weight").alias("texts"))
     bounds = tallies.select("term", F.round((hits + z * z / 2 - spread) / (texts + z * z), 9).alias("least_share"))
-    significant = broadcast_if_small(stage(bounds.where(F.col("least_share") > usual_share)))
+    significant = broadcast_if_small(stage(bounds.where(F.col("least_share") > telling_share)))
 
     offered = skew_join(terms.where(F.col("toxic") == 1), significant, ["term"]).distinct()
     offered = offered.withColumn("is_stem", F.col("term").endswith("*"))
@@ -214,7 +217,7 @@ def _logistic_curve(margins: np.ndarray, toxic: np.ndarray, weights: np.ndarray)
     """The slope and intercept that fit the labels best, by Newton's method. A light penalty keeps them finite."""
     if not toxic.any():
         return 0.0, -np.inf
-    inputs, penalty = np.column_stack([margins, np.ones(len(margins))]), np.diag([1e-2, 1e-4])
+    inputs, penalty = np.column_stack([margins, np.ones(len(margins))]), _PENALTY * np.eye(2)
 
     def loss(curve: np.ndarray) -> float:
         return weights @ np.logaddexp(0, inputs @ curve * (1 - 2 * toxic)) + curve @ penalty @ curve / 2
