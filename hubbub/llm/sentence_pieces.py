@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from hubbub.llm.batches import Batches, joined_lists, portions
 from hubbub.llm.corpus import whole_text
+from hubbub.llm.expressions import let
 from hubbub.llm.piece_table import PieceTable
 from hubbub.scratch import staged, staging
 
@@ -81,17 +82,20 @@ def best_merges(words: DataFrame, pieces: DataFrame, longest_piece: int) -> Data
     edges = matches.where(F.col("piece").isNotNull() | (F.col("end") <= 2))
     edge = F.when(F.col("piece").isNotNull(), F.struct("end", "start", "merges"))
     lattices = edges.groupBy(*words.columns).agg(F.sort_array(F.collect_list(edge)).alias("edges"))
-    best = F.aggregate("edges", F.array(F.array(F.lit(_NO_MORE_MERGES))), _relaxed)
+    best = F.aggregate("edges", F.array_repeat(F.array(F.lit(_NO_MORE_MERGES)), size + 1), _relaxed)
     return lattices.select(*words.columns, F.array_remove(F.element_at(best, -1), _NO_MORE_MERGES).alias("merges"))
 
 
 def _relaxed(best: Column, edge: Column) -> Column:
     """One step of Viterbi. ``best[n]`` weighs the best path over the first ``n`` bytes; edges come by their ends."""
-    start, end, so_far = edge["start"], edge["end"], F.element_at(best, -1)
+    start, end = edge["start"], edge["end"]
+
+    def if_better(weight: Column) -> Column:
+        onward = F.transform(best, lambda earlier, n: F.call_function("if", n < end, earlier, weight))
+        return F.when(weight < best[end], onward).otherwise(best)
+
     own_merges = F.transform(edge["merges"], lambda merge: merge + start)
-    through_edge = F.sort_array(F.concat(F.coalesce(F.get(best, start), so_far), own_merges))
-    stepped_over = F.array_repeat(so_far, end - F.size(best))
-    return F.concat(F.slice(best, 1, end), stepped_over, F.array(F.least(so_far, through_edge)))
+    return let(F.sort_array(F.flatten(F.array(best[start], own_merges))), if_better)
 
 
 def _word_counts(texts: DataFrame, table: PieceTable) -> DataFrame:
