@@ -24,6 +24,8 @@ def portions(batches: Batches, column: str) -> Batches:
         before = offsets_of(sizes.fill_null(0).to_numpy())[:-1]
         for first, end in pairwise(run_bounds(before // _PORTION_BYTES)):
             yield batch.slice(first, end - first)
+    # The worker process outlives the task, and would hold on to this memory while idle.
+    pa.default_memory_pool().release_unused()
 
 
 def map_groups(

@@ -13,7 +13,7 @@ from hubbub.llm.near_dedup import find_near_duplicates
 from hubbub.llm.packing import pack_documents
 from hubbub.llm.repeats import remove_repeats
 from hubbub.llm.secret_scan import CANDIDATE, SHAPES, scan_secrets
-from hubbub.llm.sentence_pieces import decode_pieces, encode_pieces
+from hubbub.llm.sentence_pieces import encode_pieces
 from hubbub.llm.simhash import fingerprints, likeness, with_near_counts
 from hubbub.llm.splicing import in_ring
 from hubbub.llm.toxicity import THRESHOLD, train_toxicity
@@ -70,8 +70,7 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and a digest of the text that they decode to."""
-    model = tokenizer_file(PIECE_MODEL_FILE)
-    decoded = decode_pieces(encode_pieces(_documents(spark, data_dir), model), model)
+    decoded = encode_pieces(_documents(spark, data_dir), tokenizer_file(PIECE_MODEL_FILE), decoded=True)
     digest = F.sha2("text", 256).alias("decoded_sha256")
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_ids"), "ids", digest)
 

@@ -25,17 +25,21 @@ from hubbub.scratch import staged, staging
 COMMON_WORDS = 2**19
 LONGEST_IN_LATTICE = 256
 
-_SHARD_BYTES = 6 * 2**20
+_SHARD_BYTES = 4 * 2**20
 _WORDS_PER_TASK = 30_000
 # Ends every path's merges, so that of two paths the one with a further merge comes first.
 _NO_MORE_MERGES = 2**31 - 1
 
 
-def encode_pieces(docs: DataFrame, model_path: str, common_words: int = COMMON_WORDS) -> DataFrame:
+def encode_pieces(
+    docs: DataFrame, model_path: str, common_words: int = COMMON_WORDS, decoded: bool = False
+) -> DataFrame:
     """Each row's ``doc_id`` and ``ids``, without start or end ids. A null or empty text has none.
 
     The ids of the ``common_words`` most frequent words are broadcast. For all others, documents are dealt into shards
     of a few megabytes, and each shard is joined with the words that it lacks. The split changes no result.
+
+    ``decoded`` adds what `decode_pieces` would, for checking, without a second Python process in every task.
     """
     spark = docs.sparkSession
     table = PieceTable.read(model_path)
@@ -52,7 +56,7 @@ def encode_pieces(docs: DataFrame, model_path: str, common_words: int = COMMON_W
         texts = texts.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)))
         lacking = _uncommon_words(texts, table, common).join(encoded, "word")
         supplies = staged(lacking.select("shard", "word", "ids"))
-    return _assembled(texts, supplies, table, common)
+    return _assembled(texts, supplies, table, common, decoded)
 
 
 def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
@@ -144,7 +148,7 @@ def _uncommon_words(texts: DataFrame, table: PieceTable, common: Broadcast) -> D
     return texts.select("shard", "text").mapInArrow(list_uncommon, "shard long, word binary")
 
 
-def _assembled(texts: DataFrame, supplies: DataFrame, table: PieceTable, common: Broadcast) -> DataFrame:
+def _assembled(texts: DataFrame, supplies: DataFrame, table: PieceTable, common: Broadcast, decoded: bool) -> DataFrame:
     """Replace the words of each shard by their ids. Texts cross the network at about half their size."""
 
     @F.arrow_udf("binary")
@@ -158,7 +162,9 @@ def _assembled(texts: DataFrame, supplies: DataFrame, table: PieceTable, common:
         words = table.words(plain)
         found = known["ids"].take(pc.index_in(words.values, known["word"])).combine_chunks()
         ids, offsets = joined_lists(found, words.offsets.to_numpy())
-        return pa.table({"doc_id": shard["doc_id"], "ids": pa.ListArray.from_arrays(offsets.astype(np.int32), ids)})
+        ids = pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
+        return pa.table({"doc_id": shard["doc_id"], "ids": ids} | ({"text": table.texts(ids)} if decoded else {}))
 
     shards = texts.withColumn("text", compressed("text")).groupBy("shard")
-    return shards.cogroup(supplies.groupBy("shard")).applyInArrow(encode_shard, "doc_id long, ids array<int>")
+    schema = "doc_id long, ids array<int>" + (", text string" if decoded else "")
+    return shards.cogroup(supplies.groupBy("shard")).applyInArrow(encode_shard, schema)
