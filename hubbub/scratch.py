@@ -18,8 +18,13 @@ Stage = Callable[[DataFrame], DataFrame]
 
 _STORED_BYTES_PER_PARTITION = 4 * 2**20
 _STORED_BYTES_TO_BROADCAST = 6 * 2**20
-# Once a table is written, the shuffles behind it are of no further use.
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_FOR_BULKY_STEPS = {
+    # Once a table is written, the shuffles behind it are of no further use.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+    # By default a batch of long texts takes up to 64 MB, both in the JVM and in Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8_000_000),
+}
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -59,7 +64,7 @@ def written(rows: DataFrame, folder: str | None = None) -> DataFrame:
 
 def staged(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Like `written`, for bulky steps: the table is compressed harder, and its shuffle files are released at once."""
-    with configured(rows.sparkSession, {**_RELEASE_SHUFFLES, "spark.sql.parquet.compression.codec": "zstd"}):
+    with configured(rows.sparkSession, _FOR_BULKY_STEPS):
         return written(rows, folder)
 
 
