@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -27,7 +28,8 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
-_settings_lock = threading.RLock()
+# A stream's batches run in a session of their own, and must not wait for the one that started the stream.
+_settings_locks: WeakKeyDictionary[SparkSession, threading.RLock] = WeakKeyDictionary()
 
 
 def build_session(
@@ -47,7 +49,7 @@ def build_session(
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings for the length of a block, then put back what was there."""
-    with _settings_lock:
+    with _settings_locks.setdefault(spark, threading.RLock()):
         before = {key: spark.conf.get(key, None) for key in settings}
         try:
             for key, value in settings.items():
