@@ -46,7 +46,7 @@ def channel_kinds(messages: DataFrame, kinds: int = 5, seed: int = 1) -> DataFra
         return traits.withColumn("cluster_id", F.lit(0))
 
     point = F.array(*[(log - mean) / spread if spread else F.lit(0.0) for log, (mean, spread) in zip(logs, scales)])
-    ordered = in_fixed_order(traits, ["channel"], n_channels // _CHANNELS_PER_TASK + 1)
+    ordered = in_fixed_order(traits, ["channel"], n_channels // _CHANNELS_PER_TASK + 2)
     points = ordered.withColumn("features", array_to_vector(point))
     model = KMeans(k=kinds, seed=seed, maxIter=100, tol=1e-2, predictionCol="cluster_id").fit(points)
     return model.transform(points).drop("features")

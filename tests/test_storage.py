@@ -260,3 +260,16 @@ def test_scratch_space_is_the_shared_folder_and_never_local_on_a_cluster():
     assert folder.startswith("hdfs:///shared/hubbub/x-")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.new_folder(cluster({}), "x")
+
+
+def test_staged_tables_last_for_their_block_and_are_broadcast_only_while_small(spark, monkeypatch):
+    def is_broadcast(table) -> bool:
+        with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            return "BroadcastHashJoin" in final_plan(spark.range(9).join(scratch.broadcast_if_small(table), "id"))
+
+    with scratch.staging(spark, "test") as stage:
+        table = stage(spark.range(100))
+        assert is_broadcast(table)
+        monkeypatch.setattr(scratch, "_STORED_BYTES_TO_BROADCAST", scratch.stored_size(table) - 1)
+        assert not is_broadcast(table)
+    assert not any(Location(spark, file).exists() for file in table.inputFiles())
