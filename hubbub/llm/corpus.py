@@ -57,21 +57,21 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return _boxed(docs).join(keys, "key", "left_anti").select("row.*")
 
 
-def survivors(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """One row of ``docs`` for each ``key`` that is ``kept``. A verdict's ``repeats`` counts the rows with its key."""
-    single = without(docs, verdicts.where(~F.col("kept") | (F.col("repeats") > 1)))
-    repeated = verdicts.where(F.col("kept") & (F.col("repeats") > 1))
+def survivors(docs: DataFrame, decisions: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each ``key`` that is ``kept``. A decision's ``repeats`` counts the rows with its key."""
+    single = without(docs, decisions.where(~F.col("kept") | (F.col("repeats") > 1)))
+    repeated = decisions.where(F.col("kept") & (F.col("repeats") > 1))
     if repeated.isEmpty():
         return single
     one_each = _boxed(docs).join(repeated, "key", "left_semi").groupBy("key")
     return single.union(one_each.agg(F.min_by("row", F.col("row").cast("string")).alias("row")).select("row.*"))
 
 
-def verdict_per_row(verdicts: DataFrame) -> DataFrame:
+def decision_per_row(decisions: DataFrame) -> DataFrame:
     """Give each of a key's ``repeats`` its own row, led by ``doc_id``. Only the first of them can be ``kept``."""
-    rows = verdicts.withColumn("repeat", F.explode(F.sequence(F.lit(1), "repeats")))
+    rows = decisions.withColumn("repeat", F.explode(F.sequence(F.lit(1), "repeats")))
     rows = rows.withColumn("kept", F.col("kept") & (F.col("repeat") == 1))
-    return rows.select("key.doc_id", *verdicts.drop("key", "repeats").columns)
+    return rows.select("key.doc_id", *decisions.drop("key", "repeats").columns)
 
 
 def _boxed(docs: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hubbub.llm.corpus import keyed_texts, survivors, verdict_per_row
+from hubbub.llm.corpus import keyed_texts, survivors, decision_per_row
 from hubbub.operators.joins import skew_join, stacked
 from hubbub.scratch import Stage, staged, staging
 
@@ -42,15 +42,15 @@ def find_exact_duplicates(
     its normalised text. Exactly one row of a group is kept, also of repeated rows: the one with the most code points
     in its original text, then the smallest id, with null ids last.
     """
-    return verdict_per_row(_verdicts(docs, block_bytes, describe))
+    return decision_per_row(_decisions(docs, block_bytes, describe))
 
 
 def drop_exact_duplicates(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The rows that `find_exact_duplicates` keeps, with all their columns."""
-    return survivors(docs, _verdicts(docs, block_bytes, F.length))
+    return survivors(docs, _decisions(docs, block_bytes, F.length))
 
 
-def _verdicts(docs: DataFrame, block_bytes: int, describe: Callable[[Column], Column]) -> DataFrame:
+def _decisions(docs: DataFrame, block_bytes: int, describe: Callable[[Column], Column]) -> DataFrame:
     texts = keyed_texts(docs)
     with staging(docs.sparkSession, "block-names") as stage:
         blocks = _blocks(texts, block_bytes, describe)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from hubbub.llm.batches import Batches, flat_bytes, portions
 from hubbub.llm.chosen_path import Search, candidate_groups
 from hubbub.llm.components import least_connected, merged
-from hubbub.llm.corpus import keyed_texts, survivors, verdict_per_row
+from hubbub.llm.corpus import keyed_texts, survivors, decision_per_row
 from hubbub.llm.shingles import SKETCH_TOKENS, intersection_sizes, minwise_tokens, permutations, shingle_sets
 from hubbub.operators.joins import skew_join
 from hubbub.scratch import Stage, broadcast_if_small, staged, staging
@@ -30,15 +30,15 @@ def find_near_duplicates(docs: DataFrame, search: Search = Search()) -> DataFram
     A text without words, null included, is linked to nothing. Exactly one row of a component is kept, also of repeated
     rows: the one with the smallest id, with null ids last.
     """
-    return verdict_per_row(_verdicts(docs, search))
+    return decision_per_row(_decisions(docs, search))
 
 
 def drop_near_duplicates(docs: DataFrame, search: Search = Search()) -> DataFrame:
     """The rows that `find_near_duplicates` keeps, with all their columns."""
-    return survivors(docs, _verdicts(docs, search))
+    return survivors(docs, _decisions(docs, search))
 
 
-def _verdicts(docs: DataFrame, search: Search) -> DataFrame:
+def _decisions(docs: DataFrame, search: Search) -> DataFrame:
     texts = keyed_texts(docs)
     earliest = F.min(F.struct(F.col("key.doc_id").isNull(), "key"))["key"]
     with staging(docs.sparkSession, "near-duplicates") as stage:
@@ -58,13 +58,13 @@ def _verdicts(docs: DataFrame, search: Search) -> DataFrame:
         keepers = stage(linked.dropna(subset="component").groupBy("component").agg(earliest.alias("keeper")))
         judged = skew_join(linked, broadcast_if_small(keepers), ["component"], "left")
         keeper = F.coalesce("keeper", "key")
-        verdicts = judged.groupBy(
+        decisions = judged.groupBy(
             "key",
             F.col("size").alias("n_shingles"),
             keeper["doc_id"].alias("component_id"),
             (keeper == F.col("key")).alias("kept"),
         )
-        return staged(verdicts.agg(F.count("*").alias("repeats")))
+        return staged(decisions.agg(F.count("*").alias("repeats")))
 
 
 def _sketched(texts: DataFrame, search: Search) -> DataFrame:
