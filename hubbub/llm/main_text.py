@@ -34,6 +34,7 @@ _NAME_PARTS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:category|has|no|tag|with|without)[-_]\S*")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# An element with this many links, this share of link text and no prose in any part is an unmarked menu or advert.
 _LINKS_OF_A_LIST = {"div": 1, "section": 1, "ol": 2, "td": 2, "ul": 2}
 _LINK_LIST_SHARE = 0.8
 # A short article under the page's title is to outweigh a longer discussion of it.
@@ -52,6 +53,7 @@ class Measures:
     link_tags: int = 0
     has_title: bool = False
     has_main: bool = False
+    has_prose: bool = False
     aside: bool = False
     density: float = 0.0
     density_sum: float = 0.0
@@ -104,18 +106,22 @@ def measure(nodes: list[Node]) -> dict[Node, Measures]:
         own.aside = bool(node.tag) and not wraps_page and _is_marked_aside(node, within[node])
         if own.aside or (node.tag == "a" and "href" in node.attributes):
             own.link_chars, own.link_tags = own.chars, own.link_tags + 1
+        mostly_plain = own.link_chars < _LINK_LIST_SHARE * own.chars
+        own.has_prose |= mostly_plain and (node.tag == "p" or node.tag in CONTAINERS)
+        if own.link_tags >= _LINKS_OF_A_LIST.get(node.tag, math.inf):
+            own.aside |= not (mostly_plain or own.has_prose or own.has_title)
         above.chars += own.chars
         above.tags += own.tags + bool(node.tag)
         above.link_chars += own.link_chars
         above.link_tags += own.link_tags
         above.has_title |= own.has_title and not own.aside
+        above.has_prose |= own.has_prose and not own.aside
         above.has_main |= own.has_main
 
     for node, own in of.items():
         own.density = _composite_density(own, of[nodes[0]])
         if node.parent:
             of[node.parent].density_sum += own.density
-        own.aside = own.aside or _is_link_list(node, of)
     return of
 
 
@@ -150,14 +156,6 @@ def _is_marked_aside(node: Node, within: str) -> bool:
     return bool(hidden or page_header or words & _ASIDE_WORDS or given.get("role") in _ASIDE_ROLES)
 
 
-def _is_link_list(node: Node, of: dict[Node, Measures]) -> bool:
-    """Whether a node is an unmarked menu or advert: links, with no prose in any of its parts."""
-    if of[node].link_tags < _LINKS_OF_A_LIST.get(node.tag, math.inf) or of[node].has_title:
-        return False
-    parts = [of[node], *(of[child] for child in node.children if child.tag == "p" or child.tag in CONTAINERS)]
-    return all(part.link_chars >= _LINK_LIST_SHARE * part.chars for part in parts)
-
-
 def _content(body: Node, of: dict[Node, Measures]) -> set[Node]:
     """The nodes whose text is the article."""
 

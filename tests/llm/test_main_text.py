@@ -37,6 +37,11 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(LAYOUTS[layout]) == TEXT
 
 
+def test_a_short_untitled_article_is_found_deep_among_menus_and_comments():
+    page = f"<div><div><ul>{LINKS}</ul><div><p>{THREE}</p></div><div class=comments>{ONE * 9}</div></div></div>"
+    assert main_text(page) == THREE
+
+
 def test_an_article_in_several_parts_is_kept_whole():
     parts = f"<div class=c1><p>{ONE}</p></div><div><a href=/ad>{THREE}</a></div><div class=c1><p>{THREE}</p></div>"
     assert main_text(f"<ul>{LINKS}</ul><div>{parts}</div>") == f"{ONE} {THREE}"
