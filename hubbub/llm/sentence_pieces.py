@@ -8,6 +8,8 @@ for that is what merging the best pair again and again arrives at. With that wei
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -36,7 +38,7 @@ def encode_pieces(
 ) -> DataFrame:
     """Each row's ``doc_id`` and ``ids``, without start or end ids. A null or empty text has none.
 
-    The ids of the ``common_words`` most frequent words are broadcast. For all others, documents are dealt into shards
+    The ids of up to ``common_words`` frequent words are broadcast. For all others, documents are dealt into shards
     of a few megabytes, and each shard is joined with the words that it lacks. The split changes no result.
 
     ``decoded`` adds what `decode_pieces` would, for checking, without a second Python process in every task.
@@ -46,13 +48,16 @@ def encode_pieces(
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().cast("binary").alias("text"))
     with staging(spark, "sentence-pieces") as stage:
         words = stage(_word_counts(texts, table))
-        n_words, n_bytes = words.agg(F.count("*"), F.sum(F.col("count") * F.length("word"))).first()
-        encoded = stage(_encoded_words(words, n_words, table))
-        short = encoded.where(F.length("word") <= LONGEST_IN_LATTICE)
-        frequent = stage(short.orderBy(F.desc("count"), "word").limit(common_words).drop("count"))
-        common = spark.sparkContext.broadcast(frequent.toArrow().combine_chunks())
-
-        shards = max((n_bytes or 0) // _SHARD_BYTES, spark.sparkContext.defaultParallelism)
+        # There are at most about as many different counts as the square root of all words.
+        by_count = sorted(words.groupBy("count").agg(F.count("*"), F.sum(F.length("word"))).collect(), reverse=True)
+        at_least = list(accumulate(n_words for _, n_words, _ in by_count))
+        too_rare = next((count for (count, *_), n in zip(by_count, at_least) if n > common_words), 0)
+        encoded = stage(_encoded_words(words, max(at_least, default=0), table))
+        frequent = encoded.where((F.col("count") > too_rare) & (F.length("word") <= LONGEST_IN_LATTICE))
+        common = spark.sparkContext.broadcast(frequent.drop("count").toArrow().combine_chunks())
+
+        n_bytes = sum(count * size for count, _, size in by_count)
+        shards = max(n_bytes // _SHARD_BYTES, spark.sparkContext.defaultParallelism)
         texts = texts.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)))
         lacking = _uncommon_words(texts, table, common).join(encoded, "word")
         supplies = staged(lacking.select("shard", "word", "ids"))
