@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Collection, Iterator, Mapping
 from dataclasses import dataclass
 from datetime import date, timedelta
@@ -80,14 +81,18 @@ class Archive:
         spans = [time.between(*(F.timestamp_micros(F.lit(end)) for end in span)) for _, *span in ends] or [F.lit(False)]
         while len(spans) > 1:
             spans = [reduce(or_, two) for two in batched(spans, 2)]
-        return self.read([date(1970, 1, 1) + day * DAY for day in days]).where(spans[0])
+        ordinals = {min(max(date(1970, 1, 1).toordinal() + day, 1), date.max.toordinal()) for day in days}
+        return self.read([date.fromordinal(ordinal) for ordinal in ordinals]).where(spans[0])
 
     def days(self) -> list[date]:
-        """The days that have rows, in order. No file is opened for a day that has been rewritten."""
+        """The days that have files, in order. Only files that are not filed by day are opened."""
         snapshot = self._rewritten.snapshot()
-        known = snapshot.manifest.folders.keys()
-        appended = self._unabsorbed(snapshot, [folder for folder in self._folders(None) if folder not in known])
-        days = {*known, *self._by_day.values_in(appended)}
+        days = {*snapshot.manifest.folders}
+        for folder in self._folders(None):
+            if folder == _UNFILED:
+                days.update(self._by_day.values_in(self._unabsorbed(snapshot, [folder])))
+            elif folder not in days and self._visible(folder) - snapshot.absorbed(folder):
+                days.add(folder)
         return sorted(date.fromisoformat(day) for day in days - {NULL_PARTITION})
 
     def has_streamed_batches(self) -> bool:
@@ -104,12 +109,21 @@ class Archive:
         return writer.format("parquet").outputMode("append").partitionBy("day").option("path", self.path)
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows as new files, sorted by time. An archive that a `stream_writer` fills would hide them."""
+        """Add rows as new files, sorted by time. An archive that a `stream_writer` fills would hide them.
+
+        The files are written apart and then moved in, since Spark would commit a crashed append's along with them.
+        """
         if self._has_log():
             raise ValueError(f"{self.path} belongs to a stream writer.")
         filed = rows.withColumn("day", self._by_day.value).hint("rebalance", "day")
-        filed = filed.sortWithinPartitions("day", self.layout.time_column)
-        filed.write.mode("append").partitionBy("day").parquet(self.path)
+        archive = Location(self.spark, self.path)
+        incoming = archive / f"_incoming/{uuid.uuid4().hex}"
+        filed.sortWithinPartitions("day", self.layout.time_column).write.partitionBy("day").parquet(incoming.path)
+        for day in (name for name in incoming.names() if name.startswith("day=")):
+            (archive / day).make_folder()
+            for name in (incoming / day).names():
+                (incoming / f"{day}/{name}").move_to(archive / f"{day}/{name}")
+        incoming.remove()
 
     def replace_days(self, rows: DataFrame, days: Collection[date]) -> None:
         """Make ``rows`` the whole content of ``days`` in one step. Other days stay as they are."""

@@ -22,7 +22,7 @@ def test_from_stored_chat_to_the_dashboard(spark, small_dir, tmp_path, capsys):
 
     main(["setup", *store, "--reset"])
     main(["republish", *messages, *topic])
-    main(["speed", *stream, "--once"])
+    main(["speed", *stream, "--once", "--window-lateness", "300", "--refresh", "10"])
     main(["catch-up", *stream])
     main(["backfill", "--messages", f"{tmp_path}/archives/messages", *archives, "--days", "2025-03-04"])
     main(["compact-archives", *archives])
@@ -38,6 +38,12 @@ def test_from_stored_chat_to_the_dashboard(spark, small_dir, tmp_path, capsys):
     main(["tables", *store])
     assert "channel,author,msgcount" in capsys.readouterr().out
 
+    archive = open_archives(spark, f"{tmp_path}/archives")["messages"]
+    main(["expire", *archives, "--summaries", f"{tmp_path}/summaries", "--before", "2025-03-10"])
+    main(["erase", *archives, *store, "--requests", f"{small_dir}/chat_messages.parquet"])
+    assert [str(day) for day in archive.days()] in ([], ["2025-03-10"])
+    assert rows_of(archive.read().select("author").distinct()) == [(None,)]
+
 
 @pytest.fixture(scope="module")
 def topic(spark, small_dir, tmp_path_factory) -> list[str]:

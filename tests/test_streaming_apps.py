@@ -176,7 +176,7 @@ def test_a_burst_under_way_survives_a_stop(spark, feed, out):
 
 def test_a_channel_that_is_ahead_does_not_end_the_burst_of_another(spark, feed, out, tmp_path):
     alerts, spam = FloodAlerts(spark, out), [(at(0, second), "room", "ann", "spam") for second in range(-6, 6)]
-    for delivery in ([*spam[:6], (at(3), "ahead", "bob", "hi")], spam[6:]):
+    for delivery in ([*spam[:6], (at(3), "ahead", "bob", "hi"), (EPOCH.replace(year=1), "unset", "cy", "")], spam[6:]):
         messages = feed.add(delivery)
         alerts.run(messages, feed.options)
     assert rows_of(alerts.read()) == [("room", "ann", at(0, 3), at(0, 5), 12)]
