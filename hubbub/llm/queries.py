@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hubbub.llm.corpus import read_corpus_table, tokenizer_file
@@ -14,8 +14,7 @@ from hubbub.llm.packing import pack_documents
 from hubbub.llm.repeats import remove_repeats
 from hubbub.llm.secret_scan import CANDIDATE, SHAPES, scan_secrets
 from hubbub.llm.sentence_pieces import encode_pieces
-from hubbub.llm.simhash import fingerprints, likeness, with_near_counts
-from hubbub.llm.splicing import in_ring
+from hubbub.llm.simhash import fingerprint_documents, with_near_counts
 from hubbub.llm.toxicity import THRESHOLD, train_toxicity
 from hubbub.scratch import staged
 
@@ -106,33 +105,9 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_near_duplicates(_documents(spark, data_dir))
 
 
-def fingerprint_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's fingerprint and neighbours, and how like it the next document and a mix of the two are.
-
-    The mix is the text with its second half replaced by the start of the next. It shows what a likeness means.
-    """
-    rows, ring = in_ring(_documents(spark, data_dir))
-    half = F.shiftright(F.length("text"), 1)
-    mix = F.concat(F.left("text", F.length("text") - half), F.left("next", half))
-    mixed = rows.withColumns({"place": F.row_number().over(ring), "next": F.lead("text").over(ring)}).select(
-        "range", "place", "borrowed", "doc_id", F.posexplode(F.array("text", mix)).alias("edited", "text")
-    )
-    described = mixed.withColumns({"n_chars": F.length("text").cast("long"), "sha256": F.sha2("text", 256)})
-
-    def of(edited: int, name: str) -> Column:
-        return F.max(F.when(F.col("edited") == edited, F.col(name)))
-
-    both = fingerprints(described).groupBy("range", "place", "borrowed", "doc_id").agg(
-        of(0, "n_chars").alias("n_chars"),
-        of(1, "sha256").alias("edited_sha256"),
-        of(0, "fingerprint").alias("fingerprint"),
-        of(1, "fingerprint").alias("edited_fingerprint"),
-    )
-    own, following = F.col("fingerprint"), F.lead("fingerprint").over(Window.partitionBy("range").orderBy("place"))
-    compared = both.withColumn("following", following).withColumns(
-        {"near_edited": likeness(own, F.col("edited_fingerprint")), "near_next": likeness(own, F.col("following"))}
-    )
-    return with_near_counts(staged(compared.where(~F.col("borrowed")).drop("range", "place", "borrowed", "following")))
+def fingerprint_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint, and how many other documents have one within a few bits of it."""
+    return with_near_counts(staged(fingerprint_documents(_documents(spark, data_dir))))
 
 
 def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:

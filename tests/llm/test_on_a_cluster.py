@@ -12,7 +12,7 @@ from tests.helpers import rows_of
 from tests.test_lost_executors import losing_shuffle_files
 from tests.test_physical_plans import NOTHING_IS_SMALL, UNSCALABLE, physical_plan
 
-BUILT_IN_ONLY = [queries.license_findings, queries.exact_duplicates, queries.fingerprint_likeness]
+BUILT_IN_ONLY = [queries.license_findings, queries.exact_duplicates, queries.fingerprint_neighbours]
 WITH_ARROW = [queries.packed_pieces, queries.repeated_passages, queries.near_duplicates]
 
 

@@ -1,16 +1,14 @@
 from __future__ import annotations
 
-import hashlib
 import random
-from statistics import mean
 
 import pytest
 import regex
 import xxhash
 from pyspark.sql import functions as F
 
-from hubbub.llm.queries import fingerprint_likeness
-from hubbub.llm.simhash import fingerprint_documents, near_fingerprints
+from hubbub.llm.queries import fingerprint_neighbours
+from hubbub.llm.simhash import fingerprint_documents, likeness, near_fingerprints
 from tests.helpers import frame, ordered, records_of, rows_of
 from tests.llm.texts import ODD_ROWS, documents, folder_of, stored_texts
 
@@ -46,33 +44,19 @@ def test_the_tables_find_every_pair_within_the_radius_once(spark, radius, blocks
     assert rows_of(near.select("fingerprint", F.explode("near.fingerprint"))) == expected
 
 
-def test_each_document_is_compared_with_the_next_and_with_their_mix(spark, sample_dir):
-    texts = dict(stored_texts(sample_dir))
-    ring = sorted(records_of(fingerprint_likeness(spark, sample_dir)), key=lambda row: -row.doc_id)
-    assert [row.doc_id for row in ring] == sorted(texts, reverse=True)
-    for row, following in zip(ring, [*ring[1:], ring[0]]):
-        text, half = texts[row.doc_id], len(texts[row.doc_id]) // 2
-        mix = text[: len(text) - half] + texts[following.doc_id][:half]
-        assert (row.n_chars, row.edited_sha256) == (len(text), hashlib.sha256(mix.encode()).hexdigest())
-        assert row.near_edited == 1 - distance(row.fingerprint, row.edited_fingerprint) / 128
-        assert row.near_next == 1 - distance(row.fingerprint, following.fingerprint) / 128
-        near = [other.doc_id for other in ring if distance(row.fingerprint, other.fingerprint) <= 6]
-        assert (row.n_near, row.first_near_id) == (len(near) - 1, min(near))
-        if row.doc_id % 50 == 0:
-            assert (row.fingerprint, row.edited_fingerprint) == (by_voting(text), by_voting(mix))
-    assert mean(row.near_edited > row.near_next for row in ring) > 0.95
-
-
-@pytest.mark.parametrize(
-    "rows, mixes",
-    [
-        ([], []),
-        ([(1, "abcd")], ["abab"]),
-        ([(None, "abcd"), (None, "wxyz")], ["abwx", "wxab"]),
-        ([(2, "😀bcde"), (1, "vw"), (1, "xy"), (0, None), (None, "pqrs")], ["😀bcvw", "vx", "x", "", "pq😀b"]),
-    ],
-)
-def test_the_ring_closes_over_null_and_repeated_ids(spark, tmp_path, rows, mixes):
-    found = fingerprint_likeness(spark, folder_of(spark, rows, tmp_path)).select("doc_id", "edited_sha256")
-    expected = [(doc_id, hashlib.sha256(mix.encode()).hexdigest()) for (doc_id, _), mix in zip(rows, mixes)]
-    assert rows_of(found) == ordered(expected)
+def test_likeness_is_the_share_of_equal_bits(spark):
+    pairs = frame(spark, [("0" * 32, f"{2**bits - 1:032x}") for bits in (0, 1, 64, 128)], "one string, other string")
+    assert rows_of(pairs.select(likeness(F.col("one"), F.col("other")))) == [(0.0,), (0.5,), (127 / 128,), (1.0,)]
+
+
+def test_neighbours_are_counted_as_by_comparing_all_documents(spark, sample_dir, tmp_path):
+    rows = [*ODD_ROWS, *stored_texts(sample_dir)]
+    found = records_of(fingerprint_neighbours(spark, folder_of(spark, rows, tmp_path)))
+    assert ordered((row.doc_id,) for row in found) == ordered((doc_id,) for doc_id, _ in rows)
+    for row in found:
+        near = [other.doc_id for other in found if distance(row.fingerprint, other.fingerprint) <= 6]
+        assert (row.n_near, row.first_near_id) == (len(near) - 1, min(set(near) - {None}))
+
+
+def test_an_empty_table_has_no_fingerprints(spark, tmp_path):
+    assert rows_of(fingerprint_neighbours(spark, folder_of(spark, [], tmp_path))) == []
