@@ -85,6 +85,15 @@ def test_stored_pages_give_the_text_of_their_article(spark, sample_dir):
     assert rows_of(page_texts(spark, sample_dir)) == ordered(expected)
 
 
+def test_density_alone_finds_the_article_of_stored_pages_stripped_of_all_hints(sample_dir):
+    def without_hints(markup: str) -> str:
+        anonymous = re.sub(r"<(/?)(?:article|aside|footer|header|main|nav)\b", r"<\1div", markup)
+        return re.sub(r' (?:class|id|role)="[^"]*"', "", anonymous)
+
+    same = [main_text(without_hints(page.html)) == main_text(page.html) for page in stored(sample_dir, "pages")]
+    assert sum(same) >= 0.99 * len(same) > 0
+
+
 def test_null_repeated_and_no_rows(spark):
     schema = "page_id bigint, text string, html string"
     rows = [(None, "old", None), (1, "old", "<p>a"), (1, "old", "<p>a")]
