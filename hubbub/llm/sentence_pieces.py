@@ -8,6 +8,7 @@ for that is what merging the best pair again and again arrives at. With that wei
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import accumulate
 
 import numpy as np
@@ -19,10 +20,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hubbub.llm.batches import Batches, joined_lists, portions
-from hubbub.llm.corpus import whole_text
+from hubbub.llm.corpus import keyed_texts
 from hubbub.llm.expressions import let
 from hubbub.llm.piece_table import PieceTable
-from hubbub.scratch import staged, staging
+from hubbub.scratch import broadcast_if_small, staged, staging
 
 COMMON_WORDS = 2**19
 LONGEST_IN_LATTICE = 256
@@ -39,13 +40,15 @@ def encode_pieces(
     """Each row's ``doc_id`` and ``ids``, without start or end ids. A null or empty text has none.
 
     The ids of up to ``common_words`` frequent words are broadcast. For all others, documents are dealt into shards
-    of a few megabytes, and each shard is joined with the words that it lacks. The split changes no result.
+    of a few megabytes, and each shard is joined with the words that it lacks. The split changes no result. A repeated
+    row is encoded once, and each of its repeats gets the ids.
 
     ``decoded`` adds what `decode_pieces` would, for checking, without a second Python process in every task.
     """
     spark = docs.sparkSession
     table = PieceTable.read(model_path)
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text().cast("binary").alias("text"))
+    texts = keyed_texts(docs.select(F.col("doc_id").cast("long"), "text"))
+    texts = texts.withColumn("text", F.col("text").cast("binary"))
     with staging(spark, "sentence-pieces") as stage:
         words = stage(_word_counts(texts, table))
         # There are at most about as many different counts as the square root of all words.
@@ -58,10 +61,14 @@ def encode_pieces(
 
         n_bytes = sum(count * size for count, _, size in by_count)
         shards = max(n_bytes // _SHARD_BYTES, spark.sparkContext.defaultParallelism)
-        texts = texts.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)))
-        lacking = _uncommon_words(texts, table, common).join(encoded, "word")
-        supplies = staged(lacking.select("shard", "word", "ids"))
-    return _assembled(texts, supplies, table, common, decoded)
+
+        def encode(rows: DataFrame) -> DataFrame:
+            dealt = rows.withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(shards)))
+            lacking = _uncommon_words(dealt, table, common).join(encoded, "word")
+            return _assembled(dealt, staged(lacking.select("shard", "word", "ids")), table, common, decoded)
+
+        found = _once_per_key(texts, encode)
+    return found.select("key.doc_id", *found.drop("key").columns)
 
 
 def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
@@ -139,6 +146,20 @@ def _encoded_words(words: DataFrame, n_words: int, table: PieceTable) -> DataFra
     return short.unionByName(words.where(~fits).withColumn("ids", ids_directly("word")))
 
 
+def _once_per_key(texts: DataFrame, encode: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What ``encode`` gives for every row, without ever passing it the repeats of a row, which would fill one shard.
+
+    Only rows that share their id can be repeats, and finding those reads no text.
+    """
+    by_id = texts.withColumn("id", F.struct("key.doc_id"))
+    shared = broadcast_if_small(staged(by_id.groupBy("id").count().where(F.col("count") > 1).select("id")))
+    if shared.isEmpty():
+        return encode(texts)
+    single, others = (by_id.join(shared, "id", how).drop("id") for how in ("left_anti", "left_semi"))
+    once = broadcast_if_small(staged(encode(staged(others.distinct()))))
+    return encode(single).unionByName(others.select("key").join(once, "key"))
+
+
 def _uncommon_words(texts: DataFrame, table: PieceTable, common: Broadcast) -> DataFrame:
     """Each ``word`` that a ``shard`` needs beyond the common ones."""
 
@@ -168,8 +189,8 @@ def _assembled(texts: DataFrame, supplies: DataFrame, table: PieceTable, common:
         found = known["ids"].take(pc.index_in(words.values, known["word"])).combine_chunks()
         ids, offsets = joined_lists(found, words.offsets.to_numpy())
         ids = pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
-        return pa.table({"doc_id": shard["doc_id"], "ids": ids} | ({"text": table.texts(ids)} if decoded else {}))
+        return pa.table({"key": shard["key"], "ids": ids} | ({"text": table.texts(ids)} if decoded else {}))
 
     shards = texts.withColumn("text", compressed("text")).groupBy("shard")
-    schema = "doc_id long, ids array<int>" + (", text string" if decoded else "")
+    schema = f"{texts.select('key').schema.toDDL()}, ids array<int>" + (", text string" if decoded else "")
     return shards.cogroup(supplies.groupBy("shard")).applyInArrow(encode_shard, schema)

@@ -6,6 +6,7 @@ import random
 import pytest
 from sentencepiece import SentencePieceProcessor
 
+from hubbub.llm import sentence_pieces
 from hubbub.llm.corpus import tokenizer_file
 from hubbub.llm.queries import PIECE_MODEL_FILE, sentence_piece_ids
 from hubbub.llm.sentence_pieces import decode_pieces, encode_pieces
@@ -37,6 +38,20 @@ def test_ties_rare_characters_and_long_words_equal_the_library_when_words_are_jo
     assert rows_of(found) == list(enumerate(library.encode(texts)))
 
 
+def test_the_repeats_of_a_row_never_gather_in_a_shard(spark, path, monkeypatch):
+    library, assemble, passed = SentencePieceProcessor(model_file=path), sentence_pieces._assembled, []
+
+    def counting(texts, *others):
+        passed.append(texts.count())
+        return assemble(texts, *others)
+
+    monkeypatch.setattr(sentence_pieces, "_assembled", counting)
+    rows = [(None, "over and over")] * 3000 + [(1, None)] * 3000 + [(1, "same id"), (2, "over and over")]
+    expected = ordered((doc_id, library.encode(text or "")) for doc_id, text in rows)
+    assert rows_of(encode_pieces(documents(spark, rows), path)) == expected
+    assert sum(passed) == len(set(rows))
+
+
 def test_decoding_skips_control_ids_and_mends_broken_bytes(spark, path):
     library = SentencePieceProcessor(model_file=path)
     ids = [[1, *library.encode("hi there"), 2], [library.piece_to_id("<0xE4>")], [], None]
