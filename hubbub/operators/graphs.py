@@ -18,6 +18,7 @@ from hubbub.scratch import LoopState, shuffles_sized_for, written
 _RANK_STEPS_PER_PASS = 8
 _LABEL_STEPS_PER_PASS = 5
 _POINTER_HOPS = 4
+_EDGES_OF_A_HUB = 200_000
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.005) -> DataFrame:
@@ -27,6 +28,9 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.005)
     Every node starts with 1 and passes on what it receives, but only once that is worth the work, so later
     passes touch little more than the graph's cycles. When no node holds back more than ``tolerance``, all
     that is still to be passed on would add at most that share to any rank.
+
+    A step shuffles the ranks once. Only if some node has too many edges for one task does it take a second shuffle,
+    which lets Spark split that node's edges.
     """
     sent = edges.groupBy("src").agg(F.sum("weight").alias("sent"))
     shares = skew_join(edges, sent, ["src"]).select(
@@ -43,6 +47,9 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.005)
         F.zeroifnull(F.sum(F.when(passes_on, received).otherwise(F.col("held")))).alias("held"),
     ]
 
+    has_hub = not flows.groupBy("node").count().where(F.col("count") > _EDGES_OF_A_HUB).isEmpty()
+    join = skew_join if has_hub else DataFrame.join
+
     ranks = flows.where(to_itself).select("node", F.lit(1.0).alias("rank"), F.lit(1.0).alias("held"))
     state = LoopState(edges.sparkSession, "page-rank")
     most_held = 1.0
@@ -50,7 +57,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.005)
         while most_held and most_held > tolerance:
             moving = ranks.where(passes_on)
             for _ in range(_RANK_STEPS_PER_PASS):
-                sending = skew_join(flows, moving, ["node"], where=to_itself | passes_on)
+                sending = join(flows, moving, ["node"]).where(to_itself | passes_on)
                 moving = sending.groupBy(F.col("dst").alias("node")).agg(*step)
             everyone = ranks.where(~passes_on).unionByName(moving).groupBy("node")
             totals = everyone.agg(F.sum("rank").alias("rank"), F.sum("held").alias("held"))

@@ -115,7 +115,9 @@ def exact_ranks(nodes: list, weights: dict) -> dict:
     return dict(zip(nodes, np.linalg.solve(system, np.full(len(nodes), 0.15 / len(nodes)))))
 
 
-def test_page_rank_is_right_even_far_down_a_chain_from_a_hub(spark):
+@pytest.mark.parametrize("edges_of_a_hub", [2, 1000])
+def test_page_rank_is_right_even_far_down_a_chain_from_a_hub(spark, monkeypatch, edges_of_a_hub):
+    monkeypatch.setattr("hubbub.operators.graphs._EDGES_OF_A_HUB", edges_of_a_hub)
     chain = ["hub", *[f"step{number}" for number in range(30)], "step25"]
     fans = {(f"fan{number}", "hub"): 1 for number in range(300)}
     weights = {**fans, **dict.fromkeys(pairwise(chain), 3), ("hub", "end"): 1}
