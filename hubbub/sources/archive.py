@@ -24,6 +24,8 @@ from hubbub.sources.versioned import NULL_PARTITION, Snapshot, VersionedTable, b
 # Stands for the top folder of an archive whose files are not filed by day.
 _UNFILED = ""
 _DAYS_PER_COMPACTION = 16
+# So many that a late day rarely falls into the partition of the present one, with which it would be split.
+_DAY_PARTITIONS = 256
 
 
 @dataclass(frozen=True)
@@ -103,9 +105,14 @@ class Archive:
         """Follow the rows that a stream appends, each once it is committed. Rewrites are not seen."""
         return self.spark.readStream.schema(f"{self.layout.schema}, day date").parquet(self.path).drop("day")
 
-    def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
-        """A writer that appends each row of a stream exactly once."""
-        writer = rows.withColumn("day", self._by_day.value).writeStream
+    def stream_writer(self, rows: DataFrame, rebalance: bool = False) -> DataStreamWriter:
+        """A writer that appends each row of a stream exactly once.
+
+        Every task writes a file for each day that it has seen. ``rebalance`` first brings each day's rows together,
+        and needs adaptive execution to split the present day over tasks again.
+        """
+        filed = rows.withColumn("day", self._by_day.value)
+        writer = (filed.hint("rebalance", _DAY_PARTITIONS, "day") if rebalance else filed).writeStream
         return writer.format("parquet").outputMode("append").partitionBy("day").option("path", self.path)
 
     def append(self, rows: DataFrame) -> None:

@@ -19,7 +19,7 @@ def archive_watched(records: DataFrame, watched: DataFrame, archive: Archive, op
     """Archive the decoded records of the channels named in ``watched``."""
     messages = decode(records).select("record_id", *MESSAGE_COLUMNS)
     with Streams(records.sparkSession, options) as streams:
-        streams.to_archive(in_watched_channels(messages, watched), archive)
+        streams.to_archive(in_watched_channels(messages, watched), archive, stateless=True)
 
 
 def archive_first_copies(records: DataFrame, archive: Archive, options: RunOptions) -> None:
@@ -45,4 +45,4 @@ def archive_dead_letters(records: DataFrame, archive: Archive, options: RunOptio
     """Archive the records that lack a time, a channel or an author, untouched and with the reason."""
     rejected = having(validate(records), "reason").select("record_id", "arrived_at", "payload", "reason")
     with Streams(records.sparkSession, options) as streams:
-        streams.to_archive(rejected, archive)
+        streams.to_archive(rejected, archive, stateless=True)

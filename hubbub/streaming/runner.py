@@ -22,6 +22,7 @@ from hubbub.sources.versioned import VersionedTable
 log = logging.getLogger(__name__)
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
+_ADAPTIVE_SWITCHES = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.streaming.stateless.enabled")
 
 # Used unless the session says otherwise.
 _PREFERRED_SETTINGS = {
@@ -162,15 +163,23 @@ class Streams:
         if unclaimed:
             store.set_feeders({table: self.identity(table.name) for table in unclaimed})
 
-    def to_archive(self, rows: DataFrame, archive: Archive, refresh: timedelta = FIVE_MINUTES) -> StreamingQuery:
-        """Append each final row to an archive, exactly once."""
+    def to_archive(
+        self, rows: DataFrame, archive: Archive, refresh: timedelta = FIVE_MINUTES, *, stateless: bool = False
+    ) -> StreamingQuery:
+        """Append each final row to an archive, exactly once.
+
+        Spark can run a ``stateless`` stream adaptively. Its few late rows then make one file per day and batch,
+        rather than one in every task.
+        """
         self.check_archive(archive)
         log.info("Archiving %s as %s", archive.layout.name, rows.schema.simpleString())
-        return self.start(archive.layout.name, archive.stream_writer(rows), refresh, flush=self._options.flush)
+        adaptive = stateless and all(self._spark.conf.get(key).lower() == "true" for key in _ADAPTIVE_SWITCHES)
+        writer = archive.stream_writer(rows, rebalance=adaptive)
+        return self.start(archive.layout.name, writer, refresh, flush=self._options.flush)
 
     def relay(self, rows: DataFrame, archive: Archive, refresh: timedelta) -> DataFrame:
-        """Archive ``rows`` and return the archive as a stream, so that many streams share the work behind them."""
-        query = self.to_archive(rows, archive, refresh)
+        """Archive a stateless stream and return the archive as a stream, so that many streams share the work."""
+        query = self.to_archive(rows, archive, refresh, stateless=True)
         if not self._options.live:
             query.awaitTermination()
         return archive.stream()

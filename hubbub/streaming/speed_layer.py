@@ -78,7 +78,7 @@ class SpeedLayer:
                 if name in SERVED:
                     streams.to_store(rows, self.store, TABLES[name], refresh)
                 else:
-                    streams.to_archive(rows, self.archives[name], refresh)
+                    streams.to_archive(rows, self.archives[name], refresh, stateless=name == "messages")
             yield streams
 
     def read(self, output: str) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.errors import StreamingQueryException
 from hubbub.jobs.backfill import backfill
 from hubbub.jobs.batch_layer import run_both_layers
 from hubbub.jobs.store_upkeep import restore
+from hubbub.session import configured
 from hubbub.sources.archive import open_archives
 from hubbub.sources.store import BATCH_TABLES, MSGPERUSER, SPEED_TABLES, CatalogStore, FolderStore
 from hubbub.sources.topic import KafkaTopic
@@ -235,6 +236,16 @@ def test_a_stream_goes_on_appending_after_compaction_and_backfill(spark, feed, l
     assert layer.read("messages").count() == 4
 
 
+def test_late_messages_share_a_file_while_the_present_day_is_written_by_many_tasks(spark, feed, layer, tmp_path):
+    for delivery in range(4):
+        feed.publish([said(0, delivery), *[said(24 * 60, 0, f"{delivery} {n**7}") for n in range(2000)]])
+    with configured(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k"}):
+        layer.run(spark, feed.options, ["messages"])
+    late, present = (len(list(day.glob("*.parquet"))) for day in sorted(tmp_path.glob("archives/messages/day=*")))
+    assert late == 1 < present
+    assert layer.read("messages").count() == 4 * 2001
+
+
 def test_kafka_is_read_from_the_chosen_position():
     session = MagicMock()
     KafkaTopic("broker:9092", "chat", {"minPartitions": "64"}).stream(session, "latest", "unused")
