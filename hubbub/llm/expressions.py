@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _SCAN_BLOCK = 256
+_CHUNK_CHARS = 256
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -15,6 +16,21 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def chunked(text: Column) -> Column:
+    """A text as an array of chunks of equal length, for `excerpt`."""
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_CHUNK_CHARS}}}"), 0)
+
+
+def excerpt(chunks: Column, start: Column, end: Column) -> Column:
+    """The code points of a `chunked` text from ``start`` to before ``end``.
+
+    Spark's own substring counts from the beginning every time, which is quadratic for many parts of a long text.
+    """
+    first, last = ((place / _CHUNK_CHARS).cast("int") for place in (start, end))
+    covering = F.array_join(F.slice(chunks, first + 1, last - first + 1), "")
+    return F.substr(covering, start % _CHUNK_CHARS + 1, end - start)
+
+
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """Zero, followed by the result of combining it with one, two and so on up to all of the integer ``values``.
 
