@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from hubbub.llm.corpus import for_each_row, keyed_texts, without
 from hubbub.operators.joins import skew_join, stacked
-from hubbub.operators.ranking import top_k
 from hubbub.scratch import Stage, broadcast_if_small, staged, staging
 
 THRESHOLD = 0.3
@@ -26,11 +25,9 @@ OTHER = ""
 
 _STEM_LENGTH = 5
 # A term tells the classes apart if it multiplies the odds that a text is toxic by a factor, with some standard errors
-# to spare, and if enough toxic texts count it among their few most telling.
+# to spare.
 _ODDS_FACTOR = 3
 _STANDARD_ERRORS = 2.0
-_NAMED_PER_TEXT = 4
-_NAMINGS_NEEDED = 2
 _COPY_KEYS = 4
 _PENALTY = 1e-4
 
@@ -83,9 +80,8 @@ class ToxicityModel:
 def train_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> ToxicityModel:
     """Fit the models to the documents for which ``labels`` has a ``doc_id`` and ``toxic``, 0 or 1.
 
-    At most ``max_labelled`` ids are used, chosen by hash. That bounds all that is broadcast or collected, since a text
-    adds only a few terms to the vocabulary. Null labels are ignored, and toxic wins among an id's labels. Without
-    examples of both classes, every text scores about the share of toxic labels; without any, 0.
+    At most ``max_labelled`` ids are used, chosen by hash. Null labels are ignored, and toxic wins among an id's labels.
+    Without examples of both classes, every text scores about the share of toxic labels; without any, 0.
     """
     known = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     with staging(docs.sparkSession, "toxicity") as stage:
@@ -94,7 +90,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_L
         examples = stage(_words(texts))
         weights = F.broadcast(stage(_weights(examples, stage)))
         words = examples.drop("toxic")
-        vocabulary = F.broadcast(staged(_telling_terms(words, weights, stage)))
+        vocabulary = broadcast_if_small(staged(_telling_terms(words, weights)))
         counts = _bigram_counts(words, vocabulary).join(weights, "key").groupBy("history", "token")
         by_class = [F.sum(F.when(F.col("toxic") == label, F.col("n")).otherwise(0)) for label in (0, 1)]
         language = _smoothed(vocabulary, stage(counts.agg(F.array(*by_class).alias("n"))), stage)
@@ -124,7 +120,7 @@ def _weights(examples: DataFrame, stage: Stage) -> DataFrame:
     return counted.agg((1 / F.coalesce(F.max("count"), F.lit(1))).alias("weight"))
 
 
-def _telling_terms(words: DataFrame, weights: DataFrame, stage: Stage) -> DataFrame:
+def _telling_terms(words: DataFrame, weights: DataFrame) -> DataFrame:
     """The words and stems that get a token of their own, as ``term``."""
     toxic_weight = F.sum(F.col("weight") * F.col("toxic"))
     usual_share = weights.agg(toxic_weight / F.sum("weight")).first()[0] or 0.0
@@ -138,12 +134,7 @@ def _telling_terms(words: DataFrame, weights: DataFrame, stage: Stage) -> DataFr
     spread = z * F.sqrt(hits * (texts - hits) / texts + z * z / 4)
     tallies = terms.groupBy("term").agg(toxic_weight.alias("hits"), F.sum("weight").alias("texts"))
     bounds = tallies.select("term", F.round((hits + z * z / 2 - spread) / (texts + z * z), 9).alias("least_share"))
-    significant = broadcast_if_small(stage(bounds.where(F.col("least_share") > telling_share)))
-
-    offered = skew_join(terms.where(F.col("toxic") == 1), significant, ["term"]).distinct()
-    offered = offered.withColumn("is_stem", F.col("term").endswith("*"))
-    named = top_k(offered, ["key", "is_stem"], [F.desc("least_share"), "term"], _NAMED_PER_TEXT)
-    return named.groupBy("term").count().where(F.col("count") >= _NAMINGS_NEEDED).select("term")
+    return bounds.where(F.col("least_share") > telling_share).select("term")
 
 
 def _bigram_counts(words: DataFrame, vocabulary: DataFrame) -> DataFrame:

@@ -27,6 +27,11 @@ def insulting(seed: int, n_words: int = 60) -> str:
     return " ".join(words)
 
 
+def trained_on(spark, ordinary: list[str], toxic: list[str]):
+    labels = frame(spark, enumerate([0] * len(ordinary) + [1] * len(toxic)), LABEL_SCHEMA)
+    return train_toxicity(documents(spark, enumerate(ordinary + toxic)), labels)
+
+
 @pytest.fixture(scope="module")
 def examples() -> list[tuple]:
     copied = f"{insulting(1, 150)} quokka"
@@ -76,6 +81,13 @@ def test_only_toxic_rows_are_dropped_and_copies_do_not_taint_their_words(spark,
     assert rows_of(model.score(documents(spark, []))) == []
 
 
+def test_an_insult_seen_only_beside_stronger_ones_counts(spark):
+    toxic = [f"{prose(30, n)} snarf gorpish blatherkin drubble {'zounk' * (n % 2)}" for n in range(80)]
+    model = trained_on(spark, [prose(35, n) for n in range(100, 400)], toxic)
+    docs = documents(spark, [(1, f"zounk {prose(3, 500)} zounk"), (2, prose(5, 500))])
+    assert rows_of(model.drop_toxic(docs).select("doc_id")) == [(2,)]
+
+
 @pytest.mark.parametrize("labels, score", [([], 0), ([(4, 0), (6, 0)], 0), ([(4, 1), (6, 1)], 1)])
 def test_without_both_classes_every_text_scores_alike(spark, labels, score):
     docs = documents(spark, ODD_ROWS[:-1])
