@@ -1,59 +1,77 @@
 """Toxicity scores from two Kneser-Ney bigram models, one of toxic and one of ordinary text.
 
-Most words are no likelier in one class than in the other, and estimating them twice would only add noise that drowns
-the few that matter. So the models are class-based. A word that tells the classes apart is its own token, failing
-that its stem may be, and all other words share one token, within which both models agree.
+Both models hold every pair of words, every word and every stem of the labelled texts. A pair backs off to its last
+word, a word to its stem, and both to counts that the models share.
+
+Most terms are no likelier in one class than in the other, and the chance differences between their two estimates would
+drown the few that matter. So a term's log-ratio is weighed by how far the share of toxic texts among those with the
+term lies from the usual share. That share backs off in the same way, so a rare form of a toxic stem still counts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hubbub.llm.corpus import for_each_row, keyed_texts, without
 from hubbub.operators.joins import skew_join, stacked
-from hubbub.scratch import Stage, broadcast_if_small, staged, staging
+from hubbub.scratch import Stage, broadcast_if_small, shuffles_sized_for, staged, staging, stored_size
 
 THRESHOLD = 0.3
 MAX_LABELLED = 500_000
 DISCOUNT = 0.75
 WORD = r"[\p{L}\p{M}\p{N}]+"
-OTHER = ""
+# Every text starts after this word and ends with it.
+BOUNDARY = ""
+# A term's share of toxic texts starts from the share that it backs off to, which counts as so many texts.
+PRIOR_TEXTS = 8
+# The weight of a term's log-ratio rises with that share's distance from the usual one, on an S-curve this steep.
+TRUST_POWER = 6
 
 _STEM_LENGTH = 5
-# A term tells the classes apart if it multiplies the odds that a text is toxic by a factor, with some standard errors
-# to spare.
-_ODDS_FACTOR = 3
-_STANDARD_ERRORS = 2.0
 _COPY_KEYS = 4
 _PENALTY = 1e-4
+_COMMON_TERMS = 1_000_000
+_STORED_BYTES_PER_PASS = 48 * 2**20
+_MOST_PASSES = 6
+_STEM, _WORD, _PAIR = range(3)
+_COUNTS = "kind long, history long, word long, stem long, ordinary long, toxic long, hits double, texts double"
 
 
 @dataclass(frozen=True)
 class KneserNey:
-    """Both models as tables. Each value is an array with the ordinary model's number first."""
+    """Both models as one table, with each ``term``'s hash and its weighed log-ratio as ``evidence``.
+
+    A word's evidence is what it adds to its stem's, and a pair's what it adds to its last word's. So a text's is the
+    sum over its terms, in which one that no model has seen backs off. ``common`` holds the most frequent for each task.
+    """
 
-    vocabulary: DataFrame
-    bigrams: DataFrame
-    histories: DataFrame
-    unigrams: DataFrame
+    terms: DataFrame
+    common: Broadcast[pd.Series]
 
     def margins(self, words: DataFrame) -> DataFrame:
-        """For each ``key`` with its ``words``, the toxic minus the ordinary log-likelihood per word as ``margin``."""
-        counts = _bigram_counts(words, self.vocabulary)
-        for table, keys in [(self.bigrams, ["history", "token"]), (self.histories, ["history"])]:
-            counts = skew_join(counts, table, keys, "left")
-        counts = skew_join(counts, self.unigrams, ["token"], "left")
-        ordinary, toxic = [
-            F.zeroifnull(F.col("discounted")[label])
-            + F.coalesce(F.col("backoff")[label], F.lit(1.0)) * F.col("continuation")[label]
-            for label in (0, 1)
-        ]
-        margin = F.try_divide(F.sum(F.col("n") * F.log(toxic / ordinary)), F.sum("n"))
-        return counts.groupBy("key").agg(F.zeroifnull(margin).alias("margin"))
+        """For each ``key`` with its ``words``, the evidence per word for toxic over ordinary text as ``margin``.
+
+        Common terms are summed where the text lies. All others meet the table in a join.
+        """
+        common, key = self.common, words.schema["key"].dataType
+        schema = f"key {key.simpleString()}, n long, summed double, rest array<long>"
+        texts = words.select("key", "words").mapInArrow(lambda batches: _sum_common(batches, common.value), schema)
+        placed = texts.select("key", "n", "summed", F.posexplode_outer("rest").alias("place", "term"))
+        once = [F.when(F.zeroifnull("place") == 0, F.col(name)).alias(name) for name in ("n", "summed")]
+        found = skew_join(placed.select("key.*", "term", *once), _lookup(self.terms), ["term"], "left")
+        margin = (F.sum("summed") + F.zeroifnull(F.sum("evidence"))) / F.sum("n")
+        return found.groupBy(*key.names).agg(margin.alias("margin")).select(F.struct(*key.names).alias("key"), "margin")
 
 
 @dataclass(frozen=True)
@@ -65,7 +83,7 @@ class ToxicityModel:
     intercept: float
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Each row's ``doc_id``, ``margin`` and ``score``. A text without words scores as one without telling words."""
+        """Each row's ``doc_id``, ``margin`` and ``score``. A text without words is just a `BOUNDARY`."""
         return for_each_row(docs, self._scores(docs))
 
     def drop_toxic(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -73,28 +91,44 @@ class ToxicityModel:
         return without(docs, self._scores(docs).where(F.col("score") >= threshold))
 
     def _scores(self, docs: DataFrame) -> DataFrame:
+        portions = _passes(keyed_texts(docs), "key.text_hash", self.language.terms)
+        margins = stacked([staged(self.language.margins(_words(texts))) for texts in portions])
         score = 1 / (1 + F.exp(-self.slope * F.col("margin") - self.intercept))
-        return self.language.margins(_words(keyed_texts(docs))).withColumn("score", F.round(score, 12))
+        return margins.withColumn("score", F.round(score, 12))
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> ToxicityModel:
+def train_toxicity(
+    docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED, common_terms: int = _COMMON_TERMS
+) -> ToxicityModel:
     """Fit the models to the documents for which ``labels`` has a ``doc_id`` and ``toxic``, 0 or 1.
 
     At most ``max_labelled`` ids are used, chosen by hash. Null labels are ignored, and toxic wins among an id's labels.
-    Without examples of both classes, every text scores about the share of toxic labels; without any, 0.
+    Without examples of both classes, every text scores about the share of toxic labels; without any, 0. At most
+    ``common_terms`` terms are broadcast, which changes no score.
+
+    Models know their own examples by heart. So the curve is fitted to the margins that each half of the examples gets
+    from models of the other half. Their prior lies between half, which would keep the size of the margins, and
+    whole, which would keep their noise.
     """
+    spark = docs.sparkSession
     known = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    with staging(docs.sparkSession, "toxicity") as stage:
+    with staging(spark, "toxicity") as stage:
         chosen = F.broadcast(stage(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)))
         texts = keyed_texts(docs).join(chosen, F.col("key.doc_id") == F.col("doc_id")).drop("doc_id")
-        examples = stage(_words(texts))
-        weights = F.broadcast(stage(_weights(examples, stage)))
-        words = examples.drop("toxic")
-        vocabulary = broadcast_if_small(staged(_telling_terms(words, weights)))
-        counts = _bigram_counts(words, vocabulary).join(weights, "key").groupBy("history", "token")
-        by_class = [F.sum(F.when(F.col("toxic") == label, F.col("n")).otherwise(0)) for label in (0, 1)]
-        language = _smoothed(vocabulary, stage(counts.agg(F.array(*by_class).alias("n"))), stage)
-        fitted = language.margins(words).join(weights, "key").select("margin", "toxic", "weight").toArrow()
+        labelled = stage(_words(texts.distinct()))
+        weights = F.broadcast(stage(_weights(labelled, stage)))
+        examples = labelled.drop("toxic").join(weights, "key")
+
+        def unseen_margins(half: Column) -> pa.Table:
+            with staging(spark, "toxicity") as keep:
+                others = _language(examples.where(~half), PRIOR_TEXTS / 2**0.5, common_terms, keep)
+                margins = keep(others.margins(examples.where(half)).join(weights, "key"))
+                others.common.destroy()
+                return margins.select("margin", "toxic", "weight").toArrow()
+
+        with shuffles_sized_for(labelled):
+            fitted = pa.concat_tables([unseen_margins(F.col("half") == half) for half in (0, 1)])
+            language = _language(examples, PRIOR_TEXTS, common_terms, staged)
     return ToxicityModel(language, *_logistic_curve(*(column.to_numpy() for column in fitted.columns)))
 
 
@@ -102,14 +136,23 @@ def _words(texts: DataFrame) -> DataFrame:
     return texts.withColumn("words", F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0)).drop("text")
 
 
-def _stem(word: Column) -> Column:
-    return F.when(F.length(word) >= _STEM_LENGTH, F.concat(F.substring(word, 1, _STEM_LENGTH), F.lit("*")))
+def _passes(rows: DataFrame, by: Column | str, table: DataFrame) -> list[DataFrame]:
+    """``rows`` in portions by a hash, more for a larger stored ``table``, so that only one's shuffle is on disk."""
+    n = min(1 + stored_size(table) // _STORED_BYTES_PER_PASS, _MOST_PASSES)
+    return [rows.where(F.pmod(by, F.lit(n)) == portion) for portion in range(n)]
+
+
+def _lookup(table: DataFrame) -> DataFrame:
+    """A stored table to be joined without sorting the many rows that ask for it."""
+    marked = broadcast_if_small(table)
+    return table.hint("shuffle_hash") if marked is table else marked
 
 
 def _weights(examples: DataFrame, stage: Stage) -> DataFrame:
     """Each example's ``weight``, so that the copies of a text count about as one and its rare words prove nothing.
 
     Copies are told by their triples of words with the least hashes, of which a near copy almost always keeps one.
+    The least also picks the example's ``half``, 0 or 1, so that copies stay together.
     """
     words = F.col("words")
     triples = F.transform(words, lambda word, place: F.xxhash64(word, F.get(words, place + 1), F.get(words, place + 2)))
@@ -117,65 +160,95 @@ def _weights(examples: DataFrame, stage: Stage) -> DataFrame:
     signed = stage(examples.select("key", "toxic", F.explode(least).alias("signature")).distinct())
     copies = F.broadcast(signed.groupBy("signature").count().where(F.col("count") > 1))
     counted = signed.join(copies, "signature", "left").groupBy("key", "toxic")
-    return counted.agg((1 / F.coalesce(F.max("count"), F.lit(1))).alias("weight"))
+    half = F.pmod(F.min("signature"), F.lit(2))
+    return counted.agg((1 / F.coalesce(F.max("count"), F.lit(1))).alias("weight"), half.alias("half"))
 
 
-def _telling_terms(words: DataFrame, weights: DataFrame) -> DataFrame:
-    """The words and stems that get a token of their own, as ``term``."""
-    toxic_weight = F.sum(F.col("weight") * F.col("toxic"))
-    usual_share = weights.agg(toxic_weight / F.sum("weight")).first()[0] or 0.0
-    telling_share = _ODDS_FACTOR * usual_share / (1 + (_ODDS_FACTOR - 1) * usual_share)
-    distinct = words.join(weights, "key").withColumn("words", F.array_distinct("words"))
-    stems = F.array_compact(F.array_distinct(F.transform("words", _stem)))
-    terms = distinct.select("key", "toxic", "weight", F.explode(F.concat("words", stems)).alias("term"))
+def _hashed(words: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For each word and each closing `BOUNDARY`: its text's number, and the hashes of history, word and stem."""
 
-    # The lower end of Wilson's interval for the share of toxic texts among those with the term.
-    hits, texts, z = F.col("hits"), F.col("texts"), _STANDARD_ERRORS
-    spread = z * F.sqrt(hits * (texts - hits) / texts + z * z / 4)
-    tallies = terms.groupBy("term").agg(toxic_weight.alias("hits"), F.sum("weight").alias("texts"))
-    bounds = tallies.select("term", F.round((hits + z * z / 2 - spread) / (texts + z * z), 9).alias("least_share"))
-    return bounds.where(F.col("least_share") > telling_share).select("term")
+    def hashes(strings: pa.Array, seed: int) -> np.ndarray:
+        encoded = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        return np.fromiter((xxhash.xxh64_intdigest(string, seed) for string in encoded), np.uint64).view(np.int64)
 
+    sizes, coded = words.value_lengths().to_numpy(), words.flatten().dictionary_encode()
+    distinct = pa.concat_arrays([coded.dictionary, pa.array([BOUNDARY], coded.dictionary.type)])
+    stems = pc.utf8_slice_codeunits(distinct, 0, _STEM_LENGTH).dictionary_encode()
+    codes = np.insert(coded.indices.to_numpy(), sizes.cumsum(), len(distinct) - 1)
+    word, stem = hashes(distinct, _WORD)[codes], hashes(stems.dictionary, _STEM)[stems.indices.to_numpy()][codes]
+    return np.repeat(np.arange(len(words)), sizes + 1), np.roll(word, 1), word, stem
 
-def _bigram_counts(words: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """How often, ``n``, each ``token`` follows a ``history`` in the text of a ``key``; a pair may have several rows.
 
-    A text starts after `OTHER`, and one without words is a single `OTHER`. Only the telling words and each text's
-    first leave their task; the stretches between them are counted from their places.
-    """
-    placed = words.select("key", F.size("words").alias("n_words"), F.posexplode_outer("words").alias("place", "word"))
-    tokens = (
-        placed.join(vocabulary.toDF("whole"), F.col("word") == F.col("whole"), "left")
-        .join(vocabulary.toDF("stem"), _stem(F.col("word")) == F.col("stem"), "left")
-        .withColumns({"place": F.zeroifnull("place"), "token": F.coalesce("whole", "stem", F.lit(OTHER))})
-        .where((F.col("token") != OTHER) | (F.col("place") == 0))
-        .select("key", F.greatest("n_words", F.lit(1)).alias("n_words"), "place", "token")
-        .repartition("key")
-        .distinct()
-    )
-    text, token, other = Window.partitionBy("key").orderBy("place"), F.col("token"), F.lit(OTHER)
-    adjacent = F.lag("place").over(text) == F.col("place") - 1
-    around = tokens.withColumns(
-        {
-            "before": F.when(adjacent, F.lag("token").over(text)).otherwise(other),
-            "gap": F.coalesce(F.lead("place").over(text), "n_words") - F.col("place") - 1,
-        }
-    )
-    leaving = F.least("gap", F.lit(1))
-    steps = [(F.col("before"), token, F.lit(1)), (token, other, leaving), (other, other, F.col("gap") - leaving)]
-    rows = F.array(*[F.struct(a.alias("history"), b.alias("token"), n.alias("n")) for a, b, n in steps])
-    return around.select("key", F.inline(rows)).where(F.col("n") > 0)
+def _sum_common(batches: Iterator[pa.RecordBatch], common: pd.Series) -> Iterator[pa.RecordBatch]:
+    """Each text's number of pairs ``n``, the ``summed`` evidence of its common terms, and the ``rest`` of its terms."""
+    evidence = np.append(common.to_numpy(), 0.0)
+    for batch in batches:
+        text, history, word, stem = _hashed(batch["words"])
+        terms, owner = np.column_stack([stem, word, history << 1 ^ word]).ravel(), text.repeat(3)
+        places = common.index.get_indexer(terms)
+        missing = places < 0
+        starts = np.searchsorted(owner[missing], np.arange(len(batch) + 1)).astype(np.int32)
+        sums = {"n": np.bincount(text), "summed": np.bincount(owner, evidence[places])}
+        yield pa.record_batch({"key": batch["key"], **sums, "rest": pa.ListArray.from_arrays(starts, terms[missing])})
 
 
-def _smoothed(vocabulary: DataFrame, counts: DataFrame, stage: Stage) -> KneserNey:
-    """Interpolated Kneser-Ney estimates from the bigram counts ``n`` of both classes.
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each term's occurrences per class, and the weight of the ``texts`` with it, of which ``hits`` are toxic.
 
-    A class's bigrams back off to its continuation counts, the number of histories that a token has followed. Those
-    back off to the continuation counts of both classes together, plus one for a term, so nothing is impossible.
+    A pair has a ``history`` and a ``word``, and a word has a ``stem``. What a ``kind`` of term lacks is 0.
+    """
+    for batch in batches:
+        text, history, word, stem = _hashed(batch["words"])
+        toxic, weight, none = batch["toxic"].to_numpy()[text], batch["weight"].to_numpy()[text], np.zeros_like(word)
+        for kind, term, parts in [
+            (_STEM, stem, (none, none, stem)),
+            (_WORD, word, (none, word, stem)),
+            (_PAIR, history << 1 ^ word, (history, word, none)),
+        ]:
+            codes, distinct = pd.factorize(term)
+            place = np.empty_like(distinct)
+            place[codes] = np.arange(len(codes))
+            once = weight * ~pd.Index(text * len(distinct) + codes).duplicated()
+            columns = [
+                np.full_like(distinct, kind),
+                *[part[place] for part in parts],
+                *[np.bincount(codes[toxic == label], minlength=len(distinct)) for label in (0, 1)],
+                np.bincount(codes, once * toxic),
+                np.bincount(codes, once),
+            ]
+            yield pa.record_batch(columns, names=_COUNTS.split()[::2])
+
+
+def _language(examples: DataFrame, prior_texts: float, common_terms: int, keep: Stage) -> KneserNey:
+    """The models of examples with ``words``, ``toxic`` and ``weight``. Their table is written by ``keep``."""
+    spark = examples.sparkSession
+    usual_share = examples.agg(F.sum(F.col("weight") * F.col("toxic")) / F.sum("weight")).first()[0] or 0.0
+    counted = examples.select("words", "toxic", "weight").mapInArrow(_count_terms, _COUNTS)
+    keys = ["kind", "history", "word", "stem"]
+    sums = [F.sum(name).alias(name) for name in counted.drop(*keys).columns]
+    with staging(spark, "toxicity") as stage:
+        portions = _passes(counted, F.xxhash64(*keys), examples)
+        counts = stacked([stage(rows.groupBy(*keys).agg(*sums)) for rows in portions])
+        terms = stacked([keep(part) for part in _smoothed(counts, usual_share, prior_texts, stage)])
+
+    levels = sorted(terms.groupBy("texts").count().collect(), reverse=True)
+    so_far = accumulate(n for _, n in levels)
+    too_rare = next((texts for (texts, _), n in zip(levels, so_far) if n > common_terms), -1)
+    common = terms.where(F.col("texts") > too_rare).select("term", "evidence").toArrow()
+    by_term = pd.Series(common["evidence"].to_numpy(), common["term"].to_numpy())
+    return KneserNey(terms, spark.sparkContext.broadcast(by_term.groupby(level=0, sort=False).sum()))
+
+
+def _smoothed(counts: DataFrame, usual_share: float, prior_texts: float, stage: Stage) -> Iterator[DataFrame]:
+    """The table of `KneserNey` in parts, from interpolated Kneser-Ney estimates for both classes.
+
+    A class's pairs back off to its continuation counts, the number of histories that a word has followed: first the
+    stem's among all stems, then the word's within its stem. Each backs off to the continuation counts of both classes
+    together, plus one for a stem's unseen words, so nothing is impossible. A stem's evidence is that of an unseen word.
     """
 
-    def each_class(value) -> Column:
-        return F.array(*[value(label) for label in (0, 1)])
+    def each_class(name: str, value: Callable[[int], Column]) -> Column:
+        return F.array(*[value(label) for label in (0, 1)]).alias(name)
 
     def kept(count: Column, total: Column | int) -> Column:
         return F.zeroifnull(F.try_divide(F.greatest(count - DISCOUNT, F.lit(0.0)), F.lit(total)))
@@ -183,25 +256,57 @@ def _smoothed(vocabulary: DataFrame, counts: DataFrame, stage: Stage) -> KneserN
     def set_aside(kinds: Column | int, total: Column | int) -> Column:
         return F.coalesce(F.try_divide(F.lit(kinds) * DISCOUNT, F.lit(total)), F.lit(1.0))
 
-    n, total, kinds = F.col("n"), F.col("total"), F.col("kinds")
-    seen = each_class(lambda c: F.count_if(n[c] > 0))
-    tallies = each_class(lambda c: F.sum(n[c])).alias("total"), seen.alias("kinds")
-    histories = broadcast_if_small(stage(counts.groupBy("history").agg(*tallies)))
-    every_token = stacked([counts, vocabulary.toDF("token")]).groupBy("token")
-    followed = stage(every_token.agg(seen.alias("n"), F.count("*").alias("both")))
-    overall = followed.agg(*tallies, F.sum("both").alias("both")).first()
-    shared = F.col("both") / F.lit(overall["both"])
-
-    def continuation(c: int) -> Column:
-        return kept(n[c], overall["total"][c] or 0) + set_aside(overall["kinds"][c], overall["total"][c] or 0) * shared
-
-    bigrams = skew_join(counts, histories, ["history"])
-    tables = (
-        bigrams.select("history", "token", each_class(lambda c: kept(n[c], total[c])).alias("discounted")),
-        histories.select("history", each_class(lambda c: set_aside(kinds[c], total[c])).alias("backoff")),
-        followed.select("token", each_class(continuation).alias("continuation")),
+    def tallies(of: Column, prefix: str = "") -> tuple[Column, Column]:
+        total = each_class(f"{prefix}total", lambda c: F.zeroifnull(F.sum(of[c])))
+        return total, each_class(f"{prefix}kinds", lambda c: F.count_if(of[c] > 0))
+
+    def share(prior: Column | float) -> Column:
+        return (F.col("hits") + prior_texts * prior) / (F.col("texts") + prior_texts)
+
+    def weighed(toxic_share: Column, factor: Callable[[int], Column]) -> Column:
+        distance = F.abs(toxic_share - usual_share) / max(usual_share, 1 - usual_share)
+        trust = distance**TRUST_POWER / (distance**TRUST_POWER + (1 - distance) ** TRUST_POWER)
+        return trust * F.log(factor(1) / factor(0))
+
+    def of_kind(kind: int, *columns: Column | str) -> DataFrame:
+        return counts.where(F.col("kind") == kind).select(*columns, "hits", "texts")
+
+    def entries(rows: DataFrame, term: Column, evidence: Column) -> DataFrame:
+        return rows.select(term.alias("term"), evidence.alias("evidence"), F.round("texts").cast("int").alias("texts"))
+
+    n, total, kinds, followed = F.col("n"), F.col("total"), F.col("kinds"), F.col("followed")
+    pairs = of_kind(_PAIR, "history", "word", F.array("ordinary", "toxic").alias("n"))
+    as_word = pairs.groupBy("word").agg(tallies(n)[1].alias("followed"), F.count("*").alias("both"))
+    as_history = pairs.groupBy(F.col("history").alias("word")).agg(*tallies(n))
+    words = stage(of_kind(_WORD, "word", "stem").join(as_word, "word").join(as_history, "word"))
+    within = words.groupBy("stem").agg(*tallies(followed, "stem_"), (F.sum("both") + 1).alias("stem_both"))
+    stems = stage(of_kind(_STEM, "stem", share(usual_share).alias("stem_share")).join(within, "stem"))
+    overall = stems.agg(*tallies(F.col("stem_total")), F.sum("stem_both").alias("both")).first()
+
+    def continuation(c: int, own: Column, both: Column) -> Column:
+        in_stem, in_all, stem_both = F.col("stem_total")[c], overall["total"][c], F.col("stem_both")
+        of_stem = kept(in_stem, in_all) + set_aside(overall["kinds"][c], in_all) * stem_both / F.lit(overall["both"])
+        return of_stem * (kept(own, in_stem) + set_aside(F.col("stem_kinds")[c], in_stem) * both / stem_both)
+
+    of_unseen = weighed(F.col("stem_share"), lambda c: continuation(c, F.lit(0), F.lit(1)))
+    vocabulary = stage(
+        skew_join(words, _lookup(stems).drop("hits", "texts"), ["stem"]).select(
+            *["word", "texts", "total", "kinds"],
+            share(F.col("stem_share")).alias("share"),
+            each_class("lower", lambda c: continuation(c, followed[c], F.col("both"))),
+            of_unseen.alias("of_stem"),
+        )
     )
-    return KneserNey(vocabulary, *[broadcast_if_small(staged(table)) for table in tables])
+    lower = F.col("lower")
+    of_word = weighed(F.col("share"), lambda c: lower[c])
+    yield entries(stems, F.col("stem"), of_unseen).union(entries(vocabulary, F.col("word"), of_word - F.col("of_stem")))
+
+    lookup = _lookup(vocabulary)
+    of_pair = weighed(share(F.col("share")), lambda c: kept(n[c], total[c]) + set_aside(kinds[c], total[c]) * lower[c])
+    for portion in _passes(pairs, F.xxhash64("history", "word"), counts):
+        after = skew_join(portion, lookup.select(F.col("word").alias("history"), "total", "kinds"), ["history"])
+        known = skew_join(after, lookup.select("word", "share", "lower"), ["word"])
+        yield entries(known, F.shiftleft("history", 1).bitwiseXOR(F.col("word")), of_pair - of_word)
 
 
 def _logistic_curve(margins: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> tuple[float, float]:

@@ -6,13 +6,15 @@ import math
 import random
 import zlib
 from collections import Counter
+from functools import reduce
 from itertools import pairwise
 from pathlib import Path
 
 import pytest
+import xxhash
 
 from hubbub.llm.queries import toxicity_scores
-from hubbub.llm.toxicity import DISCOUNT, OTHER, train_toxicity
+from hubbub.llm.toxicity import BOUNDARY, DISCOUNT, PRIOR_TEXTS, TRUST_POWER, train_toxicity
 from tests.helpers import frame, ordered, records_of, rows_of, stored
 from tests.llm.texts import ODD_ROWS, documents, edited, prose
 
@@ -43,31 +45,61 @@ def examples() -> list[tuple]:
 def model(spark, examples):
     odd_labels = [(None, 1), (1, 0), (4, None), (100, 0), (100, 1), (-1, 1)]
     labels = frame(spark, [*((doc_id, toxic) for doc_id, _, toxic in examples), *odd_labels], LABEL_SCHEMA)
-    return train_toxicity(documents(spark, [*examples, *ODD_ROWS]), labels)
+    return train_toxicity(documents(spark, [*examples, *ODD_ROWS]), labels, common_terms=500)
 
 
-def test_margins_equal_a_plain_kneser_ney(spark, examples, model):
-    vocabulary = {term for (term,) in rows_of(model.language.vocabulary)}
+def copy_weights(texts: list[str]) -> list[float]:
+    def signatures(words: list[str]) -> list[int]:
+        triples = (words[place : place + 3] for place in range(len(words)))
+        hashes = {reduce(lambda seed, word: xxhash.xxh64_intdigest(word.encode(), seed), t, 42) for t in triples}
+        return [*sorted(hashes, key=lambda value: value ^ 1 << 63), 0][:4]
+
+    signed = [signatures(text.split()) for text in texts]
+    copies = Counter(signature for own in signed for signature in own)
+    return [1 / max(copies[signature] for signature in own) for own in signed]
 
+
+def test_margins_equal_a_plain_kneser_ney(spark, examples, model):
     def bigrams(text: str) -> list[tuple]:
-        tokens = [next((t for t in (word, f"{word[:5]}*") if t in vocabulary), OTHER) for word in text.split()]
-        return list(pairwise([OTHER, *(tokens or [OTHER])]))
+        return list(pairwise([BOUNDARY, *text.split(), BOUNDARY]))
 
-    counts = [Counter(bigrams("")), Counter()]
-    for _, text, toxic in examples:
-        counts[toxic].update(bigrams(text))
-    both = counts[0] + counts[1]
+    def terms(history: str, word: str) -> list[tuple]:
+        return [("stem", word[:5]), ("word", word), ("pair", history, word)]
 
-    def chance(own: Counter, history: str, token: str) -> float:
-        followed = Counter(after for _, after in own)
-        shared = (sum(after == token for _, after in both) + (token in vocabulary)) / (len(both) + len(vocabulary))
-        lower = (max(followed[token] - DISCOUNT, 0) + DISCOUNT * len(followed) * shared) / len(own)
-        seen = [n for (before, _), n in own.items() if before == history]
-        return (max(own[history, token] - DISCOUNT, 0) + DISCOUNT * len(seen) * lower) / sum(seen) if seen else lower
+    labelled = [(1, "", 0), *examples]
+    counts, hits, having = [Counter(), Counter()], Counter(), Counter()
+    for (_, text, toxic), weight in zip(labelled, copy_weights([text for _, text, _ in labelled])):
+        counts[toxic].update(bigrams(text))
+        for term in {term for pair in bigrams(text) for term in terms(*pair)}:
+            hits[term] += weight * toxic
+            having[term] += weight
+    usual = hits["word", BOUNDARY] / having["word", BOUNDARY]
+    *followed, both = [Counter(word for _, word in own) for own in [*counts, counts[0] + counts[1]]]
+    *stems, both_stems = [Counter(word[:5] for word in own.elements()) for own in [*followed, both]]
+
+    def interpolated(seen: dict, event: str, lower: float) -> float:
+        kept = max(seen.get(event, 0) - DISCOUNT, 0)
+        return (kept + DISCOUNT * len(seen) * lower) / sum(seen.values()) if seen else lower
+
+    def chance(label: int, history: str, word: str) -> float:
+        stem, shared = word[:5], both_stems[word[:5]] + 1
+        within = {other: n for other, n in followed[label].items() if other[:5] == stem}
+        lower = interpolated(stems[label], stem, shared / (both.total() + len(both_stems)))
+        lower *= interpolated(within, word, max(both[word], 1) / shared)
+        after = {other: n for (before, other), n in counts[label].items() if before == history}
+        return interpolated(after, word, lower) if having["pair", history, word] else lower
+
+    def trust(chain: list[tuple]) -> float:
+        share = reduce(lambda prior, t: (hits[t] + PRIOR_TEXTS * prior) / (having[t] + PRIOR_TEXTS), chain, usual)
+        distance = abs(share - usual) / max(usual, 1 - usual)
+        return distance**TRUST_POWER / (distance**TRUST_POWER + (1 - distance) ** TRUST_POWER)
+
+    def evidence(history: str, word: str) -> float:
+        return trust(terms(history, word)) * math.log(chance(1, history, word) / chance(0, history, word))
 
     texts = ["", "gorp", "gorp snarf gorp ka", "ka blathering", prose(30, 999), *map(insulting, range(900, 910))]
-    for row in records_of(model.score(documents(spark, enumerate(texts)))):
-        ratios = [math.log(chance(counts[1], *pair) / chance(counts[0], *pair)) for pair in bigrams(texts[row.doc_id])]
+    for row in records_of(model.score(documents(spark, [*enumerate(texts), (2, texts[2])]))):
+        ratios = [evidence(*pair) for pair in bigrams(texts[row.doc_id])]
         assert row.margin == pytest.approx(sum(ratios) / len(ratios))
 
 
@@ -88,6 +120,15 @@ def test_an_insult_seen_only_beside_stronger_ones_counts(spark):
     assert rows_of(model.drop_toxic(docs).select("doc_id")) == [(2,)]
 
 
+def test_rare_insults_and_expressions_of_everyday_words_count(spark):
+    toxic = [f"{prose(15, n)} eat socks {prose(15, 600 + n)} {'zounkish' * (n < 2)}" for n in range(80)]
+    model = trained_on(spark, [f"socks {prose(15, n)} eat {prose(15, 600 + n)}" for n in range(100, 400)], toxic)
+    texts = ["ka eat socks lo", "socks ka eat lo", "zounkish", "zounking", "unheard"]
+    found = {texts[row.doc_id]: row for row in records_of(model.score(documents(spark, enumerate(texts))))}
+    assert found["zounkish"].margin > found["zounking"].margin > found["unheard"].margin
+    assert found["ka eat socks lo"].score > 0.9 and found["socks ka eat lo"].score < 0.1
+
+
 @pytest.mark.parametrize("labels, score", [([], 0), ([(4, 0), (6, 0)], 0), ([(4, 1), (6, 1)], 1)])
 def test_without_both_classes_every_text_scores_alike(spark, labels, score):
     docs = documents(spark, ODD_ROWS[:-1])
