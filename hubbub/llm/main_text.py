@@ -39,6 +39,9 @@ _LINKS_OF_A_LIST = {"div": 1, "section": 1, "ol": 2, "td": 2, "ul": 2}
 _LINK_LIST_SHARE = 0.8
 # A short article under the page's title is to outweigh a longer discussion of it.
 _TITLE_FACTOR = 3
+# What the markup calls an article weighs more than other paragraphs, and much more than loose text such as an advert's.
+_ARTICLE_FACTOR = 2
+_LOOSE_TEXT_FACTOR = 0.25
 # A part of the page away from its heart needs this share of the heart's density sum.
 _RIVAL_SHARE = 0.5
 
@@ -159,36 +162,48 @@ def _is_marked_aside(node: Node, within: str) -> bool:
 def _content(body: Node, of: dict[Node, Measures]) -> set[Node]:
     """The nodes whose text is the article."""
 
+    def density(node: Node) -> float:
+        return of[node].density * (_ARTICLE_FACTOR if node.tag == "article" else 1)
+
     def below(top: Node, threshold: float = 0.0) -> Iterator[Node]:
         pending = [top]
         while pending:
             yield (node := pending.pop())
-            dense = (child for child in reversed(node.children) if of[child].density >= threshold)
+            dense = (child for child in reversed(node.children) if density(child) >= threshold)
             pending.extend(child for child in dense if child.tag and not of[child].aside)
 
+    def weight(node: Node) -> float:
+        if node in titled:
+            return _ARTICLE_FACTOR
+        loose = titled and not any(child.tag in (*HEADINGS, "p", "br") for child in node.children)
+        return _LOOSE_TEXT_FACTOR if loose else 1
+
     def densest(candidates: Iterable[Node]) -> Node | None:
         with_text = (node for node in candidates if node.tag in CONTAINERS and of[node].density_sum > 0)
-        return max(with_text, key=lambda node: _direct_sum(node, of), default=None)
+        return max(with_text, key=lambda node: weight(node) * _direct_sum(node, of), default=None)
 
-    # Where the markup names the article, a longer advert or discussion elsewhere must not outweigh it.
     visible = list(below(body))
-    scopes = [node for node in visible if node.tag == "article" and of[node].has_title] or filter(_is_main, visible)
+    articles = [node for node in visible if node.tag == "article" and of[node].has_title]
+    titled = {node for article in articles for node in below(article)}
+    scopes = articles + (list(filter(_is_main, visible)) or [body])
     heart = densest(node for scope in scopes for node in below(scope)) or densest(visible)
     if heart is None:
         return set()
     if _is_paragraph(heart, of):
         heart = heart.parent
-    path = list(heart.ancestry())
-    if articles := [node for node in path if node.tag == "article"]:
-        return {articles[-1]}
+    heart_sum = _direct_sum(heart, of)
+    # An article's title, lead and captions belong to its densest part.
+    heart = [heart, *(node for node in heart.ancestry() if node.tag == "article")][-1]
 
+    path = list(heart.ancestry())
     threshold = min(of[node].density for node in path)
     chosen = {heart}
     for node in below(next(filter(_is_main, path), body), threshold):
         if node.tag in CONTAINERS and node not in path:
             continues = node.parent is heart.parent and _style(node) == _style(heart) != ("div", None)
-            rivals = not of[heart].has_title and _direct_sum(node, of) >= _RIVAL_SHARE * _direct_sum(heart, of)
-            if continues or rivals:
+            weighty = _direct_sum(node, of) >= _RIVAL_SHARE * heart_sum
+            teaser = node in titled and heart in titled and not weighty
+            if (continues and not teaser) or (weighty and not of[heart].has_title):
                 chosen.add(node)
         elif node.parent is heart.parent is not body and node not in path:
             chosen.add(node)

@@ -49,6 +49,18 @@ def test_an_article_in_several_parts_is_kept_whole():
     assert main_text(f"<ul>{LINKS}</ul><div>{paragraphs}</div>") == f"Title {ONE} Short. {THREE}"
 
 
+@pytest.mark.parametrize("heading", ["", "<h1>More</h1>"])
+def test_a_story_split_over_article_elements_is_kept_whole(heading):
+    parts = f"<article><h1>Title</h1><p>{ONE}</p></article><article>{heading}<p>{TWO}</p></article>"
+    assert main_text(f"<ul>{LINKS}</ul><div>{parts}</div>") == f"Title {ONE} {heading and 'More '}{TWO}"
+
+
+@pytest.mark.parametrize("tag", ["div", "article"])
+def test_a_titled_teaser_neither_displaces_nor_joins_a_longer_story(tag):
+    teaser = f"<article><h1>Next</h1><p>{prose(20, 2)}</p></article>"
+    assert main_text(f"<ul>{LINKS}</ul>{teaser}<{tag}>{ARTICLE}</{tag}>") == TEXT
+
+
 @pytest.mark.parametrize(
     "markup, text",
     [
