@@ -8,9 +8,11 @@ import xxhash
 from pyspark.sql import functions as F
 
 from hubbub.llm.queries import fingerprint_neighbours
-from hubbub.llm.simhash import fingerprint_documents, likeness, near_fingerprints
+from hubbub.llm.simhash import fingerprint_documents, likeness, near_fingerprints, with_near_counts
+from hubbub.scratch import staged
 from tests.helpers import frame, ordered, records_of, rows_of
 from tests.llm.texts import ODD_ROWS, documents, folder_of, stored_texts
+from tests.test_physical_plans import physical_plan
 
 
 def by_voting(text: str | None) -> str:
@@ -58,5 +60,13 @@ def test_neighbours_are_counted_as_by_comparing_all_documents(spark, sample_dir,
         assert (row.n_near, row.first_near_id) == (len(near) - 1, min(set(near) - {None}))
 
 
+def test_the_search_broadcasts_nothing_however_small_its_files_are(spark, monkeypatch):
+    prints, steps = staged(fingerprint_documents(documents(spark, ODD_ROWS))), []
+    frame_type, write = type(prints), type(prints).write.fget
+    monkeypatch.setattr(frame_type, "write", property(lambda rows: steps.append(physical_plan(rows)) or write(rows)))
+    steps.append(physical_plan(with_near_counts(prints)))
+    assert "BroadcastExchange" not in "".join(steps)
+
+
 def test_an_empty_table_has_no_fingerprints(spark, tmp_path):
     assert rows_of(fingerprint_neighbours(spark, folder_of(spark, [], tmp_path))) == []
