@@ -2,15 +2,17 @@
 
 The model is latent Dirichlet allocation, fitted by expectation maximisation, with a channel's day as a document.
 Every pass reads every term of every document. Terms are hashed to a fixed number of slots, which bounds both the
-model that the tasks share and the row of the largest document, whatever the vocabulary.
+model that the tasks share and the row of the largest document, whatever the vocabulary. From pass to pass the
+model stays on shared storage, where the tasks read it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from hubbub.functions.clock import utc_day
 from hubbub.functions.text import term
 from hubbub.operators.messages import having
 from hubbub.operators.ranking import top_k
-from hubbub.scratch import written
+from hubbub.scratch import LoopState, written
 
 NO_TOPIC = -1
 SLOTS = 2**19
@@ -32,6 +34,9 @@ _MIX_STEPS = 12
 _ENTRIES_AT_ONCE = 8_192
 _TOP_WORDS = 10
 
+# Loads a model: a row for each used slot, in order, with its weight in each topic.
+Weights = Callable[[], np.ndarray]
+
 
 def topic_mixes(words: DataFrame, topics: int = 20, passes: int = 12, slots: int = SLOTS, seed: int = 1) -> DataFrame:
     """One row per channel, UTC day and topic: the topic's ``share`` of that day's chat, and its ``top_words``.
@@ -56,24 +61,49 @@ def topic_mixes(words: DataFrame, topics: int = 20, passes: int = 12, slots: int
     used = np.sort(terms.select("slot").distinct().toArrow()["slot"])
     if not len(used):
         return silent
-    weights = np.random.default_rng(seed).gamma(10, size=(len(used), topics))
+
+    def at_random() -> np.ndarray:
+        return np.random.default_rng(seed).gamma(10, size=(len(used), topics))
+
+    weights, state = at_random, LoopState(words.sparkSession, "topics")
+    sums = [(F.sum(F.col("credit")[topic]) + _TERM_PRIOR).alias(f"topic{topic}") for topic in range(topics)]
     for _ in range(passes):
-        credited = _fitted(bags, used, weights, per_slot=True).groupBy("slot")
-        totals = credited.agg(*[F.sum(F.col("credit")[topic]) for topic in range(topics)]).toArrow().sort_by("slot")
-        weights = np.column_stack(totals.columns[1:]) + _TERM_PRIOR
+        model, _ = state.save(_fitted(bags, used, weights, per_slot=True).groupBy("slot").agg(*sums), F.count("*"))
+        weights = _stored_weights(model)
 
     mixes = _fitted(bags, used, weights, per_slot=False).select(*_DOCUMENT, F.posexplode("mix").alias("topic", "share"))
-    return mixes.withColumn("top_words", F.lit(_topic_names(terms, used, weights))[F.col("topic")]).union(silent)
+    return mixes.withColumn("top_words", F.lit(_topic_names(terms, used, weights()))[F.col("topic")]).union(silent)
+
 
+def _stored_weights(model: DataFrame) -> Weights:
+    """Let tasks read a `written` model themselves. Only from storage that Arrow cannot open is it collected."""
+    files, topics = model.inputFiles(), model.drop("slot").columns
+    try:
+        pq.read_metadata(files[0])
+        collected = []
+    except (OSError, pa.ArrowException):
+        collected = [model.toArrow()]
 
-def _fitted(bags: DataFrame, used: np.ndarray, weights: np.ndarray, per_slot: bool) -> DataFrame:
+    def load() -> np.ndarray:
+        table = pa.concat_tables(collected or [pq.ParquetFile(file).read(use_threads=False) for file in files])
+        order, weights = np.argsort(table["slot"].to_numpy()), np.empty((len(table), len(topics)))
+        for topic, name in enumerate(topics):
+            weights[:, topic] = table[name].to_numpy()[order]
+        return weights
+
+    return load
+
+
+def _fitted(bags: DataFrame, used: np.ndarray, weights: Weights, per_slot: bool) -> DataFrame:
     """Each document's ``mix`` under the topics' ``weights``, or else the ``credit`` that each slot gives the topics.
 
     The functions are nested so that tasks get them by value and need not have this package installed.
     """
-    chances = (weights / weights.sum(axis=0)).astype(np.float32)
 
-    def fit(documents: pa.RecordBatch, credits: np.ndarray) -> np.ndarray:
+    def as_chances(model: np.ndarray) -> np.ndarray:
+        return np.divide(model, model.sum(axis=0), out=model).astype(np.float32)
+
+    def fit(documents: pa.RecordBatch, chances: np.ndarray, credits: np.ndarray) -> np.ndarray:
         entries, sizes = documents["bag"].flatten(), documents["bag"].value_lengths().to_numpy()
         rows, amounts = np.searchsorted(used, entries.field("slot")), entries.field("weight").to_numpy()
         by_topic, amounts, firsts = chances[rows].T.copy(), amounts.astype(np.float32), np.cumsum(sizes) - sizes
@@ -90,12 +120,13 @@ def _fitted(bags: DataFrame, used: np.ndarray, weights: np.ndarray, per_slot: bo
         return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
 
     def fit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chances = as_chances(weights())
         credits = np.zeros(chances.T.shape)
         for batch in batches:
             portion = np.cumsum(batch["bag"].value_lengths()) // _ENTRIES_AT_ONCE
             for first, size in zip(*np.unique(portion, return_index=True, return_counts=True)[1:]):
                 documents = batch.slice(first, size)
-                mixes = fit(documents, credits)
+                mixes = fit(documents, chances, credits)
                 if not per_slot:
                     yield documents.drop_columns("bag").append_column("mix", as_lists(mixes))
         if per_slot:

@@ -199,6 +199,21 @@ def test_topics_recover_the_themes(themed_chat):
         assert main.share > 0.7 and {word[0] for word in main.top_words.split()} == {channel[0]}
 
 
+def test_the_topic_model_is_collected_only_from_storage_that_tasks_cannot_open(themed_chat, monkeypatch):
+    collected, to_arrow = [], type(themed_chat).toArrow
+    monkeypatch.setattr(type(themed_chat), "toArrow", lambda rows: collected.append(rows.columns) or to_arrow(rows))
+    mixes = topic_mixes(words(themed_chat, None), topics=3, passes=2)
+    assert collected == [["slot"]]
+
+    def refuse(path: str) -> None:
+        raise OSError(f"no file system for {path}")
+
+    monkeypatch.setattr("pyarrow.parquet.read_metadata", refuse)
+    otherwise = topic_mixes(words(themed_chat, None), topics=3, passes=2)
+    assert len(collected) == 4
+    assert rows_of(otherwise) == [pytest.approx(row) for row in rows_of(mixes)]
+
+
 def test_words_are_related_within_their_theme(spark, themed_chat):
     stop_words = frame(spark, [("gg",)], "word string")
     found = records_of(used_alike(themed_chat, stop_words, count=3))
