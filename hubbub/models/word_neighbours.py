@@ -23,6 +23,8 @@ DIMENSIONS = 64
 
 # Raising the frequencies of contexts to this power keeps the rarest from looking the most telling.
 _SMOOTHING = 0.75
+# The term that ends every message.
+_EDGE = ""
 
 
 def used_alike(preprocessed: DataFrame, stop_words: DataFrame, count: int = 5, min_uses: int = 10) -> DataFrame:
@@ -43,32 +45,51 @@ def word_vectors(preprocessed: DataFrame, stop_words: DataFrame, min_uses: int,
     always sent alone. As context a text counts once however often it was sent, so a pasted line defines no word.
     """
     texts = preprocessed.groupBy("content").count()
-    sentences = written(texts.select(F.transform(text.pieces("content"), text.term).alias("terms"), "count"))
-    uses = sentences.select(F.explode("terms").alias("word"), "count").groupBy("word").agg(F.sum("count").alias("uses"))
-    wanted = without_stop_words(uses.where(F.col("uses") >= min_uses), stop_words).select("word")
+    ended = F.array_append(F.array_compact(F.transform(text.pieces("content"), text.term)), _EDGE)
+    sentences = written(texts.select(ended.alias("terms"), "count"))
+    placed = sentences.select("terms", "count", F.posexplode("terms").alias("index", "word"))
+    vocabulary = written(_vocabulary(placed, stop_words, min_uses, reach))
 
-    profiles = written(_associations(written(_neighbouring(sentences, reach).groupBy("word", "context").count())))
+    profiles = _associations(_neighbouring(placed, reach), vocabulary)
     direct = _summed(profiles.withColumn("signs", F.xxhash64("context")), lambda n: f"(getbit(signs, {n}) * 2 - 1)")
-    described = skew_join(profiles, wanted, ["word"], "left_semi")
-    shared = _summed(skew_join(described, direct.toDF("context", "vector"), ["context"]), lambda n: f"vector[{n}]")
+    described = profiles.where("wanted").drop("wanted")
+    # Spark cannot tell from the stored pairs how much larger their vectors are, and must broadcast neither side.
+    contexts = direct.toDF("context", "vector").hint("merge")
+    shared = _summed(skew_join(described, contexts, ["context"]), lambda n: f"vector[{n}]")
     return shared.toDF("name", "vector")
 
 
-def _neighbouring(sentences: DataFrame, reach: int) -> DataFrame:
-    """Each ``word`` with each ``context`` at most ``reach`` places from it. An empty term ends every message."""
-    ended = sentences.select(F.array_append(F.array_compact("terms"), "").alias("terms"))
-    placed = ended.select("terms", F.posexplode("terms").alias("index", "left"))
-    pairs = placed.select("left", F.explode(F.slice("terms", F.col("index") + 2, reach)).alias("right"))
-    return pairs.select(F.stack(F.lit(2), "left", "right", "right", "left").alias("word", "context"))
+def _vocabulary(placed: DataFrame, stop_words: DataFrame, min_uses: int, reach: int) -> DataFrame:
+    """Each ``word`` with the ``total`` of the terms near it, and whether its vector is ``wanted``."""
+    near = F.least("index", F.lit(reach)) + F.least(F.size("terms") - 1 - F.col("index"), F.lit(reach))
+    totals = written(placed.groupBy("word").agg(F.sum(near).alias("total"), F.sum("count").alias("uses")))
+    frequent = totals.where((F.col("uses") >= min_uses) & (F.col("word") != _EDGE))
+    wanted = without_stop_words(frequent, stop_words).select("word", F.lit(True).alias("wanted"))
+    return totals.drop("uses").join(wanted, "word", "left")
 
 
-def _associations(pairs: DataFrame) -> DataFrame:
-    """Each pair's ``strength``: the logarithm of one plus its count over the count that chance would give it."""
-    totals = written(pairs.groupBy("word").agg(F.sum("count").alias("total")))
-    overall = totals.select(F.sum(F.pow("total", _SMOOTHING))).scalar()
-    counted = skew_join(skew_join(pairs, totals, ["word"]), totals.toDF("context", "as_context"), ["context"])
+def _neighbouring(placed: DataFrame, reach: int) -> DataFrame:
+    """The ``count`` of each two terms at most ``reach`` places apart, with the lesser as ``word``."""
+    pairs = placed.select("word", F.explode(F.slice("terms", F.col("index") + 2, reach)).alias("next"))
+    return pairs.groupBy(F.least("word", "next").alias("word"), F.greatest("word", "next").alias("context")).count()
+
+
+def _associations(pairs: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Each pair's ``strength``: the logarithm of one plus its count over the count that chance would give it.
+
+    A pair is counted, joined and stored once, and only then read in both directions.
+    """
+    as_context = vocabulary.toDF("context", "as_context", "context_wanted")
+    stored = written(skew_join(skew_join(pairs, vocabulary, ["word"]), as_context, ["context"]))
+    forth = ["word", "context", "total", "as_context", "wanted"]
+    back = ["context", "word", "as_context", "total", "context_wanted"]
+    both = stored.select("count", F.stack(F.lit(2), *forth, F.lit(False), *back, F.lit(True)).alias(*forth, "turned"))
+    with_itself = F.col("word") == F.col("context")
+    count = F.when(with_itself, 2 * F.col("count")).otherwise(F.col("count"))
+    overall = vocabulary.select(F.sum(F.pow("total", _SMOOTHING))).scalar()
     by_chance = F.col("total") * F.pow("as_context", _SMOOTHING) / overall
-    return counted.select("word", "context", F.log1p(F.col("count") / by_chance).alias("strength"))
+    strength = F.log1p(count / by_chance).alias("strength")
+    return both.where(~(with_itself & F.col("turned"))).select("word", "context", "wanted", strength)
 
 
 def _summed(profiles: DataFrame, coordinate: Callable[[int], str]) -> DataFrame:

@@ -43,7 +43,8 @@ def nearest_neighbours(
     found, orders = [], range(min(_FIRST_ORDERS, 2 * n_blocks - 1))
     while True:
         lined_up = numbered(_with_signatures(vectors, orders, seed), ["order", "signature", "name"])
-        blocks = lined_up.select("name", "vector", floor_div((F.col("place") - 1) * n_blocks, n_rows).alias("block"))
+        places = lined_up.select("name", floor_div((F.col("place") - 1) * n_blocks, n_rows).alias("block"))
+        blocks = places.join(vectors.select("name", F.col("vector").cast("array<float>")).hint("merge"), "name")
         best = written(_best(stacked([*found, _best_in_blocks(blocks, count)]), count))
         if best.join(true, "name").where(F.col("similarity") >= F.col("bar") - 1e-5).count() >= needed:
             return best
@@ -73,7 +74,7 @@ def _probed(vectors: DataFrame, count: int) -> DataFrame:
 
 
 def _with_signatures(vectors: DataFrame, orders: range, seed: int) -> DataFrame:
-    """Each row once per ``order``, with a ``signature`` that has one bit for each of the order's hyperplanes."""
+    """Each name once per ``order``, with a ``signature`` that has one bit for each of the order's hyperplanes."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
@@ -81,11 +82,11 @@ def _with_signatures(vectors: DataFrame, orders: range, seed: int) -> DataFrame:
             for order in orders:
                 planes = np.random.default_rng([seed, order]).normal(size=(matrix.shape[1], _HYPERPLANES))
                 signature = (matrix @ planes > 0) @ (1 << np.arange(_HYPERPLANES))
-                columns = [rows["name"], rows["vector"], np.full(rows.num_rows, order), signature]
-                yield pa.record_batch(columns, ["name", "vector", "order", "signature"])
+                columns = [rows["name"], np.full(rows.num_rows, order), signature]
+                yield pa.record_batch(columns, ["name", "order", "signature"])
 
     typed = vectors.select("name", F.col("vector").cast("array<float>"))
-    return typed.mapInArrow(sign, "name string, vector array<float>, order bigint, signature bigint")
+    return typed.mapInArrow(sign, "name string, order bigint, signature bigint")
 
 
 def _best_in_blocks(blocks: DataFrame, count: int) -> DataFrame:

@@ -214,6 +214,31 @@ def test_the_topic_model_is_collected_only_from_storage_that_tasks_cannot_open(t
     assert rows_of(otherwise) == [pytest.approx(row) for row in rows_of(mixes)]
 
 
+def test_word_vectors_equal_a_plain_sum_and_each_pair_is_stored_once(spark, monkeypatch):
+    lines, sizes = ["a b a c d e f g", "g g b", "c", "h a"], []
+    pairs, totals = Counter(), Counter()
+    for terms in ([*line.split(), ""] for line in lines):
+        for place, word in enumerate(terms):
+            for other in terms[place + 1 : place + 5]:
+                pairs.update([(word, other), (other, word)])
+                totals.update([word, other])
+    overall = sum(total**0.75 for total in totals.values())
+
+    def summed(vectors: dict) -> dict:
+        sums = defaultdict(float)
+        for (word, other), count in pairs.items():
+            sums[word] += np.log1p(count * overall / totals[word] / totals[other] ** 0.75) * vectors[other]
+        return {word: vector / np.linalg.norm(vector) for word, vector in sums.items()}
+
+    hashes = rows_of(frame(spark, zip(totals), "word string").selectExpr("word", "xxhash64(word)"))
+    expected = summed(summed({word: (bits >> np.arange(64) & 1) * 2 - 1 for word, bits in hashes}))
+    monkeypatch.setattr("hubbub.models.word_neighbours.written", lambda t: sizes.append(t.count()) or written(t))
+    chat = preprocess(frame(spark, [(at(), "room", "ann", line) for line in lines]))
+    found = dict(rows_of(word_vectors(chat, frame(spark, [("b",)], "word string"), min_uses=2)))
+    assert found == {word: pytest.approx(expected[word].tolist(), abs=1e-6) for word in "acg"}
+    assert [size for size in sizes if size > len(totals)] == [len(set(map(frozenset, pairs)))]
+
+
 def test_words_are_related_within_their_theme(spark, themed_chat):
     stop_words = frame(spark, [("gg",)], "word string")
     found = records_of(used_alike(themed_chat, stop_words, count=3))
