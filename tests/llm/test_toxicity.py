@@ -15,6 +15,7 @@ import xxhash
 
 from hubbub.llm.queries import toxicity_scores
 from hubbub.llm.toxicity import BOUNDARY, DISCOUNT, PRIOR_TEXTS, TRUST_POWER, train_toxicity
+from hubbub.scratch import stored_size
 from tests.helpers import frame, ordered, records_of, rows_of, stored
 from tests.llm.texts import ODD_ROWS, documents, edited, prose
 
@@ -113,6 +114,19 @@ def test_only_toxic_rows_are_dropped_and_copies_do_not_taint_their_words(spark,
     assert rows_of(model.score(documents(spark, []))) == []
 
 
+def test_the_model_is_stored_in_parcels_and_not_in_a_row_per_term(examples, model):
+    pairs = {pair for _, text, _ in examples for pair in pairwise(text.split())}
+    assert model.language.terms.count() < len(pairs) / 20
+
+
+def test_margins_depend_on_neither_separators_nor_passes(spark, model, monkeypatch):
+    texts = ["gorp ka é snarf", "“GORP”—ka\u00a0É😀snarf", "\0gorp_ka\né, snarf!"]
+    docs = documents(spark, enumerate(texts))
+    expected = rows_of(model.score(docs).select("doc_id", "margin"))[0][1]
+    monkeypatch.setattr("hubbub.llm.toxicity._STORED_BYTES_PER_PASS", stored_size(model.language.terms))
+    assert [row.margin for row in records_of(model.score(docs))] == pytest.approx([expected] * len(texts), rel=1e-12)
+
+
 def test_an_insult_seen_only_beside_stronger_ones_counts(spark):
     toxic = [f"{prose(30, n)} snarf gorpish blatherkin drubble {'zounk' * (n % 2)}" for n in range(80)]
     model = trained_on(spark, [prose(35, n) for n in range(100, 400)], toxic)
