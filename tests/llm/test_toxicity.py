@@ -18,6 +18,7 @@ from hubbub.llm.toxicity import BOUNDARY, DISCOUNT, PRIOR_TEXTS, TRUST_POWER, tr
 from hubbub.scratch import stored_size
 from tests.helpers import frame, ordered, records_of, rows_of, stored
 from tests.llm.texts import ODD_ROWS, documents, edited, prose
+from tests.test_hot_keys import partition_sizes
 
 INSULTS = ["snarf", "gorp", "blatherkin", "blatherly"]
 LABEL_SCHEMA = "doc_id bigint, toxic int"
@@ -119,6 +120,30 @@ def test_the_model_is_stored_in_parcels_and_not_in_a_row_per_term(examples, mode
     assert model.language.terms.count() < len(pairs) / 20
 
 
+def test_scoring_in_passes_does_not_shuffle_the_model(spark, model, monkeypatch):
+    frame_type, model_bytes, shuffled = type(spark.range(0)), stored_size(model.language.terms), []
+    write = frame_type.write.fget
+
+    def measure_and_write(rows):
+        plan = rows._jdf.queryExecution().executedPlan()
+        if plan.nodeName() == "AdaptiveSparkPlan":
+            shuffled.extend(map(sum, partition_sizes(plan.finalPhysicalPlan())))
+        return write(rows)
+
+    monkeypatch.setattr(frame_type, "write", property(measure_and_write))
+    monkeypatch.setattr("hubbub.llm.toxicity._STORED_BYTES_PER_PASS", model_bytes)
+    model.score(documents(spark, enumerate(insulting(seed, 5) for seed in range(900, 904))))
+    assert 0 < sum(shuffled) < model_bytes / 4
+
+
+def test_odd_and_repeated_rows_score_the_same_whether_terms_are_looked_up_or_broadcast(spark):
+    rows = [*ODD_ROWS, *[(20, insulting(1))] * 2, (20, prose(9, 2)), (21, prose(40, 3)), (None, insulting(4))]
+    docs, labels = documents(spark, rows), frame(spark, [(20, 1), (20, 1), (21, 0), (1, 0), (None, 1)], LABEL_SCHEMA)
+    looked_up, broadcast = (rows_of(train_toxicity(docs, labels, common_terms=n).score(docs)) for n in (0, 10_000))
+    assert len(looked_up) == len(rows)
+    assert looked_up == [pytest.approx(row) for row in broadcast]
+
+
 def test_margins_depend_on_neither_separators_nor_passes(spark, model, monkeypatch):
     texts = ["gorp ka é snarf", "“GORP”—ka\u00a0É😀snarf", "\0gorp_ka\né, snarf!"]
     docs = documents(spark, enumerate(texts))
