backfill_window_archives: count and file after one shuffle

Symptom: A backfill shuffled over seven times the size of the stored messages.
Evidence: On 0.06 GB, 416 of 447 MB shuffled were word and author counts, which barely shrink when summed and were moved twice: to sum them and to file them by day.
Fix: Shuffle the messages by ranges of window and channel, then count and write in the same task; windows too crowded for one task are still summed before their shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 815 -> 579 s, shuffle 4.97 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 1.46 -> 2.04 GB, longest task 25 -> 5 s, peak JVM execution memory of a task 805 -> 403 MB; at 6 GB of input CPU 3847 -> 2633 s, shuffle 30.07 -> 11.30 GB, spill 6.01 -> 0.00 GB, read 11.04 -> 16.73 GB, longest task 49 -> 7 s, peak JVM execution memory of a task 906 -> 403 MB; with hot keys, at 1 GB of input CPU 679 -> 590 s, shuffle 4.80 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 1.45 -> 2.02 GB, longest task 20 -> 5 s, peak JVM execution memory of a task 772 -> 403 MB.

@@ -5,15 +5,25 @@ from __future__ import annotations
 from collections.abc import Collection, Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hubbub.functions.clock import on_days
+from hubbub.functions.clock import FIVE_MINUTES, MINUTE, on_days, slot, utc_day, window_start
 from hubbub.operators import counts
 from hubbub.operators.messages import having, preprocess, words
-from hubbub.session import side_by_side
+from hubbub.session import configured, side_by_side
 from hubbub.sources.archive import Archive
 from hubbub.sources.versioned import by_day
 
+_FIRST_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_PARTITION_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+_LEAST_PARTITION_BYTES = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+_SAMPLES_PER_PARTITION = "spark.sql.execution.rangeExchange.sampleSizePerPartition"
+# Counts take up to about twice the room of their text, and a task holds them three times: partial, final and sorted.
+_GROWTH = 6
+# A usual word with its space.
+_WORD_BYTES = 6
+
 
 def backfill(
     messages: DataFrame, stop_words: DataFrame, archives: Mapping[str, Archive], days: Collection[date] | None = None
@@ -22,15 +32,60 @@ def backfill(
 
     No window spans midnight, so a day needs its own messages only. Backfill days that the stream is done
     with: a window that it closes afterwards is appended beside the rebuilt one.
+
+    Counts per word or author are about as bulky as the messages or more, and would be shuffled twice: to be summed,
+    and to be filed by day. So the messages are shuffled instead, once for each. Only windows that are too crowded
+    for one task are summed before their shuffle.
     """
     if days is None:
         days = [date.fromisoformat(day) for day in by_day("ts").values_in(having(messages, "ts"))]
     else:
         messages = messages.where(on_days("ts", days))
-    cleaned = preprocess(messages)
-    windows = {
-        "minute_counts": counts.words_per_minute(cleaned),
-        "word_windows": counts.word_windows(words(cleaned, stop_words)),
-        "user_windows": counts.user_windows(cleaned),
+    archives["minute_counts"].replace_days(counts.words_per_minute(preprocess(messages)), days)
+
+    spark = messages.sparkSession
+    settings = _finer_partitions(spark)
+    crowded = _crowded_slots(archives["minute_counts"].read(days), int(settings[_PARTITION_BYTES]))
+    is_crowded = slot("ts", FIVE_MINUTES).isin(crowded)
+    calm = messages.where(~is_crowded)
+
+    def word_windows(rows: DataFrame) -> DataFrame:
+        return counts.word_windows(words(preprocess(rows), stop_words))
+
+    measures = {
+        "word_windows": (word_windows, _by_window(having(calm, "content"), "channel")),
+        "user_windows": (counts.user_windows, _by_window(calm, "channel", "author")),
     }
-    side_by_side(messages.sparkSession, lambda name: archives[name].replace_days(windows[name], days), windows)
+
+    def rebuild(name: str) -> None:
+        count, gathered = measures[name]
+        windows = count(gathered)
+        if crowded:
+            summed = count(messages.where(is_crowded)).withColumn("day", utc_day("window_start"))
+            windows = windows.union(summed.hint("rebalance", "day").drop("day"))
+        archives[name].replace_days(windows, days, gathered=True)
+
+    with configured(spark, settings):
+        side_by_side(spark, rebuild, measures)
+
+
+def _by_window(messages: DataFrame, *keys: str) -> DataFrame:
+    """Messages with ``ts`` cut to five minutes, and a stretch of time in each task. Busy windows split by ``keys``."""
+    window = window_start("ts", FIVE_MINUTES)
+    return messages.withColumn("ts", window).repartitionByRange(window, *keys)
+
+
+def _crowded_slots(minutes: DataFrame, task_bytes: int) -> list[int]:
+    """The five-minute slots in which some channel, at the pace of its busiest minute, writes more than a task takes."""
+    most = task_bytes // _WORD_BYTES // (FIVE_MINUTES // MINUTE)
+    slots = minutes.where(F.col("wordcount") > most).select(slot("ts", FIVE_MINUTES)).distinct()
+    return [number for (number,) in slots.collect()]
+
+
+def _finer_partitions(spark: SparkSession) -> dict[str, str]:
+    """Settings that cut each of the session's shuffle partitions into `_GROWTH`, since text grows as it is counted."""
+    partitions = int(spark.conf.get(_FIRST_PARTITIONS, None) or spark.conf.get("spark.sql.shuffle.partitions"))
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    each = {key: as_bytes(spark.conf.get(key)) for key in (_PARTITION_BYTES, _LEAST_PARTITION_BYTES)}
+    each[_SAMPLES_PER_PARTITION] = int(spark.conf.get(_SAMPLES_PER_PARTITION))
+    return {_FIRST_PARTITIONS: str(partitions * _GROWTH)} | {key: str(max(n // _GROWTH, 1)) for key, n in each.items()}

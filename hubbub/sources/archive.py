@@ -132,9 +132,12 @@ class Archive:
                 (incoming / f"{day}/{name}").move_to(archive / f"{day}/{name}")
         incoming.remove()
 
-    def replace_days(self, rows: DataFrame, days: Collection[date]) -> None:
-        """Make ``rows`` the whole content of ``days`` in one step. Other days stay as they are."""
-        self._rewrite(_names_of(days), lambda _: rows)
+    def replace_days(self, rows: DataFrame, days: Collection[date], gathered: bool = False) -> None:
+        """Make ``rows`` the whole content of ``days`` in one step. Other days stay as they are.
+
+        Rows that are ``gathered``, with a stretch of time in each task, make few files without another shuffle.
+        """
+        self._rewrite(_names_of(days), lambda _: rows, gathered=gathered)
 
     def take_over(self, rows: DataFrame) -> None:
         """Bring in a table written elsewhere, as the whole content of the days on which it has rows."""
@@ -189,13 +192,16 @@ class Archive:
             yield from (f"{place}/{name}" for name in sorted(snapshot.absorbed(folder) & self._visible(folder)))
         yield from self._rewritten.stale_folders()
 
-    def _rewrite(self, days: Collection[str], change: Callable[[DataFrame], DataFrame], receipt: str = "") -> None:
+    def _rewrite(
+        self, days: Collection[str], change: Callable[[DataFrame], DataFrame], receipt: str = "", gathered: bool = False
+    ) -> None:
         snapshot = self._rewritten.snapshot()
         files = self._live_files(snapshot, self._folders(days))
         if _UNFILED in files:
             raise ValueError(f"{self.path} has files that are not filed by day; compact it first.")
         rows = change(snapshot.read(days).unionByName(self._read_files(files)))
-        snapshot.replace(rows, partitions=days, absorbs=files, delivery=(receipt, 0) if receipt else None)
+        delivery = (receipt, 0) if receipt else None
+        snapshot.replace(rows, partitions=days, absorbs=files, delivery=delivery, gathered=gathered)
 
     def _current(self, snapshot: Snapshot, days: Collection[str] | None) -> DataFrame:
         return snapshot.read(days).unionByName(self._unabsorbed(snapshot, self._folders(days)))

@@ -145,18 +145,20 @@ class Snapshot:
         delivery: tuple[str, int] | None = None,
         absorbs: Mapping[str, Collection[str]] | None = None,
         check: Callable[[DataFrame], None] | None = None,
+        gathered: bool = False,
     ) -> None:
         """Publish the next version, with ``rows`` in place of the given partitions, or of everything.
 
         ``delivery`` is the source and number to record with it, and ``absorbs`` names appended files by folder.
         ``check`` sees the rows as they were written; if it raises, the table stays as it was.
+        Rows that are ``gathered`` by partition already are written where they lie.
         """
         kept = {
             value: folder
             for value, folder in self.manifest.folders.items()
             if partitions is not None and value not in partitions
         }
-        written = self._write(rows)
+        written = self._write(self._filed(rows, gathered))
         if strays := sorted(kept.keys() & written.keys()):
             raise ValueError(f"Rows fall in partitions that were not to be replaced: {strays}")
         if check:
@@ -176,6 +178,13 @@ class Snapshot:
         Location(self.table.spark, f"{self.table.path}/{listing}").publish_json(content)
         return listing
 
+    def _filed(self, rows: DataFrame, gathered: bool) -> DataFrame:
+        partitioning = self.table.partitioning
+        if partitioning is None:
+            return rows
+        filed = rows.withColumn(partitioning.name, partitioning.value)
+        return filed.hint("rebalance", partitioning.name) if partitioning.gather and not gathered else filed
+
     def _write(self, rows: DataFrame) -> dict[str, str]:
         table, partitioning = self.table, self.table.partitioning
         folder = f"_data/{self.version + 1:012d}-{uuid.uuid4().hex}"
@@ -184,10 +193,7 @@ class Snapshot:
         if partitioning is None:
             rows.write.parquet(target)
             return {"": folder}
-        filed = rows.withColumn(partitioning.name, partitioning.value)
-        if partitioning.gather:
-            filed = filed.hint("rebalance", partitioning.name)
-        filed.write.partitionBy(partitioning.name).parquet(target)
+        rows.write.partitionBy(partitioning.name).parquet(target)
         names = [name for name in Location(table.spark, target).names() if "=" in name]
         written = {name.partition("=")[2]: f"{folder}/{name}" for name in names}
         table._note_own(written.values())
