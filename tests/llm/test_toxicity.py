@@ -13,6 +13,7 @@ from pathlib import Path
 import pytest
 import xxhash
 
+from hubbub.llm import toxicity
 from hubbub.llm.queries import toxicity_scores
 from hubbub.llm.toxicity import BOUNDARY, DISCOUNT, PRIOR_TEXTS, TRUST_POWER, train_toxicity
 from hubbub.scratch import stored_size
@@ -136,6 +137,19 @@ def test_scoring_in_passes_does_not_shuffle_the_model(spark, model, monkeypatch)
     assert 0 < sum(shuffled) < model_bytes / 4
 
 
+def test_the_terms_of_each_example_are_counted_once(spark, monkeypatch):
+    seen, count_terms = spark.sparkContext.accumulator(0), toxicity._count_terms
+
+    def note_and_count(batches, width):
+        batches = list(batches)
+        seen.add(sum(map(len, batches)))
+        return count_terms(batches, width)
+
+    monkeypatch.setattr(toxicity, "_count_terms", note_and_count)
+    trained_on(spark, [prose(20, n) for n in range(8)], [insulting(n) for n in range(8, 12)])
+    assert seen.value == 12
+
+
 def test_odd_and_repeated_rows_score_the_same_whether_terms_are_looked_up_or_broadcast(spark):
     rows = [*ODD_ROWS, *[(20, insulting(1))] * 2, (20, prose(9, 2)), (21, prose(40, 3)), (None, insulting(4))]
     docs, labels = documents(spark, rows), frame(spark, [(20, 1), (20, 1), (21, 0), (1, 0), (None, 1)], LABEL_SCHEMA)
